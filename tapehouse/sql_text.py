@@ -10,6 +10,11 @@ from string import Template
 _LIBRARY = Path(__file__).parent
 
 
+def sql_names() -> set[str]:
+    """The names of the library's SQL files: queries, and the parts that several of them share."""
+    return {path.stem for path in _LIBRARY.glob("*/sql/*.sql")}
+
+
 def sql_text(name: str, *more_roots: Path) -> str:
     """The text of ``<package>/sql/<name>.sql``, each ``$other`` replaced by that file's query."""
     found = [path for root in (_LIBRARY, *more_roots) for path in root.glob(f"*/sql/{name}.sql")]
