@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows are numbered in this many independent lanes, so no task numbers more than a sliver.
@@ -23,22 +23,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's first row. Tasks reduce their rows before the shuffle, so hot keys are cheap."""
-    return _one_per_key(rows, keys, order_by, "min_by")
+    """Each key's first row.
+
+    Spark applies the rank filter in every task before the shuffle, so a hot key sends one row per
+    task and is never sorted whole.
+    """
+    return _top_per_key(rows, keys, map(F.asc, order_by))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's last row; see ``first_per_key``."""
-    return _one_per_key(rows, keys, order_by, "max_by")
+    return _top_per_key(rows, keys, map(F.desc, order_by))
 
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], aggregate: str
-) -> DataFrame:
-    values = ", ".join(column for column in rows.columns if column not in keys)
-    chosen = F.expr(f"{aggregate}(struct({values}), struct({', '.join(order_by)})) AS chosen")
-    columns = (column if column in keys else f"chosen.{column}" for column in rows.columns)
-    return rows.groupBy(*keys).agg(chosen).selectExpr(*columns)
+def _top_per_key(rows: DataFrame, keys: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def insert_if_absent(

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapehouse.operators.components import connected_components
-from tapehouse.operators.keyed import insert_if_absent, merge_by_key, with_surrogate_id
+from tapehouse.operators.keyed import (
+    first_per_key,
+    insert_if_absent,
+    merge_by_key,
+    with_surrogate_id,
+)
 from tapehouse.operators.ordered import OrderedGroups
 from tapehouse.operators.skew import find_hot_keys, skew_join
 from tapehouse.sources.scratch import summary_frame
@@ -31,6 +36,12 @@ def test_the_first_row_of_an_absent_key_is_inserted(spark):
     assert insert_if_absent(target.union(added), batch, ["key"], ["value"]).isEmpty()
 
 
+def test_each_task_keeps_one_row_per_key_before_the_shuffle(skewed, capsys):
+    first_per_key(skewed, ["key"], ["id"]).explain()
+    _, _, before_shuffle = capsys.readouterr().out.partition("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
+
+
 def test_merge_by_key_matches_null_keys(spark):
     target = summary_frame(spark, [("kept", 1), ("replaced", 1), (None, 1)], PAIRS)
     batch = summary_frame(spark, [("replaced", 2), ("new", 2), (None, 2)], PAIRS)
