@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tapehouse.analytics.price_series import daily_returns
+from tapehouse.analytics.price_series import collect_series, daily_returns
 from tapehouse.analytics.sectors import stocks_with_sector
 from tapehouse.functions.kernels import component_labels, overlap_correlations, ship_with_tasks
 from tapehouse.operators.components import connected_components
@@ -53,7 +53,8 @@ def correlated_pairs(
     return (
         _tiles(prices, stocks, rule)
         .applyInArrow(pairs, schema)
-        .selectExpr("least(a, b) AS symbol_a", "greatest(a, b) AS symbol_b", "* EXCEPT (a, b)")
+        .withColumns({"symbol_a": F.least("a", "b"), "symbol_b": F.greatest("a", "b")})
+        .select("symbol_a", "symbol_b", "sector", "common_days", "correlation")
     )
 
 
@@ -72,35 +73,38 @@ def peer_groups(prices: DataFrame, stocks: DataFrame, rule: LinkRule = LinkRule(
 
     tiles = _tiles(prices, stocks, rule)
     edges = materialize(tiles.applyInArrow(ties, "a string, b string, links bigint"))
-    degrees = edges.groupBy(F.expr("a AS symbol")).agg(F.expr("sum(links) AS links"))
+    degrees = edges.groupBy(F.col("a").alias("symbol")).agg(F.sum("links").alias("links"))
+    components = connected_components(edges).withColumnRenamed("node", "symbol")
     members = materialize(
-        stocks.join(degrees, "symbol", "left")
-        .join(connected_components(edges).withColumnRenamed("node", "symbol"), "symbol", "left")
-        .selectExpr("symbol", "sector", "nvl(component, symbol) component", "nvl(links, 0) links")
+        stocks.select("symbol", "sector")
+        .join(degrees, "symbol", "left")
+        .join(components, "symbol", "left")
+        .withColumn("component", F.coalesce("component", "symbol"))
+        .fillna({"links": 0})
     )
     groups = members.groupBy("component").agg(
-        F.expr("min(symbol) AS group_id"), F.expr("count(*) AS group_size")
+        F.min("symbol").alias("group_id"), F.count("*").alias("group_size")
     )
     grouped = skew_join(members, groups, ["component"], "inner", spread_by="symbol")
-    return grouped.selectExpr("symbol", "sector", "group_id", "group_size", "links")
+    return grouped.select("symbol", "sector", "group_id", "group_size", "links")
 
 
 def _tiles(prices: DataFrame, stocks: DataFrame, rule: LinkRule) -> GroupedData:
     """Group the stocks' return series so that every two blocks of a sector meet exactly once."""
-    # Whole numbers near zero keep the matrix products exact; a shift changes no correlation.
-    move = "struct(unix_date(price_date) AS day, double(return_pct * 10000) AS move)"
     series = materialize(
         daily_returns(prices)
+        .withColumn("move", F.rint(F.col("return_pct") * 10_000.0))
         .groupBy("symbol")
-        .agg(F.expr(f"collect_list({move}) AS moves"))
-        .where(f"size(moves) >= {rule.min_common_days}")
+        .agg(collect_series(F.col("move")).alias("moves"))
+        .where(F.size("moves") >= rule.min_common_days)
         .join(stocks_with_sector(stocks).drop("company_name"), "symbol")
     )
-    sizes = series.groupBy("sector").agg(F.expr(f"int(ceil(count(*) / {rule.block_size})) blocks"))
+    block_count = F.ceil(F.count("*") / rule.block_size).cast("int")
+    sizes = series.groupBy("sector").agg(block_count.alias("blocks"))
     return (
         skew_join(series, sizes, ["sector"], "inner", spread_by="symbol")
-        .selectExpr("*", "pmod(hash(symbol), blocks) AS block")
-        .selectExpr("* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS other")
+        .withColumn("block", F.pmod(F.hash("symbol"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("sector", F.least("block", "other"), F.greatest("block", "other"))
     )
 
@@ -109,9 +113,11 @@ def _links(tile: pa.Table, rule: LinkRule) -> tuple[np.ndarray, ...]:
     """The linked pairs of a tile: both row numbers, the common days and the correlation."""
     series = tile["moves"].combine_chunks()
     moves = series.flatten()
-    days, columns = np.unique(moves.field("day").to_numpy(), return_inverse=True)
-    matrix = np.full((len(tile), len(days)), np.nan)
-    matrix[series.value_parent_indices().to_numpy(), columns] = moves.field("move").to_numpy()
+    days = moves.field("price_date").dictionary_encode()
+    matrix = np.full((len(tile), len(days.dictionary)), np.nan)
+    cells = series.value_parent_indices().to_numpy(), days.indices.to_numpy()
+    matrix[cells] = moves.field("value").to_numpy()
+    # Whole numbers near zero keep the matrix products exact; a shift changes no correlation.
     matrix -= np.round(np.nanmedian(matrix, axis=1, keepdims=True))
 
     block, other = tile["block"].to_numpy(), tile["other"].to_numpy()

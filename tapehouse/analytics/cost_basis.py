@@ -4,40 +4,36 @@ Both are usually written as a loop over a holding's trades. Here they are runnin
 so a holding with a large share of all trades is still spread over many tasks.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.holdings import HOLDING_KEY, share_movements
 from tapehouse.operators.ordered import OrderedGroups
 
 
-def _trade_histories(trades: DataFrame) -> OrderedGroups:
-    counted = share_movements(trades).where("price > 0 AND traded_at IS NOT NULL")
-    return OrderedGroups.of(counted, HOLDING_KEY, order=("traded_at", "trade_id"))
-
-
 def fifo_profit(trades: DataFrame) -> DataFrame:
     """Match a holding's n-th share bought with its n-th share sold, whichever came first.
 
     No lots need pairing up. A share is unmatched exactly when its number on its own side exceeds
     the other side's total, and the profit is all cash flow except that of the unmatched shares.
     """
-    bought, sold = "greatest(shares, 0)", "greatest(-shares, 0)"
-    unmatched = """IF(shares > 0,
-                      least(shares, greatest(bought - all_sold, 0)),
-                      greatest(shares, least(all_bought - sold, 0)))"""
+    unsold = F.least("bought", _positive_part(F.col("bought_so_far") - F.col("all_sold")))
+    uncovered = F.least("sold", _positive_part(F.col("sold_so_far") - F.col("all_bought")))
+    open_shares, shares, price = F.col("open_shares"), F.col("shares"), F.col("price")
     return (
         _trade_histories(trades)
-        .running_sum(bought=bought, sold=sold)
-        .group_sum(all_bought=bought, all_sold=sold)
+        .running_sum(bought_so_far="bought", sold_so_far="sold")
+        .group_sum(all_bought="bought", all_sold="sold")
         .rows()
-        .selectExpr("*", f"int({unmatched}) AS open_shares")
+        .withColumn("open_shares", (unsold - uncovered).cast("int"))
         .groupBy(*HOLDING_KEY)
         .agg(
-            F.expr("max(least(all_bought, all_sold)) AS matched_quantity"),
-            F.expr("sum((open_shares - shares) * price) AS realized_profit"),
-            F.expr("sum(shares) AS open_quantity"),
-            F.expr("sum(open_shares * price) AS open_cost"),
+            F.least(F.sum("bought"), F.sum("sold")).alias("matched_quantity"),
+            F.sum((open_shares - shares) * price).alias("realized_profit"),
+            F.sum(shares).alias("open_quantity"),
+            F.sum(open_shares * price).alias("open_cost"),
         )
     )
 
@@ -49,33 +45,45 @@ def average_cost(trades: DataFrame) -> DataFrame:
     same fraction of every earlier buy, so what is left of a buy in the end is the product of the
     fractions kept by later sells: a running sum of their logarithms, taken backwards.
     """
-    # Each logarithm is taken in the form that is accurate on its side of one half.
-    log_kept = """CASE WHEN removed = 0 THEN 0D
-                       WHEN removed = held THEN double('-infinity')
-                       WHEN removed < held / 2 THEN log1p(-removed / held)
-                       ELSE ln((held - removed) / held) END"""
+    net_before = F.col("net") - F.col("shares")
+    removed, price = F.col("removed"), F.col("price")
+    cost = F.col("bought") * price.cast("double")
+    shares_held = F.sum("bought") - F.sum(removed)
+    cost_held, cost_sold = F.sum(cost * F.exp("log_left")), F.sum(cost * -F.expm1("log_left"))
     return (
         _trade_histories(trades)
         .running_sum(net="shares")
-        .running_min(lowest_before="net - shares")
-        .derive(held="net - shares - lowest_before")
-        .derive(removed="int(least(greatest(-shares, 0), held))")
-        .remaining_sum(log_left=log_kept)
+        .running_min(lowest_net_before=net_before)
+        .derive(held=net_before - F.col("lowest_net_before"))
+        .derive(removed=F.least("sold", "held").cast("int"))
+        .remaining_sum(log_left=_log_fraction_kept(removed, F.col("held")))
         .rows()
-        .selectExpr("*", "greatest(shares, 0) * double(price) AS cost")
         .groupBy(*HOLDING_KEY)
         .agg(
-            F.expr("sum(greatest(shares, 0) - removed) AS shares_held"),
-            F.expr("sum(cost * exp(log_left)) AS cost_held"),
-            F.expr("sum(cost * -expm1(log_left)) AS cost_sold"),
-            F.expr("double(sum(removed * price)) AS proceeds"),
-            F.expr("sum(greatest(-shares, 0) - removed) AS uncovered_quantity"),
-        )
-        .selectExpr(
-            *HOLDING_KEY,
-            "shares_held",
-            "try_divide(cost_held, shares_held) AS average_cost",
-            "proceeds - cost_sold AS realized_profit",
-            "uncovered_quantity",
+            shares_held.alias("shares_held"),
+            F.try_divide(cost_held, shares_held).alias("average_cost"),
+            (F.sum(removed * price).cast("double") - cost_sold).alias("realized_profit"),
+            (F.sum("sold") - F.sum(removed)).alias("uncovered_quantity"),
         )
     )
+
+
+def _trade_histories(trades: DataFrame) -> OrderedGroups:
+    counted = share_movements(trades).where("price > 0 AND traded_at IS NOT NULL")
+    histories = OrderedGroups.of(counted, HOLDING_KEY, order=("traded_at", "trade_id"))
+    shares = F.col("shares")
+    return histories.derive(bought=_positive_part(shares), sold=_positive_part(-shares))
+
+
+def _positive_part(value: Column) -> Column:
+    return F.greatest(value, F.lit(0))
+
+
+def _log_fraction_kept(removed: Column, held: Column) -> Column:
+    # The logarithm is taken in the form that is accurate on its side of one half.
+    return (
+        F.when(removed == 0, 0.0)
+        .when(removed == held, -math.inf)
+        .when(removed < held / 2, F.log1p(-removed / held))
+        .otherwise(F.ln((held - removed) / held))
+    )

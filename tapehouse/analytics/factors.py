@@ -7,40 +7,32 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.analytics.price_series import daily_returns, symbol_history
-from tapehouse.operators.calendar import join_by_date, market_days
-from tapehouse.sources.scratch import materialize
+from tapehouse.analytics.price_series import by_market_day, collect_series, daily_returns
+from tapehouse.operators.calendar import join_by_date, market_calendar
+from tapehouse.sources.scratch import materialize, summary_frame
+
+_LOADING_COLUMNS = {"symbol": "string", "loading": "double", "explained_share": "double"}
 
 
 def market_betas(prices: DataFrame, min_observations: int = 30) -> DataFrame:
     """Per symbol: the least-squares line of its returns on the day's mean return, and the fit."""
     returns = daily_returns(prices)
-    market = returns.groupBy("price_date").agg(
-        F.expr("double(CAST(sum(return_pct) AS DECIMAL(24,4)) / count(*)) AS x")
-    )
-    fits = (
-        join_by_date(returns.selectExpr("*", "double(return_pct) AS y"), market, "price_date")
+    # Dividing as decimals keeps equal means equal, so a market that never varies is seen as such.
+    mean_return = F.sum("return_pct").cast("decimal(24,4)") / F.count("*")
+    market = returns.groupBy("price_date").agg(mean_return.cast("double").alias("market"))
+    explained = F.pow(F.covar_pop("own", "market"), 2)
+    return (
+        join_by_date(returns, market, "price_date")
+        .withColumn("own", F.col("return_pct").cast("double"))
         .groupBy("symbol")
         .agg(
-            F.expr("count(*) AS observations"),
-            F.expr("regr_slope(y, x) AS beta"),
-            F.expr("regr_intercept(y, x) AS alpha"),
-            F.expr("try_divide(pow(covar_pop(y, x), 2), var_pop(y) * var_pop(x)) AS r_squared"),
+            F.count("*").alias("observations"),
+            F.regr_slope("own", "market").alias("beta"),
+            F.regr_intercept("own", "market").alias("alpha"),
+            F.try_divide(explained, F.var_pop("own") * F.var_pop("market")).alias("r_squared"),
         )
+        .where(F.col("observations") >= min_observations)
     )
-    return fits.where(f"observations >= {min_observations}")
-
-
-def by_market_day(values: DataFrame, prices: DataFrame) -> DataFrame:
-    """Turn ``(symbol, price_date, value)`` into a ``vector`` per symbol, 0 on days without one."""
-    runs = (
-        join_by_date(values, market_days(prices), "price_date")
-        .withColumn("previous", F.lag("day_no", 1, -1).over(symbol_history()))
-        .selectExpr("*", "array_append(array_repeat(0D, day_no - previous - 1), value) AS run")
-    )
-    through_last_value = "flatten(sort_array(collect_list(struct(day_no, run))).run)"
-    afterwards = "array_repeat(0D, min(day_count - day_no - 1))"
-    return runs.groupBy("symbol").agg(F.expr(f"concat({through_last_value}, {afterwards}) vector"))
 
 
 def leading_factor(prices: DataFrame) -> DataFrame:
@@ -50,34 +42,40 @@ def leading_factor(prices: DataFrame) -> DataFrame:
     of symbols, and the symbols are then projected onto it. Loadings have unit length and a
     non-negative sum. A symbol whose returns never vary is left out.
     """
-    vectors = materialize(by_market_day(_excess_returns(prices), prices))
+    vectors = materialize(_excess_return_vectors(prices))
     if vectors.isEmpty():
-        return vectors.selectExpr("symbol", "double(NULL) loading", "double(NULL) explained_share")
+        return summary_frame(prices.sparkSession, [], _LOADING_COLUMNS)
 
     # PCA subtracts each date's mean, which is the very factor sought. With every vector's mirror
     # image added those means are zero, and directions and variance shares stay as they were.
-    mirrored = vectors.selectExpr("explode(array(vector, transform(vector, x -> -x))) AS vector")
-    features = array_to_vector(F.col("vector")).alias("features")
+    both_signs = F.array("returns", F.transform("returns", F.negative))
+    mirrored = vectors.select(F.explode(both_signs).alias("returns"))
+    features = array_to_vector(F.col("returns")).alias("features")
     model = PCA(k=1, inputCol="features", outputCol="scores").fit(mirrored.select(features))
 
     scores = model.transform(vectors.select("symbol", features))
-    scores = scores.select("symbol", vector_to_array(F.col("scores"))[0].alias("score"))
-    total, length = scores.selectExpr("sum(score)", "sqrt(sum(score * score))").first()
+    score = vector_to_array(F.col("scores"))[0]
+    total, length = scores.agg(F.sum(score), F.sqrt(F.sum(score * score))).first()
     return scores.select(
         "symbol",
-        (F.col("score") / math.copysign(length, total)).alias("loading"),
+        (score / math.copysign(length, total)).alias("loading"),
         F.lit(float(model.explainedVariance[0])).alias("explained_share"),
     )
 
 
-def _excess_returns(prices: DataFrame) -> DataFrame:
+def _excess_return_vectors(prices: DataFrame) -> DataFrame:
+    """Per symbol whose returns vary: those ``returns`` less their mean, one per market day."""
+    excess = F.transform("series", lambda day: day.withField("value", day.value - F.col("mean")))
     return (
         daily_returns(prices)
-        .selectExpr("symbol", "price_date", "double(return_pct) AS move")
-        .selectExpr(
-            "*",
-            "move - avg(move) OVER (PARTITION BY symbol) AS value",
-            "min(move) OVER (PARTITION BY symbol) < max(move) OVER (PARTITION BY symbol) AS varies",
+        .withColumn("move", F.col("return_pct").cast("double"))
+        .groupBy("symbol")
+        .agg(
+            collect_series(F.col("move")).alias("series"),
+            F.avg("move").alias("mean"),
+            (F.min("move") < F.max("move")).alias("varies"),
         )
         .where("varies")
+        .withColumn("excess", excess)
+        .select("symbol", by_market_day(F.col("excess"), market_calendar(prices)).alias("returns"))
     )

@@ -1,52 +1,50 @@
-"""What each account holds, what that is worth, and what it could lose in a day."""
+"""What each account holds, and what that is worth."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapehouse.analytics.factors import by_market_day
-from tapehouse.analytics.price_series import closes, daily_returns, latest_closes
+from tapehouse.analytics.price_series import closes, latest_closes
+from tapehouse.functions.money import VALUE_TOTAL
 from tapehouse.functions.times import month_start
-from tapehouse.operators.calendar import date_array, market_dates
+from tapehouse.operators.calendar import date_array, market_calendar, month_ends
 from tapehouse.operators.skew import skew_join
 
 HOLDING_KEY = ("account_id", "symbol")
 
-# Scenarios are summed this many at a time, as plain columns, which keeps them in generated code.
-_SCENARIOS_PER_ROW = 32
-
 
 def share_movements(trades: DataFrame) -> DataFrame:
     """The trades that change a holding, with ``shares`` negative for a sell."""
-    return trades.where(
-        """account_id IS NOT NULL AND symbol IS NOT NULL
-           AND trade_type IN ('buy', 'sell') AND quantity > 0"""
-    ).selectExpr(
-        *HOLDING_KEY,
-        "traded_at",
-        "trade_id",
-        "IF(trade_type = 'buy', quantity, -quantity) AS shares",
-        "price",
+    quantity = F.col("quantity")
+    shares = F.when(F.col("trade_type") == "buy", quantity).otherwise(-quantity)
+    return (
+        trades.where("account_id IS NOT NULL AND symbol IS NOT NULL")
+        .where("trade_type IN ('buy', 'sell') AND quantity > 0")
+        .select(*HOLDING_KEY, "traded_at", "trade_id", shares.alias("shares"), "price")
     )
 
 
-def _join_by_symbol(holdings: DataFrame, lookup: DataFrame, trades: DataFrame) -> DataFrame:
+def join_by_symbol(holdings: DataFrame, lookup: DataFrame, trades: DataFrame) -> DataFrame:
     """Look up each holding's symbol. One that most accounts hold is also hot among the trades."""
     return skew_join(holdings, lookup, ["symbol"], "left", spread_by="account_id", sample=trades)
 
 
 def valued_positions(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Per account and symbol: net shares, net cash, value at the latest close, and their sum."""
+    cash = -F.col("shares") * F.col("price")
     positions = (
         share_movements(trades)
         .where("price > 0")
         .groupBy(*HOLDING_KEY)
-        .agg(F.expr("sum(shares) AS net_quantity"), F.expr("-sum(shares * price) AS net_cash"))
+        .agg(F.sum("shares").alias("net_quantity"), F.sum(cash).alias("net_cash"))
     )
-    return (
-        _join_by_symbol(positions, latest_closes(prices), trades)
-        .selectExpr(*positions.columns, "price_date", "close_price")
-        .selectExpr("*", "IF(net_quantity = 0, 0, net_quantity * close_price) AS market_value")
-        .selectExpr("*", "CAST(net_cash + market_value AS DECIMAL(31,2)) AS total_profit")
+    held = F.col("net_quantity")
+    market_value = F.when(held == 0, 0).otherwise(held * F.col("close_price"))
+    return join_by_symbol(positions, latest_closes(prices), trades).select(
+        *positions.columns,
+        "price_date",
+        "close_price",
+        market_value.alias("market_value"),
+        (F.col("net_cash") + market_value).cast(VALUE_TOTAL).alias("total_profit"),
     )
 
 
@@ -56,85 +54,53 @@ def month_end_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
     Trades are first netted per holding and month. A position is repeated over the months that it
     lasts only after the last join, in the task that also sums it.
     """
-    last_days = prices.groupBy(month_start("price_date")).agg(F.expr("max(price_date) price_date"))
-    month_ends = date_array(market_dates(last_days).first()[0])
-
-    def month_no(day: str) -> str:
-        return f"size(filter({month_ends}, month_end -> month_end < {day})) AS month_no"
-
-    history = Window.partitionBy(*HOLDING_KEY).orderBy("month_no")
-    positions = (
-        share_movements(trades)
-        .selectExpr("*", "CAST(traded_at AS DATE) AS trade_date")
-        .where(f"trade_date <= array_max({month_ends})")
-        .groupBy(*HOLDING_KEY, F.expr(month_no("trade_date")))
-        .agg(F.expr("sum(shares) AS change"))
-        .withColumn("position", F.sum("change").over(history))
-        .withColumn("next_change", F.lead("month_no").over(history))
-    )
-    monthly_closes = (
-        closes(prices)
-        .groupBy("symbol", month_start("price_date"))
-        .agg(F.expr("struct(max(price_date) AS day, max_by(close_price, price_date) AS close) bar"))
-        .groupBy("symbol")
-        .agg(F.expr("collect_list(bar) AS bars"))
-        .selectExpr(
-            "symbol",
-            f"""transform({month_ends}, month_end ->
-                    array_max(filter(bars, bar -> bar.day <= month_end)).close) AS closes""",
-        )
-    )
-    lasts = f"sequence(month_no, nvl(next_change, size({month_ends})) - 1)"
+    valuation_dates = date_array(month_ends(market_calendar(prices)))
+    positions = _position_spans(trades, valuation_dates)
+    is_open = F.col("position") != 0
     return (
-        _join_by_symbol(positions, monthly_closes, trades)
-        .selectExpr("account_id", "position", "closes", f"explode({lasts}) AS month_no")
-        .selectExpr("*", "position * closes[month_no] AS value")
-        .groupBy("account_id", F.expr(f"{month_ends}[month_no] AS valuation_date"))
+        join_by_symbol(positions, _last_closes(prices, valuation_dates), trades)
+        .withColumn("month_no", F.explode(F.sequence("first_month_no", "last_month_no")))
+        .withColumn("value", F.col("position") * F.get("closes", "month_no"))
+        .groupBy("account_id", F.get(valuation_dates, "month_no").alias("valuation_date"))
         .agg(
-            F.expr("count_if(position <> 0) AS open_positions"),
-            F.expr("count_if(position <> 0 AND value IS NULL) AS unpriced_positions"),
-            F.expr("CAST(sum(greatest(value, 0)) AS DECIMAL(31,2)) AS long_value"),
-            F.expr("CAST(sum(least(value, 0)) AS DECIMAL(31,2)) AS short_value"),
+            F.count_if(is_open).alias("open_positions"),
+            F.count_if(is_open & F.isnull("value")).alias("unpriced_positions"),
+            F.sum(F.greatest("value", F.lit(0))).cast(VALUE_TOTAL).alias("long_value"),
+            F.sum(F.least("value", F.lit(0))).cast(VALUE_TOTAL).alias("short_value"),
         )
     )
 
 
-def value_at_risk(trades: DataFrame, prices: DataFrame, tail_percent: int = 5) -> DataFrame:
-    """Replay every past market day on each account's holdings and measure the worst losses.
-
-    ``value_at_risk`` is the smallest loss among the worst ``tail_percent`` of days, and
-    ``expected_shortfall`` their mean. Losses are ordinary sums, so an account with very many
-    holdings is combined before the shuffle; only its one loss per day is ever gathered.
-    """
-    days = market_dates(prices).selectExpr("size(dates)").first()[0]
-    tail = max(1, -(-days * tail_percent // 100))
-    width = _SCENARIOS_PER_ROW
-
-    moves = daily_returns(prices).selectExpr("symbol", "price_date", "double(return_pct) AS value")
-    symbols = latest_closes(prices).join(by_market_day(moves, prices), "symbol", "left")
-    holdings = (
+def _position_spans(trades: DataFrame, valuation_dates: Column) -> DataFrame:
+    """Each ``position`` of a holding, with the first and last valuation at which it stands."""
+    trade_date = F.col("trade_date")
+    valuations_before = F.size(F.filter(valuation_dates, lambda day: day < trade_date))
+    history = Window.partitionBy(*HOLDING_KEY).orderBy("first_month_no")
+    next_change = F.coalesce(F.lead("first_month_no").over(history), F.size(valuation_dates))
+    return (
         share_movements(trades)
-        .groupBy(*HOLDING_KEY)
-        .agg(F.expr("sum(shares) AS position"))
-        .where("position <> 0")
+        .withColumn("trade_date", F.col("traded_at").cast("date"))
+        .where(trade_date <= F.array_max(valuation_dates))
+        .groupBy(*HOLDING_KEY, valuations_before.alias("first_month_no"))
+        .agg(F.sum("shares").alias("change"))
+        .withColumns({"position": F.sum("change").over(history), "last_month_no": next_change - 1})
     )
-    losses = ", ".join(
-        f"sum(loss_per_point * nvl(get(vector, first_day + {at}), 0))" for at in range(width)
+
+
+def _last_closes(prices: DataFrame, valuation_dates: Column) -> DataFrame:
+    """Per symbol, ``closes``: its latest one at each valuation, or null before its first."""
+    last_bar = F.struct(
+        F.max("price_date").alias("day"), F.max_by("close_price", "price_date").alias("close")
     )
+
+    def close_on(day: Column) -> Column:
+        return F.array_max(F.filter("last_bars", lambda bar: bar.day <= day)).close
+
     return (
-        _join_by_symbol(holdings, symbols, trades)
-        .where("close_price IS NOT NULL")
-        .selectExpr("account_id", "vector", "double(position * close_price) / -100 loss_per_point")
-        .selectExpr("*", f"explode(sequence(0, {max(days - 1, 0)}, {width})) AS first_day")
-        .groupBy("account_id", "first_day")
-        .agg(F.expr("count(*) AS holdings"), F.expr(f"array({losses}) AS losses"))
-        .groupBy("account_id", "holdings")
-        .agg(F.expr(f"flatten(collect_list(slice(losses, 1, {days} - first_day))) AS losses"))
-        .selectExpr("*", f"slice(sort_array(losses, false), 1, {tail}) AS worst")
-        .selectExpr(
-            "account_id",
-            "holdings",
-            "array_min(worst) AS value_at_risk",
-            f"aggregate(worst, 0D, (total, loss) -> total + loss) / {tail} AS expected_shortfall",
-        )
+        closes(prices)
+        .groupBy("symbol", month_start("price_date"))
+        .agg(last_bar.alias("last_bar"))
+        .groupBy("symbol")
+        .agg(F.collect_list("last_bar").alias("last_bars"))
+        .select("symbol", F.transform(valuation_dates, close_on).alias("closes"))
     )

@@ -1,22 +1,19 @@
-"""Measures along one symbol's price history.
+"""The views of the price table that the analyses start from.
 
-A symbol has at most one bar per date, so these windows are bounded by the calendar and the work
-spreads evenly however many symbols there are.
+A symbol has at most one bar per date, so its windows and arrays are bounded by the calendar and
+the work spreads evenly however many symbols there are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapehouse.functions.kernels import exponential_average
-from tapehouse.functions.money import cents, percent_change
+from tapehouse.functions.money import percent_change
+from tapehouse.operators.calendar import date_array
 from tapehouse.operators.skew import skew_join
-
-MACD_FAST_SPAN = 12
-MACD_SLOW_SPAN = 26
-MACD_SIGNAL_SPAN = 9
+from tapehouse.sources.schemas import BAR_KEY
 
 
 def symbol_history() -> WindowSpec:
@@ -26,23 +23,41 @@ def symbol_history() -> WindowSpec:
 
 def closes(prices: DataFrame) -> DataFrame:
     """The closes that can value a holding: the positive ones."""
-    return prices.where("close_price > 0").selectExpr("symbol", "price_date", "close_price")
+    return prices.where("close_price > 0").select(*BAR_KEY, "close_price")
 
 
 def latest_closes(prices: DataFrame) -> DataFrame:
     """Each symbol's last positive close, with its date."""
-    latest = ("max(price_date) AS price_date", "max_by(close_price, price_date) AS close_price")
-    return closes(prices).groupBy("symbol").agg(*map(F.expr, latest))
+    return (
+        closes(prices)
+        .groupBy("symbol")
+        .agg(
+            F.max("price_date").alias("price_date"),
+            F.max_by("close_price", "price_date").alias("close_price"),
+        )
+    )
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
     """The open-to-close ``return_pct`` of each bar in which both prices are positive."""
     return prices.where("open_price > 0 AND close_price > 0").select(
-        "symbol",
-        "price_date",
-        "close_price",
-        percent_change("open_price", "close_price").alias("return_pct"),
+        *BAR_KEY, "close_price", percent_change("open_price", "close_price").alias("return_pct")
+    )
+
+
+def collect_series(value: Column) -> Column:
+    """Aggregate one symbol's non-null values into an array of ``(price_date, value)``."""
+    entry = F.struct("price_date", value.cast("double").alias("value"))
+    return F.collect_list(F.when(value.isNotNull(), entry))
+
+
+def by_market_day(series: Column, calendar: Sequence[date]) -> Column:
+    """A ``collect_series`` as one value per day of the calendar, 0 on the days that it skips."""
+    zeros = F.transform(
+        F.array_except(date_array(calendar), series["price_date"]),
+        lambda day: F.struct(day.alias("price_date"), F.lit(0.0).alias("value")),
     )
+    return F.sort_array(F.concat(series, zeros))["value"]
 
 
 def with_market_context(events: DataFrame, time_column: str, prices: DataFrame) -> DataFrame:
@@ -54,128 +69,28 @@ def with_market_context(events: DataFrame, time_column: str, prices: DataFrame)
     The as-of search runs once per symbol and date, by sorting those in among the bars. Events then
     fetch the answer by equality, so a hot symbol's events are never sorted together.
     """
-    keys = ["symbol", "price_date"]
     dated = events.withColumn("price_date", F.col(time_column).cast("date"))
-    asked = dated.selectExpr(*keys, "true AS asked")
-    bars = prices.selectExpr(*keys, "low_price", "high_price", "close_price")
+    asked = dated.select(*BAR_KEY, F.lit(True).alias("asked"))
+    bars = prices.select(*BAR_KEY, "low_price", "high_price", "close_price")
     timeline = (
         asked.unionByName(bars, allowMissingColumns=True)
-        .groupBy(*keys)
+        .groupBy(*BAR_KEY)
         .agg(
-            F.expr("max(asked) AS asked"),
-            F.expr("min(low_price) AS day_low"),
-            F.expr("max(high_price) AS day_high"),
-            F.expr("max(close_price) AS close_price"),
+            F.bool_or("asked").alias("asked"),
+            F.min("low_price").alias("day_low"),
+            F.max("high_price").alias("day_high"),
+            F.max("close_price").alias("close_price"),
         )
     )
     earlier = symbol_history().rowsBetween(Window.unboundedPreceding, -1)
-    prior = {
-        name: F.expr(f"last(IF(close_price > 0, {source}, NULL), true)").over(earlier)
-        for name, source in (("prior_date", "price_date"), ("prior_close", "close_price"))
-    }
-    context = timeline.withColumns(prior).where("asked").drop("asked", "close_price")
-    return skew_join(dated, context, keys, "left", spread_by=events.columns[0]).drop("price_date")
-
-
-def rolling_indicators(prices: DataFrame) -> DataFrame:
-    """Per close: its change, 20- and 50-bar means, 20-bar deviation and whether it is a new high.
-
-    Windows count bars, not days, and give null until they are full.
-    """
-    history = symbol_history()
-
-    def over_last(bars: int, aggregate: str, until: int = 0) -> Column:
-        window = history.rowsBetween(1 - bars, until)
-        return F.when(F.col("bar_no") >= bars, F.expr(f"{aggregate}(cents)").over(window))
-
-    numbered = closes(prices).withColumn("cents", cents("close_price").cast("double"))
-    numbered = numbered.withColumns(
-        {"bar_no": F.row_number().over(history), "previous": F.lag("close_price").over(history)}
-    )
-    return numbered.select(
-        "symbol",
-        "price_date",
-        "close_price",
-        percent_change("previous", "close_price").alias("close_change_pct"),
-        (over_last(20, "avg") / 100).alias("mean_20"),
-        (over_last(50, "avg") / 100).alias("mean_50"),
-        (over_last(20, "stddev_samp") / 100).alias("stddev_20"),
-        (F.col("cents") > over_last(50, "max", until=-1)).alias("new_high_50"),
-    )
+    is_priced = F.col("close_price") > 0
 
+    def at_prior_close(column: str) -> Column:
+        return F.last(F.when(is_priced, F.col(column)), ignorenulls=True).over(earlier)
 
-def resample_bars(prices: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
-    """Bars per symbol and 'week' (from Monday), 'month', 'quarter' or 'year', skipping nulls."""
-    starts = ", ".join(f"'{period}', trunc(price_date, '{period}')" for period in periods)
-    return (
-        prices.selectExpr("*", f"stack({len(periods)}, {starts}) AS (period, period_start)")
-        .groupBy("symbol", "period", "period_start")
-        .agg(
-            F.expr("min_by(open_price, nvl2(open_price, price_date, NULL)) AS open_price"),
-            F.expr("max(high_price) AS high_price"),
-            F.expr("min(low_price) AS low_price"),
-            F.expr("max_by(close_price, nvl2(close_price, price_date, NULL)) AS close_price"),
-            F.expr("sum(volume) AS volume"),
-            F.expr("count(*) AS trading_days"),
-        )
-    )
-
-
-def worst_drawdowns(prices: DataFrame) -> DataFrame:
-    """Per symbol: its deepest fall from an earlier peak, the dates of both, and of the recovery."""
-    so_far = symbol_history().rowsBetween(Window.unboundedPreceding, 0)
-    all_bars = symbol_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # With 21 places, two different ratios of ten-digit prices never compare as equal.
-    share_of_peak = "CAST(close_price AS DECIMAL(18,10)) / peak"
-    deepest = f"min(struct({share_of_peak}, price_date, close_price, peak))"
-    falls = (
-        closes(prices)
-        .withColumn("peak", F.max("close_price").over(so_far))
-        .withColumn("trough", F.expr(deepest).over(all_bars))
-        .selectExpr("*", "IF(close_price >= trough.peak, price_date, NULL) AS date_at_peak")
-        .groupBy("symbol")
-        .agg(
-            F.expr("max(trough.peak) AS peak"),
-            F.expr("max(trough.close_price) AS bottom"),
-            F.expr("min(date_at_peak) AS peak_date"),
-            F.expr("max(trough.price_date) AS trough_date"),
-            F.expr("min(date_at_peak) FILTER (WHERE price_date > trough.price_date) recovery_date"),
-        )
+    context = timeline.withColumns(
+        {"prior_date": at_prior_close("price_date"), "prior_close": at_prior_close("close_price")}
     )
-    dates = ("peak_date", "trough_date", "recovery_date")
-    return falls.select(
-        "symbol",
-        (-percent_change("peak", "bottom")).alias("max_drawdown_pct"),
-        *(F.expr(f"IF(bottom < peak, {name}, NULL) AS {name}") for name in dates),
-    )
-
-
-def macd(prices: DataFrame) -> DataFrame:
-    """Per close: the fast and slow exponential averages, their gap, and the gap's own average.
-
-    Each average depends on the one before, which no window function expresses, so a symbol's
-    closes go to numpy as one array.
-    """
-
-    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            histories = batch["history"]
-            bars, lengths = histories.flatten(), histories.value_lengths().to_numpy()
-            close = bars.field("close").to_numpy()
-            fast = exponential_average(close, lengths, MACD_FAST_SPAN)
-            slow = exponential_average(close, lengths, MACD_SLOW_SPAN)
-            yield pa.record_batch(
-                {
-                    "symbol": batch["symbol"].take(histories.value_parent_indices()),
-                    "price_date": bars.field("price_date"),
-                    "ema_12": fast,
-                    "ema_26": slow,
-                    "macd": fast - slow,
-                    "macd_signal": exponential_average(fast - slow, lengths, MACD_SIGNAL_SPAN),
-                }
-            )
-
-    history = "sort_array(collect_list(struct(price_date, double(close_price) AS close))) history"
-    schema = """symbol string, price_date date,
-                ema_12 double, ema_26 double, macd double, macd_signal double"""
-    return closes(prices).groupBy("symbol").agg(F.expr(history)).mapInArrow(smooth, schema)
+    context = context.where("asked").drop("asked", "close_price")
+    joined = skew_join(dated, context, BAR_KEY, "left", spread_by=events.columns[0])
+    return joined.drop("price_date")

@@ -1,4 +1,4 @@
-"""Named analytical queries. Each takes a session and the folder of input tables."""
+"""Named analytical queries. Each takes a session and an input folder or a warehouse's root."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,155 +7,156 @@ from tapehouse.analytics import (
     cost_basis,
     factors,
     holdings,
-    price_series,
+    indicators,
+    risk,
     sectors,
     sketches,
     surveillance,
     trading,
 )
-from tapehouse.sources.inputs import InputFolder
+from tapehouse.sources.warehouse import open_raw_tables
 
 
 def rolling_price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the close-to-close change, moving averages, spread and recent high to every close."""
-    return price_series.rolling_indicators(InputFolder(spark, data_dir).prices)
+    return indicators.rolling_indicators(open_raw_tables(spark, data_dir).prices)
 
 
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample daily bars into weekly and monthly open, high, low, close and volume."""
-    return price_series.resample_bars(InputFolder(spark, data_dir).prices)
+    return indicators.resample_bars(open_raw_tables(spark, data_dir).prices)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each symbol's worst fall from an earlier peak, and when it recovered."""
-    return price_series.worst_drawdowns(InputFolder(spark, data_dir).prices)
+    return indicators.worst_drawdowns(open_raw_tables(spark, data_dir).prices)
 
 
 def price_trend_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exponential averages and their trend signal over each symbol's whole history."""
-    return price_series.macd(InputFolder(spark, data_dir).prices)
+    return indicators.macd(open_raw_tables(spark, data_dir).prices)
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's five biggest gainers and losers in every sector."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return sectors.top_movers(data.prices, data.stocks)
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain an equal-weighted daily price index for each sector, starting from 100."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return sectors.equal_weight_index(data.prices, data.stocks)
 
 
 def sector_performance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the sector mart's 30-day figures for every past market day, without look-ahead."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return sectors.sector_history(data.stocks, data.prices)
 
 
 def stock_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how strongly each stock's daily return follows the market's."""
-    return factors.market_betas(InputFolder(spark, data_dir).prices)
+    return factors.market_betas(open_raw_tables(spark, data_dir).prices)
 
 
 def leading_return_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the strongest common factor of all returns, with each stock's loading on it."""
-    return factors.leading_factor(InputFolder(spark, data_dir).prices)
+    return factors.leading_factor(open_raw_tables(spark, data_dir).prices)
 
 
 def correlated_stock_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every pair of stocks in one sector whose daily returns move closely together."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return correlation.correlated_pairs(data.prices, data.stocks)
 
 
 def comoving_stock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each sector into peer groups connected by strongly correlated returns."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return correlation.peer_groups(data.prices, data.stocks)
 
 
 def account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each account's net position and cash flow per symbol, valued at the latest close."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return holdings.valued_positions(data.trades, data.prices)
 
 
 def month_end_account_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every account's holdings at each month end, carrying positions and prices forward."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return holdings.month_end_values(data.trades, data.prices)
 
 
 def account_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each account's one-day 95% value at risk from every past market day."""
-    data = InputFolder(spark, data_dir)
-    return holdings.value_at_risk(data.trades, data.prices)
+    data = open_raw_tables(spark, data_dir)
+    return risk.value_at_risk(data.trades, data.prices)
 
 
 def fifo_realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give realized profit and open cost per account and symbol, first in, first out."""
-    return cost_basis.fifo_profit(InputFolder(spark, data_dir).trades)
+    return cost_basis.fifo_profit(open_raw_tables(spark, data_dir).trades)
 
 
 def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give shares held, average cost and realized profit per account and symbol."""
-    return cost_basis.average_cost(InputFolder(spark, data_dir).trades)
+    return cost_basis.average_cost(open_raw_tables(spark, data_dir).trades)
 
 
 def order_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure order outcomes, filled share and time to first fill by month, sector and type."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return trading.fill_rates(data.orders, data.trades, data.stocks, data.accounts)
 
 
 def monthly_trading_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly turnover per symbol, with subtotals by sector, exchange and market."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return trading.monthly_rollup(data.trades, data.stocks)
 
 
 def top_accounts_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten largest accounts of each sector and month by gross traded amount."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return trading.largest_accounts(data.trades, data.stocks, data.accounts)
 
 
 def account_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow accounts from the month of their first trade: how many go on trading, and how much."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return trading.cohort_retention(data.trades, data.accounts)
 
 
 def trades_against_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every trade's price with the close before it and with its day's range."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return surveillance.off_market_trades(data.trades, data.prices)
 
 
 def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find possible wash trades: the same quantity bought and sold within five minutes."""
-    return surveillance.round_trips(InputFolder(spark, data_dir).trades)
+    return surveillance.round_trips(open_raw_tables(spark, data_dir).trades)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts connected by shared emails or names, and total their balance and trading."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return surveillance.account_groups(data.accounts, data.trades)
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct accounts trading in each sector per day, over 30 days and to date."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return sketches.active_accounts(data.trades, data.stocks)
 
 
 def approx_trade_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper percentiles of trade amounts per symbol."""
-    return sketches.amount_quantiles(InputFolder(spark, data_dir).trades)
+    return sketches.amount_quantiles(open_raw_tables(spark, data_dir).trades)
 
 
 def approx_dominant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts that send at least one percent of a month's orders."""
-    return sketches.dominant_accounts(InputFolder(spark, data_dir).orders)
+    return sketches.dominant_accounts(open_raw_tables(spark, data_dir).orders)

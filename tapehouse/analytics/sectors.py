@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tapehouse.analytics.price_series import closes, daily_returns, symbol_history
 from tapehouse.functions.money import percent_change
 from tapehouse.models.price_marts import RECENT_DAYS
-from tapehouse.operators.calendar import every_market_day, join_by_date, market_days
+from tapehouse.operators.calendar import date_array, join_by_date, market_calendar
 
 
 def stocks_with_sector(stocks: DataFrame) -> DataFrame:
     """The stocks that can be placed in a sector."""
-    return stocks.where("sector IS NOT NULL").selectExpr("symbol", "company_name", "sector")
+    return stocks.where("sector IS NOT NULL").select("symbol", "company_name", "sector")
 
 
 def top_movers(prices: DataFrame, stocks: DataFrame, places: int = 5) -> DataFrame:
@@ -20,25 +20,18 @@ def top_movers(prices: DataFrame, stocks: DataFrame, places: int = 5) -> DataFra
     Spark applies the rank filter in every task before the shuffle, so a large sector is never
     sorted whole.
     """
-    ranking = Window.partitionBy("price_date", "sector", "direction").orderBy(
-        F.abs("return_pct").desc(), "symbol"
-    )
+    group = ("price_date", "sector", "direction")
+    move = F.col("return_pct")
+    ranking = Window.partitionBy(*group).orderBy(F.abs(move).desc(), "symbol")
     return (
-        daily_returns(prices.where("close_price <> open_price"))
+        daily_returns(prices)
+        .where(move != 0)
         .join(stocks_with_sector(stocks), "symbol")
-        .withColumn("direction", F.expr("IF(return_pct > 0, 'gainer', 'loser')"))
+        .withColumn("direction", F.when(move > 0, "gainer").otherwise("loser"))
         .withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= {places} AND return_pct <> 0")
-        .selectExpr(
-            "price_date",
-            "sector",
-            "direction",
-            "place",
-            "symbol",
-            "company_name",
-            "close_price",
-            "return_pct AS price_change_pct",
-        )
+        .where(F.col("place") <= places)
+        .withColumnRenamed("return_pct", "price_change_pct")
+        .select(*group, "place", "symbol", "company_name", "close_price", "price_change_pct")
     )
 
 
@@ -48,10 +41,11 @@ def equal_weight_index(prices: DataFrame, stocks: DataFrame, base: float = 100.0
     so_far = Window.partitionBy("sector").orderBy("price_date")
     return (
         closes(prices)
-        .join(stocks_with_sector(stocks), "symbol")
         .withColumn("growth", close / F.lag(close).over(symbol_history()))
+        .join(stocks_with_sector(stocks), "symbol")
         .groupBy("sector", "price_date")
-        .agg(F.expr("count(growth) AS constituents"), F.expr("nvl(avg(growth), 1) AS daily_growth"))
+        .agg(F.count("growth").alias("constituents"), F.avg("growth").alias("daily_growth"))
+        .fillna({"daily_growth": 1.0})
         .withColumn("index_level", F.product("daily_growth").over(so_far) * base)
     )
 
@@ -61,45 +55,47 @@ def sector_history(stocks: DataFrame, prices: DataFrame, days: int = RECENT_DAYS
 
     Unlike in the mart, a window here ends at its ``as_of``.
     """
-    groups = stocks.selectExpr("symbol", "sector", "exchange")
+    every_day = F.explode(date_array(market_calendar(prices))).alias("as_of")
+    groups = stocks.select("symbol", "sector", "exchange")
     # A row without measures keeps a group in the result on days when none of its stocks is priced.
-    placeholders = groups.drop("symbol").distinct().withColumn("as_of", every_market_day(prices))
+    placeholders = groups.drop("symbol").distinct().select("*", every_day)
     return (
-        _trailing_stats(prices, days)
+        _trailing_stats(prices, prices.sparkSession.range(1).select(every_day), days)
         .join(groups, "symbol")
         .unionByName(placeholders, allowMissingColumns=True)
         .groupBy("as_of", "sector", "exchange")
         .agg(
-            F.expr("count(symbol) AS priced_stocks"),
-            F.expr("sum(window_volume) AS recent_30d_volume"),
-            F.expr("avg(mean_return) AS avg_daily_return_pct"),
-            F.expr("avg(volatility) AS avg_volatility_pct"),
+            F.count("symbol").alias("priced_stocks"),
+            F.sum("window_volume").alias("recent_30d_volume"),
+            F.avg("mean_return").alias("avg_daily_return_pct"),
+            F.avg("volatility").alias("avg_volatility_pct"),
         )
     )
 
 
-def _trailing_stats(prices: DataFrame, days: int) -> DataFrame:
-    """A symbol's window on each market day that has one of its bars within reach.
+def _trailing_stats(prices: DataFrame, as_of_days: DataFrame, days: int) -> DataFrame:
+    """A symbol's window on each of ``as_of_days`` that has one of its bars within reach.
 
     One sliding window replaces a join of each bar to every day it counts for. It only needs an
     empty row on the days after a bar that the symbol skips.
     """
-    until = f"least(date_add(price_date, {days}), date_sub(next_date, 1))"
+    days_skipped = F.datediff(F.lead("price_date").over(symbol_history()), "price_date") - 1
+    is_bar = F.col("age") == 0
     rows = (
         prices.withColumn("move", percent_change("open_price", "close_price").cast("double"))
-        .withColumn("next_date", F.lead("price_date").over(symbol_history()))
-        .selectExpr("*", f"explode(sequence(0, greatest(datediff({until}, price_date), 0))) AS age")
-        .selectExpr(
+        .withColumn("empty_days", F.least(days_skipped, F.lit(days)))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "empty_days")))
+        .select(
             "symbol",
-            "date_add(price_date, age) AS price_date",
-            "IF(age = 0, move, NULL) AS move",
-            "IF(age = 0, volume, NULL) AS volume",
+            F.date_add("price_date", "age").alias("as_of"),
+            F.when(is_bar, F.col("move")).alias("move"),
+            F.when(is_bar, F.col("volume")).alias("volume"),
         )
     )
-    window = Window.partitionBy("symbol").orderBy(F.unix_date("price_date")).rangeBetween(-days, 0)
-    return join_by_date(rows, market_days(prices), "price_date", "left_semi").select(
+    window = Window.partitionBy("symbol").orderBy(F.unix_date("as_of")).rangeBetween(-days, 0)
+    return join_by_date(rows, as_of_days, "as_of", "left_semi").select(
         "symbol",
-        F.col("price_date").alias("as_of"),
+        "as_of",
         F.sum("volume").over(window).alias("window_volume"),
         F.avg("move").over(window).alias("mean_return"),
         F.stddev_samp("move").over(window).alias("volatility"),

@@ -9,6 +9,8 @@ from tapehouse.functions.times import month_start
 from tapehouse.models.price_marts import RECENT_DAYS
 from tapehouse.operators.skew import skew_join
 
+_QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
+
 
 def active_accounts(trades: DataFrame, stocks: DataFrame, precision: int = 14) -> DataFrame:
     """Per sector and day: distinct accounts that day, over the trailing window, and to date.
@@ -20,9 +22,9 @@ def active_accounts(trades: DataFrame, stocks: DataFrame, precision: int = 14) -
     sectors = stocks.select("symbol", "sector")
     daily = (
         skew_join(counted, sectors, ["symbol"], "left", spread_by="trade_id")
-        .groupBy("sector", F.expr("CAST(traded_at AS DATE) AS trade_date"))
+        .groupBy("sector", F.col("traded_at").cast("date").alias("trade_date"))
         .agg(
-            F.expr("count(*) AS total_trades"),
+            F.count("*").alias("total_trades"),
             # The sketch would ignore an empty id, but not its hash.
             F.hll_sketch_agg(F.xxhash64("account_id"), precision).alias("sketch"),
         )
@@ -42,22 +44,15 @@ def amount_quantiles(trades: DataFrame, rank_error: float = 0.0005) -> DataFrame
 
     Each estimate is an amount that occurs, within ``rank_error`` of the wanted share of trades.
     """
-    estimates = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
+    shares, accuracy = list(_QUANTILES.values()), math.ceil(1 / rank_error)
+    estimates = F.percentile_approx("total_amount", shares, accuracy)
     return (
         trades.where("symbol IS NOT NULL AND total_amount > 0")
         .groupBy("symbol")
         .agg(
-            F.expr("count(*) AS total_trades"),
-            estimates.alias("amounts"),
-            F.expr("max(total_amount) AS max_amount"),
-        )
-        .selectExpr(
-            "symbol",
-            "total_trades",
-            "amounts[0] AS p50_amount",
-            "amounts[1] AS p90_amount",
-            "amounts[2] AS p99_amount",
-            "max_amount",
+            F.count("*").alias("total_trades"),
+            *(estimates[at].alias(name) for at, name in enumerate(_QUANTILES)),
+            F.max("total_amount").alias("max_amount"),
         )
     )
 
@@ -68,11 +63,13 @@ def dominant_accounts(orders: DataFrame, share: float = 0.01) -> DataFrame:
     The sketch is sized to err by under an eighth of that share. Reporting from three quarters of
     it therefore misses no dominant account, and admits none that has under half.
     """
-    leaders = f"approx_top_k(account_id, {math.ceil(2 / share)}, {math.ceil(30 / share)})"
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(30 / share))
+    leaders = F.call_function("approx_top_k", "account_id", reported, tracked)
     return (
         orders.where("account_id IS NOT NULL AND created_at IS NOT NULL")
         .groupBy(month_start("created_at").alias("order_month"))
-        .agg(F.expr(f"{leaders} AS leaders"), F.expr("count(*) AS month_orders"))
-        .selectExpr("order_month", "inline(leaders) (account_id, estimated_orders)", "month_orders")
-        .where(f"estimated_orders >= {0.75 * share}D * month_orders")
+        .agg(leaders.alias("leaders"), F.count("*").alias("month_orders"))
+        .select("*", F.inline("leaders").alias("account_id", "estimated_orders"))
+        .where(F.col("estimated_orders") >= 0.75 * share * F.col("month_orders"))
+        .select("order_month", "account_id", "estimated_orders", "month_orders")
     )

@@ -3,11 +3,11 @@
 import string
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.price_series import with_market_context
-from tapehouse.functions.money import percent_change
+from tapehouse.functions.money import AMOUNT_TOTAL, PRICE_CHANGE, percent_change
 from tapehouse.functions.times import MICROS_PER_SECOND, micros_between, time_literal
 from tapehouse.models.trade_marts import account_totals
 from tapehouse.operators.components import connected_components
@@ -17,7 +17,7 @@ from tapehouse.sources.scratch import materialize
 
 def off_market_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Per trade: its distance from the prior close, and whether it lies outside its day's range."""
-    outside = "CASE WHEN day_low <= day_high THEN price NOT BETWEEN day_low AND day_high END"
+    low, high = F.col("day_low"), F.col("day_high")
     return with_market_context(trades, "traded_at", prices).select(
         "trade_id",
         "symbol",
@@ -25,7 +25,7 @@ def off_market_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
         "prior_date",
         "prior_close",
         percent_change("prior_close", "price").alias("deviation_pct"),
-        F.expr(outside).alias("outside_range"),
+        F.when(low <= high, ~F.col("price").between(low, high)).alias("outside_range"),
     )
 
 
@@ -37,70 +37,78 @@ def round_trips(trades: DataFrame, within_seconds: int = 300) -> DataFrame:
     """
     reach = within_seconds * MICROS_PER_SECOND
     shared = ["account_id", "symbol", "quantity"]
-    timed = trades.where("quantity > 0").dropna(subset=[*shared, "traded_at"])
-    timed = timed.withColumn("at", micros_between(time_literal(datetime.min), F.col("traded_at")))
+    timed = (
+        trades.where("quantity > 0")
+        .dropna(subset=[*shared, "traded_at"])
+        .withColumn("at", micros_between(time_literal(datetime.min), F.col("traded_at")))
+    )
+
+    def side(name: str, slot: Column) -> DataFrame:
+        own = (F.col(column).alias(f"{name}_{column}") for column in ("trade_id", "price", "at"))
+        return timed.where(F.col("trade_type") == name).select(*shared, *own, slot.alias("slot"))
 
-    def side(name: str, slot: str) -> DataFrame:
-        own = (f"{column} AS {name}_{column}" for column in ("trade_id", "price", "at"))
-        return timed.where(f"trade_type = '{name}'").selectExpr(*shared, *own, f"{slot} AS slot")
+    def slot_of(moment: Column) -> Column:
+        return F.call_function("div", moment, F.lit(2 * reach))
 
-    buys = side("buy", f"at DIV {2 * reach}")
-    last_slot = f"(at + {reach}) DIV {2 * reach}"
-    sells = side("sell", f"explode(array({last_slot} - 1, {last_slot}))")
+    last_slot = slot_of(F.col("at") + reach)
+    buys = side("buy", slot_of(F.col("at")))
+    sells = side("sell", F.explode(F.array(last_slot - 1, last_slot)))
+    gap = F.col("sell_at") - F.col("buy_at")
     return (
         skew_join(buys, sells, [*shared, "slot"], "inner", spread_by="buy_trade_id")
-        .where(f"abs(sell_at - buy_at) <= {reach}")
-        .selectExpr(
+        .where(F.abs(gap) <= reach)
+        .select(
             "buy_trade_id",
             "sell_trade_id",
             *shared,
-            "sell_at - buy_at AS gap_micros",
-            "CAST(sell_price - buy_price AS DECIMAL(12,2)) AS price_difference",
+            gap.alias("gap_micros"),
+            (F.col("sell_price") - F.col("buy_price")).cast(PRICE_CHANGE).alias("price_difference"),
         )
     )
 
 
 def account_groups(accounts: DataFrame, trades: DataFrame) -> DataFrame:
-    """Per account: the group that shared emails and names connect it to, with the group's totals.
+    """Per account: the group that shared emails and names tie it to, with the group's totals."""
+    members = materialize(_with_component(accounts).select("account_id", "balance", "component"))
+    traded_amount = F.zeroifnull(F.sum("total_traded_amount")).cast(AMOUNT_TOTAL)
+    groups = (
+        members.join(account_totals(trades), "account_id", "left")
+        .groupBy("component")
+        .agg(
+            F.min("account_id").alias("group_id"),
+            F.count("*").alias("group_size"),
+            F.zeroifnull(F.sum("balance")).alias("group_balance"),
+            traded_amount.alias("group_traded_amount"),
+        )
+    )
+    grouped = skew_join(members, groups, ["component"], "inner", spread_by="account_id")
+    return grouped.drop("component", "balance")
+
+
+def _with_component(accounts: DataFrame) -> DataFrame:
+    """Add a ``component`` that linked accounts share.
 
     Accounts are never paired. Those with one name form one node of a graph, and each email ties
     the names it is used with to the smallest of them.
     """
-    members = accounts.selectExpr(
-        "account_id",
-        "balance",
-        f"{_identity('email')} AS email",
-        f"nvl('name ' || {_identity('user_name')}, 'account ' || account_id) AS node",
+    node = F.coalesce(
+        F.concat(F.lit("name "), _as_compared("user_name")),
+        F.concat(F.lit("account "), "account_id"),
     )
-    with_email = members.where("email IS NOT NULL")
+    nodes = accounts.withColumns({"node": node, "email": _as_compared("email")})
+    with_email = nodes.where("email IS NOT NULL")
     hubs = (
         with_email.groupBy("email")
-        .agg(F.expr("min(node) AS hub"), F.expr("max(node) AS last"))
-        .where("hub < last")
+        .agg(F.min("node").alias("hub"), F.max("node").alias("last_node"))
+        .where("hub < last_node")
     )
     ties = skew_join(with_email, hubs, ["email"], "inner", spread_by="account_id")
-    components = connected_components(ties.selectExpr("node AS a", "hub AS b"))
-
-    grouped = materialize(
-        skew_join(members, components, ["node"], "left", spread_by="account_id").selectExpr(
-            "account_id", "balance", "nvl(component, node) AS component"
-        )
-    )
-    groups = (
-        grouped.join(account_totals(trades), "account_id", "left")
-        .groupBy("component")
-        .agg(
-            F.expr("min(account_id) AS group_id"),
-            F.expr("count(*) AS group_size"),
-            F.expr("nvl(sum(balance), 0) AS group_balance"),
-            F.expr("CAST(nvl(sum(total_traded_amount), 0) AS DECIMAL(25,2)) group_traded_amount"),
-        )
-    )
-    result = skew_join(grouped, groups, ["component"], "inner", spread_by="account_id")
-    return result.drop("component", "balance")
+    components = connected_components(ties.select("node", "hub").toDF("a", "b"))
+    labelled = skew_join(nodes, components, ["node"], "left", spread_by="account_id")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _identity(column: str) -> str:
-    """SQL for a name or email as compared: trimmed, with only A to Z lower-cased, blank as null."""
-    folded = f"translate(trim({column}), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    return f"nullif({folded}, '')"
+def _as_compared(column: str) -> Column:
+    """A name or email trimmed and with only A to Z lower-cased; null if it is blank."""
+    folded = F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)
+    return F.nullif(folded, F.lit(""))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.sectors import stocks_with_sector
+from tapehouse.functions.labels import first_name_where
+from tapehouse.functions.money import AMOUNT_TOTAL
 from tapehouse.functions.times import MICROS_PER_SECOND, micros_between, month_start
 from tapehouse.operators.ordered import OrderedGroups
 from tapehouse.operators.skew import skew_join
@@ -19,21 +21,24 @@ def fill_rates(
     task. The middle waits are found from running counts instead.
     """
     group = ("order_month", "sector", "account_type")
+    status = F.col("status")
     additive = {
-        "total_orders": "count(*)",
-        "filled_orders": "count_if(status = 'filled')",
-        "partial_orders": "count_if(status = 'partial')",
-        "cancelled_orders": "count_if(status = 'cancelled')",
-        "ordered_quantity": "sum(quantity)",
-        "traded_quantity": "nvl(sum(filled_quantity), 0)",
+        "total_orders": F.count("*"),
+        "filled_orders": F.count_if(status == "filled"),
+        "partial_orders": F.count_if(status == "partial"),
+        "cancelled_orders": F.count_if(status == "cancelled"),
+        "ordered_quantity": F.sum("quantity"),
+        "traded_quantity": F.zeroifnull(F.sum("filled_quantity")),
     }
     per_wait = materialize(
         _orders_with_fills(orders, trades, stocks, accounts)
         .groupBy(*group, "wait")
-        .agg(F.expr("count(wait) AS waits"), *(F.expr(f"{v} AS {k}") for k, v in additive.items()))
+        .agg(F.count("wait").alias("waits"), *(additive[name].alias(name) for name in additive))
     )
     # The one or two waits whose share of the sorted order touches its midpoint.
-    in_middle = "waits > 0 AND all_waits BETWEEN 2 * (waits_so_far - waits) AND 2 * waits_so_far"
+    waits_so_far = F.col("waits_so_far")
+    in_middle = (F.col("all_waits") / 2).between(waits_so_far - F.col("waits"), waits_so_far)
+    median_wait = F.avg(F.when(in_middle, F.col("wait"))) / MICROS_PER_SECOND
     return (
         OrderedGroups.of(per_wait, group, order=["wait"])
         .running_sum(waits_so_far="waits")
@@ -41,9 +46,9 @@ def fill_rates(
         .rows()
         .groupBy(*group)
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in additive),
-            F.expr("sum(traded_quantity) / sum(ordered_quantity) AS fill_rate"),
-            F.expr(f"avg(IF({in_middle}, wait, NULL)) / {MICROS_PER_SECOND} median_wait_seconds"),
+            *(F.sum(name).alias(name) for name in additive),
+            (F.sum("traded_quantity") / F.sum("ordered_quantity")).alias("fill_rate"),
+            median_wait.alias("median_wait_seconds"),
         )
     )
 
@@ -51,14 +56,18 @@ def fill_rates(
 def _orders_with_fills(
     orders: DataFrame, trades: DataFrame, stocks: DataFrame, accounts: DataFrame
 ) -> DataFrame:
+    """Each order with its month, sector, account type, filled quantity and ``wait`` in micros."""
     fills = (
         trades.where("quantity > 0")
         .groupBy("order_id")
-        .agg(F.expr("sum(quantity) AS filled_quantity"), F.expr("min(traded_at) AS first_fill_at"))
+        .agg(F.sum("quantity").alias("filled_quantity"), F.min("traded_at").alias("first_fill_at"))
+    )
+    rows = (
+        orders.where("quantity > 0")
+        .join(fills, "order_id", "left")
+        .withColumn("order_month", month_start("created_at"))
+        .withColumn("wait", micros_between(F.col("created_at"), F.col("first_fill_at")))
     )
-    rows = orders.where("quantity > 0").join(fills, "order_id", "left")
-    rows = rows.withColumn("order_month", month_start("created_at"))
-    rows = rows.withColumn("wait", micros_between(F.col("created_at"), F.col("first_fill_at")))
     sectors = stocks.select("symbol", "sector")
     types = accounts.select("account_id", "account_type")
     rows = skew_join(rows, sectors, ["symbol"], "left", spread_by="order_id", sample=orders)
@@ -68,24 +77,25 @@ def _orders_with_fills(
 def monthly_rollup(trades: DataFrame, stocks: DataFrame) -> DataFrame:
     """Monthly turnover, net buying and active accounts by symbol, sector, exchange and market."""
     levels = ["exchange", "sector", "symbol"]
-    listed = skew_join(trades, stocks.select(*levels), ["symbol"], "left", spread_by="trade_id")
-    signed = "CASE trade_type WHEN 'buy' THEN total_amount WHEN 'sell' THEN -total_amount END"
-    level = """CASE 0 WHEN grouping(symbol) THEN 'symbol'
-                      WHEN grouping(sector) THEN 'sector'
-                      WHEN grouping(exchange) THEN 'exchange'
-                      ELSE 'market' END"""
+    columns = ["trade_month", *levels]
+    finest_level = first_name_where({name: F.grouping(name) == 0 for name in reversed(levels)})
+    side, amount = F.col("trade_type"), F.col("total_amount")
+    net_buy = F.when(side == "buy", amount).when(side == "sell", -amount)
     measures = {
-        "total_trades": "count(*)",
-        "gross_amount": "nvl(sum(total_amount), 0)",
-        "net_buy_amount": f"nvl(sum({signed}), 0)",
-        "active_accounts": "count(DISTINCT account_id)",
+        "total_trades": F.count("*"),
+        "gross_amount": F.zeroifnull(F.sum(amount)),
+        "net_buy_amount": F.zeroifnull(F.sum(net_buy)),
+        "active_accounts": F.count_distinct("account_id"),
     }
-    columns = ["trade_month", *levels]
     return (
-        listed.withColumn("trade_month", month_start("traded_at"))
+        skew_join(trades, stocks.select(*levels), ["symbol"], "left", spread_by="trade_id")
+        .withColumn("trade_month", month_start("traded_at"))
         .groupingSets([columns[:depth] for depth in range(1, len(columns) + 1)], *columns)
-        .agg(F.expr(f"{level} AS level"), *(F.expr(f"{v} AS {k}") for k, v in measures.items()))
-        .selectExpr("trade_month", "level", *levels, *measures)
+        .agg(
+            F.coalesce(finest_level, F.lit("market")).alias("level"),
+            *(measure.alias(name) for name, measure in measures.items()),
+        )
+        .select("trade_month", "level", *levels, *measures)
     )
 
 
@@ -98,24 +108,25 @@ def largest_accounts(
     per_account = materialize(
         skew_join(counted, stocks_with_sector(stocks), ["symbol"], "inner", spread_by="trade_id")
         .groupBy(month_start("traded_at").alias("trade_month"), "sector", "account_id")
-        .agg(F.expr("count(*) AS total_trades"), F.expr("sum(total_amount) AS total_traded_amount"))
+        .agg(F.count("*").alias("total_trades"), F.sum("total_amount").alias("total_traded_amount"))
         .join(accounts.select("account_id", "account_type"), "account_id")
     )
-    turnover = per_account.groupBy(*group).agg(F.expr("sum(total_traded_amount) AS turnover"))
+    amount = F.col("total_traded_amount")
+    turnover = per_account.groupBy(*group).agg(F.sum(amount).cast("double").alias("turnover"))
     # With nothing but a rank over this window, each task keeps only its own leaders.
-    ranking = Window.partitionBy(*group).orderBy(F.desc("total_traded_amount"), "account_id")
+    ranking = Window.partitionBy(*group).orderBy(amount.desc(), "account_id")
     return (
         per_account.withColumn("place", F.row_number().over(ranking))
-        .where(f"place <= {places}")
+        .where(F.col("place") <= places)
         .join(turnover, group)
-        .selectExpr(
+        .select(
             *group,
             "place",
             "account_id",
             "account_type",
             "total_trades",
-            "total_traded_amount",
-            "double(total_traded_amount) / double(turnover) AS amount_share",
+            amount,
+            (amount / F.col("turnover")).alias("amount_share"),
         )
     )
 
@@ -123,22 +134,23 @@ def largest_accounts(
 def cohort_retention(trades: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account type and month of first trade: who trades in each later month, and how much."""
     cohort = ("account_type", "cohort_month")
+    months_since = F.months_between("trade_month", "cohort_month").cast("int")
     return (
         trades.where("traded_at IS NOT NULL")
         .groupBy("account_id", month_start("traded_at").alias("trade_month"))
-        .agg(F.expr("sum(total_amount) AS amount"))
+        .agg(F.sum("total_amount").alias("amount"))
         .withColumn("cohort_month", F.min("trade_month").over(Window.partitionBy("account_id")))
         .join(accounts, "account_id")
-        .groupBy(*cohort, F.expr("int(months_between(trade_month, cohort_month)) AS months_since"))
-        .agg(F.expr("count(*) AS active_accounts"), F.expr("sum(amount) AS amount"))
+        .groupBy(*cohort, months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_accounts"), F.sum("amount").alias("amount"))
         # Every member trades in the cohort's first month, so that month's count is the largest.
         .withColumn("cohort_size", F.max("active_accounts").over(Window.partitionBy(*cohort)))
-        .selectExpr(
+        .select(
             *cohort,
             "months_since",
             "cohort_size",
             "active_accounts",
-            "active_accounts / cohort_size AS retention",
-            "CAST(nvl(amount, 0) AS DECIMAL(25,2)) AS traded_amount",
+            (F.col("active_accounts") / F.col("cohort_size")).alias("retention"),
+            F.zeroifnull("amount").cast(AMOUNT_TOTAL).alias("traded_amount"),
         )
     )

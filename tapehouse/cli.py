@@ -68,7 +68,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
     """Archive and load the vendor's responses, then list the symbols that failed."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.init:
-        all_feeds = InputFolder(spark, args.inputs).scan_feeds()
+        all_feeds = InputFolder(spark, args.inputs).feeds
         outcomes = feeds.load_reference_data(warehouse, all_feeds, args.loaded_at)
         _show(outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"))
     report = prices.ingest_prices(warehouse, _payloads(spark, args), args.loaded_at)
@@ -117,7 +117,7 @@ def _check(spark: SparkSession, args: Namespace) -> bool:
 
 def _freshness(spark: SparkSession, args: Namespace) -> bool:
     """Tell how old each raw table's newest row is."""
-    ages = raw_table_freshness(Catalog(Warehouse(spark, args.warehouse)), args.now)
+    ages = raw_table_freshness(Warehouse(spark, args.warehouse), args.now)
     _show(ages)
     return ages.where("status = 'error'").isEmpty()
 
@@ -164,7 +164,7 @@ def _restate(spark: SparkSession, args: Namespace) -> bool:
 
 def _late_trades(spark: SparkSession, args: Namespace) -> bool:
     """Load the trade feed and restate the rows of the daily trading mart that it touches."""
-    feed = InputFolder(spark, args.inputs).scan(schemas.TRADE_FEED)
+    feed = InputFolder(spark, args.inputs).read(schemas.TRADE_FEED)
     merge_late_trades(Warehouse(spark, args.warehouse), feed, args.loaded_at)
     return True
 

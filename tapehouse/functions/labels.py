@@ -1,0 +1,16 @@
+"""Naming the conditions that a row meets."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The names whose condition is true, in order and joined by commas; '' if there are none."""
+    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def first_name_where(conditions: Mapping[str, Column]) -> Column:
+    """The first name whose condition is true; null if there is none."""
+    return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))

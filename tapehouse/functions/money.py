@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 PRICE = DecimalType(10, 2)
+PRICE_CHANGE = DecimalType(12, 2)
 PERCENT = DecimalType(20, 4)
+# A sum of booked amounts, and a sum of quantities times prices.
+AMOUNT_TOTAL = DecimalType(25, 2)
+VALUE_TOTAL = DecimalType(31, 2)
 
 # The smallest magnitude that no longer fits PRICE once it is rounded to cents.
 PRICE_OVERFLOW = 99_999_999.995
@@ -24,8 +28,8 @@ def fits_price(value: Column) -> Column:
 
 
 def cents(column: str) -> Column:
-    """A price as a whole number of cents."""
-    return (F.col(column) * 100).cast("bigint")
+    """A price as a whole number of cents. Ten digits pass through a double unharmed, and fast."""
+    return F.rint(F.col(column) * 100.0).cast("bigint")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, result: DecimalType) -> Column:

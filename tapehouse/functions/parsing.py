@@ -25,5 +25,21 @@ def parse_text(text: Column, data_type: str) -> Column:
     A bare cast would also take exponents, "NaN", partial dates and zone offsets, which in a feed
     are signs of damage.
     """
-    spelling = _SPELLINGS[data_type.partition("(")[0]]
-    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+    return F.when(text.rlike(rf"\A{_spelling(data_type)}\z"), text.try_cast(data_type))
+
+
+def parse_texts(texts: Column, data_type: str) -> Column:
+    """``parse_text`` for a whole array, with one pattern match instead of one per element.
+
+    The array is null if it is empty or any text is missing or misspelt. A value that is
+    impossible or too large is a null element.
+    """
+    spelling = _spelling(data_type)
+    listed = F.array_join(texts, ",", null_replacement="")
+    # The repetition is possessive, so that a long array cannot exhaust the matcher's stack.
+    well_spelt = listed.rlike(rf"\A{spelling}(?:,{spelling})*+\z")
+    return F.when(well_spelt, texts.try_cast(f"array<{data_type}>"))
+
+
+def _spelling(data_type: str) -> str:
+    return _SPELLINGS[data_type.partition("(")[0]]

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.labels import first_name_where, names_where
 from tapehouse.functions.parsing import parse_text
 from tapehouse.functions.times import time_literal
 from tapehouse.operators.keyed import insert_if_absent, union_all
@@ -38,35 +39,32 @@ def quarantine_of(target: RawTableSpec) -> TableSpec:
     )
 
 
-def conform(feed: DataFrame, target: RawTableSpec, loaded_at: datetime) -> DataFrame:
+def conform(feed: DataFrame, target: RawTableSpec, loaded_at: datetime | None) -> DataFrame:
     """One row per distinct line, with its values in the target's types.
 
     A value that is unreadable, too large or too long becomes null and is named in
     ``bad_columns``. A time that was left out becomes ``loaded_at``. ``sent`` keeps the text.
     """
-    names = list(target.columns)
-    lines = feed.distinct().selectExpr("line_no", f"struct({', '.join(names)}) AS sent")
-    typed = lines.withColumns({name: _typed(name, target, loaded_at) for name in names})
-    lost = {name: f"sent.{name} IS NOT NULL AND {name} IS NULL" for name in names}
-    return typed.selectExpr("line_no", *names, f"{_names_where(lost)} AS bad_columns", "sent")
+    sent = {name: F.col(f"sent.{name}") for name in target.columns}
+    typed = {name: _typed(text, name, target, loaded_at) for name, text in sent.items()}
+    lost = {name: F.isnotnull(text) & F.isnull(name) for name, text in sent.items()}
+    return (
+        feed.distinct()
+        .select("line_no", F.struct(*target.columns).alias("sent"))
+        .withColumns(typed)
+        .select("line_no", *target.columns, names_where(lost).alias("bad_columns"), "sent")
+    )
 
 
-def _typed(name: str, target: RawTableSpec, loaded_at: datetime) -> Column:
+def _typed(text: Column, name: str, target: RawTableSpec, loaded_at: datetime | None) -> Column:
     if name in target.max_lengths:
-        return F.expr(f"IF(length(sent.{name}) <= {target.max_lengths[name]}, sent.{name}, NULL)")
-    text = F.expr(f"trim(sent.{name})")
-    value = parse_text(text, target.columns[name])
-    if name == target.time_column:
+        return F.when(F.length(text) <= target.max_lengths[name], text)
+    value = parse_text(F.trim(text), target.columns[name])
+    if name == target.time_column and loaded_at:
         return F.when(text.isNull(), time_literal(loaded_at)).otherwise(value)
     return value
 
 
-def _names_where(conditions: Mapping[str, str]) -> str:
-    """SQL for the comma-separated names whose condition holds."""
-    names = "".join(f", IF({test}, '{name}', NULL)" for name, test in conditions.items())
-    return f"concat_ws(','{names})"
-
-
 def enforce_constraints(
     lines: DataFrame,
     target: RawTableSpec,
@@ -76,21 +74,25 @@ def enforce_constraints(
     """Give conformed lines their first ``defect``, if any, and the ``defect_columns`` behind it.
 
     The defects are 'bad_value', 'missing_value' and 'orphan'. ``parents`` holds the table that
-    each referring column is checked against; a null reference passes.
+    each referring column is checked against; a null in such a column passes.
     """
-    checked = lines
+    checked, orphaned = lines, {}
     for column, parent in parents.items():
-        keys = parent.selectExpr(column, f"true AS known_{column}")
+        keys = parent.select(column, F.lit(True).alias(f"known_{column}"))
         checked = skew_join(checked, keys, [column], "left", spread_by="line_no", sample=sample)
-    columns_with = {
-        "bad_value": "bad_columns",
-        "missing_value": _names_where({name: f"{name} IS NULL" for name in target.required}),
-        "orphan": _names_where({n: f"{n} IS NOT NULL AND known_{n} IS NULL" for n in parents}),
+        orphaned[column] = F.isnotnull(column) & F.isnull(f"known_{column}")
+
+    culprits = {
+        "bad_value": F.col("bad_columns"),
+        "missing_value": names_where({name: F.isnull(name) for name in target.required}),
+        "orphan": names_where(orphaned),
     }
-    defect = " ".join(f"WHEN {found} <> '' THEN '{kind}'" for kind, found in columns_with.items())
-    culprits = ", ".join(f"nullif({found}, '')" for found in columns_with.values())
-    return checked.selectExpr(
-        *lines.columns, f"CASE {defect} END AS defect", f"coalesce({culprits}) AS defect_columns"
+    found = {defect: names != "" for defect, names in culprits.items()}
+    first_culprits = F.coalesce(*(F.when(found[defect], culprits[defect]) for defect in found))
+    return checked.select(
+        *lines.columns,
+        first_name_where(found).alias("defect"),
+        first_culprits.alias("defect_columns"),
     )
 
 
@@ -98,32 +100,28 @@ def screen(
     feed: DataFrame, target: RawTableSpec, loaded_at: datetime, parents: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Conform and check a feed once, for the steps below. Only rejected lines keep ``sent``."""
+    (key,) = target.key
+    sent = F.col("sent")
     lines = enforce_constraints(conform(feed, target, loaded_at), target, parents, sample=feed)
     return materialize(
-        lines.selectExpr(
-            "line_no",
-            *target.columns,
-            f"sent.{target.key[0]} AS record_key",
-            "defect",
-            "defect_columns",
-            "IF(defect IS NULL, NULL, sent) AS sent",
-        )
+        lines.withColumns({"record_key": sent[key], "sent": F.when(F.isnotnull("defect"), sent)})
     )
 
 
 def new_rows(lines: DataFrame, target: RawTableSpec, stored: DataFrame) -> DataFrame:
     """The first valid screened line of each key that is not stored, as a row of the target."""
-    valid = lines.where("defect IS NULL").selectExpr("line_no", *target.columns)
+    valid = lines.where("defect IS NULL").select("line_no", *target.columns)
     return insert_if_absent(stored, valid, target.key, ["line_no"]).drop("line_no")
 
 
 def store(warehouse: Warehouse, target: RawTableSpec, lines: DataFrame, rows: DataFrame) -> None:
     """Append ``rows`` to the target, and the rejected among ``lines`` to its quarantine."""
-    rejected = lines.where("defect IS NOT NULL").selectExpr(
-        "line_no", "sent.*", "defect", "defect_columns", "xxhash64(to_json(sent)) AS line_hash"
+    line_hash = F.xxhash64(F.to_json("sent")).alias("line_hash")
+    rejected = lines.where("defect IS NOT NULL").select(
+        "line_no", "sent.*", "defect", "defect_columns", line_hash
     )
     writes = (
-        partial(warehouse.table(target).append, rows.hint("rebalance")),
+        partial(warehouse.table(target).append, rows),
         partial(warehouse.table(quarantine_of(target)).insert_new, rejected),
     )
     run_together(warehouse.spark, writes)
@@ -135,38 +133,45 @@ def line_outcomes(lines: DataFrame, target: RawTableSpec, stored: DataFrame) ->
     A line whose key is already taken is a 'duplicate' even if it is also an orphan.
     """
     (key,) = target.key
+    defect, line_no = F.col("defect"), F.col("line_no")
     claims = (
         lines.groupBy(key)
-        .agg(F.expr("min(line_no) FILTER (WHERE defect IS NULL) AS first_valid_line"))
-        .join(stored.selectExpr(key, "true AS is_stored"), key, "left")
+        .agg(F.min(F.when(defect.isNull(), line_no)).alias("first_valid_line"))
+        .join(stored.select(key, F.lit(True).alias("is_stored")), key, "left")
+    )
+    outcome = (
+        F.when(defect != "orphan", defect)
+        .when(F.col("is_stored") | (line_no > F.col("first_valid_line")), "duplicate")
+        .when(defect == "orphan", defect)
+        .otherwise("inserted")
     )
-    return skew_join(lines, claims, [key], "left", spread_by="line_no").selectExpr(
-        f"'{target.name}' AS table_name",
-        "line_no",
-        "record_key",
-        """CASE WHEN defect <> 'orphan' THEN defect
-                WHEN is_stored OR line_no > first_valid_line THEN 'duplicate'
-                ELSE coalesce(defect, 'inserted') END AS outcome""",
+    return skew_join(lines, claims, [key], "left", spread_by="line_no").select(
+        F.lit(target.name).alias("table_name"), "line_no", "record_key", outcome.alias("outcome")
     )
 
 
 def load_feed(
     warehouse: Warehouse, target: RawTableSpec, feed: DataFrame, loaded_at: datetime
 ) -> DataFrame:
-    """Load one feed against the parents stored now, and return its ``line_outcomes``."""
+    """Load one feed against the parents stored now, and return its screened lines."""
     parents = {column: warehouse.read(parent) for column, parent in target.parents.items()}
     lines = screen(feed, target, loaded_at, parents)
-    stored = warehouse.read(target)
-    store(warehouse, target, lines, new_rows(lines, target, stored))
-    return line_outcomes(lines, target, stored)
+    store(warehouse, target, lines, new_rows(lines, target, warehouse.read(target)))
+    return lines
 
 
 def load_reference_data(
     warehouse: Warehouse, feeds: Mapping[str, DataFrame], loaded_at: datetime
 ) -> DataFrame:
     """Load the four feeds, keyed by raw table name, parents first. Returns all line outcomes."""
+
+    def load(target: RawTableSpec) -> DataFrame:
+        # A DataFrame keeps the files that it was opened with, so this stays the state before.
+        before = warehouse.read(target)
+        lines = load_feed(warehouse, target, feeds[target.name], loaded_at)
+        return line_outcomes(lines, target, before)
+
     outcomes = []
     for step in _LOAD_STEPS:
-        loads = [partial(load_feed, warehouse, spec, feeds[spec.name], loaded_at) for spec in step]
-        outcomes += run_together(warehouse.spark, loads)
+        outcomes += run_together(warehouse.spark, [partial(load, target) for target in step])
     return union_all(outcomes)

@@ -19,7 +19,6 @@ from tapehouse.sources.schemas import (
     BAR_VALUES,
     ORDER_FEED,
     RAW_ACCOUNTS,
-    RAW_DAILY_PRICES,
     RAW_ORDERS,
     RAW_STOCKS,
 )
@@ -32,14 +31,14 @@ def reference_data_load(
 ) -> DataFrame:
     """Load the stock, account, order and trade feeds, and tell what became of each line."""
     warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
-    return feeds.load_reference_data(warehouse, data.scan_feeds(), loaded_at)
+    return feeds.load_reference_data(warehouse, data.feeds, loaded_at)
 
 
 def conform_order_feed(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
     """Type the order feed, flagging each value that is unreadable, too large or too long."""
-    feed = InputFolder(spark, data_dir).scan(ORDER_FEED)
+    feed = InputFolder(spark, data_dir).read(ORDER_FEED)
     return feeds.conform(feed, RAW_ORDERS, loaded_at).drop("sent")
 
 
@@ -48,13 +47,14 @@ def insert_new_accounts(
 ) -> DataFrame:
     """Add the account feed's new accounts to the stored table, and return the table."""
     warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
-    feeds.load_feed(warehouse, RAW_ACCOUNTS, data.scan(ACCOUNT_FEED), loaded_at)
-    return warehouse.read(RAW_ACCOUNTS)
+    feeds.load_feed(warehouse, RAW_ACCOUNTS, data.read(ACCOUNT_FEED), loaded_at)
+    return warehouse.accounts
 
 
 def derive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book a trade for each filled order, and one for half of each partial order, rounded up."""
-    return trades.derive_trades(InputFolder(spark, data_dir).orders, F.expr("ceil(quantity / 2)"))
+    half = F.ceil(F.col("quantity") / 2)
+    return trades.derive_trades(InputFolder(spark, data_dir).orders, half)
 
 
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +81,14 @@ def daily_price_ingest(
     """Archive the vendor's responses, add their new bars to the price table, and return it."""
     warehouse = Warehouse.scratch(spark, data_dir)
     prices.ingest_prices(warehouse, InputFolder(spark, data_dir).payloads, loaded_at)
-    return warehouse.read(RAW_DAILY_PRICES)
+    return warehouse.prices
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each day which symbols load, which fail at what stage, and whether any failed."""
-    parsed = payloads.parse_payloads(InputFolder(spark, data_dir).payloads).drop("body", "bars")
-    stocks = InputFolder(spark, data_dir).stocks
-    return prices.ingest_report(prices.payload_verdicts(materialize(parsed), stocks))
+    data = InputFolder(spark, data_dir)
+    parsed = materialize(payloads.parse_payloads(data.payloads).drop("body", "bars"))
+    return prices.ingest_report(prices.payload_verdicts(parsed, data.stocks))
 
 
 def _without_prices(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -98,8 +98,8 @@ def _without_prices(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _replayed_table(warehouse: Warehouse) -> DataFrame:
-    table = warehouse.read(RAW_DAILY_PRICES)
-    return table.selectExpr("id", *BAR_KEY, *BAR_VALUES, "CAST(created_at AS DATE) AS fetch_date")
+    fetch_date = F.col("created_at").cast("date").alias("fetch_date")
+    return warehouse.prices.select("id", *BAR_KEY, *BAR_VALUES, fetch_date)
 
 
 def replay_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,15 +17,15 @@ def derive_trades(orders: DataFrame, partial_quantity: Column) -> DataFrame:
     return (
         orders.where("status IN ('filled', 'partial')")
         .withColumn("quantity", traded.cast("int"))
-        .selectExpr(
-            f"regexp_replace(order_id, '^{ORDER_PREFIX}', '{TRADE_PREFIX}') AS trade_id",
+        .select(
+            F.regexp_replace("order_id", f"^{ORDER_PREFIX}", TRADE_PREFIX).alias("trade_id"),
             "order_id",
             "account_id",
             "symbol",
-            "order_type AS trade_type",
+            F.col("order_type").alias("trade_type"),
             "quantity",
             "price",
-            "quantity * price AS total_amount",
-            "created_at AS traded_at",
+            (F.col("quantity") * F.col("price")).alias("total_amount"),
+            F.col("created_at").alias("traded_at"),
         )
     )

@@ -1 +1,5 @@
-"""Models learned from the warehouse with Spark ML. All train on every eligible row."""
+"""Models learned from the warehouse with Spark ML. All train on every eligible row.
+
+The predictive models come in three steps: examples, training and scoring. Training returns a
+``PipelineModel``, which can be saved, and loaded on another day to score new examples.
+"""

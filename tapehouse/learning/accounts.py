@@ -2,58 +2,66 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.learning.fitting import clipped, feature_vector, with_probability
+from tapehouse.learning.fitting import clipped, feature_vector, fit_classifier, positive_probability
+from tapehouse.sources.schemas import ACCOUNT_TYPES
 from tapehouse.sources.scratch import materialize
 
-_TYPE_FEATURES = {
-    "funded": "balance > 0",
-    "wealth": "ln(balance)",
-    "activity": "log1p(total_trades)",
-    "has_quantities": "mean_log_quantity IS NOT NULL",
-    "usual_quantity": "mean_log_quantity",
-    "has_amounts": "mean_log_amount IS NOT NULL",
-    "usual_amount": "mean_log_amount",
-}
-
-_SEGMENT_FEATURES = {
-    "activity": "ln(total_trades)",
-    "breadth": "ln(distinct_symbols)",
-    "size": "mean_log_amount",
-    "buying": "buy_share",
-}
+# Logarithms beyond these come from typing errors, which must not swamp an account's mean.
+_LOG_QUANTITY_LIMIT = 10
+_LOG_AMOUNT_LIMIT = 16
 
 
 def institutional_probabilities(
     accounts: DataFrame, trades: DataFrame, test_from: date
 ) -> DataFrame:
-    """Estimate for every account, from balance and trades alone, whether it is institutional.
+    """Estimate for every account, from balance and trades alone, whether it is institutional."""
+    examples = materialize(account_examples(accounts, trades, test_from))
+    return score_accounts(train_type_model(examples), examples)
+
+
+def account_examples(accounts: DataFrame, trades: DataFrame, test_from: date) -> DataFrame:
+    """Each account's ``features`` and ``account_role``.
 
     Accounts with a valid type teach the model, except those opened from ``test_from`` on, which
     are held out to measure it.
     """
     habits = trades.groupBy("account_id").agg(
-        F.expr("count(*) AS total_trades"),
-        F.expr(f"avg({clipped('ln(quantity)', 10)}) AS mean_log_quantity"),
-        F.expr(f"avg({clipped('ln(total_amount)', 16)}) AS mean_log_amount"),
-    )
-    role = f"""CASE WHEN nvl(account_type, '') NOT IN ('individual', 'institutional')
-                        THEN 'unlabelled'
-                    WHEN CAST(created_at AS DATE) >= DATE '{test_from}' THEN 'test'
-                    ELSE 'train' END AS account_role"""
-    examples = materialize(
-        accounts.join(habits, "account_id", "left").select(
-            "account_id", "account_type", F.expr(role), feature_vector(_TYPE_FEATURES)
-        )
+        F.count("*").alias("total_trades"),
+        F.avg(clipped(F.ln("quantity"), _LOG_QUANTITY_LIMIT)).alias("usual_quantity"),
+        F.avg(clipped(F.ln("total_amount"), _LOG_AMOUNT_LIMIT)).alias("usual_amount"),
     )
-    training = examples.where("account_role = 'train'").selectExpr(
-        "features", "double(account_type = 'institutional') AS label"
+    features = {
+        "funded": F.col("balance") > 0,
+        "wealth": F.ln("balance"),
+        "activity": F.log1p("total_trades"),
+        "has_quantities": F.isnotnull("usual_quantity"),
+        "usual_quantity": F.col("usual_quantity"),
+        "has_amounts": F.isnotnull("usual_amount"),
+        "usual_amount": F.col("usual_amount"),
+    }
+    split = F.when(F.col("created_at").cast("date") >= test_from, "test").otherwise("train")
+    role = F.when(F.col("account_type").isin(*ACCOUNT_TYPES), split).otherwise("unlabelled")
+    return accounts.join(habits, "account_id", "left").select(
+        "account_id", "account_type", role.alias("account_role"), feature_vector(features)
     )
-    return with_probability(training, examples, "institutional_probability").drop("features")
+
+
+def train_type_model(examples: DataFrame) -> PipelineModel:
+    """Learn from the 'train' rows of ``account_examples``."""
+    training = examples.where("account_role = 'train'")
+    return fit_classifier(training, F.col("account_type") == "institutional")
+
+
+def score_accounts(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Give each of ``account_examples`` its ``institutional_probability``."""
+    estimate = positive_probability().alias("institutional_probability")
+    return model.transform(examples).select("account_id", "account_type", "account_role", estimate)
 
 
 def trading_profiles(trades: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -62,12 +70,13 @@ def trading_profiles(trades: DataFrame, accounts: DataFrame) -> DataFrame:
         trades.where("symbol IS NOT NULL AND trade_type IN ('buy', 'sell') AND total_amount > 0")
         .groupBy("account_id")
         .agg(
-            F.expr("count(*) AS total_trades"),
-            F.expr("count(DISTINCT symbol) AS distinct_symbols"),
-            F.expr("avg(ln(total_amount)) AS mean_log_amount"),
-            F.expr("avg(double(trade_type = 'buy')) AS buy_share"),
+            F.count("*").alias("total_trades"),
+            F.count_distinct("symbol").alias("distinct_symbols"),
+            F.avg(F.ln("total_amount")).alias("mean_log_amount"),
+            F.avg((F.col("trade_type") == "buy").cast("double")).alias("buy_share"),
         )
-        .join(accounts, "account_id", "left_semi")
+        # Spark would move a semi-join below the aggregate, where a hot account is still large.
+        .join(accounts.select("account_id"), "account_id")
     )
 
 
@@ -78,8 +87,16 @@ def segment_accounts(
     profiles = materialize(trading_profiles(trades, accounts))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    raw = profiles.select("*", feature_vector(_SEGMENT_FEATURES))
+    features = {
+        "activity": F.ln("total_trades"),
+        "breadth": F.ln("distinct_symbols"),
+        "size": F.col("mean_log_amount"),
+        "buying": F.col("buy_share"),
+    }
+    examples = profiles.select("*", feature_vector(features))
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="point")
-    points = scaler.fit(raw).transform(raw)
-    kmeans = KMeans(k=segments, featuresCol="point", predictionCol="segment", tol=0.01, seed=seed)
-    return kmeans.setMaxIter(50).fit(points).transform(points).select(*profiles.columns, "segment")
+    kmeans = KMeans(
+        k=segments, featuresCol="point", predictionCol="segment", tol=0.01, maxIter=50, seed=seed
+    )
+    model = Pipeline(stages=[scaler, kmeans]).fit(examples)
+    return model.transform(examples).select(*profiles.columns, "segment")

@@ -5,20 +5,54 @@ usual is learned from sums, which combine before the shuffle. A trade is left ou
 it is judged against, and an account or symbol with little history borrows from the whole market.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.price_series import with_market_context
-from tapehouse.operators.ordered import OrderedGroups
+from tapehouse.functions.labels import first_name_where
+from tapehouse.operators.ordered import with_overall_rank
 from tapehouse.operators.skew import skew_join
 from tapehouse.quality.checks import RowCheck, fails_any
 from tapehouse.quality.suites import checks_on
+from tapehouse.sources.schemas import SIDES
 from tapehouse.sources.scratch import materialize
 
 # The market's behaviour weighs as much as this many of an account's or symbol's own trades.
 _PRIOR_TRADES = 5
 # No spread is taken to be tighter than this, in log units: a tenth of a percent.
 _MIN_SPREAD = 0.001
+# A missing time counts as an hour of its own, and so is as odd as it is rare.
+_NO_HOUR = 24
+
+
+@dataclass(frozen=True)
+class _Measure:
+    """A column of the observed trades, with its mean and variance over the whole market."""
+
+    column: str
+    mean: float
+    variance: float
+
+    def sums(self) -> dict[str, Column]:
+        """The aggregates, by name, that ``deviation`` needs of a trade's account or symbol."""
+        centred = F.col(self.column) - self.mean
+        return {
+            f"{self.column}_count": F.count(centred),
+            f"{self.column}_sum": F.sum(centred),
+            f"{self.column}_squares": F.sum(centred * centred),
+        }
+
+    def deviation(self) -> Column:
+        """How many standard deviations a trade lies from the others in its sums; 0 if null."""
+        count, total, squares = map(F.col, self.sums())
+        own = F.col(self.column) - self.mean
+        weight = count - 1 + _PRIOR_TRADES
+        usual = (total - own) / weight
+        variance = (squares - own * own + _PRIOR_TRADES * self.variance) / weight - usual * usual
+        spread = F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)))
+        return F.zeroifnull(F.abs(own - usual) / spread)
 
 
 def anomaly_scores(trades: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
@@ -29,82 +63,82 @@ def anomaly_scores(trades: DataFrame, accounts: DataFrame, prices: DataFrame) ->
     ``anomaly_score`` is their Euclidean length, and ``reason`` names the largest.
     """
     observed = materialize(_observations(trades, accounts, prices))
-    scored = _with_deviation(observed, observed, "account_id", "log_amount", "size_score")
-    scored = _with_deviation(scored, observed, "symbol", "log_premium", "price_score")
-    scored = _with_hour_rarity(scored, observed).selectExpr(
-        "* EXCEPT (log_amount, log_premium, hour)",
-        "hypot(hypot(size_score, price_score), time_score) AS anomaly_score",
-        """CASE greatest(size_score, price_score, time_score)
-               WHEN size_score THEN 'size' WHEN price_score THEN 'price' ELSE 'time' END reason""",
-    )
-    ranking = materialize(scored.selectExpr("*", "0 AS market", "-anomaly_score AS normality"))
-    return (
-        OrderedGroups.of(ranking, ["market"], order=["normality", "trade_id"])
-        .running_sum(place="1")
-        .rows()
-        .selectExpr(
-            "place",
-            "trade_id",
-            "account_id",
-            "symbol",
-            "traded_at",
-            "size_score",
-            "price_score",
-            "time_score",
-            "anomaly_score",
-            "reason",
-        )
+    size, premium, hour_shares = _market_habits(observed)
+    per_symbol = observed.groupBy("symbol").agg(*_named(premium.sums()))
+    per_account = _account_habits(observed, size)
+    compared = skew_join(observed, per_symbol, ["symbol"], "inner", spread_by="trade_id")
+    keys = ["account_id", "hour"]
+    compared = skew_join(compared, per_account, keys, "left", spread_by="trade_id", sample=observed)
+
+    scores = {reason: F.col(f"{reason}_score") for reason in ("size", "price", "time")}
+    largest = F.greatest(*scores.values())
+    scored = compared.select(
+        "trade_id",
+        "account_id",
+        "symbol",
+        "traded_at",
+        size.deviation().alias("size_score"),
+        premium.deviation().alias("price_score"),
+        _hour_rarity(hour_shares).alias("time_score"),
+    ).withColumns(
+        {
+            "anomaly_score": F.hypot(F.hypot("size_score", "price_score"), "time_score"),
+            "reason": first_name_where({name: score == largest for name, score in scores.items()}),
+        }
     )
+    return with_overall_rank(scored, [F.desc("anomaly_score"), "trade_id"], "place")
 
 
 def _observations(trades: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
-    valid = trades.where(~fails_any(checks_on(["stg_trades"], RowCheck)))
-    valid = valid.where("trade_type IN ('buy', 'sell')")
-    priced = with_market_context(valid, "traded_at", prices)
+    """The trades to score, each with its hour, log amount and log distance from the market."""
+    is_valid = ~fails_any(checks_on(["stg_trades"], RowCheck)) & F.col("trade_type").isin(*SIDES)
+    priced = with_market_context(trades.where(is_valid), "traded_at", prices)
     known = accounts.select("account_id")
-    market = "IF(day_low BETWEEN 0.01 AND day_high, double(day_low + day_high) / 2, prior_close)"
+    low, high = F.col("day_low").cast("double"), F.col("day_high").cast("double")
+    market_price = F.coalesce(F.when((low > 0) & (low <= high), (low + high) / 2), "prior_close")
     return skew_join(
-        priced, known, ["account_id"], "left_semi", spread_by="trade_id", sample=trades
-    ).selectExpr(
+        priced, known, ["account_id"], "inner", spread_by="trade_id", sample=trades
+    ).select(
         "trade_id",
         "account_id",
         "symbol",
         "traded_at",
-        "hour(traded_at) AS hour",
-        "ln(total_amount) AS log_amount",
-        f"ln(price) - ln({market}) AS log_premium",
+        F.coalesce(F.hour("traded_at"), F.lit(_NO_HOUR)).alias("hour"),
+        F.ln("total_amount").alias("log_amount"),
+        (F.ln("price") - F.ln(market_price)).alias("log_premium"),
     )
 
 
-def _with_deviation(
-    rows: DataFrame, observed: DataFrame, key: str, value: str, score: str
-) -> DataFrame:
-    """Add how many standard deviations ``value`` lies from the key's other trades; 0 if null."""
-    mean, variance = observed.agg(F.avg(value), F.var_pop(value)).fillna(0).first()
-    centred = f"({value} - {mean}D)"
-    sums = observed.groupBy(key).agg(
-        F.expr(f"count({value}) - 1 + {_PRIOR_TRADES} AS weight"),
-        F.expr(f"sum({centred}) AS total"),
-        F.expr(f"sum(pow({centred}, 2)) + {_PRIOR_TRADES * variance}D AS squares"),
+def _market_habits(observed: DataFrame) -> tuple[_Measure, _Measure, list[float]]:
+    """The market's trade size and price premium, and the share of its trades in each hour."""
+    columns = ("log_amount", "log_premium")
+    moments = observed.agg(*(F.array(F.avg(name), F.var_pop(name)) for name in columns)).first()
+    size, premium = (
+        _Measure(name, mean or 0.0, variance or 0.0)
+        for name, (mean, variance) in zip(columns, moments, strict=True)
     )
-    usual = f"(total - {centred}) / weight"
-    spread = f"sqrt(greatest((squares - pow({centred}, 2)) / weight - pow({usual}, 2), 0))"
-    deviation = f"abs({centred} - {usual}) / greatest({spread}, {_MIN_SPREAD}D)"
-    joined = skew_join(rows, sums, [key], "inner", spread_by="trade_id", sample=observed)
-    return joined.selectExpr(*rows.columns, f"nvl({deviation}, 0) AS {score}")
+    counts = dict(observed.groupBy("hour").count().collect())
+    total = max(sum(counts.values()), 1)
+    return size, premium, [counts.get(hour, 0) / total for hour in range(_NO_HOUR + 1)]
 
 
-def _with_hour_rarity(rows: DataFrame, observed: DataFrame) -> DataFrame:
-    """Add the deviation at which a normal curve is as unlikely as the trade's hour is unusual."""
-    counts = dict(observed.groupBy("hour").count().collect())
-    shares = [counts.get(hour, 0) / max(sum(counts.values()), 1) for hour in range(24)]
-    market_share = f"array({', '.join(f'{share}D' for share in shares)})[hour]"
-    others = "sum(count) OVER (PARTITION BY account_id) - 1"
-    share = f"(count - 1 + {_PRIOR_TRADES} * {market_share}) / ({others} + {_PRIOR_TRADES})"
-    keys = ["account_id", "hour"]
-    rarity = (
-        observed.groupBy(*keys)
-        .count()
-        .selectExpr(*keys, f"sqrt(2 * greatest(ln({max(shares)}D / ({share})), 0)) AS time_score")
+def _account_habits(observed: DataFrame, size: _Measure) -> DataFrame:
+    """Per account and hour: its trades in that hour, and its count and size sums over all hours."""
+    sums = {"account_trades": F.count("*"), **size.sums()}
+    account = Window.partitionBy("account_id")
+    return (
+        observed.groupBy("account_id", "hour")
+        .agg(F.count("*").alias("hour_trades"), *_named(sums))
+        .withColumns({name: F.sum(name).over(account) for name in sums})
     )
-    return skew_join(rows, rarity, keys, "inner", spread_by="trade_id", sample=observed)
+
+
+def _hour_rarity(market_shares: list[float]) -> Column:
+    """The deviation at which a normal curve is as unlikely as the trade's hour is unusual."""
+    borrowed = _PRIOR_TRADES * F.get(F.lit(market_shares), "hour")
+    share = (F.col("hour_trades") - 1 + borrowed) / (F.col("account_trades") - 1 + _PRIOR_TRADES)
+    return F.sqrt(2 * F.greatest(F.ln(max(market_shares) / share), F.lit(0.0)))
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

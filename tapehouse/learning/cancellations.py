@@ -2,75 +2,104 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.price_series import with_market_context
 from tapehouse.functions.times import month_start
-from tapehouse.learning.fitting import clipped, feature_vector, with_probability
+from tapehouse.learning.fitting import clipped, feature_vector, fit_classifier, positive_probability
 from tapehouse.operators.skew import skew_join
 from tapehouse.sources.schemas import ORDER_STATUSES
 from tapehouse.sources.scratch import materialize
 
 # An account's own cancel rate counts for half once it has this many earlier orders.
 _HISTORY_WEIGHT = 20
-
-# ``patience`` is how far the limit lies on the slow side of the last close, as a log ratio.
-_FEATURES = {
-    "patience": clipped("patience", 0.1),
-    "patience_beyond_close": f"greatest({clipped('patience', 0.1)}, 0)",
-    "unpriced": "patience IS NULL",
-    "selling": "order_type = 'sell'",
-    "size": clipped("ln(quantity)", 10),
-    "off_hours": "hour(created_at) NOT BETWEEN 9 AND 15",
-    "institutional": "account_type = 'institutional'",
-    "wealth": "ln(balance)",
-    "history_known": f"earlier_orders / (earlier_orders + {_HISTORY_WEIGHT})",
-    "history_cancelled": f"earlier_cancels / (earlier_orders + {_HISTORY_WEIGHT})",
-}
+# The first and last hour of the day in which the exchanges are open.
+_MARKET_HOURS = (9, 15)
 
 
 def cancel_probabilities(
     orders: DataFrame, accounts: DataFrame, prices: DataFrame, train_before: date
 ) -> DataFrame:
-    """Learn from the orders placed before ``train_before``, and score all later ones.
+    """Learn from the settled orders placed before ``train_before``, and score all later ones.
+
+    The statuses of scored orders are returned for evaluation and influence no estimate.
+    """
+    settled = orders.where(F.col("status").isin(*ORDER_STATUSES))
+    examples = materialize(order_examples(settled, accounts, prices, train_before))
+    return score_orders(train_cancel_model(examples), examples.where("NOT training"))
+
+
+def order_examples(
+    orders: DataFrame, accounts: DataFrame, prices: DataFrame, train_before: date
+) -> DataFrame:
+    """Each dated order's ``features``, from only what was known when it was placed.
 
-    Features use only what was known when an order was placed. The statuses of scored orders are
-    returned for evaluation and influence no estimate.
+    ``training`` marks the settled orders placed before ``train_before``.
     """
-    settled = orders.where(F.col("status").isin(*ORDER_STATUSES)).dropna(subset="created_at")
-    settled = settled.selectExpr(
-        "*",
-        "status = 'cancelled' AS cancelled",
-        f"CAST(created_at AS DATE) < DATE '{train_before}' AS training",
-    ).withColumn("order_month", month_start("created_at"))
-
-    profiles = _account_history(settled).join(
-        accounts.select("account_id", "account_type", "balance"), "account_id", "left"
+    status, placed_on = F.col("status"), F.col("created_at").cast("date")
+    placed = orders.where("created_at IS NOT NULL").withColumns(
+        {
+            "cancelled": status == "cancelled",
+            "training": status.isin(*ORDER_STATUSES) & (placed_on < train_before),
+            "order_month": month_start("created_at"),
+        }
     )
-    priced = with_market_context(settled, "created_at", prices)
-    keys = ["account_id", "order_month"]
-    side = "CASE order_type WHEN 'buy' THEN -1 WHEN 'sell' THEN 1 END"
-    examples = materialize(
-        skew_join(priced, profiles, keys, "left", spread_by="order_id", sample=settled)
-        .selectExpr("*", f"{side} * (ln(price) - ln(prior_close)) AS patience")
-        .select("order_id", "cancelled", "training", feature_vector(_FEATURES))
+    attributes = accounts.select("account_id", "account_type", "balance")
+    profiles = _account_history(placed).join(attributes, "account_id", "left")
+    priced = with_market_context(placed, "created_at", prices)
+    known = skew_join(
+        priced, profiles, ["account_id", "order_month"], "left", spread_by="order_id", sample=placed
     )
-    training = examples.where("training").selectExpr("features", "double(cancelled) AS label")
-    scored = with_probability(training, examples.where("NOT training"), "cancel_probability")
-    return scored.select("order_id", "cancelled", "cancel_probability")
+    return known.select("order_id", "cancelled", "training", feature_vector(_order_features()))
+
+
+def train_cancel_model(examples: DataFrame) -> PipelineModel:
+    """Learn from the training rows of ``order_examples``."""
+    return fit_classifier(examples.where("training"), F.col("cancelled"))
+
+
+def score_orders(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Give each of ``order_examples`` its ``cancel_probability``."""
+    estimate = positive_probability().alias("cancel_probability")
+    return model.transform(examples).select("order_id", "cancelled", estimate)
+
+
+def _order_features() -> dict[str, Column]:
+    side = F.col("order_type")
+    premium = clipped(F.ln("price") - F.ln("prior_close"), 0.1)
+    # How far the limit lies on the slow side of the last close, as a log ratio.
+    patience = F.when(side == "buy", -premium).when(side == "sell", premium)
+    weighted_orders = F.col("earlier_orders") + _HISTORY_WEIGHT
+    return {
+        "patience": patience,
+        "patience_beyond_close": F.greatest(patience, F.lit(0)),
+        "unpriced": patience.isNull(),
+        "selling": side == "sell",
+        "size": clipped(F.ln("quantity"), 10),
+        "off_hours": ~F.hour("created_at").between(*_MARKET_HOURS),
+        "institutional": F.col("account_type") == "institutional",
+        "wealth": F.ln("balance"),
+        "history_known": F.col("earlier_orders") / weighted_orders,
+        "history_cancelled": F.col("earlier_cancels") / weighted_orders,
+    }
 
 
 def _account_history(orders: DataFrame) -> DataFrame:
     """Per account and month: its training orders and cancellations in the months before."""
-    before = Window.partitionBy("account_id").orderBy("order_month")
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    months = Window.partitionBy("account_id").orderBy("order_month")
+    before = months.rowsBetween(Window.unboundedPreceding, -1)
     return (
         orders.groupBy("account_id", "order_month")
         .agg(
-            F.expr("count_if(training) AS placed"),
-            F.expr("count_if(training AND cancelled) AS cancels"),
+            F.count_if("training").alias("placed"),
+            F.count_if(F.col("training") & F.col("cancelled")).alias("cancels"),
+        )
+        .select(
+            "account_id",
+            "order_month",
+            F.sum("placed").over(before).alias("earlier_orders"),
+            F.sum("cancels").over(before).alias("earlier_cancels"),
         )
-        .withColumn("earlier_orders", F.sum("placed").over(before))
-        .withColumn("earlier_cancels", F.sum("cancels").over(before))
     )

@@ -1,36 +1,65 @@
 """The fitting steps that the models share."""
 
+import logging
 from collections.abc import Mapping
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Just enough to keep the weights finite when a feature separates the classes.
 _REGULARIZATION = 1e-3
 _TOLERANCE = 1e-4
 
 
-def feature_vector(features: Mapping[str, str]) -> Column:
-    """A ``features`` vector of named SQL expressions. A null feature counts as 0."""
-    values = ", ".join(f"nvl(double({expression}), 0D)" for expression in features.values())
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+def feature_vector(features: Mapping[str, Column]) -> Column:
+    """A ``features`` vector of numbers and truth values, in order. A null counts as 0."""
+    values = (F.zeroifnull(feature.cast("double")) for feature in features.values())
+    return array_to_vector(F.array(*values)).alias("features")
 
 
-def clipped(expression: str, limit: float) -> str:
-    """SQL that holds a value within plus or minus ``limit``, and keeps null."""
-    return f"sign({expression}) * least(abs({expression}), {limit}D)"
+def clipped(value: Column, limit: float) -> Column:
+    """Hold a value within plus or minus ``limit``. Null stays null."""
+    return F.signum(value) * F.least(F.abs(value), F.lit(limit))
 
 
-def with_probability(training: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """Fit a logistic regression on ``features`` and a 0/1 ``label``; add its estimate to ``rows``.
+def fit_classifier(training: DataFrame, is_positive: Column) -> PipelineModel:
+    """A logistic regression of ``is_positive`` on ``features``.
 
-    Unless both classes occur there is nothing to tell apart, and every row gets the smoothed rate.
+    Unless both classes occur there is nothing to tell apart, and the model gives every row the
+    smoothed rate.
     """
-    examples, positives = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positives in (0, examples):
-        return rows.withColumn(column, F.lit((positives + 1) / (examples + 2)))
-    model = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE).fit(training)
-    scored = model.transform(rows).withColumn(column, vector_to_array(F.col("probability"))[1])
-    return scored.selectExpr(*rows.columns, column)
+    labelled = training.select("features", is_positive.cast("double").alias("label"))
+    examples, positives = training.agg(F.count("*"), F.count_if(is_positive)).first()
+    log.info("Training a classifier on %d examples, %d of them positive", examples, positives)
+    if 0 < positives < examples:
+        stages = [LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE)]
+    else:
+        rate = (positives + 1) / (examples + 2)
+        stages = [
+            _constants(negative_rate=1 - rate, positive_rate=rate),
+            VectorAssembler(inputCols=["negative_rate", "positive_rate"], outputCol="probability"),
+        ]
+    return Pipeline(stages=stages).fit(labelled)
+
+
+def positive_probability() -> Column:
+    """The estimate in a row that a model of ``fit_classifier`` has transformed."""
+    return vector_to_array(F.col("probability"))[1]
+
+
+def fit_regression(training: DataFrame) -> PipelineModel:
+    """A least-squares ``prediction`` of ``label`` from ``features``; 0 without training rows."""
+    stage = _constants(prediction=0.0) if training.isEmpty() else LinearRegression(solver="normal")
+    return Pipeline(stages=[stage]).fit(training)
+
+
+def _constants(**values: float) -> SQLTransformer:
+    columns = ", ".join(f"CAST({value} AS DOUBLE) AS {name}" for name, value in values.items())
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")

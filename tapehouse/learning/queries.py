@@ -1,4 +1,7 @@
-"""Named queries that learn a model and apply it. Each takes a session and the input folder."""
+"""Named queries that learn a model and apply it.
+
+Each takes a session and an input folder or a warehouse's root.
+"""
 
 from datetime import date
 
@@ -6,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.defaults import ACCOUNTS_HELD_OUT_FROM, TRAIN_BEFORE
 from tapehouse.learning import accounts, anomalies, cancellations, volumes
-from tapehouse.sources.inputs import InputFolder
+from tapehouse.sources.warehouse import open_raw_tables
 
 
 def order_cancel_model(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
     """Learn from earlier orders how likely one is to be cancelled, and score the later ones."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return cancellations.cancel_probabilities(data.orders, data.accounts, data.prices, train_before)
 
 
@@ -21,24 +24,24 @@ def volume_forecast(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
     """Learn from earlier bars to forecast a symbol's next volume, and forecast the later ones."""
-    return volumes.volume_forecasts(InputFolder(spark, data_dir).prices, train_before)
+    return volumes.volume_forecasts(open_raw_tables(spark, data_dir).prices, train_before)
 
 
 def account_type_model(
     spark: SparkSession, data_dir: str, test_from: date = ACCOUNTS_HELD_OUT_FROM
 ) -> DataFrame:
     """Learn to tell institutional from individual accounts, to propose missing types."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return accounts.institutional_probabilities(data.accounts, data.trades, test_from)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster trading accounts into five segments by activity, size, breadth and share of buys."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return accounts.segment_accounts(data.trades, data.accounts)
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the trades that pass the declared checks by how odd their size, price or time is."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return anomalies.anomaly_scores(data.trades, data.accounts, data.prices)

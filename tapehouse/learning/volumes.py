@@ -2,55 +2,64 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.price_series import symbol_history
-from tapehouse.learning.fitting import clipped, feature_vector
+from tapehouse.learning.fitting import clipped, feature_vector, fit_regression
 from tapehouse.sources.scratch import materialize
 
 HISTORY_BARS = 20
 
-# Volumes are logarithms less ``level``, their mean over the history, so that one model fits
-# symbols of every size.
-_FEATURES = {
-    "last_bar": "volume_1 - level",
-    "bar_before": "volume_2 - level",
-    "last_week": "week_level - level",
-    "last_move": clipped("move_1", 0.2),
-}
+_REPORTED = ("symbol", "price_date", "volume", "previous_volume")
 
 
 def volume_forecasts(prices: DataFrame, train_before: date) -> DataFrame:
-    """Fit an autoregression on the bars before ``train_before``, and forecast each later bar.
+    """Fit an autoregression on the bars before ``train_before``, and forecast each later bar."""
+    examples = materialize(volume_examples(prices))
+    later = examples.where(F.col("price_date") >= train_before)
+    return score_bars(train_volume_model(examples, train_before), later)
 
-    Only bars with positive volume count. A bar is forecast, from earlier ones alone, once
-    ``HISTORY_BARS`` precede it.
+
+def volume_examples(prices: DataFrame) -> DataFrame:
+    """The ``features``, from earlier bars alone, of each bar that ``HISTORY_BARS`` precede.
+
+    Only bars with positive volume count. Volumes are logarithms less ``level``, their mean over
+    the history, so that one model fits symbols of every size.
     """
     history = symbol_history()
-    past = {
-        "bar_no": F.row_number().over(history),
-        "previous_volume": F.lag("volume").over(history),
-        "volume_1": F.lag("log_volume").over(history),
-        "volume_2": F.lag("log_volume", 2).over(history),
-        "move_1": F.lag("move").over(history),
-        "week_level": F.avg("log_volume").over(history.rowsBetween(-5, -1)),
-        "level": F.avg("log_volume").over(history.rowsBetween(-HISTORY_BARS, -1)),
+    level = F.avg("log_volume").over(history.rowsBetween(-HISTORY_BARS, -1))
+    features = {
+        "last_bar": F.lag("log_volume").over(history) - level,
+        "bar_before": F.lag("log_volume", 2).over(history) - level,
+        "last_week": F.avg("log_volume").over(history.rowsBetween(-5, -1)) - level,
+        "last_move": F.lag("move").over(history),
     }
-    known = ("symbol", "price_date", "volume", "previous_volume")
-    targets = materialize(
+    move = clipped(F.abs(F.ln("close_price") - F.ln("open_price")), 0.2)
+    return (
         prices.where("volume > 0")
-        .withColumn("log_volume", F.ln("volume"))
-        .withColumn("move", F.expr("abs(ln(close_price) - ln(open_price))"))
-        .withColumns(past)
-        .where(f"bar_no > {HISTORY_BARS}")
-        .select(*known, "level", F.expr("log_volume - level AS label"), feature_vector(_FEATURES))
+        .withColumns({"log_volume": F.ln("volume"), "move": move})
+        .withColumns(
+            {
+                "bar_no": F.row_number().over(history),
+                "previous_volume": F.lag("volume").over(history),
+                "level": level,
+                "label": F.col("log_volume") - level,
+                "features": feature_vector(features),
+            }
+        )
+        .where(F.col("bar_no") > HISTORY_BARS)
+        .select(*_REPORTED, "level", "label", "features")
     )
-    training = targets.where(F.col("price_date") < train_before)
-    later = targets.where(F.col("price_date") >= train_before)
-    if training.isEmpty():
-        later = later.withColumn("prediction", F.lit(0.0))
-    else:
-        later = LinearRegression(solver="normal").fit(training).transform(later)
-    return later.selectExpr(*known, "exp(level + prediction) AS forecast_volume")
+
+
+def train_volume_model(examples: DataFrame, train_before: date) -> PipelineModel:
+    """Learn from the ``volume_examples`` dated before ``train_before``."""
+    return fit_regression(examples.where(F.col("price_date") < train_before))
+
+
+def score_bars(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Give each of ``volume_examples`` its ``forecast_volume``."""
+    forecast = F.exp(F.col("level") + F.col("prediction"))
+    return model.transform(examples).select(*_REPORTED, forecast.alias("forecast_volume"))

@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.models import core, price_marts, staging, trade_marts
 from tapehouse.models.price_fact import extend_price_fact
@@ -101,6 +102,11 @@ class Catalog:
         self._inlined = set(inlined)
         self._resolved: dict[str, DataFrame] = {}
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, raw_folder: str, as_of: date | None = None) -> Self:
+        """The models straight over an input folder's raw tables, storing into scratch space."""
+        return cls(Warehouse.scratch(spark, raw_folder), as_of, inlined=[core.PRICE_FACT.name])
+
     def __getitem__(self, name: str) -> DataFrame:
         """A relation as SQL users see it: read back if it is stored, otherwise lazy."""
         if name not in self._resolved:

@@ -29,19 +29,19 @@ PRICE_FACT = TableSpec(
 
 def dim_stocks(stg_stocks: DataFrame) -> DataFrame:
     """The stock dimension, keyed by ``symbol``."""
-    return stg_stocks.selectExpr("symbol", "company_name", "sector", "exchange", "created_at")
+    return stg_stocks.select("symbol", "company_name", "sector", "exchange", "created_at")
 
 
 def dim_accounts(stg_accounts: DataFrame) -> DataFrame:
     """The account dimension, keyed by ``account_id``."""
-    return stg_accounts.selectExpr(
+    return stg_accounts.select(
         "account_id", "user_name", "email", "account_type", "balance", "created_at"
     )
 
 
 def fct_orders(stg_orders: DataFrame) -> DataFrame:
     """The order fact: every order placed, cancelled ones included."""
-    return stg_orders.selectExpr(
+    return stg_orders.select(
         "order_id",
         "account_id",
         "symbol",
@@ -56,7 +56,7 @@ def fct_orders(stg_orders: DataFrame) -> DataFrame:
 
 def fct_trades(stg_trades: DataFrame) -> DataFrame:
     """The trade fact: every execution."""
-    return stg_trades.selectExpr(
+    return stg_trades.select(
         "trade_id",
         "order_id",
         "account_id",
@@ -71,4 +71,4 @@ def fct_trades(stg_trades: DataFrame) -> DataFrame:
 
 def fct_daily_prices(stg_daily_prices: DataFrame) -> DataFrame:
     """The price fact in full. ``tapehouse.models.price_fact`` maintains the stored one."""
-    return stg_daily_prices.selectExpr(*PRICE_FACT.columns)
+    return stg_daily_prices.select(*PRICE_FACT.columns)

@@ -12,7 +12,7 @@ from tapehouse.models.trade_marts import (
     mart_daily_trading,
 )
 from tapehouse.operators.keyed import join_null_safe
-from tapehouse.sources.schemas import RAW_STOCKS, RAW_TRADES
+from tapehouse.sources.schemas import RAW_TRADES
 from tapehouse.sources.scratch import materialize
 from tapehouse.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def merge_late_trades(warehouse: Warehouse, trade_feed: DataFrame, loaded_at: da
     counts none twice. A trade counts even if its order, account or stock is unknown.
     """
     mart, trades = warehouse.table(DAILY_TRADING), warehouse.table(RAW_TRADES)
-    stocks = warehouse.read(RAW_STOCKS)
+    stocks = warehouse.stocks
     if not mart.exists():
         mart.overwrite(mart_daily_trading(trades.read(), stocks))
 

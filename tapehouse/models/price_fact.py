@@ -10,21 +10,19 @@ from tapehouse.ingest.prices import all_prices_fit, round_prices
 from tapehouse.models.core import fct_daily_prices
 from tapehouse.models.staging import stg_daily_prices
 from tapehouse.operators.keyed import highest_id, last_per_key, with_surrogate_id
-from tapehouse.sources.schemas import BAR_KEY
+from tapehouse.sources.schemas import BAR_KEY, BAR_VALUES
 from tapehouse.sources.scratch import materialize
 from tapehouse.sources.table import Table
 
+# Bars that reach the fact straight from the archive are numbered from here. An id that the raw
+# table might hand out later would let a routine merge replace the bar with another.
+ARCHIVE_ONLY_IDS_FROM = 10**15
 
-def high_water_mark(fact: DataFrame) -> date | None:
-    """The latest date in the fact over all symbols; ``None`` if it is empty."""
-    return fact.agg(F.max("price_date")).first()[0]
 
-
-def after_high_water(staged: DataFrame, fact: DataFrame) -> DataFrame:
-    """The staged bars dated strictly after everything in the fact; all of them if it is empty."""
-    mark = high_water_mark(fact)
+def after_high_water(staged: DataFrame, high_water: date | None) -> DataFrame:
+    """The staged bars dated strictly after the fact's latest date; all if it has none."""
     # As a constant, the date reaches the Parquet scan and skips the files of earlier loads.
-    return staged if mark is None else staged.where(F.col("price_date") > mark)
+    return staged if high_water is None else staged.where(F.col("price_date") > high_water)
 
 
 def extend_price_fact(fact: Table, staged: DataFrame, full_refresh: bool = False) -> None:
@@ -36,7 +34,7 @@ def extend_price_fact(fact: Table, staged: DataFrame, full_refresh: bool = False
     if full_refresh:
         fact.overwrite(fct_daily_prices(staged))
     else:
-        fact.merge(fct_daily_prices(after_high_water(staged, fact.read())))
+        fact.merge(fct_daily_prices(after_high_water(staged, fact.latest_date())))
 
 
 def catch_up_price_fact(fact: Table, staged: DataFrame) -> DataFrame:
@@ -44,12 +42,12 @@ def catch_up_price_fact(fact: Table, staged: DataFrame) -> DataFrame:
 
     ``late`` marks the ones that the routine run would never have taken.
     """
-    stored = fact.read()
-    mark = high_water_mark(stored)
+    stored, high_water = fact.read(), fact.latest_date()
     missing = fct_daily_prices(staged).join(stored.select(*BAR_KEY), list(BAR_KEY), "left_anti")
-    missing = materialize(missing.selectExpr(*stored.columns))
+    missing = materialize(missing.select(*stored.columns))
     fact.append(missing)
-    return missing.withColumn("late", F.lit(False) if mark is None else F.col("price_date") <= mark)
+    late = F.lit(False) if high_water is None else F.col("price_date") <= high_water
+    return missing.withColumn("late", late)
 
 
 def merge_restatements(fact: Table, archived_bars: DataFrame, loaded_at: datetime) -> None:
@@ -59,15 +57,19 @@ def merge_restatements(fact: Table, archived_bars: DataFrame, loaded_at: datetim
     are left out of the merge, so only months with a real restatement are rewritten.
     """
     storable = archived_bars.where(all_prices_fit())
-    newest = round_prices(last_per_key(storable, BAR_KEY, ["fetch_date"])).drop("fetch_date")
-    values = "struct(open_price, high_price, low_price, close_price, volume)"
-    stored = fact.read(near=archived_bars).selectExpr(
-        *BAR_KEY, "price_id AS id", "created_at", f"{values} AS stored_values"
+    newest = round_prices(last_per_key(storable, BAR_KEY, ["fetch_date"]))
+    values = F.struct(*BAR_VALUES)
+    stored = fact.read(near=archived_bars).select(
+        *BAR_KEY, F.col("price_id").alias("id"), "created_at", values.alias("stored_values")
+    )
+    changes = materialize(
+        newest.join(stored, list(BAR_KEY), "left")
+        .where(~F.equal_null("stored_values", values))
+        .select("id", *BAR_KEY, *BAR_VALUES, "created_at")
     )
-    changes = newest.join(stored, list(BAR_KEY), "left").where(f"NOT stored_values <=> {values}")
-    changes = materialize(changes.drop("stored_values"))
 
+    last_id = max(highest_id(fact.read(), "price_id"), ARCHIVE_ONLY_IDS_FROM)
     unseen = changes.where("id IS NULL").withColumn("created_at", time_literal(loaded_at))
-    inserted = with_surrogate_id(unseen, BAR_KEY, "id", above=highest_id(fact.read(), "price_id"))
+    inserted = with_surrogate_id(unseen, BAR_KEY, "id", above=last_id)
     batch = changes.where("id IS NOT NULL").unionByName(inserted)
     fact.merge(fct_daily_prices(stg_daily_prices(batch)))

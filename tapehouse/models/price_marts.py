@@ -4,12 +4,12 @@ The per-symbol measures come in three sets. Each mart puts the sets it needs int
 so it scans and shuffles the fact once and sorts nothing.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.money import PERCENT, PRICE
 from tapehouse.sources.spec import TableSpec
 
 RECENT_DAYS = 30
@@ -52,40 +52,6 @@ SECTOR_PERFORMANCE = TableSpec(
     key=("sector", "exchange"),
 )
 
-_LATEST_BAR = (
-    "max(price_date) AS latest_price_date",
-    "max_by(close_price, price_date) AS latest_close_price",
-    "max_by(price_change, price_date) AS latest_price_change",
-    "max_by(price_change_pct, price_date) AS latest_price_change_pct",
-)
-
-# A sum divided by a count keeps a dozen or more places, where ``avg`` would round after four more.
-_ALL_TIME = (
-    "count(*) AS total_trading_days",
-    "try_divide(sum(close_price), count(close_price)) AS avg_close_price",
-    "max(high_price) AS all_time_high",
-    "min(low_price) AS all_time_low",
-    "sum(volume) AS total_volume",
-)
-
-
-def _is_recent(as_of: date, days: int = RECENT_DAYS) -> str:
-    return f"price_date >= DATE '{as_of - timedelta(days)}'"
-
-
-def _recent(as_of: date) -> tuple[str, ...]:
-    recent = f"FILTER (WHERE {_is_recent(as_of)})"
-    return (
-        f"""try_divide(CAST(sum(price_change_pct) {recent} AS DECIMAL(22,4)),
-                       count(price_change_pct) {recent}) AS avg_daily_return_pct""",
-        f"stddev_samp(price_change_pct) {recent} AS volatility_pct",
-        f"sum(volume) {recent} AS recent_volume",
-    )
-
-
-def _per_symbol(prices: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return prices.groupBy("symbol").agg(*map(F.expr, measures))
-
 
 def trailing_window(prices: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
     """The bars from ``days`` before ``as_of`` onward. ``as_of`` sets no upper bound."""
@@ -94,36 +60,32 @@ def trailing_window(prices: DataFrame, as_of: date, days: int = RECENT_DAYS) ->
 
 def latest_bar(prices: DataFrame) -> DataFrame:
     """Per symbol: the newest date with its close and move, even if those are null."""
-    return _per_symbol(prices, _LATEST_BAR)
+    return prices.groupBy("symbol").agg(*_latest_measures())
 
 
 def price_stats(prices: DataFrame) -> DataFrame:
     """Per symbol over all time: bar count, mean close, extreme high and low, and volume."""
-    return _per_symbol(prices, _ALL_TIME)
+    return prices.groupBy("symbol").agg(*_all_time_measures())
 
 
 def recent_stats(prices: DataFrame, as_of: date) -> DataFrame:
     """Per symbol in the trailing window: mean and sample deviation of its moves, and volume."""
-    return _per_symbol(trailing_window(prices, as_of), _recent(as_of))
+    return trailing_window(prices, as_of).groupBy("symbol").agg(*_recent_measures(as_of))
 
 
 def stock_snapshot(prices: DataFrame) -> DataFrame:
     """``latest_bar`` and ``price_stats`` from one pass."""
-    return _per_symbol(prices, _LATEST_BAR + _ALL_TIME)
+    return prices.groupBy("symbol").agg(*_latest_measures(), *_all_time_measures())
 
 
 def mart_stock_performance(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per stock with its snapshot, which is all null if it has no bars."""
-    return (
-        stocks.join(stock_snapshot(prices), "symbol", "left")
-        .withColumn("avg_close_price", F.expr("double(avg_close_price)"))
-        .selectExpr(*STOCK_PERFORMANCE.columns)
-    )
+    return stocks.join(stock_snapshot(prices), "symbol", "left").to(STOCK_PERFORMANCE.schema)
 
 
 def join_stock_level(stocks: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
     """One row per stock with its ``price_stats`` and ``recent_stats``, from one pass."""
-    measures = _per_symbol(prices, _ALL_TIME + _recent(as_of))
+    measures = prices.groupBy("symbol").agg(*_all_time_measures(), *_recent_measures(as_of))
     return stocks.select("symbol", "sector", "exchange").join(measures, "symbol", "left")
 
 
@@ -132,14 +94,14 @@ def sector_totals(stock_level: DataFrame) -> DataFrame:
     # Means such as 1/3 are stored cut short, so a mean of them can fall just below an exact half.
     # Rounding off their last digits first puts it back on the half.
     return stock_level.groupBy("sector", "exchange").agg(
-        F.expr("count(*) AS stock_count"),
-        F.expr("CAST(round(avg(avg_close_price), 16) AS DECIMAL(10,2)) AS sector_avg_price"),
-        F.expr("max(all_time_high) AS sector_all_time_high"),
-        F.expr("min(all_time_low) AS sector_all_time_low"),
-        F.expr("sum(total_volume) AS total_volume"),
-        F.expr("sum(recent_volume) AS recent_30d_volume"),
-        F.expr("CAST(round(avg(avg_daily_return_pct), 16) AS DECIMAL(20,4)) avg_daily_return_pct"),
-        F.expr("CAST(round(avg(volatility_pct), 12) AS DECIMAL(20,4)) AS avg_volatility_pct"),
+        F.count("*").alias("stock_count"),
+        F.round(F.avg("avg_close_price"), 16).cast(PRICE).alias("sector_avg_price"),
+        F.max("all_time_high").alias("sector_all_time_high"),
+        F.min("all_time_low").alias("sector_all_time_low"),
+        F.sum("total_volume").alias("total_volume"),
+        F.sum("recent_volume").alias("recent_30d_volume"),
+        F.round(F.avg("avg_daily_return_pct"), 16).cast(PERCENT).alias("avg_daily_return_pct"),
+        F.round(F.avg("volatility_pct"), 12).cast(PERCENT).alias("avg_volatility_pct"),
     )
 
 
@@ -151,3 +113,39 @@ def mart_sector_performance(stocks: DataFrame, prices: DataFrame, as_of: date) -
 def order_sectors(mart: DataFrame) -> DataFrame:
     """The mart's reading order: largest total volume first, nulls before all."""
     return mart.orderBy(F.desc_nulls_first("total_volume"))
+
+
+def _latest_measures() -> list[Column]:
+    return [
+        F.max("price_date").alias("latest_price_date"),
+        F.max_by("close_price", "price_date").alias("latest_close_price"),
+        F.max_by("price_change", "price_date").alias("latest_price_change"),
+        F.max_by("price_change_pct", "price_date").alias("latest_price_change_pct"),
+    ]
+
+
+def _all_time_measures() -> list[Column]:
+    return [
+        F.count("*").alias("total_trading_days"),
+        # A sum divided by a count keeps a dozen or more places; ``avg`` rounds after four more.
+        F.try_divide(F.sum("close_price"), F.count("close_price")).alias("avg_close_price"),
+        F.max("high_price").alias("all_time_high"),
+        F.min("low_price").alias("all_time_low"),
+        F.sum("volume").alias("total_volume"),
+    ]
+
+
+def _recent_measures(as_of: date) -> list[Column]:
+    is_recent = _is_recent(as_of, RECENT_DAYS)
+    move = F.when(is_recent, F.col("price_change_pct"))
+    # A narrower sum leaves the quotient more places.
+    total_move = F.sum(move).cast("decimal(22,4)")
+    return [
+        F.try_divide(total_move, F.count(move)).alias("avg_daily_return_pct"),
+        F.stddev_samp(move).alias("volatility_pct"),
+        F.sum(F.when(is_recent, F.col("volume"))).alias("recent_volume"),
+    ]
+
+
+def _is_recent(as_of: date, days: int) -> Column:
+    return F.col("price_date") >= as_of - timedelta(days)

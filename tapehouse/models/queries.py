@@ -6,29 +6,17 @@ A query that stores something does so in a scratch warehouse and returns what it
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse import defaults
-from tapehouse.models import price_fact, price_marts, trade_marts
+from tapehouse.models import core, price_fact, price_marts, staging, trade_marts
 from tapehouse.models.catalog import Catalog, models_in
-from tapehouse.models.core import PRICE_FACT, fct_daily_prices, fct_orders
 from tapehouse.models.late_trades import merge_late_trades
-from tapehouse.models.staging import stg_daily_prices, stg_orders
 from tapehouse.quality.profile import control_totals
 from tapehouse.sources.inputs import InputFolder
 from tapehouse.sources.schemas import TRADE_FEED
-from tapehouse.sources.warehouse import Warehouse
-
-
-def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fct_daily_prices(stg_daily_prices(InputFolder(spark, data_dir).prices))
-
-
-def _published_mart(
-    spark: SparkSession, data_dir: str, name: str, as_of: date | None = None
-) -> DataFrame:
-    catalog = Catalog(Warehouse.scratch(spark, data_dir), as_of, inlined=[PRICE_FACT.name])
-    catalog.publish([name])
-    return catalog[name]
+from tapehouse.sources.table import Table
+from tapehouse.sources.warehouse import Warehouse, open_raw_tables
 
 
 def mart_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +46,43 @@ def stock_level_stats(
     spark: SparkSession, data_dir: str, as_of: date = defaults.STOCK_STATS_AS_OF
 ) -> DataFrame:
     """Show the per-stock figures that the sector mart averages."""
-    stocks = InputFolder(spark, data_dir).stocks
-    return price_marts.join_stock_level(stocks, _prices(spark, data_dir), as_of).selectExpr(
+    data = open_raw_tables(spark, data_dir)
+    prices = staging.stg_daily_prices(data.prices)
+    return price_marts.join_stock_level(data.stocks, prices, as_of).select(
         "symbol",
         "sector",
         "exchange",
         "total_trading_days",
         "total_volume",
-        "double(avg_daily_return_pct) AS avg_daily_return_pct",
+        F.col("avg_daily_return_pct").cast("double"),
         "volatility_pct",
         "recent_volume",
     )
 
 
+def stock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every listed stock, as the star schema shows it."""
+    return core.dim_stocks(staging.stg_stocks(open_raw_tables(spark, data_dir).stocks))
+
+
+def account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every trading account, as the star schema shows it."""
+    return core.dim_accounts(staging.stg_accounts(open_raw_tables(spark, data_dir).accounts))
+
+
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order placed, with its amount."""
-    return fct_orders(stg_orders(InputFolder(spark, data_dir).orders))
+    return core.fct_orders(staging.stg_orders(open_raw_tables(spark, data_dir).orders))
+
+
+def trade_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every execution, with its amount as booked."""
+    return core.fct_trades(staging.stg_trades(open_raw_tables(spark, data_dir).trades))
+
+
+def price_fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the stored price fact from every raw bar, as after a change to its model."""
+    return _rebuilt_price_fact(spark, data_dir).read()
 
 
 def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +99,7 @@ def merge_restated_prices(
     spark: SparkSession, data_dir: str, loaded_at: datetime = defaults.LOADED_AT
 ) -> DataFrame:
     """Store the price fact, upsert the vendor's newest archived values, and return the fact."""
-    fact = Warehouse.scratch(spark).table(PRICE_FACT)
-    fact.overwrite(_prices(spark, data_dir))
+    fact = _rebuilt_price_fact(spark, data_dir)
     price_fact.merge_restatements(fact, InputFolder(spark, data_dir).archived_bars, loaded_at)
     return fact.read()
 
@@ -102,5 +110,20 @@ def daily_trading_late_merge(
     """Store the daily trading mart, merge the trade feed into it, and return the mart."""
     warehouse = Warehouse.scratch(spark, data_dir)
     Catalog(warehouse).publish(["mart_daily_trading"])
-    merge_late_trades(warehouse, InputFolder(spark, data_dir).scan(TRADE_FEED), loaded_at)
+    merge_late_trades(warehouse, InputFolder(spark, data_dir).read(TRADE_FEED), loaded_at)
     return warehouse.read(trade_marts.DAILY_TRADING)
+
+
+def _published_mart(
+    spark: SparkSession, data_dir: str, name: str, as_of: date | None = None
+) -> DataFrame:
+    catalog = Catalog.scratch(spark, data_dir, as_of)
+    catalog.publish([name])
+    return catalog[name]
+
+
+def _rebuilt_price_fact(spark: SparkSession, data_dir: str) -> Table:
+    fact = Warehouse.scratch(spark).table(core.PRICE_FACT)
+    staged = staging.stg_daily_prices(open_raw_tables(spark, data_dir).prices)
+    price_fact.extend_price_fact(fact, staged, full_refresh=True)
+    return fact

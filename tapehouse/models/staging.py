@@ -6,30 +6,30 @@ Nothing is filtered, trimmed or deduplicated here. Bad rows are for the quality
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.money import percent_change
+from tapehouse.functions.money import PRICE_CHANGE, percent_change
 from tapehouse.sources.schemas import BAR_KEY, BAR_VALUES, RAW_ACCOUNTS, RAW_STOCKS, RAW_TRADES
 
 
 def stg_stocks(raw_stocks: DataFrame) -> DataFrame:
     """One row per listed stock."""
-    return raw_stocks.selectExpr(*RAW_STOCKS.columns)
+    return raw_stocks.select(*RAW_STOCKS.columns)
 
 
 def stg_accounts(raw_accounts: DataFrame) -> DataFrame:
     """One row per trading account."""
-    return raw_accounts.selectExpr(*RAW_ACCOUNTS.columns)
+    return raw_accounts.select(*RAW_ACCOUNTS.columns)
 
 
 def stg_orders(raw_orders: DataFrame) -> DataFrame:
     """One row per order of any status, with its amount at the limit price."""
-    return raw_orders.selectExpr(
+    return raw_orders.select(
         "order_id",
         "account_id",
         "symbol",
         "order_type",
         "quantity",
         "price",
-        "quantity * price AS order_amount",
+        (F.col("quantity") * F.col("price")).alias("order_amount"),
         "status",
         "created_at",
     )
@@ -37,16 +37,16 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
 
 def stg_trades(raw_trades: DataFrame) -> DataFrame:
     """One row per trade. ``total_amount`` stays as it was booked."""
-    return raw_trades.selectExpr(*RAW_TRADES.columns)
+    return raw_trades.select(*RAW_TRADES.columns)
 
 
 def stg_daily_prices(raw_daily_prices: DataFrame) -> DataFrame:
     """One row per bar, with its move from open to close (not from the previous close)."""
     return raw_daily_prices.select(
-        F.expr("id AS price_id"),
+        F.col("id").alias("price_id"),
         *BAR_KEY,
         *BAR_VALUES,
-        F.expr("CAST(close_price - open_price AS DECIMAL(12,2)) AS price_change"),
+        (F.col("close_price") - F.col("open_price")).cast(PRICE_CHANGE).alias("price_change"),
         percent_change("open_price", "close_price").alias("price_change_pct"),
         "created_at",
     )

@@ -48,24 +48,19 @@ DAILY_TRADING = TableSpec(
 def account_totals(trades: DataFrame) -> DataFrame:
     """Per ``account_id``: trade count, gross amount (buys and sells both add) and time span."""
     return trades.groupBy("account_id").agg(
-        F.expr("count(*) AS total_trades"),
-        F.expr("sum(total_amount) AS total_traded_amount"),
-        F.expr("min(traded_at) AS first_trade_at"),
-        F.expr("max(traded_at) AS last_trade_at"),
+        F.count("*").alias("total_trades"),
+        F.sum("total_amount").alias("total_traded_amount"),
+        F.min("traded_at").alias("first_trade_at"),
+        F.max("traded_at").alias("last_trade_at"),
     )
 
 
 def join_account_activity(accounts: DataFrame, totals: DataFrame, how: str = "left") -> DataFrame:
     """Put ``account_totals`` beside each account, with a zero count and amount if it is idle."""
-    return accounts.join(totals, "account_id", how).selectExpr(
-        "account_id",
-        "user_name",
-        "account_type",
-        "balance",
-        "coalesce(total_trades, 0) AS total_trades",
-        "coalesce(total_traded_amount, 0) AS total_traded_amount",
-        "first_trade_at",
-        "last_trade_at",
+    return (
+        accounts.join(totals, "account_id", how)
+        .fillna(0, ["total_trades", "total_traded_amount"])
+        .select(*ACCOUNT_SUMMARY.columns)
     )
 
 
@@ -76,25 +71,25 @@ def mart_account_summary(accounts: DataFrame, trades: DataFrame) -> DataFrame:
 
 def daily_totals(trades: DataFrame) -> DataFrame:
     """Per day and symbol, null being a value: sums that can be added up across batches."""
-    return trades.groupBy(F.expr("CAST(traded_at AS DATE) AS trade_date"), "symbol").agg(
-        F.expr("count(*) AS total_trades"),
-        F.expr("sum(quantity) AS total_quantity"),
-        F.expr("sum(total_amount) AS total_amount"),
-        F.expr("sum(price) AS price_sum"),
-        F.expr("count(price) AS priced_trades"),
+    return trades.groupBy(F.col("traded_at").cast("date").alias("trade_date"), "symbol").agg(
+        F.count("*").alias("total_trades"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("price").alias("price_sum"),
+        F.count("price").alias("priced_trades"),
     )
 
 
 def join_stock_attributes(totals: DataFrame, stocks: DataFrame) -> DataFrame:
     """Finish ``daily_totals``: the stock's attributes, if known, and the unweighted mean price."""
-    attributes = stocks.selectExpr("symbol", "company_name", "sector", "exchange")
+    attributes = stocks.select("symbol", "company_name", "sector", "exchange")
     mean_price = rounded_ratio(F.col("price_sum"), F.col("priced_trades"), PRICE)
     return totals.join(attributes, "symbol", "left").withColumn("avg_price", mean_price)
 
 
 def mart_daily_trading(trades: DataFrame, stocks: DataFrame) -> DataFrame:
     """One row per day and symbol traded."""
-    return join_stock_attributes(daily_totals(trades), stocks).selectExpr(*DAILY_TRADING.columns)
+    return join_stock_attributes(daily_totals(trades), stocks).select(*DAILY_TRADING.columns)
 
 
 def order_daily_trading(mart: DataFrame) -> DataFrame:

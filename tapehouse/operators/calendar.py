@@ -1,8 +1,8 @@
 """The market calendar: the dates on which any symbol has a bar.
 
-The calendar gains about 250 rows a year however many symbols there are, and the date type ends
-before four million. That bound is why anything with one row per date may be broadcast, and why
-one symbol's bars, at most one per date, may go through one window or into one array.
+The calendar gains about 250 rows a year however many symbols there are. That bound is why it may
+be collected, why anything with one row per date may be broadcast, and why one symbol's bars, at
+most one per date, may go through one window or into one array.
 """
 
 from collections.abc import Iterable
@@ -12,37 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def market_dates(prices: DataFrame) -> DataFrame:
-    """One row whose ``dates`` holds the distinct ``price_date`` values in order."""
-    dates = prices.select("price_date").distinct()
-    return dates.agg(F.sort_array(F.collect_list("price_date")).alias("dates"))
+def market_calendar(prices: DataFrame) -> list[date]:
+    """The market days in order."""
+    return sorted(row.price_date for row in prices.select("price_date").distinct().collect())
 
 
-def market_days(prices: DataFrame) -> DataFrame:
-    """One row per market day: ``day_no`` from 0, ``price_date``, and the days on either side."""
-    return (
-        market_dates(prices)
-        .selectExpr("dates", "posexplode(dates) AS (day_no, price_date)")
-        .selectExpr(
-            "day_no",
-            "price_date",
-            "get(dates, day_no - 1) AS previous_day",
-            "get(dates, day_no + 1) AS next_day",
-            "size(dates) AS day_count",
-            "element_at(dates, -1) AS last_day",
-        )
-    )
+def month_ends(calendar: Iterable[date]) -> list[date]:
+    """The last day of each month of an ordered calendar."""
+    return list({(day.year, day.month): day for day in calendar}.values())
 
 
-def every_market_day(prices: DataFrame) -> Column:
-    """A generator that repeats a row for each market day."""
-    return F.explode(market_dates(prices).scalar())
-
-
-def date_array(days: Iterable[date]) -> str:
-    """SQL for a constant array of dates."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return f"CAST(array({listed}) AS ARRAY<DATE>)"
+def date_array(days: Iterable[date]) -> Column:
+    """A constant array of dates. It is sent as one text, which keeps a long one cheap to plan."""
+    listed = ",".join(day.isoformat() for day in days)
+    return (F.split(F.lit(listed), ",") if listed else F.array()).cast("array<date>")
 
 
 def join_by_date(

@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.kernels import component_labels
@@ -27,36 +27,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = _label_small_graph(edges)
     for merges in reversed(steps):
-        labels = labels.withColumnRenamed("node", "merged_into")
-        labels = skew_join(merges, labels, ["merged_into"], "left", spread_by="node")
-        labels = labels.selectExpr("node", "coalesce(component, merged_into) AS component")
-        labels = materialize(labels)
+        labels = materialize(_inherit_labels(merges, labels))
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(undirected.distinct())
+    """The edges without loops, repeats or direction."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return materialize(edges.where("a <> b").select(*ends).distinct())
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> str:
-        return f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})"
+    """Per node, the one with the lowest hash among itself and its neighbours."""
 
-    best = f"least({ranked('a')}, {ranked('b')}) AS best"
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    lower_end = F.least(ranked("a"), ranked("b"))
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", best)
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
         .groupBy("node")
-        .agg(F.min("best")["node"].alias("merged_into"))
+        .agg(F.min("candidate")["node"].alias("merged_into"))
     )
 
 
 def _relabel(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move both ends of each edge to the nodes that they were merged into."""
     moved = edges
     for end, other in (("a", "b"), ("b", "a")):
-        targets = merges.selectExpr(f"node AS {end}", f"merged_into AS new_{end}")
+        targets = merges.withColumnsRenamed({"node": end, "merged_into": f"new_{end}"})
         moved = skew_join(moved, targets, [end], "inner", spread_by=other, sample=edges)
-    return moved.selectExpr("new_a AS a", "new_b AS b")
+    return moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+
+
+def _inherit_labels(merges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Undo one step: a node gets the component of the node that it was merged into."""
+    targets = labels.withColumnRenamed("node", "merged_into")
+    joined = skew_join(merges, targets, ["merged_into"], "left", spread_by="node")
+    return joined.select("node", F.coalesce("component", "merged_into").alias("component"))
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:

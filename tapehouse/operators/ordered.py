@@ -1,17 +1,21 @@
-"""Running aggregates over ordered groups of any size."""
+"""Running aggregates and ranks over ordered rows, however many share a key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import join_null_safe
 from tapehouse.operators.skew import find_hot_keys
-from tapehouse.sources.scratch import materialize
+from tapehouse.sources.scratch import materialize, summary_frame
 
 _SLICE = "_slice"
 
+Aggregate = Callable[[Column | str], Column]
+Values = Mapping[str, Column | str]
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -21,7 +25,9 @@ class OrderedGroups:
     are cut into consecutive slices of even size; each slice runs the window on its own and adds
     what the other slices carry into it.
 
-    The methods take SQL expressions that are never null, and add one column for each.
+    The methods take columns that are never null, and add one result for each::
+
+        OrderedGroups.of(trades, ["account_id"], ["trade_id"]).running_sum(held="shares").rows()
     """
 
     keys: Sequence[str]
@@ -30,29 +36,30 @@ class OrderedGroups:
     _sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Group ``rows``. ``order`` must not tie within a group."""
         hot = find_hot_keys(rows, keys)
         if hot is None:
             return cls(keys, order, rows, None)
-        ranges = rows.where(hot.matches()).repartitionByRange(hot.splits, *keys, *order)
+        is_hot = hot.matches()
+        ranges = rows.where(is_hot).repartitionByRange(hot.splits, *keys, *order)
         # Range boundaries are sampled anew by every job, so the slice numbers must be stored.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~hot.matches()), sliced)
+        return cls(keys, order, rows.where(~is_hot), sliced)
 
-    def running_sum(self, **values: str) -> "OrderedGroups":
+    def running_sum(self, **values: Column | str) -> Self:
         """Sum from the group's first row through this one."""
         return self._running(F.sum, _add_carry, F.asc, values)
 
-    def remaining_sum(self, **values: str) -> "OrderedGroups":
+    def remaining_sum(self, **values: Column | str) -> Self:
         """Sum from this row through the group's last."""
         return self._running(F.sum, _add_carry, F.desc, values)
 
-    def running_min(self, **values: str) -> "OrderedGroups":
+    def running_min(self, **values: Column | str) -> Self:
         """Minimum from the group's first row through this one."""
         return self._running(F.min, F.least, F.asc, values)
 
-    def group_sum(self, **values: str) -> "OrderedGroups":
+    def group_sum(self, **values: Column | str) -> Self:
         """Sum over the whole group."""
         group = Window.partitionBy(*self.keys)
         ordinary = _over(self._ordinary, F.sum, group, values)
@@ -62,11 +69,10 @@ class OrderedGroups:
         sliced = sliced.withColumnsRenamed({_carry(name): name for name in values})
         return replace(self, _ordinary=ordinary, _sliced=sliced)
 
-    def derive(self, **values: str) -> "OrderedGroups":
+    def derive(self, **values: Column) -> Self:
         """Compute from this row alone."""
-        columns = {name: F.expr(value) for name, value in values.items()}
-        sliced = None if self._sliced is None else self._sliced.withColumns(columns)
-        return replace(self, _ordinary=self._ordinary.withColumns(columns), _sliced=sliced)
+        sliced = None if self._sliced is None else self._sliced.withColumns(values)
+        return replace(self, _ordinary=self._ordinary.withColumns(values), _sliced=sliced)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -75,8 +81,12 @@ class OrderedGroups:
         return self._ordinary.unionByName(self._sliced.drop(_SLICE))
 
     def _running(
-        self, aggregate: Callable, combine: Callable, direction: Callable, values: dict[str, str]
-    ) -> "OrderedGroups":
+        self,
+        aggregate: Aggregate,
+        combine: Callable[[str, str], Column],
+        direction: Callable[[str], Column],
+        values: Values,
+    ) -> Self:
         def preceding(keys: Sequence[str], order: Sequence[str], through: int) -> WindowSpec:
             window = Window.partitionBy(*keys).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, through)
@@ -85,28 +95,44 @@ class OrderedGroups:
         if self._sliced is None:
             return replace(self, _ordinary=ordinary)
         in_slice = preceding([*self.keys, _SLICE], self.order, 0)
+        earlier_slices = preceding(self.keys, [_SLICE], -1)
         sliced = _over(self._sliced, aggregate, in_slice, values)
-        sliced = self._with_carries(sliced, aggregate, preceding(self.keys, [_SLICE], -1), values)
+        sliced = self._with_carries(sliced, aggregate, earlier_slices, values)
         sliced = sliced.withColumns({name: combine(name, _carry(name)) for name in values})
         return replace(self, _ordinary=ordinary, _sliced=sliced.drop(*map(_carry, values)))
 
     def _with_carries(
-        self, rows: DataFrame, aggregate: Callable, slices: WindowSpec, values: dict[str, str]
+        self, rows: DataFrame, aggregate: Aggregate, slices: WindowSpec, values: Values
     ) -> DataFrame:
         slice_key = [*self.keys, _SLICE]
         summaries = self._sliced.groupBy(*slice_key).agg(
-            *(aggregate(F.expr(value)).alias(_carry(name)) for name, value in values.items())
+            *(aggregate(value).alias(_carry(name)) for name, value in values.items())
         )
-        carries = _over(summaries, aggregate, slices, {_carry(n): _carry(n) for n in values})
+        carries = _over(summaries, aggregate, slices, {name: name for name in map(_carry, values)})
         # One row per slice plus one per hot key, and ``find_hot_keys`` bounds both numbers.
         return join_null_safe(rows, F.broadcast(materialize(carries)), slice_key, "inner")
 
 
-def _over(
-    rows: DataFrame, aggregate: Callable, window: WindowSpec, values: dict[str, str]
-) -> DataFrame:
-    columns = {name: aggregate(F.expr(value)).over(window) for name, value in values.items()}
-    return rows.withColumns(columns)
+def with_overall_rank(rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, which must not tie, without sorting them in one task.
+
+    Each task of a range sort numbers its own slice, which is then shifted past those before it.
+    """
+    numbering = {_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    numbered = materialize(rows.orderBy(*order).withColumns(numbering))
+    # One row per task of the sort.
+    slices = numbered.groupBy(_SLICE).agg(F.min("_position"), F.count("*")).collect()
+    shifts, next_rank = [], 1
+    for number, first_position, size in sorted(slices):
+        shifts.append((number, next_rank - first_position))
+        next_rank += size
+    lookup = summary_frame(rows.sparkSession, shifts, {_SLICE: "int", "_shift": "bigint"})
+    rank = F.col("_position") + F.col("_shift")
+    return numbered.join(F.broadcast(lookup), _SLICE).select(rank.alias(column), *rows.columns)
+
+
+def _over(rows: DataFrame, aggregate: Aggregate, window: WindowSpec, values: Values) -> DataFrame:
+    return rows.withColumns({name: aggregate(value).over(window) for name, value in values.items()})
 
 
 def _carry(name: str) -> str:
@@ -114,4 +140,4 @@ def _carry(name: str) -> str:
 
 
 def _add_carry(inside: str, carried: str) -> Column:
-    return F.col(inside) + F.coalesce(carried, F.lit(0))
+    return F.col(inside) + F.zeroifnull(carried)

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.operators.sizes import fits_broadcast
+
 ROWS_PER_TASK_SETTING = "spark.tapehouse.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
@@ -19,6 +21,8 @@ _SAMPLED_ROWS_PER_TASK = 200
 _MAX_HOT_KEYS = 1_000
 _MAX_SPLITS = 10_000
 
+_SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a single task is given before the key is split."""
@@ -35,13 +39,13 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row has one of the hot keys. Never null."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
+        return F.xxhash64(*self.keys).isin(*self.hashes)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Sample the key columns for keys above ``rows_per_task``; null counts as a key."""
-    task_rows = rows_per_task(rows.sparkSession)
+    spark = rows.sparkSession
+    task_rows = rows_per_task(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
     largest = (
         rows.select(*keys)
@@ -55,8 +59,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not largest:
         return None
     hot_rows = sum(count for _, count in largest) / fraction
-    splits = min(math.ceil(hot_rows / task_rows), _MAX_SPLITS)
-    return HotKeys(keys, [value for value, _ in largest], splits)
+    splits = max(math.ceil(hot_rows / task_rows), spark.sparkContext.defaultParallelism)
+    return HotKeys(keys, [key_hash for key_hash, _ in largest], min(splits, _MAX_SPLITS))
 
 
 def skew_join(
@@ -68,23 +72,24 @@ def skew_join(
     spread_by: str,
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over many tasks.
+    """An inner, left, semi or anti join that never sends a hot key of ``rows`` to one task.
 
-    Rows with a hot key are salted by their ``spread_by`` column, which a retried task repeats
-    exactly, and only the matching ``lookup`` rows are replicated. Adaptive execution does the
-    same, but only when both sides come straight from a shuffle, which an aggregated lookup does
-    not. Spark remains free to broadcast a lookup that it measures to be small.
+    A lookup whose size allows it is broadcast. Otherwise rows with a hot key are salted by their
+    ``spread_by`` column, which a retried task repeats exactly, and only the matching lookup rows
+    are replicated. Adaptive execution splits hot keys too, but only when both sides come straight
+    from a shuffle, which an aggregated lookup does not.
 
     ``sample`` names a cheaper DataFrame to look for hot keys in, such as the table that ``rows``
     were derived from.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _SALTABLE_JOINS:
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
-    sample = rows if sample is None else sample
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"both sides must have the same types in {keys} to hash alike")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
 
-    hot = find_hot_keys(sample, keys)
+    hot = find_hot_keys(rows if sample is None else sample, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     splits = F.when(hot.matches(), hot.splits).otherwise(1)

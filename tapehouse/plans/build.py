@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapehouse.models.catalog import MODELS, Catalog
 from tapehouse.operators.keyed import union_all
@@ -40,7 +41,7 @@ class BuildResult:
         failed = {name: len(report.failed) for name, report in self.built.items()}
         rows = [(name, self.status(name), failed.get(name)) for name in MODELS]
         sizes = union_all(
-            self.catalog[name].selectExpr(f"'{name}' AS model", "count(*) AS row_count")
+            self.catalog[name].agg(F.lit(name).alias("model"), F.count("*").alias("row_count"))
             for name in self.built
         )
         return (

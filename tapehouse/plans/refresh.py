@@ -4,10 +4,12 @@ Every task can be repeated, so the way to recover from a stop is to start the sa
 """
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapehouse.ingest.prices import ingest_prices
 from tapehouse.models.catalog import LAYERS, MODELS, Catalog, models_in
@@ -98,12 +100,13 @@ def run_daily(
 
 def stored_totals(warehouse: Warehouse, result: RunResult) -> DataFrame:
     """After a run, per stored table: its rows, a control total and its failed checks."""
+    failed_checks = Counter(check.model for check, _ in result.checks.failed)
     return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.name}' AS relation",
-            "count(*) AS row_count",
-            f"CAST(nvl(sum({column}), 0) AS DECIMAL(38,2)) AS control_total",
-            f"bigint({len(result.checks.of_model(table.name).failed)}) AS failed_checks",
+        warehouse.read(table).agg(
+            F.lit(table.name).alias("relation"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(column)).cast("decimal(38,2)").alias("control_total"),
+            F.lit(failed_checks[table.name]).cast("bigint").alias("failed_checks"),
         )
         for table, column in _CONTROL_COLUMNS
     )

@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.skew import skew_join
-
-_BROKEN_BAR = "high_price < low_price OR high_price < open_price OR low_price > close_price"
-_STRICTLY_BROKEN_BAR = f"{_BROKEN_BAR} OR high_price < close_price OR low_price > open_price"
+from tapehouse.sources.schemas import BAR_PRICES
 
 
 class Relations(Protocol):
@@ -26,27 +24,16 @@ class Relations(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
-def is_missing(column: str) -> Column:
-    """Whether the value is null. Blank text and zero are values."""
-    return F.expr(f"{column} IS NULL")
-
-
-def is_not_positive(column: str) -> Column:
-    """Whether the value is zero or negative."""
-    return F.expr(f"{column} <= 0")
-
-
 def is_broken_bar(strict: bool = False) -> Column:
     """Whether the high is below the low or the open, or the low is above the close.
 
     ``strict`` also catches a high below the close and a low above the open. Never null.
     """
-    return F.expr(f"coalesce({_STRICTLY_BROKEN_BAR if strict else _BROKEN_BAR}, false)")
-
-
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    filled = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
-    return filled.groupBy(*columns).agg(F.expr("count(*) AS n_records"))
+    opening, high, low, close = map(F.col, BAR_PRICES)
+    broken = (high < low) | (high < opening) | (low > close)
+    if strict:
+        broken |= (high < close) | (low > opening)
+    return F.coalesce(broken, F.lit(False))
 
 
 def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,10 +48,14 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence[str]) -
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The child rows whose ``column`` is no parent's ``field``. The child's key comes first."""
-    keys = parent.selectExpr(f"{field} AS {column}")
-    referring = child.where(~is_missing(column))
+    keys = parent.select(F.col(field).alias(column))
+    referring = child.where(F.isnotnull(column))
     orphans = skew_join(referring, keys, [column], "left_anti", spread_by=child.columns[0])
-    return orphans.selectExpr(*child.columns)
+    return orphans.select(*child.columns)
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("n_records"))
 
 
 @dataclass(frozen=True)
@@ -79,13 +70,26 @@ class Check(ABC):
     def offenders(self, relations: Relations) -> DataFrame:
         """One row per failure."""
 
-    def failure_counts(self, relations: Relations) -> DataFrame:
-        """Rows whose ``failures`` add up to the number of offenders."""
-        return self.offenders(relations).selectExpr("1L AS failures")
 
+class TallyCheck(Check):
+    """A check decided by how often each value occurs. All of a model's share one scan."""
 
-class RowCheck(Check):
-    """A check that each row passes or fails by itself. A model's row checks share one scan."""
+    @abstractmethod
+    def tallied(self) -> Column:
+        """The text that a row adds to the tally; null for a row of no interest."""
+
+    @staticmethod
+    @abstractmethod
+    def failures(occurrences: Column) -> Column:
+        """How many failures a value amounts to that was tallied so many times."""
+
+    def excused_by(self) -> str | None:
+        """A model whose own ``tallied`` values never fail this check."""
+        return None
+
+
+class RowCheck(TallyCheck):
+    """A check that each row passes or fails by itself."""
 
     @abstractmethod
     def fails(self) -> Column:
@@ -94,6 +98,13 @@ class RowCheck(Check):
     def offenders(self, relations: Relations) -> DataFrame:
         return relations[self.model].where(self.fails())
 
+    def tallied(self) -> Column:
+        return F.when(self.fails(), "fails")
+
+    @staticmethod
+    def failures(occurrences: Column) -> Column:
+        return occurrences
+
 
 def fails_any(row_checks: Sequence[RowCheck]) -> Column:
     """True for a row that offends at least one of the checks."""
@@ -106,7 +117,7 @@ class NotNull(RowCheck):
     name = "not_null"
 
     def fails(self) -> Column:
-        return is_missing(self.column)
+        return F.isnull(self.column)
 
 
 class Positive(RowCheck):
@@ -115,7 +126,7 @@ class Positive(RowCheck):
     name = "positive_value"
 
     def fails(self) -> Column:
-        return is_not_positive(self.column)
+        return F.col(self.column) <= 0
 
 
 @dataclass(frozen=True)
@@ -129,7 +140,7 @@ class ConsistentBar(RowCheck):
         return is_broken_bar(self.strict)
 
 
-class Unique(Check):
+class Unique(TallyCheck):
     """Fails once per value that is repeated."""
 
     name = "unique"
@@ -137,9 +148,16 @@ class Unique(Check):
     def offenders(self, relations: Relations) -> DataFrame:
         return check_unique(relations[self.model], [self.column])
 
+    def tallied(self) -> Column:
+        return F.col(self.column).cast("string")
+
+    @staticmethod
+    def failures(occurrences: Column) -> Column:
+        return (occurrences > 1).cast("int")
+
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(TallyCheck):
     """Fails once per distinct value outside ``values``."""
 
     name = "accepted_values"
@@ -148,9 +166,17 @@ class AcceptedValues(Check):
     def offenders(self, relations: Relations) -> DataFrame:
         return check_accepted_values(relations[self.model], self.column, self.values)
 
+    def tallied(self) -> Column:
+        value = F.col(self.column)
+        return F.when(~value.isin(*self.values), value.cast("string"))
+
+    @staticmethod
+    def failures(occurrences: Column) -> Column:
+        return (occurrences > 0).cast("int")
+
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(TallyCheck):
     """Fails once per row whose value is absent from the same-named column of ``parent``."""
 
     name = "relationships"
@@ -160,8 +186,12 @@ class Relationship(Check):
         child, parent = relations[self.model], relations[self.parent]
         return check_relationship(child, self.column, parent, self.column)
 
-    def failure_counts(self, relations: Relations) -> DataFrame:
-        # Counting first sends each distinct value through the join once, however hot it is.
-        counts = _value_counts(relations[self.model], [self.column])
-        orphans = counts.join(relations[self.parent], self.column, "left_anti")
-        return orphans.selectExpr("n_records AS failures")
+    def tallied(self) -> Column:
+        return F.col(self.column).cast("string")
+
+    @staticmethod
+    def failures(occurrences: Column) -> Column:
+        return occurrences
+
+    def excused_by(self) -> str:
+        return self.parent

@@ -1,6 +1,5 @@
 """How long ago each raw table last received a row."""
 
-from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.times import seconds_between, time_literal
 from tapehouse.operators.keyed import union_all
-from tapehouse.quality.checks import Relations
+from tapehouse.sources.inputs import RawTables
 from tapehouse.sources.schemas import RAW_TABLES
 
 WARN_AFTER = timedelta(days=1)
@@ -24,20 +23,20 @@ def check_freshness(
 ) -> DataFrame:
     """One row: the newest time in ``column``, its age and a status. No time at all is an error."""
     age = seconds_between(F.col("newest_at"), time_literal(now))
-    status = f"""CASE WHEN age_seconds <= {warn_after.total_seconds()} THEN 'pass'
-                      WHEN age_seconds <= {error_after.total_seconds()} THEN 'warn'
-                      ELSE 'error' END AS status"""
-    newest = rows.selectExpr(f"max({column}) AS newest_at")
-    return newest.withColumn("age_seconds", age).selectExpr("*", status)
+    status = (
+        F.when(age <= warn_after.total_seconds(), "pass")
+        .when(age <= error_after.total_seconds(), "warn")
+        .otherwise("error")
+    )
+    newest = rows.agg(F.max(column).alias("newest_at"))
+    return newest.withColumns({"age_seconds": age, "status": status})
 
 
-def raw_table_freshness(
-    raw: Relations, now: datetime, tables: Iterable[str] = tuple(RAW_TABLES)
-) -> DataFrame:
+def raw_table_freshness(raw: RawTables, now: datetime) -> DataFrame:
     """``check_freshness`` of each raw table's own time column."""
     return union_all(
-        check_freshness(raw[name], RAW_TABLES[name].time_column, now).selectExpr(
-            f"'{name}' AS table_name", "*"
+        check_freshness(raw.read(spec), spec.time_column, now).select(
+            F.lit(name).alias("table_name"), "*"
         )
-        for name in tables
+        for name, spec in RAW_TABLES.items()
     )

@@ -2,37 +2,47 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, NumericType, StructField
 
 from tapehouse.operators.keyed import union_all
 
+_TOTAL = "decimal(38,4)"
+
 
 def control_totals(relations: Mapping[str, DataFrame]) -> DataFrame:
     """Per relation and column: row count, null count and, if numeric, the exact sum.
 
     Each relation is scanned once.
     """
-    return union_all(_profile(name, rows) for name, rows in relations.items())
+    profiles = union_all(_profile(name, rows) for name, rows in relations.items())
+    per_column = F.posexplode(F.arrays_zip("column_name", "filled", "total"))
+    return profiles.select("relation", "row_count", per_column.alias("position", "own")).select(
+        "relation",
+        "own.column_name",
+        (F.col("position") + 1).alias("ordinal"),
+        "row_count",
+        (F.col("row_count") - F.col("own.filled")).alias("null_count"),
+        "own.total",
+    )
 
 
 def _profile(relation: str, rows: DataFrame) -> DataFrame:
-    columns = ", ".join(
-        f"""named_struct('column_name', '{field.name}',
-                         'ordinal', {ordinal},
-                         'row_count', count(*),
-                         'null_count', count(*) - count({field.name}),
-                         'total', CAST({_total(field)} AS DECIMAL(38,4)))"""
-        for ordinal, field in enumerate(rows.schema, start=1)
+    """One row, whose arrays have an element per column."""
+    return rows.agg(
+        F.lit(relation).alias("relation"),
+        F.count("*").alias("row_count"),
+        F.lit(rows.columns).alias("column_name"),
+        F.array(*map(F.count, rows.columns)).alias("filled"),
+        F.array(*map(_total, rows.schema)).alias("total"),
     )
-    totals = rows.selectExpr(f"array({columns}) AS columns")
-    return totals.selectExpr(f"'{relation}' AS relation", "inline(columns)")
 
 
-def _total(field: StructField) -> str:
+def _total(field: StructField) -> Column:
     if isinstance(field.dataType, DecimalType):
-        return f"sum({field.name})"
+        return F.sum(field.name).cast(_TOTAL)
     if isinstance(field.dataType, NumericType):
         # The ids of a few billion rows already add up to more than a bigint holds.
-        return f"sum(CAST({field.name} AS DECIMAL(28,4)))"
-    return "NULL"
+        return F.sum(F.col(field.name).cast("decimal(28,4)"))
+    return F.lit(None).cast(_TOTAL)

@@ -3,68 +3,36 @@
 from collections.abc import Iterator
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse import defaults
 from tapehouse.models.catalog import MODELS, Catalog, models_in
-from tapehouse.models.core import PRICE_FACT
 from tapehouse.operators.keyed import union_all
-from tapehouse.quality import checks, reconciliation
+from tapehouse.quality import checks, price_history, reconciliation
 from tapehouse.quality.freshness import raw_table_freshness
 from tapehouse.quality.report import quality_report
 from tapehouse.quality.suites import checks_on
 from tapehouse.sources.inputs import InputFolder
 from tapehouse.sources.schemas import ARCHIVED_BARS, BAR_KEY, FED_TABLES, FEED_OF, RAW_DAILY_PRICES
-from tapehouse.sources.warehouse import Warehouse
-
-
-def _catalog(spark: SparkSession, data_dir: str, as_of: date | None = None) -> Catalog:
-    return Catalog(Warehouse.scratch(spark, data_dir), as_of, inlined=[PRICE_FACT.name])
-
-
-def _located(check: checks.Check) -> tuple[str, str]:
-    """The columns that tell which raw table and column a staging check is about."""
-    (raw_table,) = MODELS[check.model].inputs
-    return f"'{raw_table}' AS table_name", f"'{check.column}' AS column_name"
-
-
-def _failing_cells(
-    catalog: Catalog, kind: type[checks.RowCheck], value_type: str
-) -> Iterator[DataFrame]:
-    """Per raw table, from one scan: a row for each cell that fails a staging check of ``kind``."""
-    for model in models_in("staging"):
-        declared = checks_on([model], kind)
-        if not declared:
-            continue
-        cells = []
-        for check in declared:
-            fields = (*_located(check), f"CAST({check.column} AS {value_type}) AS bad_value")
-            cells.append(F.when(check.fails(), F.expr(f"struct({', '.join(fields)})")))
-        rows = catalog[model]
-        yield (
-            rows.where(checks.fails_any(declared))
-            .withColumn("cells", F.array_compact(F.array(*cells)))
-            .selectExpr(f"string({rows.columns[0]}) AS row_key", "inline(cells)")
-            .selectExpr("table_name", "column_name", "row_key", "bad_value")
-        )
+from tapehouse.sources.warehouse import open_raw_tables
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 60 declared checks of the staging layer and count the failures of each."""
-    return quality_report(_catalog(spark, data_dir), models_in("staging")).to_frame(spark)
+    return quality_report(Catalog.scratch(spark, data_dir), models_in("staging")).to_frame(spark)
 
 
 def core_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the 39 declared checks of the star schema and count the failures of each."""
-    return quality_report(_catalog(spark, data_dir), models_in("core")).to_frame(spark)
+    return quality_report(Catalog.scratch(spark, data_dir), models_in("core")).to_frame(spark)
 
 
 def mart_quality_report(
     spark: SparkSession, data_dir: str, as_of: date = defaults.MART_AS_OF
 ) -> DataFrame:
     """Publish the four marts, then run their 20 declared checks on them as stored."""
-    catalog = _catalog(spark, data_dir, as_of)
+    catalog = Catalog.scratch(spark, data_dir, as_of)
     catalog.publish(models_in("mart"))
     return quality_report(catalog, models_in("mart")).to_frame(spark)
 
@@ -73,18 +41,20 @@ def source_freshness(
     spark: SparkSession, data_dir: str, now: datetime = defaults.FRESHNESS_CHECKED_AT
 ) -> DataFrame:
     """Tell how old each raw table's newest row is: warn after one day, error after two."""
-    return raw_table_freshness(InputFolder(spark, data_dir).scan_raw(), now)
+    return raw_table_freshness(open_raw_tables(spark, data_dir), now)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated keys of the four feeds, the bar archive and the price table."""
-    keyed = [(FEED_OF[target.name], target.key, "CAST(NULL AS DATE)") for target in FED_TABLES]
-    keyed += [(spec, BAR_KEY, "price_date") for spec in (ARCHIVED_BARS, RAW_DAILY_PRICES)]
+    data = InputFolder(spark, data_dir)
+    undated = F.lit(None).cast("date")
+    keyed = [(FEED_OF[target.name], target.key, undated) for target in FED_TABLES]
+    keyed += [(spec, BAR_KEY, F.col("price_date")) for spec in (ARCHIVED_BARS, RAW_DAILY_PRICES)]
     return union_all(
-        checks.check_unique(InputFolder(spark, data_dir).scan(spec), key).selectExpr(
-            f"'{spec.name}' AS table_name",
-            f"{key[0]} AS key_value",
-            f"{price_date} AS price_date",
+        checks.check_unique(data.read(spec), key).select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(key[0]).alias("key_value"),
+            price_date.alias("price_date"),
             "n_records",
         )
         for spec, key, price_date in keyed
@@ -93,21 +63,22 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every raw row and required column that holds a null."""
-    cells = _failing_cells(_catalog(spark, data_dir), checks.NotNull, "string")
+    cells = _failing_cells(Catalog.scratch(spark, data_dir), checks.NotNull, "string")
     return union_all(cells).drop("bad_value")
 
 
 def check_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every balance, quantity, price, amount and volume that is zero or negative."""
-    return union_all(_failing_cells(_catalog(spark, data_dir), checks.Positive, "decimal(21,2)"))
+    catalog = Catalog.scratch(spark, data_dir)
+    return union_all(_failing_cells(catalog, checks.Positive, "decimal(21,2)"))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value outside its column's declared list, with the number of rows holding it."""
-    catalog = _catalog(spark, data_dir)
+    catalog = Catalog.scratch(spark, data_dir)
     return union_all(
-        check.offenders(catalog).selectExpr(
-            *_located(check), f"{check.column} AS bad_value", "n_records"
+        check.offenders(catalog).select(
+            *_located(check), F.col(check.column).alias("bad_value"), "n_records"
         )
         for check in checks_on(models_in("staging"), checks.AcceptedValues)
     )
@@ -115,12 +86,12 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every order, trade and bar that refers to an unknown account, stock or order."""
-    catalog = _catalog(spark, data_dir)
+    catalog = Catalog.scratch(spark, data_dir)
     return union_all(
-        check.offenders(catalog).selectExpr(
+        check.offenders(catalog).select(
             *_located(check),
-            f"string({catalog[check.model].columns[0]}) AS row_key",
-            f"{check.column} AS missing_value",
+            _row_key(catalog[check.model]),
+            F.col(check.column).alias("missing_value"),
         )
         for check in checks_on(models_in("staging"), checks.Relationship)
     )
@@ -128,20 +99,33 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """List bars whose four prices contradict each other, marking those the standard rule finds."""
-    return (
-        InputFolder(spark, data_dir).prices
-        .where(checks.is_broken_bar(strict=True))
-        .withColumn("fails_standard", checks.is_broken_bar())
-        .selectExpr("id AS price_id", *BAR_KEY, "fails_standard")
+    broken = open_raw_tables(spark, data_dir).prices.where(checks.is_broken_bar(strict=True))
+    return broken.select(
+        F.col("id").alias("price_id"), *BAR_KEY, checks.is_broken_bar().alias("fails_standard")
     )
 
 
 def order_trade_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose trades disagree with their status, quantity, details or amounts."""
-    data = InputFolder(spark, data_dir)
+    data = open_raw_tables(spark, data_dir)
     return reconciliation.order_issues(data.orders, data.trades)
 
 
+def double_booked_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find executions booked under several trade ids, and the turnover that they overstate."""
+    return reconciliation.double_bookings(open_raw_tables(spark, data_dir).trades)
+
+
+def ignored_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find feed lines that try to change a stored row, which the insert-only load never does."""
+    data = InputFolder(spark, data_dir)
+    feeds = data.feeds
+    return union_all(
+        reconciliation.ignored_changes(feeds[target.name], target, data.read(target))
+        for target in FED_TABLES
+    )
+
+
 def archive_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the raw price table with the bar archive, to find bars that need a replay."""
     data = InputFolder(spark, data_dir)
@@ -150,9 +134,41 @@ def archive_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> Data
 
 def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bars that the vendor changed from one fetch to the next."""
-    return reconciliation.restatements(InputFolder(spark, data_dir).archived_bars)
+    return price_history.restatements(InputFolder(spark, data_dir).archived_bars)
 
 
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of market days on which a symbol has no bar."""
-    return reconciliation.bar_gaps(InputFolder(spark, data_dir).prices)
+    return price_history.bar_gaps(open_raw_tables(spark, data_dir).prices)
+
+
+def price_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each day of loading how many bars came too late for the price fact's routine run."""
+    return price_history.load_delays(open_raw_tables(spark, data_dir).prices)
+
+
+def _located(check: checks.Check) -> tuple[Column, Column]:
+    """The columns that tell which raw table and column a staging check is about."""
+    (raw_table,) = MODELS[check.model].inputs
+    return F.lit(raw_table).alias("table_name"), F.lit(check.column).alias("column_name")
+
+
+def _row_key(rows: DataFrame) -> Column:
+    return F.col(rows.columns[0]).cast("string").alias("row_key")
+
+
+def _failing_cells(
+    catalog: Catalog, kind: type[checks.RowCheck], value_type: str
+) -> Iterator[DataFrame]:
+    """Per raw table, from one scan: a row for each cell that fails a staging check of ``kind``."""
+
+    def cell(check: checks.RowCheck) -> Column:
+        value = F.col(check.column).cast(value_type).alias("bad_value")
+        return F.when(check.fails(), F.struct(*_located(check), value))
+
+    for model in models_in("staging"):
+        if declared := checks_on([model], kind):
+            rows = catalog[model].where(checks.fails_any(declared))
+            cells = F.array_compact(F.array(*map(cell, declared)))
+            found = rows.select(_row_key(rows), F.inline(cells))
+            yield found.select("table_name", "column_name", "row_key", "bad_value")

@@ -1,25 +1,22 @@
 """Comparing tables that should tell the same story."""
 
-from pyspark.sql import DataFrame, Window
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.labels import first_name_where, names_where
+from tapehouse.functions.money import AMOUNT_TOTAL
+from tapehouse.ingest.feeds import conform
 from tapehouse.ingest.prices import round_prices
-from tapehouse.operators.calendar import join_by_date, market_days
 from tapehouse.operators.keyed import first_per_key
-from tapehouse.sources.schemas import BAR_KEY, BAR_PRICES, BAR_VALUES
-
-# A comparison with a null is null, which raises no issue.
-_ORDER_ISSUES = {
-    "no_trades": "status IN ('filled', 'partial') AND trade_count = 0",
-    "cancelled_but_traded": "status = 'cancelled' AND trade_count > 0",
-    "underfilled": "status = 'filled' AND trade_count > 0 AND traded_quantity < quantity",
-    "overfilled": "trade_count > 0 AND traded_quantity > quantity",
-    "details_differ": """account_id <> min_account_id OR account_id <> max_account_id
-                         OR symbol <> min_symbol OR symbol <> max_symbol
-                         OR order_type <> min_trade_type OR order_type <> max_trade_type""",
-    "traded_early": "first_traded_at < created_at",
-    "wrong_amount": "has_wrong_amount",
-}
+from tapehouse.operators.skew import skew_join
+from tapehouse.sources.schemas import BAR_KEY, BAR_VALUES, RAW_TRADES
+from tapehouse.sources.spec import RawTableSpec
+
+# The columns that a trade repeats from its order, by their names in each.
+_ORDER_DETAILS = {"account_id": "account_id", "symbol": "symbol", "trade_type": "order_type"}
 
 
 def order_issues(orders: DataFrame, trades: DataFrame) -> DataFrame:
@@ -28,101 +25,114 @@ def order_issues(orders: DataFrame, trades: DataFrame) -> DataFrame:
     Trades are reduced to one row per order before the join: some trade differs from the order's
     value exactly when the smallest or the largest does.
     """
+    is_wrong_amount = F.col("total_amount") != F.col("quantity") * F.col("price")
     booked = trades.groupBy("order_id").agg(
-        F.expr("count(*) AS trade_count"),
-        F.expr("sum(quantity) AS traded_quantity"),
-        F.expr("min(traded_at) AS first_traded_at"),
-        F.expr("bool_or(total_amount <> quantity * price) AS has_wrong_amount"),
-        *(
-            F.expr(f"{extreme}({detail}) AS {extreme}_{detail}")
-            for detail in ("account_id", "symbol", "trade_type")
-            for extreme in ("min", "max")
-        ),
+        F.count("*").alias("trade_count"),
+        F.sum("quantity").alias("traded_quantity"),
+        F.min("traded_at").alias("first_traded_at"),
+        F.bool_or(is_wrong_amount).alias("has_wrong_amount"),
+        *(F.min(detail).alias(f"min_{detail}") for detail in _ORDER_DETAILS),
+        *(F.max(detail).alias(f"max_{detail}") for detail in _ORDER_DETAILS),
     )
-    issues = ", ".join(f"IF({test}, '{issue}', NULL)" for issue, test in _ORDER_ISSUES.items())
+    issues = F.array(*(F.when(applies, issue) for issue, applies in _order_rules().items()))
     return (
         orders.join(booked, "order_id", "left")
         .fillna(0, ["trade_count", "traded_quantity"])
-        .selectExpr("order_id", f"explode(array({issues})) issue", "trade_count", "traded_quantity")
+        .select("order_id", F.explode(issues).alias("issue"), "trade_count", "traded_quantity")
         .where("issue IS NOT NULL")
     )
 
 
-def archive_issues(archived_bars: DataFrame, prices: DataFrame) -> DataFrame:
-    """Bars on which the price table and the archive's earliest fetch disagree.
+def _order_rules() -> dict[str, Column]:
+    """When each issue applies. A comparison with a null is null, which raises none."""
+    status, ordered, traded = F.col("status"), F.col("quantity"), F.col("traded_quantity")
+    has_trades = F.col("trade_count") > 0
+    differences = (
+        F.col(in_order) != F.col(f"{extreme}_{in_trade}")
+        for in_trade, in_order in _ORDER_DETAILS.items()
+        for extreme in ("min", "max")
+    )
+    return {
+        "no_trades": status.isin("filled", "partial") & ~has_trades,
+        "cancelled_but_traded": (status == "cancelled") & has_trades,
+        "underfilled": (status == "filled") & has_trades & (traded < ordered),
+        "overfilled": has_trades & (traded > ordered),
+        "details_differ": reduce(operator.or_, differences),
+        "traded_early": F.col("first_traded_at") < F.col("created_at"),
+        "wrong_amount": F.col("has_wrong_amount"),
+    }
 
-    A stored bar counts as missing from the archive only within the dates archived for its symbol.
+
+def double_bookings(trades: DataFrame) -> DataFrame:
+    """Executions that were booked under more than one trade id, which the marts count each time.
+
+    Trades are one execution if they agree in everything but the id. Without an order or a time
+    that says too little, so such trades are never reported.
     """
-    archived = round_prices(first_per_key(archived_bars, BAR_KEY, ["fetch_date"]))
-    spans = archived_bars.groupBy("symbol").agg(
-        F.expr("min(price_date) AS first_date"), F.expr("max(price_date) AS last_date")
-    )
-    stored = (
-        prices.join(spans, "symbol")
-        .where("price_date BETWEEN first_date AND last_date")
-        .selectExpr(*BAR_KEY, f"struct({', '.join(BAR_VALUES)}) AS stored")
-    )
-    differing = ", ".join(f"IF({name} <=> stored.{name}, NULL, '{name}')" for name in BAR_VALUES)
+    execution = [name for name in RAW_TRADES.columns if name != "trade_id"]
+    surplus = F.sum("total_amount") - F.max("total_amount")
     return (
-        archived.join(stored, list(BAR_KEY), "full")
-        .selectExpr("*", f"nullif(concat_ws(',', {differing}), '') AS differences")
-        .selectExpr(
-            "*",
-            """CASE WHEN stored IS NULL THEN 'missing_in_warehouse'
-                    WHEN fetch_date IS NULL THEN 'missing_in_archive'
-                    WHEN differences IS NOT NULL THEN 'different' END AS issue""",
-        )
-        .where("issue IS NOT NULL")
-        .selectExpr(
-            *BAR_KEY,
-            "issue",
-            "IF(issue = 'different', differences, NULL) AS differing_columns",
-            "fetch_date",
+        trades.where("order_id IS NOT NULL AND traded_at IS NOT NULL")
+        .groupBy(*execution)
+        .agg(
+            F.count("*").alias("bookings"),
+            F.min("trade_id").alias("first_trade_id"),
+            F.max("trade_id").alias("last_trade_id"),
+            surplus.cast(AMOUNT_TOTAL).alias("overstated_amount"),
         )
+        .where("bookings > 1")
     )
 
 
-def restatements(archived_bars: DataFrame) -> DataFrame:
-    """Each fetch of a bar that differs from the one before, which the insert-only load ignores."""
-    fetched = archived_bars.selectExpr("*", f"struct({', '.join(BAR_PRICES)}) AS prices")
-    history = Window.partitionBy(*BAR_KEY).orderBy("fetch_date")
-    before = F.expr("lag(struct(fetch_date, prices, volume))").over(history)
+def ignored_changes(feed: DataFrame, target: RawTableSpec, stored: DataFrame) -> DataFrame:
+    """The feed lines that resend a stored key with other values, which a load leaves unapplied.
+
+    Values are compared in their stored types. Lines with a bad value belong to the quarantine
+    instead, and leaving the time out is no change.
+    """
+    (key,) = target.key
+    lines = conform(feed, target, loaded_at=None).where("bad_columns = ''")
+    before = stored.select(key, F.struct(*target.columns).alias("stored"))
+    changed = {name: ~F.equal_null(name, f"stored.{name}") for name in target.columns}
+    changed[target.time_column] &= F.isnotnull(target.time_column)
     return (
-        fetched.withColumn("before", before)
-        .where("before IS NOT NULL AND NOT (prices <=> before.prices AND volume <=> before.volume)")
-        .selectExpr(
-            *BAR_KEY,
-            "fetch_date",
-            "before.fetch_date AS previous_fetch_date",
-            "before.prices.close_price AS previous_close_price",
-            "close_price",
-            "before.volume AS previous_volume",
-            "volume",
-            "NOT prices <=> before.prices AS prices_changed",
+        skew_join(lines, before, [key], "inner", spread_by="line_no", sample=feed)
+        .select(
+            F.lit(target.name).alias("table_name"),
+            "line_no",
+            F.col(key).alias("record_key"),
+            names_where(changed).alias("changed_columns"),
         )
+        .where("changed_columns <> ''")
     )
 
 
-def bar_gaps(prices: DataFrame) -> DataFrame:
-    """Each run of market days after a symbol's first bar on which it has none.
+def archive_issues(archived_bars: DataFrame, prices: DataFrame) -> DataFrame:
+    """Bars on which the price table and the archive's earliest fetch disagree.
 
-    Gaps are read off consecutive bars, so the missing days themselves are never generated.
+    A stored bar counts as missing from the archive only within the dates archived for its symbol.
     """
-    bars = join_by_date(prices.select(*BAR_KEY), market_days(prices), "price_date")
-    history = Window.partitionBy("symbol").orderBy("price_date")
+    archived = round_prices(first_per_key(archived_bars, BAR_KEY, ["fetch_date"]))
+    spans = archived_bars.groupBy("symbol").agg(
+        F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date")
+    )
+    stored = (
+        prices.join(spans, "symbol")
+        .where("price_date BETWEEN first_date AND last_date")
+        .select(*BAR_KEY, F.struct(*BAR_VALUES).alias("stored"))
+    )
+    differing = names_where({name: ~F.equal_null(name, f"stored.{name}") for name in BAR_VALUES})
+    issue = first_name_where(
+        {
+            "missing_in_warehouse": F.isnull("stored"),
+            "missing_in_archive": F.isnull("fetch_date"),
+            "different": differing != "",
+        }
+    )
     return (
-        bars.withColumns(
-            {
-                "resumed_day_no": F.lead("day_no").over(history),
-                "day_before_resuming": F.lead("previous_day").over(history),
-            }
-        )
-        .selectExpr(
-            "symbol",
-            "next_day AS gap_start",
-            "coalesce(day_before_resuming, last_day) AS gap_end",
-            "bigint(coalesce(resumed_day_no, day_count) - day_no - 1) AS missing_days",
-            "resumed_day_no IS NULL AS still_open",
-        )
-        .where("missing_days > 0")
+        archived.join(stored, list(BAR_KEY), "full")
+        .withColumn("issue", issue)
+        .where("issue IS NOT NULL")
+        .withColumn("differing_columns", F.when(F.col("issue") == "different", differing))
+        .select(*BAR_KEY, "issue", "differing_columns", "fetch_date")
     )

@@ -1,15 +1,17 @@
 """Running many checks as one Spark query."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import union_all
-from tapehouse.quality.checks import Check, Relations, RowCheck
+from tapehouse.quality.checks import Check, Relations, TallyCheck
 from tapehouse.quality.suites import checks_on
 from tapehouse.sources.scratch import summary_frame
 
@@ -62,21 +64,52 @@ class QualityReport:
 
 def count_failures(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """``(check_no, failures)`` by position in ``checks``; a check that passes may have no row."""
-    row_checks: dict[str, dict[int, RowCheck]] = {}
-    counts = []
-    for number, check in enumerate(checks):
-        if isinstance(check, RowCheck):
-            row_checks.setdefault(check.model, {})[number] = check
-        else:
-            failures = check.failure_counts(relations)
-            counts.append(failures.selectExpr(f"{number} AS check_no", "failures"))
-
-    for model, numbered in row_checks.items():
-        totals = F.array(*(F.count_if(check.fails()) for check in numbered.values()))
-        entries = ", ".join(f"{number}, totals[{at}]" for at, number in enumerate(numbered))
-        one_scan = relations[model].agg(totals.alias("totals"))
-        counts.append(one_scan.selectExpr(f"explode(map({entries})) AS (check_no, failures)"))
-    return union_all(counts).groupBy("check_no").agg(F.expr("sum(failures) AS failures"))
+    tallied = {at: check for at, check in enumerate(checks) if isinstance(check, TallyCheck)}
+    counts = [
+        check.offenders(relations).select(F.lit(at).alias("check_no"), F.lit(1).alias("failures"))
+        for at, check in enumerate(checks)
+        if at not in tallied
+    ]
+    if tallied:
+        counts.append(_tallied_failures(relations, tallied))
+    return union_all(counts).groupBy("check_no").agg(F.sum("failures").alias("failures"))
+
+
+def _tallied_failures(relations: Relations, checks: Mapping[int, TallyCheck]) -> DataFrame:
+    """The ``failures`` of each check and value, from one scan per model and one shuffle in all.
+
+    Tasks count their own values before the shuffle, so a hot key costs no more than any other.
+    """
+    numbers_by_kind = defaultdict(list)
+    for number, check in checks.items():
+        numbers_by_kind[type(check)].append(number)
+    failures = (
+        F.when(F.col("check_no").isin(numbers), kind.failures(F.col("occurrences")))
+        for kind, numbers in numbers_by_kind.items()
+    )
+    return (
+        _tallied_values(relations, checks)
+        .groupBy("check_no", "value")
+        .agg(F.count("*").alias("occurrences"), F.bool_or("excuses").alias("excused"))
+        .where("NOT excused")
+        .select("check_no", F.coalesce(*failures).alias("failures"))
+    )
+
+
+def _tallied_values(relations: Relations, checks: Mapping[int, TallyCheck]) -> DataFrame:
+    """A row ``(check_no, value, excuses)`` for everything that any row adds to any tally."""
+    cells_by_model = defaultdict(list)
+    no, yes = F.lit(False), F.lit(True)
+    for number, check in checks.items():
+        cell = F.lit(number), check.tallied()
+        cells_by_model[check.model].append((*cell, no))
+        if check.excused_by():
+            cells_by_model[check.excused_by()].append((*cell, yes))
+    scans = (
+        relations[model].select(F.stack(F.lit(len(cells)), *chain(*cells)))
+        for model, cells in cells_by_model.items()
+    )
+    return union_all(scans).toDF("check_no", "value", "excuses").where("value IS NOT NULL")
 
 
 def run_checks(relations: Relations, checks: Sequence[Check]) -> QualityReport:

@@ -1,15 +1,50 @@
 """Reading input tables with their declared schemas."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.operators.sizes import spread
 from tapehouse.sources import schemas
 from tapehouse.sources.spec import TableSpec
 
 
+class RawTables(ABC):
+    """A place that holds the five raw tables: an input folder or a warehouse."""
+
+    @abstractmethod
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table."""
+
+    @property
+    def stocks(self) -> DataFrame:
+        """The raw stocks."""
+        return self.read(schemas.RAW_STOCKS)
+
+    @property
+    def accounts(self) -> DataFrame:
+        """The raw accounts."""
+        return self.read(schemas.RAW_ACCOUNTS)
+
+    @property
+    def orders(self) -> DataFrame:
+        """The raw orders."""
+        return self.read(schemas.RAW_ORDERS)
+
+    @property
+    def trades(self) -> DataFrame:
+        """The raw trades."""
+        return self.read(schemas.RAW_TRADES)
+
+    @property
+    def prices(self) -> DataFrame:
+        """The raw daily bars."""
+        return self.read(schemas.RAW_DAILY_PRICES)
+
+
 @dataclass(frozen=True)
-class InputFolder:
+class InputFolder(RawTables):
     """A folder that holds each input table as ``<name>.parquet``: one file, or a folder of them."""
 
     spark: SparkSession
@@ -19,8 +54,8 @@ class InputFolder:
         """Where a table is kept."""
         return f"{self.path}/{spec.name}.parquet"
 
-    def scan(self, spec: TableSpec) -> DataFrame:
-        """Read a table."""
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table."""
         return self.spark.read.schema(spec.ddl).parquet(self.location(spec))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
@@ -32,51 +67,17 @@ class InputFolder:
         # A plain path would have to be a folder; as a pattern it also matches a single file.
         return reader.parquet(f"{self.path}/{{{spec.name}.parquet}}")
 
-    def scan_raw(self) -> dict[str, DataFrame]:
-        """The five raw tables, by name."""
-        return {name: self.scan(spec) for name, spec in schemas.RAW_TABLES.items()}
-
-    def scan_feeds(self) -> dict[str, DataFrame]:
-        """The four feeds, by the name of the raw table that each fills."""
-        return {target: self.scan(feed) for target, feed in schemas.FEED_OF.items()}
-
-    @property
-    def stocks(self) -> DataFrame:
-        """The raw stocks."""
-        return self.scan(schemas.RAW_STOCKS)
-
     @property
-    def accounts(self) -> DataFrame:
-        """The raw accounts."""
-        return self.scan(schemas.RAW_ACCOUNTS)
-
-    @property
-    def orders(self) -> DataFrame:
-        """The raw orders."""
-        return self.scan(schemas.RAW_ORDERS)
-
-    @property
-    def trades(self) -> DataFrame:
-        """The raw trades."""
-        return self.scan(schemas.RAW_TRADES)
-
-    @property
-    def prices(self) -> DataFrame:
-        """The raw daily bars."""
-        return self.scan(schemas.RAW_DAILY_PRICES)
+    def feeds(self) -> dict[str, DataFrame]:
+        """The four feeds, by the name of the raw table that each fills."""
+        return {target: self.read(feed) for target, feed in schemas.FEED_OF.items()}
 
     @property
     def payloads(self) -> DataFrame:
         """The vendor's responses, ready to be parsed on every core."""
-        return spread(self.scan(schemas.PRICE_PAYLOADS))
+        return spread(self.read(schemas.PRICE_PAYLOADS))
 
     @property
     def archived_bars(self) -> DataFrame:
         """The unrounded bars of earlier fetches."""
-        return self.scan(schemas.ARCHIVED_BARS)
-
-
-def spread(scanned: DataFrame) -> DataFrame:
-    """Use every core for a scan with few splits. Meant for rows that are costly to parse."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+        return self.read(schemas.ARCHIVED_BARS)

@@ -2,15 +2,23 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Spreads rows over folders ``<name>=<integer>``, the integer computed from one column."""
+    """Spreads rows over folders ``<name>=<integer>``, by a SQL ``expression`` over one column.
+
+    With ``gathers``, a write first shuffles its rows by partition, so that a batch spanning many
+    partitions does not leave a small file from every task in each.
+    """
 
     name: str
     column: str
     expression: str
+    gathers: bool = True
 
 
 def by_month(column: str) -> Partitioning:
@@ -20,9 +28,9 @@ def by_month(column: str) -> Partitioning:
 
 
 def by_day(column: str) -> Partitioning:
-    """Folders such as ``day=20240628``; undated rows go to ``day=0``."""
+    """Folders such as ``day=20240628``, for tables that are written a day or so at a time."""
     number = f"year({column}) * 10000 + month({column}) * 100 + day({column})"
-    return Partitioning("day", column, f"coalesce({number}, 0)")
+    return Partitioning("day", column, f"coalesce({number}, 0)", gathers=False)
 
 
 def by_hash(column: str, buckets: int = 8) -> Partitioning:
@@ -44,9 +52,14 @@ class TableSpec:
 
     @property
     def ddl(self) -> str:
-        """The schema in the form that ``DataFrameReader.schema`` takes."""
+        """The columns as a SQL column list."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns as a Spark schema. Needs a running session."""
+        return StructType.fromDDL(self.ddl)
+
 
 @dataclass(frozen=True, kw_only=True)
 class RawTableSpec(TableSpec):

@@ -1,21 +1,39 @@
 """A stored table: plain files in one folder, with writes that a rerun can always finish.
 
-A table takes one writer at a time. Readers are not isolated from a write in progress.
+Any Spark reader can open the folder, and only Spark's own writers change its data. A table takes
+one writer at a time, and readers are not isolated from a write in progress.
 """
 
 import json
 import logging
+import secrets
 from collections.abc import Collection
+from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import insert_if_absent, join_null_safe, merge_by_key
 from tapehouse.sources import files
+from tapehouse.sources.scratch import materialize, summary_frame
 from tapehouse.sources.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
+# Hadoop commits every finished task that it finds under a write's attempt number, which is always
+# 0 unless it is set. The leftovers of a killed application would be committed by the next append.
+_ATTEMPT_NUMBER_OPTION = "mapreduce.job.application.attempt.id"
+
+
+@dataclass(frozen=True)
+class _MergePlan:
+    """The partitions that a staged merge replaces, leaves without rows, and appends to."""
+
+    rewritten: list[int]
+    emptied: list[int]
+    extended: list[int]
+
 
 class Table:
     """The rows under ``path``, after those of an optional read-only ``adopted_path``."""
@@ -49,16 +67,35 @@ class Table:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if near is not None and self.spec.partitioning:
             rows = self._within(rows, self._partitions_of(self._with_partition(near)))
-        return rows.selectExpr(*self.spec.columns)
+        return rows.select(*self.spec.columns)
+
+    def read_since(self, earliest: DataFrame) -> DataFrame:
+        """The rows of a dated table from the first partition that ``earliest`` touches onward."""
+        touched = self._partitions_of(self._with_partition(earliest))
+        if not touched or not self.exists():
+            return self._no_rows()
+        is_recent = F.col(self.spec.partitioning.name) >= min(touched)
+        return self._scan(self.path).where(is_recent).select(*self.spec.columns)
 
     def read_appended(self) -> DataFrame:
         """The rows stored now, without the adopted ones."""
         return Table(self.spark, self.spec, self.path).read()
 
+    def latest_date(self) -> date | None:
+        """The latest date written to a dated table, read from its newest partition with rows."""
+        if not self.exists():
+            return None
+        for partition in sorted(self._partitions_in(self.path), reverse=True):
+            rows = self._within(self._scan(self.path), [partition])
+            latest = rows.agg(F.max(self.spec.partitioning.column)).first()[0]
+            if latest is not None:
+                return latest
+        return None
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table with ``rows``, which must not be read from it."""
+        """Replace the table with ``rows``. If computing them fails, the old rows stay."""
         self._refuse_if_adopted()
-        self._create(rows)
+        self._create(materialize(rows) if self.exists() else rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the stored files alone."""
@@ -85,8 +122,9 @@ class Table:
             self._create(rows)
             return
         with files.work_folder(self.spark, self._merges_path) as folder:
-            self._stage_merge(rows, retired, folder)
-            self._publish_merge(folder, resumed=False)
+            plan = self._stage_merge(rows, retired, folder)
+            files.create_text(self.spark, f"{folder}/plan.json", json.dumps(asdict(plan)))
+            self._publish_merge(plan, folder, resumed=False)
             files.create_text(self.spark, f"{folder}/published")
 
     def recover(self) -> None:
@@ -95,70 +133,71 @@ class Table:
             staged = files.exists(self.spark, f"{folder}/plan.json")
             if staged and not files.exists(self.spark, f"{folder}/published"):
                 log.warning("Finishing an interrupted merge into %s", self.spec.name)
-                self._publish_merge(folder, resumed=True)
+                plan = _MergePlan(**json.loads(files.read_text(self.spark, f"{folder}/plan.json")))
+                self._publish_merge(plan, folder, resumed=True)
                 files.create_text(self.spark, f"{folder}/published")
 
-    def _stage_merge(self, rows: DataFrame, retired: DataFrame | None, folder: str) -> None:
-        key, partitioning = self.spec.key, self.spec.partitioning
+    def _stage_merge(self, rows: DataFrame, retired: DataFrame | None, folder: str) -> _MergePlan:
+        """Write the batch, and the new content of each partition that loses a row."""
+        key = self.spec.key
         self._writer(rows).save(f"{folder}/incoming")
         incoming = self._scan(f"{folder}/incoming")
         arriving = self._partitions_in(f"{folder}/incoming")
 
-        stored, leaving = self._scan(self.path), incoming.select(*key)
+        leaving = incoming.select(*key)
         if retired is not None:
-            leaving = leaving.union(retired.select(*key)).distinct()
-        if partitioning.column in key:
-            stored = self._within(stored, self._partitions_of(self._with_partition(leaving)))
-        losses = (
-            join_null_safe(stored, leaving.withColumn("leaves", F.lit(True)), key, "left")
-            .groupBy(partitioning.name)
-            .agg(F.count("leaves").alias("lost"), F.count("*").alias("held"))
-            .where("lost > 0")
-            .collect()
-        )
-        rewritten = {partition for partition, _, _ in losses}
-        emptied = {partition for partition, lost, held in losses if lost == held} - arriving
-
-        if rewritten:
+            leaving = materialize(leaving.union(retired.select(*key)))
+        losers = join_null_safe(self._stored_near_keys(leaving), leaving, key, "left_semi")
+        losing = self._partitions_of(losers)
+        if losing:
+            stored = self._scan(self.path)
             if retired is not None:
-                stored = join_null_safe(stored, retired.select(*key), key, "left_anti")
-            merged = self._within(merge_by_key(stored, incoming, key), rewritten)
-            self._writer(merged).save(f"{folder}/rewritten")
-        plan = {"rewritten": rewritten, "emptied": emptied, "extended": arriving - rewritten}
-        files.create_text(self.spark, f"{folder}/plan.json", json.dumps(plan, default=sorted))
-
-    def _publish_merge(self, folder: str, resumed: bool) -> None:
-        plan = json.loads(files.read_text(self.spark, f"{folder}/plan.json"))
-        if plan["rewritten"]:
-            writer = self._writer(self._scan(f"{folder}/rewritten"), balance=False)
+                merged = join_null_safe(stored, leaving, key, "left_anti").unionByName(incoming)
+            else:
+                merged = merge_by_key(stored, incoming, key)
+            self._writer(self._within(merged, losing)).save(f"{folder}/rewritten")
+        rewritten = self._partitions_in(f"{folder}/rewritten")
+        return _MergePlan(sorted(rewritten), sorted(losing - rewritten), sorted(arriving - losing))
+
+    def _publish_merge(self, plan: _MergePlan, folder: str, resumed: bool) -> None:
+        if plan.rewritten:
+            writer = self._writer(self._scan(f"{folder}/rewritten"), gather=False)
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         # A dynamic overwrite leaves a partition alone if it has no rows for it.
-        for partition in plan["emptied"]:
+        for partition in plan.emptied:
             writer = self._no_rows().write.format(self.spec.file_format).mode("overwrite")
-            writer.save(f"{self.path}/{self.spec.partitioning.name}={partition}")
-        if plan["extended"]:
-            added = self._within(self._scan(f"{folder}/incoming"), plan["extended"])
+            writer.save(f"{self.path}/{self.spec.partitioning.name}={partition:d}")
+        if plan.extended:
+            added = self._within(self._scan(f"{folder}/incoming"), plan.extended)
             if resumed:
-                stored = self._within(self._scan(self.path), plan["extended"])
+                stored = self._within(self._scan(self.path), plan.extended)
                 added = join_null_safe(added, stored, self.spec.key, "left_anti")
-            self._writer(added, balance=resumed).mode("append").save(self.path)
+            self._writer(added, gather=resumed).mode("append").save(self.path)
+
+    def _stored_near_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored rows, less those that cannot have one of ``keys`` and are cheap to skip."""
+        stored = self._scan(self.path)
+        if self.spec.partitioning.column in self.spec.key:
+            return self._within(stored, self._partitions_of(self._with_partition(keys)))
+        # Ids grow from load to load, so file statistics rule out most of the table.
+        leading = F.col(self.spec.key[0])
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        return stored.where(leading.between(lowest, highest) | leading.isNull())
 
     def _create(self, rows: DataFrame) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
         with files.unfinished_marker(self.spark, self.path):
             writer.save(self.path)
 
-    def _writer(self, rows: DataFrame, balance: bool = True) -> DataFrameWriter:
-        spec = self.spec
-        rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in spec.columns.items()))
-        if not spec.partitioning:
-            return rows.write.format(spec.file_format).options(**spec.file_options)
-        rows = self._with_partition(rows)
-        if balance:
+    def _writer(self, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
+        partitioning = self.spec.partitioning
+        rows = self._with_partition(rows.to(self.spec.schema))
+        if partitioning and partitioning.gathers and gather:
             # Unlike repartitioning, this splits a large partition over many tasks.
-            rows = rows.hint("rebalance", spec.partitioning.name)
-        writer = rows.write.partitionBy(spec.partitioning.name)
-        return writer.format(spec.file_format).options(**spec.file_options)
+            rows = rows.hint("rebalance", partitioning.name)
+        writer = rows.write.format(self.spec.file_format).options(**self.spec.file_options)
+        writer = writer.option(_ATTEMPT_NUMBER_OPTION, secrets.randbits(31))
+        return writer.partitionBy(partitioning.name) if partitioning else writer
 
     def _scan(self, path: str) -> DataFrame:
         spec = self.spec
@@ -166,8 +205,7 @@ class Table:
         return self.spark.read.load(path, spec.file_format, schema, **spec.file_options)
 
     def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {t}) AS {c}" for c, t in self.spec.columns.items())
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return summary_frame(self.spark, [], self.spec.columns)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         partitioning = self.spec.partitioning
@@ -184,8 +222,7 @@ class Table:
         return {int(name.removeprefix(prefix)) for name in folders if name.startswith(prefix)}
 
     def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
-        listed = ", ".join(map(str, sorted(partitions)))
-        return rows.where(f"{self.spec.partitioning.name} IN ({listed})" if listed else "false")
+        return rows.where(F.col(self.spec.partitioning.name).isin(sorted(partitions)))
 
     def _refuse_if_adopted(self) -> None:
         if self._adopted_path:

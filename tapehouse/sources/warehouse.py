@@ -2,18 +2,19 @@
 
 import json
 from collections.abc import Iterable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.sources import files
-from tapehouse.sources.inputs import InputFolder
+from tapehouse.sources.inputs import InputFolder, RawTables
 from tapehouse.sources.schemas import RAW_TABLES
 from tapehouse.sources.scratch import scratch_path
 from tapehouse.sources.spec import RawTableSpec, TableSpec
 from tapehouse.sources.table import Table
 
 
-class Warehouse:
+class Warehouse(RawTables):
     """Opens the tables under ``root``, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -25,7 +26,7 @@ class Warehouse:
             self._adopted = json.loads(files.read_text(spark, self._adoption_note))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, raw_folder: str | None = None) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, raw_folder: str | None = None) -> Self:
         """A throwaway warehouse: empty, or starting from the raw tables in ``raw_folder``."""
         warehouse = cls(spark, scratch_path(spark))
         if raw_folder:
@@ -42,7 +43,7 @@ class Warehouse:
         paths = {name: folder.location(RAW_TABLES[name]) for name in tables}
         if paths == self._adopted:
             return
-        if self._adopted or files.exists(self.spark, f"{self.root}/{RawTableSpec.layer}"):
+        if self.has_raw_tables():
             raise ValueError(f"{self.root} already has raw tables")
         files.create_text(self.spark, self._adoption_note, json.dumps(paths))
         self._adopted = paths
@@ -55,6 +56,10 @@ class Warehouse:
         """Whether a table has been written in full."""
         return self._locate(spec).exists()
 
+    def has_raw_tables(self) -> bool:
+        """Whether any raw table has been adopted or loaded."""
+        return bool(self._adopted) or files.exists(self.spark, f"{self.root}/{RawTableSpec.layer}")
+
     def table(self, spec: TableSpec) -> Table:
         """Open a table for writing, after finishing any merge that a stopped run left behind."""
         table = self._locate(spec)
@@ -68,3 +73,9 @@ class Warehouse:
     def _locate(self, spec: TableSpec) -> Table:
         path = f"{self.root}/{spec.layer}/{spec.name}"
         return Table(self.spark, spec, path, self._adopted.get(spec.name))
+
+
+def open_raw_tables(spark: SparkSession, path: str) -> RawTables:
+    """The raw tables at ``path``, which is a warehouse's root or an input folder."""
+    warehouse = Warehouse(spark, path)
+    return warehouse if warehouse.has_raw_tables() else InputFolder(spark, path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tapehouse.functions.money import rounded_ratio
+from tapehouse.functions.money import VALUE_TOTAL, rounded_ratio
 from tapehouse.sources.schemas import BAR_PRICES
 from tapehouse.sources.spec import TableSpec, by_month
 from tapehouse.sources.warehouse import Warehouse
@@ -41,38 +41,45 @@ CANDLES = TableSpec(
 
 def candles(trades: DataFrame) -> DataFrame:
     """One candle per symbol and clock interval; trades at the same time go by ``trade_id``."""
-    counted = trades.where("quantity > 0 AND price > 0").dropna(subset=["symbol", "traded_at"])
-    return combine_candles(
-        counted.withColumn("period", F.window("traded_at", CANDLE_LENGTH)).selectExpr(
-            "symbol",
-            "period.start AS window_start",
-            "struct(traded_at, trade_id, price) AS first_trade",
-            "struct(traded_at, trade_id, price) AS last_trade",
-            "price AS high_price",
-            "price AS low_price",
-            "quantity AS volume",
-            "1 AS total_trades",
-            "quantity * price AS traded_value",
-        )
+    quantity, price = F.col("quantity"), F.col("price")
+    trade = F.struct("traded_at", "trade_id", "price")
+    one_per_trade = trades.where(
+        "symbol IS NOT NULL AND traded_at IS NOT NULL AND quantity > 0 AND price > 0"
+    ).select(
+        "symbol",
+        F.window("traded_at", CANDLE_LENGTH)["start"].alias("window_start"),
+        trade.alias("first_trade"),
+        trade.alias("last_trade"),
+        price.alias("high_price"),
+        price.alias("low_price"),
+        quantity.alias("volume"),
+        F.lit(1).alias("total_trades"),
+        (quantity * price).alias("traded_value"),
     )
+    return combine_candles(one_per_trade)
 
 
 def combine_candles(parts: DataFrame) -> DataFrame:
     """Join partial candles of the same symbol and interval into one."""
-    weighted = rounded_ratio(F.col("traded_value"), F.col("volume"), DecimalType(12, 4))
+    weighted_price = rounded_ratio(F.col("traded_value"), F.col("volume"), DecimalType(12, 4))
     return (
         parts.groupBy(*CANDLES.key)
         .agg(
-            F.expr("min(first_trade) AS first_trade"),
-            F.expr("max(last_trade) AS last_trade"),
-            F.expr("max(high_price) AS high_price"),
-            F.expr("min(low_price) AS low_price"),
-            F.expr("sum(volume) AS volume"),
-            F.expr("sum(total_trades) AS total_trades"),
-            F.expr("CAST(sum(traded_value) AS DECIMAL(31,2)) AS traded_value"),
+            F.min("first_trade").alias("first_trade"),
+            F.max("last_trade").alias("last_trade"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.sum("volume").alias("volume"),
+            F.sum("total_trades").alias("total_trades"),
+            F.sum("traded_value").cast(VALUE_TOTAL).alias("traded_value"),
+        )
+        .withColumns(
+            {
+                "open_price": F.col("first_trade.price"),
+                "close_price": F.col("last_trade.price"),
+                "weighted_price": weighted_price,
+            }
         )
-        .selectExpr("*", "first_trade.price AS open_price", "last_trade.price AS close_price")
-        .withColumn("weighted_price", weighted)
     )
 
 

@@ -1,87 +1,114 @@
 """Matching the order stream with the trade stream.
 
 Spark's outer stream join needs a watermark, which would drop late rows. Instead both streams feed
-one query, trades are kept in a table, and each batch recomputes the orders that it touches.
+one query. A trade is added to its order's stored totals, or waits in a table if the order has not
+arrived, so the state is the result itself and the few trades that overtook their order.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.skew import skew_join
+from tapehouse.sources.scratch import materialize
 from tapehouse.sources.spec import TableSpec, by_month
+from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.streaming.runner import drain
+from tapehouse.streaming.runner import drain, is_applied
 
 FILL_WINDOW = "INTERVAL 1 HOUR"
 
-_ORDER_COLUMNS = {"order_id": "string", "created_at": "timestamp_ntz", "quantity": "int"}
+_ORDER = {"order_id": "string", "created_at": "timestamp_ntz", "quantity": "int"}
+_TOTALS = {"fills": "bigint", "filled_quantity": "bigint", "last_fill_at": "timestamp_ntz"}
+_TRADE = {"trade_id": "string", "order_id": "string", "traded_at": "timestamp_ntz", "shares": "int"}
+
+FILL_COLUMNS = {**_ORDER, **_TOTALS, "fill_state": "string"}
 
 ORDER_FILLS = TableSpec(
     layer="live",
     name="order_fills",
-    columns={
-        **_ORDER_COLUMNS,
-        "fills": "bigint",
-        "filled_quantity": "bigint",
-        "last_fill_at": "timestamp_ntz",
-        "fill_state": "string",
-    },
+    columns={**FILL_COLUMNS, "batch_id": "bigint"},
     key=("order_id", "created_at"),
     partitioning=by_month("created_at"),
 )
 
-SEEN_TRADES = TableSpec(
+WAITING_TRADES = TableSpec(
     layer="live",
-    name="order_fill_trades",
-    columns={
-        "trade_id": "string",
-        "order_id": "string",
-        "traded_at": "timestamp_ntz",
-        "quantity": "int",
-    },
+    name="waiting_trades",
+    columns={**_TRADE, "batch_id": "bigint"},
     key=("trade_id",),
     partitioning=by_month("traded_at"),
 )
 
 
-def order_fills(orders: DataFrame, trades: DataFrame) -> DataFrame:
-    """Per order: its trades from its creation through ``FILL_WINDOW`` later, and the fill state."""
-    executions = trades.selectExpr("order_id", "trade_id", "traded_at", "quantity AS filled")
-    fills = skew_join(executions, orders, ["order_id"], "inner", spread_by="trade_id").where(
-        f"traded_at BETWEEN created_at AND created_at + {FILL_WINDOW}"
+def maintain_order_fills(warehouse: Warehouse, orders: DataFrame, trades: DataFrame) -> None:
+    """Keep in ``ORDER_FILLS`` each order's trades from its creation through ``FILL_WINDOW`` later.
+
+    It makes no difference whether an order or its trades arrive first.
+    """
+    results, waiting = warehouse.table(ORDER_FILLS), warehouse.table(WAITING_TRADES)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        if not is_applied(results, batch_id):
+            _match_batch(results, waiting, batch, batch_id)
+
+    counted = "order_id IS NOT NULL AND quantity > 0"
+    placed = orders.where(counted).select(*_ORDER)
+    executed = trades.where(counted).withColumnRenamed("quantity", "shares").select(*_TRADE)
+    both = placed.unionByName(executed, allowMissingColumns=True)
+    drain(warehouse, ORDER_FILLS.name, both, match)
+
+
+def _match_batch(results: Table, waiting: Table, batch: DataFrame, batch_id: int) -> None:
+    window = F.expr(FILL_WINDOW)
+    created_at, traded_at = F.col("created_at"), F.col("traded_at")
+    new_orders = batch.where(created_at.isNotNull()).select(*_ORDER)
+    new_trades = batch.where(traded_at.isNotNull()).select(*_TRADE)
+
+    orders, trades = new_orders, new_trades
+    if results.exists():
+        placed_between = F.explode(F.array(traded_at - window, traded_at)).alias("created_at")
+        stored = results.read(near=new_trades.select(placed_between)).select(*_ORDER, *_TOTALS)
+        traded_again = stored.join(new_trades.select("order_id").distinct(), "order_id")
+        orders = materialize(traded_again.unionByName(new_orders, allowMissingColumns=True))
+
+        filled_between = F.explode(F.array(created_at, created_at + window)).alias("traded_at")
+        # A repeated batch must not find its own trades among the waiting ones.
+        early = waiting.read(near=new_orders.select(filled_between))
+        early = early.where(F.col("batch_id") < batch_id).select(*_TRADE)
+        claimed = skew_join(early, new_orders, ["order_id"], "left_semi", spread_by="trade_id")
+        trades = new_trades.unionByName(claimed)
+
+    matched = materialize(
+        skew_join(trades, orders.select(*_ORDER), ["order_id"], "left", spread_by="trade_id")
+    )
+    fills = matched.where(traded_at.between(created_at, created_at + window))
+    # The results are written last, because they are what marks the batch as applied.
+    waiting.insert_new(matched.where(created_at.isNull()).withColumn("batch_id", F.lit(batch_id)))
+    results.merge(_add_fills(orders, fills).withColumn("batch_id", F.lit(batch_id)))
+
+
+def _add_fills(orders: DataFrame, fills: DataFrame) -> DataFrame:
+    """Add fills to whatever totals their orders have so far, and name each order's state."""
+    additions = fills.select(
+        *_ORDER,
+        F.lit(1).alias("fills"),
+        F.col("shares").alias("filled_quantity"),
+        F.col("traded_at").alias("last_fill_at"),
+    )
+    filled, ordered = F.col("filled_quantity"), F.col("quantity")
+    state = (
+        F.when(filled == 0, "unfilled")
+        .when(filled < ordered, "partial")
+        .when(filled == ordered, "filled")
+        .otherwise("overfilled")
     )
-    state = """CASE WHEN fills = 0 THEN 'unfilled'
-                    WHEN filled_quantity < quantity THEN 'partial'
-                    WHEN filled_quantity = quantity THEN 'filled'
-                    ELSE 'overfilled' END"""
     return (
-        orders.unionByName(fills, allowMissingColumns=True)
-        .groupBy(*_ORDER_COLUMNS)
+        orders.unionByName(additions, allowMissingColumns=True)
+        .groupBy(*_ORDER)
         .agg(
-            F.expr("count(filled) AS fills"),
-            F.expr("nvl(sum(filled), 0) AS filled_quantity"),
-            F.expr("max(traded_at) AS last_fill_at"),
+            F.zeroifnull(F.sum("fills")).alias("fills"),
+            F.zeroifnull(F.sum("filled_quantity")).alias("filled_quantity"),
+            F.max("last_fill_at").alias("last_fill_at"),
         )
-        .selectExpr("*", f"{state} AS fill_state")
-    )
-
-
-def maintain_order_fills(warehouse: Warehouse, orders: DataFrame, trades: DataFrame) -> None:
-    """Keep ``ORDER_FILLS`` current, whichever of an order and its trades arrives first."""
-    results, seen = warehouse.table(ORDER_FILLS), warehouse.table(SEEN_TRADES)
-
-    def restate(batch: DataFrame, _batch_id: int) -> None:
-        touched = batch.where("created_at IS NOT NULL").selectExpr(*_ORDER_COLUMNS)
-        new_trades = batch.where("traded_at IS NOT NULL").selectExpr(*SEEN_TRADES.columns)
-        seen.insert_new(new_trades)
-        if results.exists():
-            placed = f"explode(array(traded_at - {FILL_WINDOW}, traded_at)) AS created_at"
-            stored = results.read(near=new_trades.selectExpr(placed)).selectExpr(*_ORDER_COLUMNS)
-            touched = stored.join(new_trades, "order_id", "left_semi").union(touched).distinct()
-        fillable = f"explode(array(created_at, created_at + {FILL_WINDOW})) AS traded_at"
-        results.merge(order_fills(touched, seen.read(near=touched.selectExpr(fillable))))
-
-    both = orders.selectExpr(*_ORDER_COLUMNS).unionByName(
-        trades.selectExpr(*SEEN_TRADES.columns), allowMissingColumns=True
+        .withColumn("fill_state", state)
     )
-    drain(warehouse, ORDER_FILLS.name, both.where("order_id IS NOT NULL AND quantity > 0"), restate)

@@ -4,27 +4,23 @@ The batch loads insert only absent keys, so the target table is all the state th
 repeated batch adds nothing. Files must land in arrival order for the first version of a row to win.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tapehouse.ingest import feeds
 from tapehouse.ingest.prices import ingest_prices
-from tapehouse.sources.inputs import spread
+from tapehouse.operators.sizes import spread
 from tapehouse.sources.schemas import RAW_DAILY_PRICES
 from tapehouse.sources.spec import RawTableSpec
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming.runner import drain
 
-log = logging.getLogger(__name__)
-
 
 def ingest_new_payloads(warehouse: Warehouse, payloads: DataFrame, loaded_at: datetime) -> None:
     """Archive and load the unseen files of a stream of vendor responses, recording rejections."""
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        log.info("Ingesting payload batch %d", batch_id)
+    def ingest(batch: DataFrame, _batch_id: int) -> None:
         ingest_prices(warehouse, spread(batch), loaded_at)
 
     drain(warehouse, RAW_DAILY_PRICES.name, payloads, ingest)
@@ -35,8 +31,7 @@ def load_new_lines(
 ) -> None:
     """Load the unseen files of a streaming feed into its raw table, quarantining bad lines."""
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        log.info("Loading batch %d into %s", batch_id, target.name)
+    def load(batch: DataFrame, _batch_id: int) -> None:
         feeds.load_feed(warehouse, target, batch, loaded_at)
 
     drain(warehouse, target.name, feed, load)

@@ -13,6 +13,8 @@ from tapehouse.models import trade_marts
 from tapehouse.models.price_marts import stock_snapshot
 from tapehouse.models.staging import stg_daily_prices
 from tapehouse.models.trade_marts import ACCOUNT_SUMMARY, DAILY_TRADING
+from tapehouse.sources.schemas import RAW_TRADES
+from tapehouse.sources.scratch import summary_frame
 from tapehouse.sources.spec import TableSpec, by_hash
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming.runner import Fold, drain
@@ -61,9 +63,8 @@ def maintain_account_summary(warehouse: Warehouse, trades: DataFrame, accounts:
 
     drain(warehouse, table.spec.name, trade_marts.account_totals(trades), upsert, "update")
     idle = accounts.join(table.read(), "account_id", "left_anti")
-    nothing = dict.fromkeys(("total_trades", "total_traded_amount"), F.lit(0))
-    never = dict.fromkeys(("first_trade_at", "last_trade_at"), F.lit(None))
-    table.append(idle.withColumns(nothing | never))
+    no_trades = summary_frame(warehouse.spark, [], RAW_TRADES.columns)
+    table.append(trade_marts.mart_account_summary(idle, no_trades))
 
 
 def maintain_stock_snapshot(warehouse: Warehouse, bars: DataFrame) -> None:
@@ -72,7 +73,7 @@ def maintain_stock_snapshot(warehouse: Warehouse, bars: DataFrame) -> None:
     snapshots = (
         stock_snapshot(stg_daily_prices(bars))
         .withColumnRenamed("total_trading_days", "total_days")
-        .selectExpr(*table.spec.columns)
+        .select(*table.spec.columns)
     )
     drain(warehouse, table.spec.name, snapshots, lambda changed, _: table.merge(changed), "update")
 
@@ -83,7 +84,7 @@ def maintain_daily_trading(warehouse: Warehouse, trades: DataFrame, stocks: Data
 
     def add_up(totals: DataFrame) -> DataFrame:
         key = DAILY_TRADING.key
-        sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in key)
+        sums = (F.sum(name).alias(name) for name in totals.columns if name not in key)
         return trade_marts.join_stock_attributes(totals.groupBy(*key).agg(*sums), stocks)
 
     drain(warehouse, table.spec.name, trades, Fold(table, trade_marts.daily_totals, add_up))

@@ -43,7 +43,7 @@ def stream_daily_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily trading mart current from the trade stream, late trades included."""
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     marts.maintain_daily_trading(warehouse, data.stream(RAW_TRADES), data.stocks)
-    return warehouse.read(marts.LIVE_DAILY_TRADING).selectExpr(*DAILY_TRADING.columns)
+    return warehouse.read(marts.LIVE_DAILY_TRADING).select(*DAILY_TRADING.columns)
 
 
 def stream_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,14 @@ def stream_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the trade stream into five-minute bars with a volume-weighted price."""
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     candles.maintain_candles(warehouse, data.stream(RAW_TRADES))
-    return warehouse.read(candles.CANDLES).selectExpr(*candles.CANDLE_COLUMNS)
+    return warehouse.read(candles.CANDLES).select(*candles.CANDLE_COLUMNS)
 
 
 def stream_order_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the order and trade streams to tell how much of each order filled within an hour."""
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     fills.maintain_order_fills(warehouse, data.stream(RAW_ORDERS), data.stream(RAW_TRADES))
-    return warehouse.read(fills.ORDER_FILLS)
+    return warehouse.read(fills.ORDER_FILLS).select(*fills.FILL_COLUMNS)
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running a stream into a stored table so that each row counts exactly once."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from tapehouse.sources.scratch import materialize
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def drain(
     warehouse: Warehouse,
@@ -23,9 +26,14 @@ def drain(
 
     After a stop Spark repeats the last batch, so ``apply_batch`` must tolerate that.
     """
+
+    def apply_and_log(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id)
+        log.info("Applied batch %d to %s", batch_id, name)
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_log)
         .option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(availableNow=True)
         .start()
@@ -33,41 +41,47 @@ def drain(
     query.awaitTermination()
 
 
+def is_applied(table: Table, batch_id: int) -> bool:
+    """Whether a table whose rows note the last ``batch_id`` that changed them has had this batch.
+
+    Only the files that the latest batch wrote are read; the others' statistics rule them out.
+    """
+    if not table.exists():
+        return False
+    recent = table.read().where(F.col("batch_id") >= batch_id)
+    newest = recent.agg(F.max("batch_id")).first()[0]
+    if newest is not None and newest > batch_id:
+        raise RuntimeError(f"the checkpoint of {table.spec.name} is behind its table")
+    return newest == batch_id
+
+
 @dataclass(frozen=True)
 class Fold:
     """A batch function that adds each batch's summary to the stored rows it affects.
 
     For results keyed by time, a state store without a watermark would hold all history on the
-    executors. Here the table is the state. Its rows note the last ``batch_id`` that changed them,
-    which is how a repeated batch is recognised.
+    executors. Here the table is the state, and ``is_applied`` recognises a repeated batch.
 
     ``summarize`` reduces a batch, and ``combine`` turns such summaries, mixed with stored rows,
-    into table rows. ``neighbours(stored, summary)`` picks the stored rows to combine and replace;
+    into table rows. ``neighbours(table, summary)`` picks the stored rows to combine and replace;
     by default those with the same key.
     """
 
     table: Table
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
-    neighbours: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    neighbours: Callable[[Table, DataFrame], DataFrame] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if is_applied(self.table, batch_id):
+            return
         parts, retired = self.summarize(batch), None
         if self.table.exists():
-            if self._is_applied(batch_id):
-                return
             summary = materialize(parts)
             if self.neighbours:
-                affected = retired = self.neighbours(self.table.read(), summary)
+                affected = retired = materialize(self.neighbours(self.table, summary))
             else:
                 stored, key = self.table.read(near=summary), self.table.spec.key
                 affected = join_null_safe(stored, summary.select(*key), key, "left_semi")
-            parts = affected.selectExpr(*summary.columns).unionByName(summary)
+            parts = affected.select(*summary.columns).unionByName(summary)
         self.table.merge(self.combine(parts).withColumn("batch_id", F.lit(batch_id)), retired)
-
-    def _is_applied(self, batch_id: int) -> bool:
-        recent = self.table.read().where(f"batch_id >= {batch_id}")
-        newest = recent.agg(F.max("batch_id")).first()[0]
-        if newest is not None and newest > batch_id:
-            raise RuntimeError(f"the checkpoint of {self.table.spec.name} is behind its table")
-        return newest == batch_id

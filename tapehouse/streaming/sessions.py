@@ -1,15 +1,18 @@
 """Trading sessions: an account's orders with no long pause between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.functions.money import VALUE_TOTAL
 from tapehouse.sources.spec import TableSpec, by_month
+from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming.runner import Fold, drain
 
 # A pause of exactly this length does not yet end a session.
 LONGEST_PAUSE = "30 minutes"
 
+# Stored by their end, sessions that are too old for a batch to reach are never read.
 SESSIONS = TableSpec(
     layer="live",
     name="trading_sessions",
@@ -22,8 +25,8 @@ SESSIONS = TableSpec(
         "order_amount": "decimal(31,2)",
         "batch_id": "bigint",
     },
-    key=("account_id", "session_start"),
-    partitioning=by_month("session_start"),
+    key=("account_id", "session_end"),
+    partitioning=by_month("session_end"),
 )
 
 
@@ -33,14 +36,14 @@ def session_pieces(orders: DataFrame) -> DataFrame:
     However many orders an account sends, it is left with at most 48 pieces a day.
     """
     return (
-        orders.dropna(subset=["account_id", "created_at"])
+        orders.where("account_id IS NOT NULL AND created_at IS NOT NULL")
         .groupBy("account_id", F.window("created_at", LONGEST_PAUSE)["start"].alias("period"))
         .agg(
-            F.expr("min(created_at) AS session_start"),
-            F.expr("max(created_at) AS session_end"),
-            F.expr("count(*) AS total_orders"),
-            F.expr("count_if(status = 'cancelled') AS cancelled_orders"),
-            F.expr("nvl(sum(quantity * price), 0) AS order_amount"),
+            F.min("created_at").alias("session_start"),
+            F.max("created_at").alias("session_end"),
+            F.count("*").alias("total_orders"),
+            F.count_if(F.col("status") == "cancelled").alias("cancelled_orders"),
+            F.zeroifnull(F.sum(F.col("quantity") * F.col("price"))).alias("order_amount"),
         )
         .drop("period")
     )
@@ -50,32 +53,39 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
     """Join pieces or sessions that overlap, or are at most one pause apart, into sessions."""
     history = Window.partitionBy("account_id").orderBy("session_start", "session_end")
     active_until = F.max("session_end").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    after_pause = F.expr(f"session_start > active_until + INTERVAL {LONGEST_PAUSE}")
+    after_pause = F.col("session_start") > F.col("active_until") + _pause()
     return (
         pieces.withColumn("active_until", active_until)
         .withColumn("session_no", F.count_if(after_pause).over(history))
         .groupBy("account_id", "session_no")
         .agg(
-            F.expr("min(session_start) AS session_start"),
-            F.expr("max(session_end) AS session_end"),
-            F.expr("sum(total_orders) AS total_orders"),
-            F.expr("sum(cancelled_orders) AS cancelled_orders"),
-            F.expr("CAST(sum(order_amount) AS DECIMAL(31,2)) AS order_amount"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("total_orders").alias("total_orders"),
+            F.sum("cancelled_orders").alias("cancelled_orders"),
+            F.sum("order_amount").cast(VALUE_TOTAL).alias("order_amount"),
         )
         .drop("session_no")
     )
 
 
-def _sessions_within_reach(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
-    reach = pieces.groupBy("account_id").agg(
-        F.expr(f"min(session_start) - INTERVAL {LONGEST_PAUSE} AS earliest"),
-        F.expr(f"max(session_end) + INTERVAL {LONGEST_PAUSE} AS latest"),
-    )
-    near = "session_end >= earliest AND session_start <= latest"
-    return sessions.join(reach, "account_id").where(near)
-
-
 def maintain_sessions(warehouse: Warehouse, orders: DataFrame) -> None:
     """Keep ``SESSIONS`` current. A late order may extend a stored session, or join two."""
     fold = Fold(warehouse.table(SESSIONS), session_pieces, join_pieces, _sessions_within_reach)
     drain(warehouse, SESSIONS.name, orders, fold)
+
+
+def _sessions_within_reach(sessions: Table, pieces: DataFrame) -> DataFrame:
+    reach = pieces.groupBy("account_id").agg(
+        (F.min("session_start") - _pause()).alias("earliest"),
+        (F.max("session_end") + _pause()).alias("latest"),
+    )
+    return (
+        sessions.read_since(reach.withColumnRenamed("earliest", "session_end"))
+        .join(reach, "account_id")
+        .where("session_end >= earliest AND session_start <= latest")
+    )
+
+
+def _pause() -> Column:
+    return F.expr(f"INTERVAL {LONGEST_PAUSE}")

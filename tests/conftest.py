@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs end sooner without the JVM's slow optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         # A zone with daylight saving, to show that no result depends on the session's zone.
@@ -47,7 +49,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def small_tasks(spark):
-    """Make a few dozen rows a hot key, so that small inputs take the paths meant for huge ones."""
-    spark.conf.set(ROWS_PER_TASK_SETTING, "40")
+    """Make small inputs take the paths meant for huge ones: early splits and no free broadcasts."""
+    settings = {ROWS_PER_TASK_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    for name in settings:
+        spark.conf.unset(name)

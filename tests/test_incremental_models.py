@@ -91,6 +91,14 @@ def test_a_restated_bar_keeps_its_id_and_merging_again_changes_nothing(spark, wa
     assert inserted.price_id > 6 and inserted.created_at == LOADED_AT
 
 
+def test_a_later_raw_load_cannot_take_the_id_of_a_bar_from_the_archive(spark, fact):
+    archived = [(f"OLD{n}", "2024-03-30", "2024-03-27", 1, 1, 1, 1, 4) for n in range(600)]
+    merge_restatements(fact, frame(spark, schemas.ARCHIVED_BARS, archived), LOADED_AT)
+    newer = [(7 + n, f"NEW{n}", "2024-04-02") for n in range(2_000)]
+    extend_price_fact(fact, staged(spark, golden.BARS + newer))
+    assert len(set(ids(fact))) == len(golden.BARS) + len(archived) + len(newer)
+
+
 def test_late_trades_count_once_however_often_the_merge_is_stopped(spark, warehouse):
     store(warehouse, schemas.RAW_STOCKS, golden.STOCKS)
     store(warehouse, schemas.RAW_TRADES, golden.TRADES)

@@ -98,6 +98,18 @@ def test_the_trailing_window_includes_its_first_day_and_has_no_last(catalog):
     assert sorted(row.price_id for row in recent.collect()) == [2, 3, 4, 5, 6]
 
 
+def test_measures_taken_in_one_pass_equal_those_taken_apart(catalog):
+    prices, stocks = catalog["fct_daily_prices"], catalog["dim_stocks"]
+    snapshot = price_marts.stock_snapshot(prices)
+    stock_level = price_marts.join_stock_level(stocks, prices, golden.AS_OF)
+    for apart, together in (
+        (price_marts.latest_bar(prices), snapshot),
+        (price_marts.price_stats(prices), snapshot),
+        (price_marts.recent_stats(prices, golden.AS_OF), stock_level.where("recent_volume > 0")),
+    ):
+        assert sorted(lines(apart)) == sorted(lines(together.select(*apart.columns)))
+
+
 def test_nine_of_the_declared_checks_fail(catalog):
     report = quality_report(catalog, MODELS)
     assert len(report.results) == 119

@@ -13,7 +13,8 @@ from tapehouse.operators.keyed import (
     merge_by_key,
     with_surrogate_id,
 )
-from tapehouse.operators.ordered import OrderedGroups
+from tapehouse.operators.ordered import OrderedGroups, with_overall_rank
+from tapehouse.operators.sizes import fits_broadcast
 from tapehouse.operators.skew import find_hot_keys, skew_join
 from tapehouse.sources.scratch import summary_frame
 from tests.compare import assert_same_rows, rows_of
@@ -28,6 +29,14 @@ def skewed(spark):
     return spark.range(600).selectExpr("id", key)
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep Spark from merging the small partitions of a shuffle into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_the_first_row_of_an_absent_key_is_inserted(spark):
     target = summary_frame(spark, [("stored", 0)], PAIRS)
     batch = summary_frame(spark, [("new", 2), ("stored", 9), ("new", 1), ("new", 1)], PAIRS)
@@ -71,18 +80,23 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
-@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.usefixtures("small_tasks", "many_tasks")
 def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, skewed):
     lookup = skewed.groupBy("key").count().hint("merge")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = skew_join(skewed, lookup, ["key"], "left", spread_by="id")
-        tasks = joined.select("key", "count", F.spark_partition_id().alias("task")).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    joined = skew_join(skewed, lookup, ["key"], "left", spread_by="id")
+    tasks = joined.select("key", "count", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in tasks if row.key == "hot"}) >= 4
 
 
+def test_only_a_small_lookup_is_broadcast(spark, capsys):
+    rows = spark.range(100).withColumn("key", F.col("id") % 3)
+    for size, is_small in ((1_000, True), (10**9, False)):
+        lookup = spark.range(size).toDF("key")
+        skew_join(rows, lookup, ["key"], "left", spread_by="id").explain()
+        assert fits_broadcast(lookup) == is_small
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_small
+
+
 def test_joins_that_salting_would_break_are_refused(spark, skewed):
     with pytest.raises(ValueError, match="full"):
         skew_join(skewed, skewed, ["key"], "full", spread_by="id")
@@ -97,7 +111,7 @@ def test_running_aggregates_carry_across_the_slices_of_a_hot_group(skewed):
         OrderedGroups.of(rows, ["key"], ["id"])
         .running_sum(level="step")
         .running_min(lowest="level")
-        .derive(height="level - lowest")
+        .derive(height=F.col("level") - F.col("lowest"))
         .remaining_sum(ahead="height")
         .group_sum(total="step")
         .rows()
@@ -117,6 +131,14 @@ def test_running_aggregates_carry_across_the_slices_of_a_hot_group(skewed):
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_overall_ranks_run_through_all_tasks(skewed):
+    ranked = with_overall_rank(skewed, [F.desc("id")], "place")
+    assert len(ranked.inputFiles()) > 1
+    assert rows_of(ranked.select("place", "id")) == [(n + 1, 599 - n) for n in range(600)]
+    assert with_overall_rank(skewed.where("id < 0"), ["id"], "place").isEmpty()
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_components_of_a_graph_too_large_for_one_task(spark):
     chain = [f"chain {n}" for n in random.Random(1).sample(range(300), 300)]

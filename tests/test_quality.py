@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.models.catalog import LAYERS, models_in
+from tapehouse.models.catalog import LAYERS, Catalog, models_in
 from tapehouse.quality import checks
 from tapehouse.quality.freshness import check_freshness
-from tapehouse.quality.report import run_checks
+from tapehouse.quality.report import count_failures, run_checks
 from tapehouse.quality.suites import DECLARED_CHECKS, checks_on
 from tapehouse.sources.schemas import RAW_DAILY_PRICES, RAW_ORDERS, RAW_STOCKS
 from tests import golden
@@ -23,6 +23,14 @@ class WholeLot(checks.RowCheck):
         return F.col(self.column) % 100 != 0
 
 
+class RepeatedIgnoringCase(checks.Check):
+    name = "unique_ignoring_case"
+
+    def offenders(self, relations):
+        lowered = relations[self.model].withColumn(self.column, F.lower(self.column))
+        return checks.check_unique(lowered, [self.column])
+
+
 def test_the_declared_checks_add_up():
     assert [len(checks_on(models_in(layer))) for layer in LAYERS] == [60, 39, 20]
     assert Counter(check.name for check in DECLARED_CHECKS) == {
@@ -60,6 +68,7 @@ def test_a_report_counts_exactly_the_offenders_of_each_check(spark):
         checks.ConsistentBar("bars", "id"): 1,
         checks.ConsistentBar("bars", "id", strict=True): 2,
         WholeLot("orders", "quantity"): 2,
+        RepeatedIgnoringCase("orders", "symbol"): 1,
     }
     report = run_checks(relations, list(expected))
     assert dict(report.results) == expected
@@ -67,6 +76,12 @@ def test_a_report_counts_exactly_the_offenders_of_each_check(spark):
     assert not report.passed
 
 
+def test_sixty_checks_scan_each_table_once(spark, odd_market, capsys):
+    count_failures(Catalog.scratch(spark, odd_market), checks_on(models_in("staging"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 5 and "Join" not in plan
+
+
 def test_checks_pass_on_empty_tables(spark):
     relations = {"stg_stocks": frame(spark, RAW_STOCKS, [])}
     report = run_checks(relations, checks_on(["stg_stocks"]))

@@ -83,10 +83,34 @@ def test_candles(warehouse, landing, market, deliver):
 def test_order_fills(warehouse, landing, market, deliver):
     orders, trades = landing.stream(RAW_ORDERS), landing.stream(RAW_TRADES)
     deliver(lambda: fills.maintain_order_fills(warehouse, orders, trades), RAW_ORDERS, RAW_TRADES)
-    matched = warehouse.read(fills.ORDER_FILLS)
+    matched = warehouse.read(fills.ORDER_FILLS).select(*fills.FILL_COLUMNS)
     assert_matches_sql(matched, market.path, sql_text("stream_order_fills"))
 
 
+def test_a_trade_waits_for_its_order_and_counts_once(warehouse, landing):
+    def arrive(spec, **row):
+        land(Path(landing.path), spec, [{"order_id": "ORD1", "quantity": 5} | row])
+
+    def run():
+        orders, trades = landing.stream(RAW_ORDERS), landing.stream(RAW_TRADES)
+        fills.maintain_order_fills(warehouse, orders, trades)
+        return rows_of(warehouse.read(fills.ORDER_FILLS).select("order_id", "fills", "fill_state"))
+
+    arrive(RAW_ORDERS, order_id="ORD0", created_at="2024-01-31 09:00:00")
+    arrive(RAW_TRADES, trade_id="early", traded_at="2024-02-01 00:10:00")
+    assert run() == [("ORD0", 0, "unfilled")]
+
+    arrive(RAW_ORDERS, quantity=10, created_at="2024-01-31 23:30:00")
+    with stopped_at(Table, "merge"):
+        run()
+    assert run()[1] == ("ORD1", 1, "partial")
+
+    arrive(RAW_TRADES, trade_id="just in time", traded_at="2024-02-01 00:30:00")
+    arrive(RAW_TRADES, trade_id="too late", traded_at="2024-02-01 00:30:01")
+    assert run()[1] == ("ORD1", 2, "filled")
+    assert rows_of(warehouse.read(fills.WAITING_TRADES).select("trade_id")) == [("early",)]
+
+
 def test_sessions(warehouse, landing, market, deliver):
     deliver(lambda: sessions.maintain_sessions(warehouse, landing.stream(RAW_ORDERS)), RAW_ORDERS)
     found = warehouse.read(sessions.SESSIONS).drop("batch_id")

@@ -1,15 +1,19 @@
 """Stored tables: merging, recovering from stops, adopting inputs, and scratch space."""
 
+import shutil
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tapehouse.sources.schemas import RAW_STOCKS
 from tapehouse.sources.scratch import materialize, shared_folder
 from tapehouse.sources.spec import TableSpec, by_month
 from tapehouse.sources.table import Table
-from tapehouse.sources.warehouse import Warehouse
+from tapehouse.sources.warehouse import Warehouse, open_raw_tables
 from tests.builders import frame, land, store
 from tests.faults import stopped_at
 
@@ -55,6 +59,36 @@ def test_reading_near_rows_skips_other_partitions(spark, notes):
     assert {row.key for row in notes.read(near=near).collect()} == {"c", None}
 
 
+def test_reading_since_a_row_skips_earlier_partitions(spark, notes):
+    since = notes.read_since(frame(spark, NOTES, [("x", "2024-02-20"), ("y", "2024-06-01")]))
+    assert [row.key for row in since.collect()] == ["c"]
+
+
+def test_the_latest_date_looks_past_an_emptied_partition(spark, notes):
+    assert notes.latest_date() == date(2024, 2, 1)
+    notes.merge(frame(spark, NOTES, []), retired=frame(spark, NOTES, [("c",)]))
+    assert notes.latest_date() == date(2024, 1, 6)
+
+
+def test_an_append_does_not_commit_the_leftovers_of_a_killed_write(spark, notes):
+    before = content(notes)
+    finished_task = Path(notes.path, "_temporary/0/task_202407040000_0001_m_000000/month=202402")
+    finished_task.mkdir(parents=True)
+    shutil.copy(data_files(notes, 202402).pop(), finished_task / "part-leftover.parquet")
+    notes.append(frame(spark, NOTES, BATCH[1:2]))
+    assert content(notes) == [*before, "d new"]
+
+
+def test_an_overwrite_that_fails_keeps_the_old_rows(spark, notes):
+    before, batch = content(notes), frame(spark, NOTES, BATCH)
+    failing = batch.repartition(2).withColumn("note", F.raise_error("no good").cast("string"))
+    with pytest.raises(PySparkException, match="no good"):
+        notes.overwrite(failing)
+    assert content(notes) == before
+    notes.overwrite(batch)
+    assert content(notes) == ["a new", "d new", "e new"]
+
+
 def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, notes):
     january, february = data_files(notes, 202401), data_files(notes, 202402)
     notes.merge(frame(spark, NOTES, BATCH))
@@ -113,6 +147,13 @@ def test_adopted_rows_are_read_in_place_and_never_written(spark, warehouse, tmp_
         warehouse.adopt(str(tmp_path / "other"))
 
 
+def test_raw_tables_open_alike_from_a_warehouse_and_an_input_folder(spark, warehouse, tmp_path):
+    land(tmp_path / "inputs", RAW_STOCKS, [("LANDED", "Landed Co")])
+    store(warehouse, RAW_STOCKS, [("LOADED", "Loaded Co")])
+    assert open_raw_tables(spark, str(tmp_path / "inputs")).stocks.first().symbol == "LANDED"
+    assert open_raw_tables(spark, warehouse.root).stocks.first().symbol == "LOADED"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(shared_folder(spark) in path for path in stored.inputFiles())
