@@ -18,145 +18,225 @@ from tapehouse.sources.warehouse import open_raw_tables
 
 
 def rolling_price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the close-to-close change, moving averages, spread and recent high to every close."""
+    """The usual chart overlays for each positive close, from that bar and earlier ones only.
+
+    They are the change since the last close, 20- and 50-bar means, the 20-bar deviation, and
+    whether the close is a 50-bar high.
+    """
     return indicators.rolling_indicators(open_raw_tables(spark, data_dir).prices)
 
 
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample daily bars into weekly and monthly open, high, low, close and volume."""
+    """One bar per symbol and calendar week or month, for charts over long spans."""
     return indicators.resample_bars(open_raw_tables(spark, data_dir).prices)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's worst fall from an earlier peak, and when it recovered."""
+    """Per symbol, the most that a buyer at a peak could have lost, and when that was made good."""
     return indicators.worst_drawdowns(open_raw_tables(spark, data_dir).prices)
 
 
 def price_trend_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exponential averages and their trend signal over each symbol's whole history."""
+    """The MACD line and its signal line for each positive close.
+
+    Their crossings are read as turns of the trend. The averages run over the symbol's whole
+    history.
+    """
     return indicators.macd(open_raw_tables(spark, data_dir).prices)
 
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each day's five biggest gainers and losers in every sector."""
+    """The five stocks per sector and day that rose most, and the five that fell most.
+
+    Moves are from open to close, as in the price fact.
+    """
     data = open_raw_tables(spark, data_dir)
     return sectors.top_movers(data.prices, data.stocks)
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain an equal-weighted daily price index for each sector, starting from 100."""
+    """What 100 would have become, spread evenly over a sector's stocks anew every day.
+
+    Unlike a mean price, it does not jump when a stock joins or leaves.
+    """
     data = open_raw_tables(spark, data_dir)
     return sectors.equal_weight_index(data.prices, data.stocks)
 
 
 def sector_performance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the sector mart's 30-day figures for every past market day, without look-ahead."""
+    """The sector mart's recent figures as they stood on each past market day.
+
+    The mart keeps no history. This supplies one for charts and backtests, each day using only the
+    bars dated up to it.
+    """
     data = open_raw_tables(spark, data_dir)
     return sectors.sector_history(data.stocks, data.prices)
 
 
 def stock_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how strongly each stock's daily return follows the market's."""
+    """Each symbol's beta, alpha and fit against the mean return of all symbols.
+
+    A beta above 1 amplifies the market's moves. Symbols with under 30 returns are too noisy and are
+    left out.
+    """
     return factors.market_betas(open_raw_tables(spark, data_dir).prices)
 
 
 def leading_return_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the strongest common factor of all returns, with each stock's loading on it."""
+    """Each symbol's weight in the one pattern that explains most of all daily returns.
+
+    ``explained_share`` tells how much of the risk is common, and so cannot be diversified away.
+    """
     return factors.leading_factor(open_raw_tables(spark, data_dir).prices)
 
 
 def correlated_stock_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every pair of stocks in one sector whose daily returns move closely together."""
+    """The pairs within a sector whose returns correlate at 0.8 or more over at least 60 days.
+
+    Holding both adds little diversity, and either can hedge the other.
+    """
     data = open_raw_tables(spark, data_dir)
     return correlation.correlated_pairs(data.prices, data.stocks)
 
 
 def comoving_stock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each sector into peer groups connected by strongly correlated returns."""
+    """Each stock's peer group: all that a chain of ``correlated_stock_pairs`` leads to.
+
+    Peer groups are finer than sectors and come from behaviour instead of labels.
+    """
     data = open_raw_tables(spark, data_dir)
     return correlation.peer_groups(data.prices, data.stocks)
 
 
 def account_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each account's net position and cash flow per symbol, valued at the latest close."""
+    """What each account holds of each symbol, what it paid net, and its profit at the last close.
+
+    Closed positions stay in, since their cash flow is profit too.
+    """
     data = open_raw_tables(spark, data_dir)
     return holdings.valued_positions(data.trades, data.prices)
 
 
 def month_end_account_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every account's holdings at each month end, carrying positions and prices forward."""
+    """Each account's long and short value on the last market day of every month, for statements.
+
+    A month without trades still gets its row, and positions without any close are counted apart.
+    """
     data = open_raw_tables(spark, data_dir)
     return holdings.month_end_values(data.trades, data.prices)
 
 
 def account_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each account's one-day 95% value at risk from every past market day."""
+    """The one-day loss that each account's holdings would have reached on one day in twenty.
+
+    It assumes no distribution: every past market day is a scenario. ``expected_shortfall`` is the
+    mean loss on those worst days.
+    """
     data = open_raw_tables(spark, data_dir)
     return risk.value_at_risk(data.trades, data.prices)
 
 
 def fifo_realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give realized profit and open cost per account and symbol, first in, first out."""
+    """Realized profit and open cost per account and symbol, with the oldest shares sold first.
+
+    A sale without shares opens a short, which later buys cover. All amounts are exact.
+    """
     return cost_basis.fifo_profit(open_raw_tables(spark, data_dir).trades)
 
 
 def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give shares held, average cost and realized profit per account and symbol."""
+    """Realized profit and cost per share for each account and symbol, at moving average cost.
+
+    This method knows no shorts, so shares sold beyond the holding are reported as
+    ``uncovered_quantity``.
+    """
     return cost_basis.average_cost(open_raw_tables(spark, data_dir).trades)
 
 
 def order_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure order outcomes, filled share and time to first fill by month, sector and type."""
+    """How fully and how quickly orders were filled, per month, sector and account type.
+
+    Statuses are counted as reported, while the rate and the median wait come from the trades
+    themselves.
+    """
     data = open_raw_tables(spark, data_dir)
     return trading.fill_rates(data.orders, data.trades, data.stocks, data.accounts)
 
 
 def monthly_trading_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly turnover per symbol, with subtotals by sector, exchange and market."""
+    """Each month's trading per symbol, per sector, per exchange and for the whole market.
+
+    Distinct accounts do not add up from one level to the next, so each level has its own exact
+    count.
+    """
     data = open_raw_tables(spark, data_dir)
     return trading.monthly_rollup(data.trades, data.stocks)
 
 
 def top_accounts_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten largest accounts of each sector and month by gross traded amount."""
+    """The ten accounts that traded most in each sector and month.
+
+    ``amount_share`` shows how far a sector's turnover hangs on a few clients.
+    """
     data = open_raw_tables(spark, data_dir)
     return trading.largest_accounts(data.trades, data.stocks, data.accounts)
 
 
 def account_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow accounts from the month of their first trade: how many go on trading, and how much."""
+    """Retention: of the accounts that first traded in one month, how many trade in each later one.
+
+    Each account type has its own cohorts.
+    """
     data = open_raw_tables(spark, data_dir)
     return trading.cohort_retention(data.trades, data.accounts)
 
 
 def trades_against_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every trade's price with the close before it and with its day's range."""
+    """Every trade beside the market: its distance from the prior close, and its day's range.
+
+    A price outside the range was booked wrongly or dealt off the market.
+    """
     data = open_raw_tables(spark, data_dir)
     return surveillance.off_market_trades(data.trades, data.prices)
 
 
 def round_trip_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find possible wash trades: the same quantity bought and sold within five minutes."""
+    """The buys and sells by one account that undo each other within five minutes.
+
+    Such pairs add volume without changing a holding, which is the mark of a wash trade.
+    """
     return surveillance.round_trips(open_raw_tables(spark, data_dir).trades)
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts connected by shared emails or names, and total their balance and trading."""
+    """Each account's group of accounts that share an email or a name, directly or through others.
+
+    Limits apply to owners, so the group's balance and turnover come with it.
+    """
     data = open_raw_tables(spark, data_dir)
     return surveillance.account_groups(data.accounts, data.trades)
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct accounts trading in each sector per day, over 30 days and to date."""
+    """About how many accounts traded in each sector: that day, in the last 30 days, and ever.
+
+    Daily sketches are merged, so no trade is read once per window that it falls in.
+    """
     data = open_raw_tables(spark, data_dir)
     return sketches.active_accounts(data.trades, data.stocks)
 
 
 def approx_trade_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of trade amounts per symbol."""
+    """Per symbol, the approximate median, 90th and 99th percentile of trade amounts.
+
+    They set alert limits that suit each symbol, without sorting any symbol's trades.
+    """
     return sketches.amount_quantiles(open_raw_tables(spark, data_dir).trades)
 
 
 def approx_dominant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the accounts that send at least one percent of a month's orders."""
+    """The accounts behind a hundredth or more of a month's orders, with approximate counts.
+
+    None is missed, but one somewhat under that share may be listed as well.
+    """
     return sketches.dominant_accounts(open_raw_tables(spark, data_dir).orders)

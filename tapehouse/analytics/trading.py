@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.sectors import stocks_with_sector
-from tapehouse.functions.labels import first_name_where
+from tapehouse.functions.conditions import first_name_where
 from tapehouse.functions.money import AMOUNT_TOTAL
 from tapehouse.functions.times import MICROS_PER_SECOND, micros_between, month_start
 from tapehouse.operators.ordered import OrderedGroups

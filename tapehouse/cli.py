@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import textwrap
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.ingest import archive, feeds, prices, replay
 from tapehouse.models import price_fact
-from tapehouse.models.catalog import LAYERS, MODELS, Catalog, models_in
+from tapehouse.models.catalog import MODELS, Catalog, select_models
 from tapehouse.models.core import PRICE_FACT
 from tapehouse.models.late_trades import merge_late_trades
 from tapehouse.named_queries import named_queries
@@ -27,7 +28,7 @@ from tapehouse.sources.spec import TableSpec
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming import candles, fills, loads, marts, sessions
 
-SHOWN_ROWS = 100
+SHOWN_ROWS = 200
 
 STREAMS = (
     "prices",
@@ -102,15 +103,15 @@ def _replay(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> bool:
-    """Refresh one layer without checking it."""
+    """Refresh layers or models without checking them."""
     catalog = Catalog(Warehouse(spark, args.warehouse), args.as_of)
-    catalog.publish(models_in(args.layer), args.full_refresh)
+    catalog.publish(select_models(args.models), args.full_refresh)
     return True
 
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
-    """Run the declared checks of one layer."""
-    report = quality_report(Catalog(Warehouse(spark, args.warehouse)), models_in(args.layer))
+    """Run the declared checks of layers or models."""
+    report = quality_report(Catalog(Warehouse(spark, args.warehouse)), select_models(args.models))
     _show(report.to_frame(spark))
     return report.passed
 
@@ -207,7 +208,7 @@ def _sql(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _query(spark: SparkSession, args: Namespace) -> bool:
-    """Run a named query on an input folder."""
+    """Run a named query. ``tapehouse --queries`` tells what each one returns."""
     return _deliver(named_queries()[args.name](spark, args.inputs), args)
 
 
@@ -227,10 +228,10 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "--now": {**a_time, "help": "the time to measure ages from"},
         "--files": {"help": "an archive of symbol=<symbol>/date=<date> files to use instead"},
         "--files-per-batch": {"type": int, "help": "the most files in one batch"},
-        "layer": {"choices": LAYERS},
+        "models": {"nargs": "*", "help": "staging, core, mart or model names; all by default"},
         "format": {"choices": ("json", "parquet")},
         "job": {"choices": STREAMS},
-        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
+        "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "the query"},
         "statement": {"help": "the query's text"},
     }
 
@@ -240,8 +241,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool], str]] = {
     "ingest": (_ingest, "--warehouse --inputs --init --fetch-date --loaded-at"),
     "fallback": (_fallback, "--warehouse --inputs --fetch-date --loaded-at"),
     "replay": (_replay, "format --warehouse --files"),
-    "publish": (_publish, "layer --warehouse --as-of --full-refresh"),
-    "check": (_check, "layer --warehouse"),
+    "publish": (_publish, "models --warehouse --as-of --full-refresh"),
+    "check": (_check, "models --warehouse"),
     "freshness": (_freshness, "--warehouse --now"),
     "refresh": (_refresh, "--warehouse --as-of --full-refresh"),
     "daily": (_daily, "--warehouse --inputs --fetch-date --as-of --loaded-at"),
@@ -255,9 +256,19 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool], str]] = {
 }
 
 
+class _DescribeQueries(argparse.Action):
+    """Prints what each named query returns and exits, without starting Spark."""
+
+    def __call__(self, parser: argparse.ArgumentParser, *_: object) -> None:
+        for name, query in named_queries().items():
+            print(name, textwrap.indent(inspect.getdoc(query), "    "), sep="\n", end="\n\n")
+        parser.exit()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tapehouse", description=__doc__)
+    parser.add_argument("--queries", action=_DescribeQueries, nargs=0, help="describe each query")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     arguments = _arguments(datetime.now())

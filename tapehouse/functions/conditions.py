@@ -1,11 +1,23 @@
-"""Naming the conditions that a row meets."""
+"""Combining many conditions, and naming those that a row meets."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
+    return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
+    return reduce(operator.or_, conditions)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in order and joined by commas; '' if there are none."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

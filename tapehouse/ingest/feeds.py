@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.labels import first_name_where, names_where
+from tapehouse.functions.conditions import first_name_where, names_where
 from tapehouse.functions.parsing import parse_text
 from tapehouse.functions.times import time_literal
 from tapehouse.operators.keyed import insert_if_absent, union_all

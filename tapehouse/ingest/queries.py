@@ -29,7 +29,11 @@ from tapehouse.sources.warehouse import Warehouse
 def reference_data_load(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
-    """Load the stock, account, order and trade feeds, and tell what became of each line."""
+    """What became of each line when the four feeds are loaded, parents first.
+
+    A line ends as 'inserted', 'duplicate', 'orphan', 'missing_value' or 'bad_value', so that
+    whoever sent a feed can be told exactly which lines to fix.
+    """
     warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
     return feeds.load_reference_data(warehouse, data.feeds, loaded_at)
 
@@ -37,7 +41,11 @@ def reference_data_load(
 def conform_order_feed(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
-    """Type the order feed, flagging each value that is unreadable, too large or too long."""
+    """The order feed in the raw table's types, one row per line, without loading it.
+
+    ``bad_columns`` names the values that could not be kept, which makes this a dry run for a new
+    delivery. Keys and parents are not looked at.
+    """
     feed = InputFolder(spark, data_dir).read(ORDER_FEED)
     return feeds.conform(feed, RAW_ORDERS, loaded_at).drop("sent")
 
@@ -45,25 +53,40 @@ def conform_order_feed(
 def insert_new_accounts(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
-    """Add the account feed's new accounts to the stored table, and return the table."""
+    """The account table after loading the account feed.
+
+    An unseen id takes its first valid line. Stored accounts never change, so a feed that is sent
+    twice does no harm.
+    """
     warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
     feeds.load_feed(warehouse, RAW_ACCOUNTS, data.read(ACCOUNT_FEED), loaded_at)
     return warehouse.accounts
 
 
 def derive_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Book a trade for each filled order, and one for half of each partial order, rounded up."""
+    """The trades that the filled and partial orders imply, for sources without executions.
+
+    A partial order is taken to have traded half its quantity, rounded up.
+    """
     half = F.ceil(F.col("quantity") / 2)
     return trades.derive_trades(InputFolder(spark, data_dir).orders, half)
 
 
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort vendor responses into data, throttling, key errors and junk, and say which to retry."""
+    """What the vendor answered to each request, and whether asking again could help.
+
+    The vendor reports throttling and bad credentials inside ordinary responses, so only the body
+    tells them from data.
+    """
     return payloads.classify_payloads(InputFolder(spark, data_dir).payloads).drop("body").distinct()
 
 
 def archive_parsed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse vendor responses into the columnar archive, and return the archive."""
+    """The bar archive after parsing every response into it.
+
+    Prices stay unrounded and unknown symbols are kept, so that nothing the vendor sent is lost to
+    the warehouse's own rules. A response with any unreadable bar is recorded and left out whole.
+    """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     parsed = materialize(payloads.parse_payloads(data.payloads).drop("body"))
     unparsed = prices.payload_verdicts(parsed.where("parsed_bars = 0"), data.stocks)
@@ -78,14 +101,22 @@ def archive_parsed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_price_ingest(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
-    """Archive the vendor's responses, add their new bars to the price table, and return it."""
+    """The raw price table after archiving and loading the vendor's responses.
+
+    Responses overlap by months, so only bars that are not stored yet are added, each from the first
+    good response that has it.
+    """
     warehouse = Warehouse.scratch(spark, data_dir)
     prices.ingest_prices(warehouse, InputFolder(spark, data_dir).payloads, loaded_at)
     return warehouse.prices
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each day which symbols load, which fail at what stage, and whether any failed."""
+    """How the last attempt for each symbol and fetch date ended.
+
+    ``failed_stage`` is 'fetch', 'parse' or 'load', which points at the vendor, the data or the
+    stock list. One failure marks its whole day as ``run_failed``.
+    """
     data = InputFolder(spark, data_dir)
     parsed = materialize(payloads.parse_payloads(data.payloads).drop("body", "bars"))
     return prices.ingest_report(prices.payload_verdicts(parsed, data.stocks))
@@ -103,7 +134,11 @@ def _replayed_table(warehouse: Warehouse) -> DataFrame:
 
 
 def replay_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the vendor's responses as JSON, then build the price table from those files alone."""
+    """A price table rebuilt from nothing but the JSON archive, which is written first.
+
+    This is the recovery after losing the table, and it spends no vendor quota. Each bar names the
+    fetch that it came from.
+    """
     warehouse = _without_prices(spark, data_dir)
     classified = payloads.classify_payloads(InputFolder(spark, data_dir).payloads)
     archive.archive_json(warehouse, materialize(classified))
@@ -112,7 +147,11 @@ def replay_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_parquet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the price table from the columnar archive alone; a bar's earliest fetch wins."""
+    """A price table rebuilt from nothing but the archived bars.
+
+    It is quicker than the JSON replay because nothing is parsed. A bar takes its earliest usable
+    fetch, as it did in the first load.
+    """
     warehouse = _without_prices(spark, data_dir)
     replay.replay_bars(warehouse, InputFolder(spark, data_dir).archived_bars)
     return _replayed_table(warehouse)
@@ -121,12 +160,19 @@ def replay_parquet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_fallback_load(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
-    """Load the latest day's prices, from the archive where the vendor failed; report per stock."""
+    """Per stock, the outcome of the latest day's load with the archive standing by.
+
+    ``source`` is 'vendor', 'archive' or 'none'. A vendor outage then costs a stock only the bars
+    that were never fetched at all.
+    """
     warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
     return replay.load_with_fallback(warehouse, data.payloads, data.archived_bars, loaded_at)
 
 
 def incremental_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the recent market days that each stock's archive lacks, to spend quota only on those."""
+    """The stocks worth a vendor request: those whose archive lacks a recent market day.
+
+    Requests are rationed and reach back 100 market days, so older holes are not counted.
+    """
     data = InputFolder(spark, data_dir)
     return archive.missing_fetches(data.stocks, data.prices, data.archived_bars)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.analytics.price_series import with_market_context
-from tapehouse.functions.labels import first_name_where
+from tapehouse.functions.conditions import first_name_where
 from tapehouse.operators.ordered import with_overall_rank
 from tapehouse.operators.skew import skew_join
 from tapehouse.quality.checks import RowCheck, fails_any

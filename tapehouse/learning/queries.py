@@ -15,7 +15,11 @@ from tapehouse.sources.warehouse import open_raw_tables
 def order_cancel_model(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
-    """Learn from earlier orders how likely one is to be cancelled, and score the later ones."""
+    """The chance that each order from ``train_before`` on is cancelled, learned from those before.
+
+    It tells how much of the order book is likely to trade. The true outcome comes along for
+    measuring the model.
+    """
     data = open_raw_tables(spark, data_dir)
     return cancellations.cancel_probabilities(data.orders, data.accounts, data.prices, train_before)
 
@@ -23,25 +27,39 @@ def order_cancel_model(
 def volume_forecast(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
-    """Learn from earlier bars to forecast a symbol's next volume, and forecast the later ones."""
+    """A forecast of each bar's volume from ``train_before`` on, made from earlier bars alone.
+
+    It helps to size orders. The true and the previous volume come along for measuring the model.
+    """
     return volumes.volume_forecasts(open_raw_tables(spark, data_dir).prices, train_before)
 
 
 def account_type_model(
     spark: SparkSession, data_dir: str, test_from: date = ACCOUNTS_HELD_OUT_FROM
 ) -> DataFrame:
-    """Learn to tell institutional from individual accounts, to propose missing types."""
+    """The chance that each account is institutional, judged by its balance and trading.
+
+    It proposes a type for 'unlabelled' accounts. Those opened from ``test_from`` on are held out
+    for measuring the model.
+    """
     data = open_raw_tables(spark, data_dir)
     return accounts.institutional_probabilities(data.accounts, data.trades, test_from)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster trading accounts into five segments by activity, size, breadth and share of buys."""
+    """Each trading account's profile, and which of five kinds of trader it is closest to.
+
+    The kinds are found by k-means, so their numbers mean nothing in themselves.
+    """
     data = open_raw_tables(spark, data_dir)
     return accounts.segment_accounts(data.trades, data.accounts)
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the trades that pass the declared checks by how odd their size, price or time is."""
+    """The valid trades as a work list, the oddest first, each with what is odd about it.
+
+    A mistyped amount or price passes every declared check, but stands out against the habits of its
+    account or symbol.
+    """
     data = open_raw_tables(spark, data_dir)
     return anomalies.anomaly_scores(data.trades, data.accounts, data.prices)

@@ -84,6 +84,14 @@ def models_in(layer: str) -> list[str]:
     return [name for name, model in MODELS.items() if model.layer == layer]
 
 
+def select_models(selection: Iterable[str]) -> list[str]:
+    """The models that a list of layer and model names stands for; all of them if it is empty."""
+    selection = set(selection) or set(LAYERS)
+    if unknown := selection - {*LAYERS, *MODELS}:
+        raise ValueError(f"neither a layer nor a model: {', '.join(sorted(unknown))}")
+    return [name for name, model in MODELS.items() if selection & {name, model.layer}]
+
+
 class Catalog:
     """A warehouse's raw tables and models by name, for the length of one run.
 
@@ -122,13 +130,15 @@ class Catalog:
         return model.build(*(self[source] for source in model.inputs), **parameters)
 
     def publish(self, names: Iterable[str], full_refresh: bool = False) -> None:
-        """Refresh models that do not depend on each other, and expose them to SQL by name.
+        """Refresh models layer by layer, and expose them to SQL by name.
 
         A mart is replaced in full. The price fact is extended, or rebuilt on ``full_refresh``.
         """
         names = list(names)
-        writes = [partial(self._store, name, full_refresh) for name in names if MODELS[name].table]
-        run_together(self.warehouse.spark, writes)
+        for layer in LAYERS:
+            stored = [name for name in models_in(layer) if name in names and MODELS[name].table]
+            writes = [partial(self._store, name, full_refresh) for name in stored]
+            run_together(self.warehouse.spark, writes)
         self.expose(names)
 
     def expose(self, names: Iterable[str]) -> None:

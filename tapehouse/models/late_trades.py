@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tapehouse.ingest import feeds
 from tapehouse.models.trade_marts import (
@@ -14,6 +15,7 @@ from tapehouse.models.trade_marts import (
 from tapehouse.operators.keyed import join_null_safe
 from tapehouse.sources.schemas import RAW_TRADES
 from tapehouse.sources.scratch import materialize
+from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
 
 
@@ -31,8 +33,17 @@ def merge_late_trades(warehouse: Warehouse, trade_feed: DataFrame, loaded_at: da
 
     lines = feeds.screen(trade_feed, RAW_TRADES, loaded_at, parents={})
     new_trades = materialize(feeds.new_rows(lines, RAW_TRADES, trades.read()))
-    totals = daily_totals(trades.read(near=new_trades).unionByName(new_trades))
+    totals = daily_totals(_on_same_days(trades, new_trades).unionByName(new_trades))
     touched = daily_totals(new_trades).select(*DAILY_TRADING.key)
     restated = join_null_safe(totals, touched, DAILY_TRADING.key, "left_semi")
     mart.merge(join_stock_attributes(restated, stocks))
     feeds.store(warehouse, RAW_TRADES, lines, new_trades)
+
+
+def _on_same_days(trades: Table, new_trades: DataFrame) -> DataFrame:
+    """The stored trades of the days that ``new_trades`` fall on, undated being a day as well."""
+    trade_date = F.col("traded_at").cast("date").alias("trade_date")
+    # One row per date, so bounded by the calendar.
+    days = F.broadcast(new_trades.select(trade_date).distinct())
+    stored = trades.read(near=new_trades).select("*", trade_date)
+    return join_null_safe(stored, days, ["trade_date"], "left_semi").drop("trade_date")

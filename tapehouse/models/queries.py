@@ -20,24 +20,38 @@ from tapehouse.sources.warehouse import Warehouse, open_raw_tables
 
 
 def mart_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each account's balance, trade count, gross amount and first and last trade times."""
+    """The account mart as published: every account with its balance and trading to date.
+
+    The amount is gross, so it measures activity and not gain. Idle accounts stay in, with zeros.
+    """
     return _published_mart(spark, data_dir, "mart_account_summary")
 
 
 def mart_daily_trading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish trade count, quantity, amount and mean price per day and symbol, newest first."""
+    """The daily trading mart as published: one row per day and symbol, newest and largest first.
+
+    It shows where the turnover went. Undated trades and unknown symbols keep rows of their own, so
+    the mart adds up to the trade fact.
+    """
     return trade_marts.order_daily_trading(_published_mart(spark, data_dir, "mart_daily_trading"))
 
 
 def mart_stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each stock's latest bar with its all-time mean close, high, low and volume."""
+    """The stock mart as published: each stock's newest bar beside its all-time figures.
+
+    A stock without bars keeps its row, which makes a missing price history visible.
+    """
     return _published_mart(spark, data_dir, "mart_stock_performance")
 
 
 def mart_sector_performance(
     spark: SparkSession, data_dir: str, as_of: date = defaults.MART_AS_OF
 ) -> DataFrame:
-    """Publish price level, volume, and 30-day return and volatility per sector and exchange."""
+    """The sector mart as published: one row per sector and exchange, busiest first.
+
+    Prices, returns and volatility are averaged per stock and then over stocks, so a long history
+    weighs no more than a short one. ``as_of`` sets where the recent window starts.
+    """
     mart = _published_mart(spark, data_dir, "mart_sector_performance", as_of)
     return price_marts.order_sectors(mart)
 
@@ -45,7 +59,10 @@ def mart_sector_performance(
 def stock_level_stats(
     spark: SparkSession, data_dir: str, as_of: date = defaults.STOCK_STATS_AS_OF
 ) -> DataFrame:
-    """Show the per-stock figures that the sector mart averages."""
+    """Each stock's volume, recent return and volatility, before the sector mart averages them.
+
+    Use it to find the stock behind a surprising sector figure.
+    """
     data = open_raw_tables(spark, data_dir)
     prices = staging.stg_daily_prices(data.prices)
     return price_marts.join_stock_level(data.stocks, prices, as_of).select(
@@ -61,44 +78,51 @@ def stock_level_stats(
 
 
 def stock_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every listed stock, as the star schema shows it."""
+    """The star schema's stock dimension: one row per symbol."""
     return core.dim_stocks(staging.stg_stocks(open_raw_tables(spark, data_dir).stocks))
 
 
 def account_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trading account, as the star schema shows it."""
+    """The star schema's account dimension: one row per account."""
     return core.dim_accounts(staging.stg_accounts(open_raw_tables(spark, data_dir).accounts))
 
 
 def order_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every order placed, with its amount."""
+    """The star schema's order fact: one row per order of any status, valued at its limit."""
     return core.fct_orders(staging.stg_orders(open_raw_tables(spark, data_dir).orders))
 
 
 def trade_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every execution, with its amount as booked."""
+    """The star schema's trade fact: one row per execution, with its amount as booked."""
     return core.fct_trades(staging.stg_trades(open_raw_tables(spark, data_dir).trades))
 
 
 def price_fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored price fact from every raw bar, as after a change to its model."""
+    """The stored price fact, built anew from every raw bar.
+
+    Routine runs never revisit old dates, so this is how a change to the model reaches them.
+    """
     return _rebuilt_price_fact(spark, data_dir).read()
 
 
 def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish staging and the star schema to SQL, and return control totals for each column."""
-    catalog = Catalog(Warehouse.scratch(spark, data_dir))
-    published = {}
-    for layer in ("staging", "core"):
-        catalog.publish(models_in(layer))
-        published |= {name: spark.table(name) for name in models_in(layer)}
-    return control_totals(published)
+    """Control totals for every column, after registering staging and the star schema for SQL.
+
+    Equal counts and sums in a staging relation and its core model show that nothing was lost
+    between the two.
+    """
+    names = models_in("staging") + models_in("core")
+    Catalog(Warehouse.scratch(spark, data_dir)).publish(names)
+    return control_totals({name: spark.table(name) for name in names})
 
 
 def merge_restated_prices(
     spark: SparkSession, data_dir: str, loaded_at: datetime = defaults.LOADED_AT
 ) -> DataFrame:
-    """Store the price fact, upsert the vendor's newest archived values, and return the fact."""
+    """The price fact after taking in the vendor's latest archived version of each bar.
+
+    Loads keep a bar's first version for good. This is how corrections reach the marts.
+    """
     fact = _rebuilt_price_fact(spark, data_dir)
     price_fact.merge_restatements(fact, InputFolder(spark, data_dir).archived_bars, loaded_at)
     return fact.read()
@@ -107,7 +131,11 @@ def merge_restated_prices(
 def daily_trading_late_merge(
     spark: SparkSession, data_dir: str, loaded_at: datetime = defaults.LOADED_AT
 ) -> DataFrame:
-    """Store the daily trading mart, merge the trade feed into it, and return the mart."""
+    """The daily trading mart after merging the trade feed into it.
+
+    Bookings arrive months late. Only the days and symbols that they fall on are restated, and the
+    result equals a full rebuild.
+    """
     warehouse = Warehouse.scratch(spark, data_dir)
     Catalog(warehouse).publish(["mart_daily_trading"])
     merge_late_trades(warehouse, InputFolder(spark, data_dir).read(TRADE_FEED), loaded_at)

@@ -19,6 +19,8 @@ DEFAULT_ROWS_PER_TASK = 250_000
 _SAMPLED_ROWS_PER_TASK = 200
 # Any key beyond these holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
+# Several splits can hash to one task, so each is only a fraction of a task's rows.
+_SPLITS_PER_TASK = 3
 _MAX_SPLITS = 10_000
 
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -31,7 +33,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the largest keys, and the number of tasks that their rows deserve."""
+    """The hashes of the largest keys, and the number of pieces to split their rows into."""
 
     keys: Sequence[str]
     hashes: Sequence[int]
@@ -44,8 +46,7 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Sample the key columns for keys above ``rows_per_task``; null counts as a key."""
-    spark = rows.sparkSession
-    task_rows = rows_per_task(spark)
+    task_rows = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
     largest = (
         rows.select(*keys)
@@ -59,7 +60,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not largest:
         return None
     hot_rows = sum(count for _, count in largest) / fraction
-    splits = max(math.ceil(hot_rows / task_rows), spark.sparkContext.defaultParallelism)
+    splits = math.ceil(_SPLITS_PER_TASK * hot_rows / task_rows)
     return HotKeys(keys, [key_hash for key_hash, _ in largest], min(splits, _MAX_SPLITS))
 
 

@@ -10,5 +10,9 @@ from tapehouse.sources.warehouse import Warehouse
 
 
 def gated_refresh(spark: SparkSession, data_dir: str, as_of: date = MART_AS_OF) -> DataFrame:
-    """Refresh a scratch warehouse behind the staging checks, and tell how each model fared."""
+    """How each of the fourteen models fares in a refresh behind the staging checks.
+
+    One failed staging check leaves core and the marts as they were, because stale figures do less
+    harm than wrong ones.
+    """
     return refresh_warehouse(Warehouse.scratch(spark, data_dir), as_of).to_frame(spark)

@@ -78,8 +78,7 @@ def refresh_warehouse(warehouse: Warehouse, as_of: date, full_refresh: bool = Fa
         log.error("Staging failed its checks; core and the marts are left as they were")
         return RunResult("blocked", ("staging",), gate)
 
-    catalog.publish(models_in("core"), full_refresh)
-    catalog.publish(models_in("mart"))
+    catalog.publish(models_in("core") + models_in("mart"), full_refresh)
     audit = quality_report(catalog, models_in("mart"))
     return RunResult("passed" if audit.passed else "failed", LAYERS, gate + audit)
 

@@ -4,16 +4,15 @@ Only ``NotNull`` fails on nulls. Text compares exactly. For a check of your own,
 ``RowCheck`` if one row decides it, and ``Check`` otherwise.
 """
 
-import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.conditions import any_of
 from tapehouse.operators.skew import skew_join
 from tapehouse.sources.schemas import BAR_PRICES
 
@@ -108,7 +107,7 @@ class RowCheck(TallyCheck):
 
 def fails_any(row_checks: Sequence[RowCheck]) -> Column:
     """True for a row that offends at least one of the checks."""
-    return reduce(operator.or_, (check.fails() for check in row_checks))
+    return any_of(check.fails() for check in row_checks)
 
 
 class NotNull(RowCheck):

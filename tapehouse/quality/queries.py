@@ -19,19 +19,28 @@ from tapehouse.sources.warehouse import open_raw_tables
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the 60 declared checks of the staging layer and count the failures of each."""
+    """The failure count of each of the 60 checks on staging.
+
+    These are the checks that gate a refresh, so the report tells why one was blocked.
+    """
     return quality_report(Catalog.scratch(spark, data_dir), models_in("staging")).to_frame(spark)
 
 
 def core_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the 39 declared checks of the star schema and count the failures of each."""
+    """The failure count of each of the 39 checks on the star schema.
+
+    They confirm the keys and joins that SQL users rely on.
+    """
     return quality_report(Catalog.scratch(spark, data_dir), models_in("core")).to_frame(spark)
 
 
 def mart_quality_report(
     spark: SparkSession, data_dir: str, as_of: date = defaults.MART_AS_OF
 ) -> DataFrame:
-    """Publish the four marts, then run their 20 declared checks on them as stored."""
+    """The failure count of each of the 20 checks on the marts, which are published first.
+
+    The stored files are checked, because they are what readers get.
+    """
     catalog = Catalog.scratch(spark, data_dir, as_of)
     catalog.publish(models_in("mart"))
     return quality_report(catalog, models_in("mart")).to_frame(spark)
@@ -40,12 +49,18 @@ def mart_quality_report(
 def source_freshness(
     spark: SparkSession, data_dir: str, now: datetime = defaults.FRESHNESS_CHECKED_AT
 ) -> DataFrame:
-    """Tell how old each raw table's newest row is: warn after one day, error after two."""
+    """The age at ``now`` of each raw table's newest row, as 'pass', 'warn' or 'error'.
+
+    A load that has silently stopped breaks no other check. The limits are one day and two.
+    """
     return raw_table_freshness(open_raw_tables(spark, data_dir), now)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated keys of the four feeds, the bar archive and the price table."""
+    """The keys that repeat in the feeds, the bar archive or the price table, with their counts.
+
+    Repeats in the inputs show how much is being resent. One in the price table is a fault.
+    """
     data = InputFolder(spark, data_dir)
     undated = F.lit(None).cast("date")
     keyed = [(FEED_OF[target.name], target.key, undated) for target in FED_TABLES]
@@ -62,19 +77,22 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every raw row and required column that holds a null."""
+    """The cells behind the 'not_null' failures of staging, by raw table, column and row key."""
     cells = _failing_cells(Catalog.scratch(spark, data_dir), checks.NotNull, "string")
     return union_all(cells).drop("bad_value")
 
 
 def check_positive_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every balance, quantity, price, amount and volume that is zero or negative."""
+    """The cells behind the 'positive_value' failures of staging, each with its value."""
     catalog = Catalog.scratch(spark, data_dir)
     return union_all(_failing_cells(catalog, checks.Positive, "decimal(21,2)"))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every value outside its column's declared list, with the number of rows holding it."""
+    """The values behind the 'accepted_values' failures of staging, each with its row count.
+
+    Values are shown as stored, since most differ from a good one only in case or spaces.
+    """
     catalog = Catalog.scratch(spark, data_dir)
     return union_all(
         check.offenders(catalog).select(
@@ -85,7 +103,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every order, trade and bar that refers to an unknown account, stock or order."""
+    """The rows behind the 'relationships' failures of staging, each with the parent it lacks."""
     catalog = Catalog.scratch(spark, data_dir)
     return union_all(
         check.offenders(catalog).select(
@@ -98,7 +116,10 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List bars whose four prices contradict each other, marking those the standard rule finds."""
+    """The bars whose high or low does not enclose their other prices.
+
+    ``fails_standard`` is false for those that only the strict rule of ``is_broken_bar`` finds.
+    """
     broken = open_raw_tables(spark, data_dir).prices.where(checks.is_broken_bar(strict=True))
     return broken.select(
         F.col("id").alias("price_id"), *BAR_KEY, checks.is_broken_bar().alias("fails_standard")
@@ -106,18 +127,29 @@ def check_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_trade_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders whose trades disagree with their status, quantity, details or amounts."""
+    """One row per order and way in which its trades tell another story.
+
+    Each table can pass its own checks while, say, a cancelled order has trades or a filled one has
+    too few.
+    """
     data = open_raw_tables(spark, data_dir)
     return reconciliation.order_issues(data.orders, data.trades)
 
 
 def double_booked_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find executions booked under several trade ids, and the turnover that they overstate."""
+    """The executions that were booked under several trade ids.
+
+    Their ids are unique, so no check finds them. ``overstated_amount`` is what the extra bookings
+    add to the marts.
+    """
     return reconciliation.double_bookings(open_raw_tables(spark, data_dir).trades)
 
 
 def ignored_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find feed lines that try to change a stored row, which the insert-only load never does."""
+    """The feed lines that try to change a stored row, with the columns that they would change.
+
+    Loads only insert and count such a line as a duplicate, so these corrections need a person.
+    """
     data = InputFolder(spark, data_dir)
     feeds = data.feeds
     return union_all(
@@ -127,23 +159,35 @@ def ignored_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the raw price table with the bar archive, to find bars that need a replay."""
+    """The bars that only one of the price table and the archive has, or on which they differ.
+
+    Those missing from the table can be replayed. The others would not survive a rebuild.
+    """
     data = InputFolder(spark, data_dir)
     return reconciliation.archive_issues(data.archived_bars, data.prices)
 
 
 def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find bars that the vendor changed from one fetch to the next."""
+    """Each fetch in which the vendor changed a bar that it had sent before.
+
+    The raw table keeps the first version, so these rows tell when a restatement merge is due.
+    """
     return price_history.restatements(InputFolder(spark, data_dir).archived_bars)
 
 
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs of market days on which a symbol has no bar."""
+    """Each unbroken run of market days that a symbol has no bar for.
+
+    A gap that is ``still_open`` means that the symbol has stopped loading.
+    """
     return price_history.bar_gaps(open_raw_tables(spark, data_dir).prices)
 
 
 def price_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each day of loading how many bars came too late for the price fact's routine run."""
+    """Per day of loading, how many bars came too late for the price fact's routine run.
+
+    Such bars stay out of the marts until a catch-up, so this tells when one is due.
+    """
     return price_history.load_delays(open_raw_tables(spark, data_dir).prices)
 
 

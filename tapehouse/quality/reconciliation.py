@@ -1,12 +1,9 @@
 """Comparing tables that should tell the same story."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.labels import first_name_where, names_where
+from tapehouse.functions.conditions import any_of, first_name_where, names_where
 from tapehouse.functions.money import AMOUNT_TOTAL
 from tapehouse.ingest.feeds import conform
 from tapehouse.ingest.prices import round_prices
@@ -57,7 +54,7 @@ def _order_rules() -> dict[str, Column]:
         "cancelled_but_traded": (status == "cancelled") & has_trades,
         "underfilled": (status == "filled") & has_trades & (traded < ordered),
         "overfilled": has_trades & (traded > ordered),
-        "details_differ": reduce(operator.or_, differences),
+        "details_differ": any_of(differences),
         "traded_early": F.col("first_traded_at") < F.col("created_at"),
         "wrong_amount": F.col("has_wrong_amount"),
     }

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
     Every job has ended by the time this returns or raises.
     """
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, in_session(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -13,6 +15,7 @@ from tapehouse.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folder = cache(files.application_folder)
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,22 +24,34 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, valid until the application exits."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path in the shared folder, kept until the application or ``scratch_block`` ends."""
+    parent = _block_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{parent}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, for work that repeats many times."""
+    with files.work_folder(spark, _application_folder(spark, shared_folder(spark))) as folder:
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. With ``spark``, hand them to that session.
 
     Parquet, unlike a checkpoint, lets later steps skip columns and tells Spark the true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,7 @@ batch upserts the finished rows of the keys it touched.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tapehouse.sources.schemas import RAW_TRADES
 from tapehouse.sources.scratch import summary_frame
 from tapehouse.sources.spec import TableSpec, by_hash
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.streaming.runner import Fold, drain
+from tapehouse.streaming.runner import Fold, drain, upsert_totals
 
 LIVE_ACCOUNT_SUMMARY = replace(
     ACCOUNT_SUMMARY, layer="live", name="account_summary", partitioning=by_hash("account_id")
@@ -57,11 +58,9 @@ LIVE_STOCK_SNAPSHOT = TableSpec(
 def maintain_account_summary(warehouse: Warehouse, trades: DataFrame, accounts: DataFrame) -> None:
     """Keep ``LIVE_ACCOUNT_SUMMARY`` equal to the account mart over all trades streamed so far."""
     table = warehouse.table(LIVE_ACCOUNT_SUMMARY)
+    with_account = partial(trade_marts.join_account_activity, accounts, how="inner")
+    upsert_totals(warehouse, table, trade_marts.account_totals(trades), with_account)
 
-    def upsert(totals: DataFrame, _batch_id: int) -> None:
-        table.merge(trade_marts.join_account_activity(accounts, totals, "inner"))
-
-    drain(warehouse, table.spec.name, trade_marts.account_totals(trades), upsert, "update")
     idle = accounts.join(table.read(), "account_id", "left_anti")
     no_trades = summary_frame(warehouse.spark, [], RAW_TRADES.columns)
     table.append(trade_marts.mart_account_summary(idle, no_trades))
@@ -69,13 +68,12 @@ def maintain_account_summary(warehouse: Warehouse, trades: DataFrame, accounts:
 
 def maintain_stock_snapshot(warehouse: Warehouse, bars: DataFrame) -> None:
     """Keep each symbol's latest bar and all-time figures in ``LIVE_STOCK_SNAPSHOT``."""
-    table = warehouse.table(LIVE_STOCK_SNAPSHOT)
-    snapshots = (
-        stock_snapshot(stg_daily_prices(bars))
-        .withColumnRenamed("total_trading_days", "total_days")
-        .select(*table.spec.columns)
+    upsert_totals(
+        warehouse,
+        warehouse.table(LIVE_STOCK_SNAPSHOT),
+        stock_snapshot(stg_daily_prices(bars)),
+        lambda changed: changed.withColumnRenamed("total_trading_days", "total_days"),
     )
-    drain(warehouse, table.spec.name, snapshots, lambda changed, _: table.merge(changed), "update")
 
 
 def maintain_daily_trading(warehouse: Warehouse, trades: DataFrame, stocks: DataFrame) -> None:

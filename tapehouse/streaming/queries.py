@@ -24,7 +24,10 @@ from tapehouse.streaming import candles, fills, loads, marts, sessions
 def stream_price_ingest(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
-    """Stream the landed vendor responses into the price table, and return the bars added."""
+    """The bars that streaming the landed vendor responses adds to the price table.
+
+    A checkpoint remembers the files seen, so a scheduled run parses only new ones.
+    """
     warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
     loads.ingest_new_payloads(warehouse, data.stream(PRICE_PAYLOADS), loaded_at)
     return warehouse.table(RAW_DAILY_PRICES).read_appended()
@@ -33,49 +36,70 @@ def stream_price_ingest(
 def stream_order_load(
     spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
-    """Stream the order feed into the order table, and return the orders added."""
+    """The orders that streaming the order feed adds to the order table.
+
+    The first valid line of an order wins, however much later the feed sends it again.
+    """
     warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
     loads.load_new_lines(warehouse, RAW_ORDERS, data.stream(ORDER_FEED), loaded_at)
     return warehouse.table(RAW_ORDERS).read_appended()
 
 
 def stream_daily_trading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily trading mart current from the trade stream, late trades included."""
+    """The daily trading mart as kept up from the trade stream.
+
+    Each batch is added to the stored days that it falls on, however old they are.
+    """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     marts.maintain_daily_trading(warehouse, data.stream(RAW_TRADES), data.stocks)
     return warehouse.read(marts.LIVE_DAILY_TRADING).select(*DAILY_TRADING.columns)
 
 
 def stream_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each account's trade count, gross amount and trade times current from the stream."""
+    """The account mart as kept up from the trade stream.
+
+    Running totals replace the nightly pass over all trades. Idle accounts are added at the end.
+    """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     marts.maintain_account_summary(warehouse, data.stream(RAW_TRADES), data.accounts)
     return warehouse.read(marts.LIVE_ACCOUNT_SUMMARY)
 
 
 def stream_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each symbol's latest bar and all-time figures current as bars arrive in any order."""
+    """Each symbol's newest bar and all-time extremes, as kept up from the bar stream.
+
+    A back-filled bar counts in the totals but never displaces a newer one.
+    """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     marts.maintain_stock_snapshot(warehouse, data.stream(RAW_DAILY_PRICES))
     return warehouse.read(marts.LIVE_STOCK_SNAPSHOT)
 
 
 def stream_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the trade stream into five-minute bars with a volume-weighted price."""
+    """Five-minute candles per symbol, as kept up from the trade stream.
+
+    The vendor has only daily bars, so these are the warehouse's view of prices within a day.
+    """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     candles.maintain_candles(warehouse, data.stream(RAW_TRADES))
     return warehouse.read(candles.CANDLES).select(*candles.CANDLE_COLUMNS)
 
 
 def stream_order_fills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the order and trade streams to tell how much of each order filled within an hour."""
+    """How much of each order traded in its first hour, from the order and trade streams.
+
+    It measures how quickly orders execute. A trade may arrive before its order.
+    """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     fills.maintain_order_fills(warehouse, data.stream(RAW_ORDERS), data.stream(RAW_TRADES))
     return warehouse.read(fills.ORDER_FILLS).select(*fills.FILL_COLUMNS)
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each account's streaming orders into sessions that end after 30 quiet minutes."""
+    """Each account's bursts of orders, as kept up from the order stream.
+
+    A pause of over 30 minutes ends a session, and a late order can join two into one.
+    """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     sessions.maintain_sessions(warehouse, data.stream(RAW_ORDERS))
     return warehouse.read(sessions.SESSIONS).drop("batch_id")

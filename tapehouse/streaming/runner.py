@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import join_null_safe
-from tapehouse.sources.scratch import materialize
+from tapehouse.sources.scratch import materialize, scratch_block
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
 
@@ -27,13 +27,14 @@ def drain(
     After a stop Spark repeats the last batch, so ``apply_batch`` must tolerate that.
     """
 
-    def apply_and_log(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id)
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_block(warehouse.spark):
+            apply_batch(batch, batch_id)
         log.info("Applied batch %d to %s", batch_id, name)
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_and_log)
+        .foreachBatch(run_batch)
         .option("checkpointLocation", warehouse.checkpoint_path(name))
         .trigger(availableNow=True)
         .start()
@@ -41,6 +42,21 @@ def drain(
     query.awaitTermination()
 
 
+def upsert_totals(
+    warehouse: Warehouse, table: Table, totals: DataFrame, finish: Callable[[DataFrame], DataFrame]
+) -> None:
+    """``drain`` a streaming aggregate, merging ``finish`` of each batch's changed totals.
+
+    The state store holds whole totals, so merging a repeated batch again does no harm.
+    """
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        # A stateful query's own session has adaptive execution off, which the merge relies on.
+        table.merge(finish(materialize(changed, warehouse.spark)))
+
+    drain(warehouse, table.spec.name, totals, upsert, "update")
+
+
 def is_applied(table: Table, batch_id: int) -> bool:
     """Whether a table whose rows note the last ``batch_id`` that changed them has had this batch.
 

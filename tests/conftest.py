@@ -7,9 +7,14 @@ import pytest
 
 from tapehouse.operators.skew import ROWS_PER_TASK_SETTING
 from tapehouse.session import build_session
+from tapehouse.sources.schemas import ARCHIVED_BARS, FEED_OF, PRICE_PAYLOADS, RAW_TABLES
 from tapehouse.sources.warehouse import Warehouse
+from tests.builders import land
 from tests.odd_market import write_odd_market
 
+# Small inputs then take the paths meant for huge ones: early splits and no free broadcasts.
+SMALL_TASK_SETTINGS = {ROWS_PER_TASK_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -42,6 +47,15 @@ def odd_market(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_market(tmp_path_factory) -> str:
+    """Every input table, without a row."""
+    folder = tmp_path_factory.mktemp("empty-market")
+    for spec in (*RAW_TABLES.values(), *FEED_OF.values(), PRICE_PAYLOADS, ARCHIVED_BARS):
+        land(folder, spec, [])
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -49,10 +63,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def small_tasks(spark):
-    """Make small inputs take the paths meant for huge ones: early splits and no free broadcasts."""
-    settings = {ROWS_PER_TASK_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+    for name, value in SMALL_TASK_SETTINGS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in SMALL_TASK_SETTINGS:
         spark.conf.unset(name)

@@ -1,8 +1,11 @@
 """The command line, from an empty folder to published marts."""
 
+from pathlib import Path
+
 import pytest
 
 from tapehouse.cli import main
+from tapehouse.named_queries import named_queries
 from tapehouse.sources import schemas
 from tests import golden
 from tests.builders import land, quote, response
@@ -53,6 +56,20 @@ def test_publishing_an_adopted_folder_layer_by_layer(run, inputs):
     assert run("publish", "core")[0] == run("publish", "mart")[0] == 0
     status, shown = run("check", "mart")
     assert status == 1 and "|mart_account_summary|balance|positive_value|1|false|" in shown
+    assert run("check", "dim_stocks", "mart_daily_trading")[0] == 0
+    status, shown = run("check")
+    assert status == 1 and shown.count("|true|") + shown.count("|false|") == 119
+    with pytest.raises(ValueError, match="neither a layer nor a model: marts"):
+        run("check", "marts")
+
+
+def test_every_named_query_is_described(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--queries"])
+    described = capsys.readouterr().out
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    for name in named_queries():
+        assert f"{name}\n    " in described and f"`{name}`" in readme
 
 
 def test_a_stream_and_a_named_query_write_their_results(spark, warehouse, run, inputs, tmp_path):

@@ -6,14 +6,16 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tapehouse.defaults import ACCOUNTS_HELD_OUT_FROM, TRAIN_BEFORE
 from tapehouse.learning import accounts, anomalies, cancellations, queries, volumes
 from tapehouse.sources.inputs import InputFolder
 from tapehouse.sources.schemas import RAW_TRADES
+from tapehouse.sources.scratch import materialize
 from tests.builders import frame
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -122,6 +124,7 @@ def test_planted_anomalies_rank_near_the_top_for_the_right_reason(spark, data):
         usual | {"trade_id": "price", "price": usual["price"] * 2},
         usual | {"trade_id": "time", "traded_at": usual["traded_at"].replace(hour=2)},
         usual | {"trade_id": "invalid", "quantity": -1},
+        usual | {"trade_id": "undated", "traded_at": None},
     ]
     trades = data.trades.union(frame(spark, RAW_TRADES, planted))
     ranked = anomalies.anomaly_scores(trades, data.accounts, data.prices).toPandas()
@@ -130,6 +133,7 @@ def test_planted_anomalies_rank_near_the_top_for_the_right_reason(spark, data):
     assert list(ranked.place) == list(range(1, len(ranked) + 1))
     assert ranked.anomaly_score.is_monotonic_decreasing
     assert "invalid" not in ranked.index
+    assert ranked.reason["undated"] == "time"
     assert ranked.place[usual["trade_id"]] > 0.1 * len(ranked)
     for reason in ("size", "price", "time"):
         assert ranked.reason[reason] == reason
@@ -159,3 +163,20 @@ def test_without_training_rows_the_estimates_are_neutral(spark, odd_market):
     assert {row.cancel_probability for row in orders.collect()} == {0.5}
     bars = queries.volume_forecast(spark, odd_market, train_before=long_ago)
     assert bars.agg(F.min("forecast_volume")).first()[0] > 0
+
+
+@pytest.mark.parametrize("train_before", [TRAIN_BEFORE, date(2000, 1, 1)])
+def test_a_saved_model_scores_open_orders_like_the_trained_one(
+    spark, odd_market, tmp_path, train_before
+):
+    data = InputFolder(spark, odd_market)
+    examples = materialize(
+        cancellations.order_examples(data.orders, data.accounts, data.prices, train_before)
+    )
+    trained = cancellations.train_cancel_model(examples)
+    trained.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+
+    still_open = examples.where("cancelled IS NULL")
+    scores = rows_of(cancellations.score_orders(loaded, still_open))
+    assert scores and scores == rows_of(cancellations.score_orders(trained, still_open))

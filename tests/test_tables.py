@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tapehouse.session import run_together
+from tapehouse.sources import files
 from tapehouse.sources.schemas import RAW_STOCKS
-from tapehouse.sources.scratch import materialize, shared_folder
+from tapehouse.sources.scratch import materialize, scratch_block, shared_folder
 from tapehouse.sources.spec import TableSpec, by_month
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse, open_raw_tables
@@ -159,6 +161,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in stored.inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    def is_on_disk(rows) -> bool:
+        return all(files.exists(spark, path) for path in rows.inputFiles())
+
+    kept = materialize(spark.range(3))
+    with scratch_block(spark):
+        (from_thread,) = run_together(spark, [lambda: materialize(spark.range(3))])
+        assert is_on_disk(from_thread)
+    assert is_on_disk(kept) and not is_on_disk(from_thread)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     session.sparkContext.getCheckpointDir.return_value = None
