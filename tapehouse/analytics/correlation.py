@@ -97,7 +97,9 @@ def _tiles(prices: DataFrame, stocks: DataFrame, rule: LinkRule) -> GroupedData:
         .groupBy("symbol")
         .agg(collect_series(F.col("move")).alias("moves"))
         .where(F.size("moves") >= rule.min_common_days)
-        .join(stocks_with_sector(stocks).drop("company_name"), "symbol")
+        .join(stocks_with_sector(stocks), "symbol")
+        # A series is sent to many tiles, and two plain arrays are a third the size of the pairs.
+        .select("symbol", "sector", "moves.price_date", "moves.value")
     )
     block_count = F.ceil(F.count("*") / rule.block_size).cast("int")
     sizes = series.groupBy("sector").agg(block_count.alias("blocks"))
@@ -111,12 +113,11 @@ def _tiles(prices: DataFrame, stocks: DataFrame, rule: LinkRule) -> GroupedData:
 
 def _links(tile: pa.Table, rule: LinkRule) -> tuple[np.ndarray, ...]:
     """The linked pairs of a tile: both row numbers, the common days and the correlation."""
-    series = tile["moves"].combine_chunks()
-    moves = series.flatten()
-    days = moves.field("price_date").dictionary_encode()
+    moves = tile["value"].combine_chunks()
+    days = tile["price_date"].combine_chunks().flatten().dictionary_encode()
     matrix = np.full((len(tile), len(days.dictionary)), np.nan)
-    cells = series.value_parent_indices().to_numpy(), days.indices.to_numpy()
-    matrix[cells] = moves.field("value").to_numpy()
+    cells = moves.value_parent_indices().to_numpy(), days.indices.to_numpy()
+    matrix[cells] = moves.flatten().to_numpy()
     # Whole numbers near zero keep the matrix products exact; a shift changes no correlation.
     matrix -= np.round(np.nanmedian(matrix, axis=1, keepdims=True))
 

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A run generates more than the default 100 classes, and every stream batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per column expression makes building plans four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs end sooner without the JVM's slow optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Lets the sessions of concurrent tests share their generated classes.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         # A zone with daylight saving, to show that no result depends on the session's zone.

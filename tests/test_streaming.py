@@ -53,6 +53,12 @@ def deliver(landing, market):
     return run
 
 
+@pytest.mark.parametrize("spec", [candles.CANDLES, fills.ORDER_FILLS, sessions.SESSIONS])
+def test_a_live_table_reads_as_empty_before_its_first_batch(warehouse, spec):
+    rows = warehouse.read(spec)
+    assert rows.schema == spec.schema and rows.isEmpty()
+
+
 def test_daily_trading(warehouse, landing, market, deliver):
     trades = landing.stream(RAW_TRADES)
     deliver(lambda: marts.maintain_daily_trading(warehouse, trades, market.stocks), RAW_TRADES)
