@@ -75,10 +75,10 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a hot key of ``rows`` to one task.
 
-    A lookup whose size allows it is broadcast. Otherwise rows with a hot key are salted by their
-    ``spread_by`` column, which a retried task repeats exactly, and only the matching lookup rows
-    are replicated. Adaptive execution splits hot keys too, but only when both sides come straight
-    from a shuffle, which an aggregated lookup does not.
+    A lookup small enough for Spark to broadcast needs no help. Otherwise rows with a hot key are
+    salted by their ``spread_by`` column, which a retried task repeats exactly, and only the
+    matching lookup rows are replicated. Adaptive execution splits hot keys too, but only when both
+    sides come straight from a shuffle, which an aggregated lookup does not.
 
     ``sample`` names a cheaper DataFrame to look for hot keys in, such as the table that ``rows``
     were derived from.
@@ -87,10 +87,9 @@ def skew_join(
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
     if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
         raise TypeError(f"both sides must have the same types in {keys} to hash alike")
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
 
-    hot = find_hot_keys(rows if sample is None else sample, keys)
+    sample = rows if sample is None else sample
+    hot = None if fits_broadcast(lookup) else find_hot_keys(sample, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
     splits = F.when(hot.matches(), hot.splits).otherwise(1)

@@ -72,6 +72,20 @@ def test_the_latest_date_looks_past_an_emptied_partition(spark, notes):
     assert notes.latest_date() == date(2024, 1, 6)
 
 
+def test_a_large_partition_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = session.range(0, 60_000, 1, 8).selectExpr(
+        "string(id) AS key",
+        "IF(id % 100 = 0, DATE '2024-01-31', DATE '2024-02-01') AS written",
+        "'note' AS note",
+    )
+    notes = Warehouse(session, str(tmp_path)).table(NOTES)
+    notes.append(rows)
+    assert len(data_files(notes, 202401)) == 1
+    assert len(data_files(notes, 202402)) >= 4
+
+
 def test_an_append_does_not_commit_the_leftovers_of_a_killed_write(spark, notes):
     before = content(notes)
     finished_task = Path(notes.path, "_temporary/0/task_202407040000_0001_m_000000/month=202402")
