@@ -1,8 +1,10 @@
 """The Spark session that the command line uses, and helpers for running jobs in it."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,7 +37,19 @@ def build_session(
     builder = SparkSession.builder.appName("tapehouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    make_importable_in_tasks(spark)
+    return spark
+
+
+def make_importable_in_tasks(spark: SparkSession) -> None:
+    """Have Python workers look for this library where this process found it, too.
+
+    That is enough on one machine. Other executors need it installed, or sent with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

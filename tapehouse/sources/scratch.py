@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folder = cache(files.application_folder)
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
@@ -46,6 +47,20 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as the query ends.
+
+    Otherwise they stay until a garbage collection, and the steps of a job need their disk at once.
+    """
+    previous = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, previous)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. With ``spark``, hand them to that session.
 
