@@ -11,7 +11,7 @@ from tapehouse.functions.money import AMOUNT_TOTAL, PRICE_CHANGE, percent_change
 from tapehouse.functions.times import MICROS_PER_SECOND, micros_between, time_literal
 from tapehouse.models.trade_marts import account_totals
 from tapehouse.operators.components import connected_components
-from tapehouse.operators.skew import skew_join
+from tapehouse.operators.skew import pair_join, skew_join
 from tapehouse.sources.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def round_trips(trades: DataFrame, within_seconds: int = 300) -> DataFrame:
     """Each buy and sell of the same account, symbol and quantity at most ``within_seconds`` apart.
 
     Time is cut into slots twice that long, so a sell's reach lies in exactly two, and a buy is
-    compared only with the sells that reach its slot.
+    compared only with the sells that reach its slot. A slot is split by its buys times its sells.
     """
     reach = within_seconds * MICROS_PER_SECOND
     shared = ["account_id", "symbol", "quantity"]
@@ -55,7 +55,7 @@ def round_trips(trades: DataFrame, within_seconds: int = 300) -> DataFrame:
     sells = side("sell", F.explode(F.array(last_slot - 1, last_slot)))
     gap = F.col("sell_at") - F.col("buy_at")
     return (
-        skew_join(buys, sells, [*shared, "slot"], "inner", spread_by="buy_trade_id")
+        pair_join(buys, sells, [*shared, "slot"], spread_by=("buy_trade_id", "sell_trade_id"))
         .where(F.abs(gap) <= reach)
         .select(
             "buy_trade_id",

@@ -1,31 +1,30 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.kernels import component_labels
-from tapehouse.operators.skew import rows_per_task, skew_join
+from tapehouse.operators.skew import skew_join
 from tapehouse.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each end of the edges ``(a, b)`` as ``(node, component)``. Nodes are non-null text.
+    """Label each end of the edges ``(a, b)`` as ``(node, component)``. Nodes are never null.
 
     A component is named after one of its nodes. A node with no edge to another gets no row.
 
-    Each step merges nodes into a neighbour picked by hash, which shrinks the graph by a constant
-    factor whatever its shape, so the steps are logarithmic in the size even for a long chain.
-    What is left once it has been counted and fits one task is finished there.
+    Each step merges nodes into a neighbour, until no edge is left. The first picks the smallest
+    neighbour, which finishes the stars and cliques that most graphs of links consist of. The others
+    pick by hash, which shrinks the graph by a constant factor whatever its shape, so the steps are
+    logarithmic in the size even for a long chain.
     """
     steps = []
     edges = _simplified(edges)
-    while edges.count() > rows_per_task(edges.sparkSession):
-        merges = materialize(_choose_neighbours(edges, seed=len(steps)))
+    while not steps or not edges.isEmpty():
+        merges = materialize(_choose_neighbours(edges, step=len(steps)))
         steps.append(merges)
         edges = _simplified(_relabel(edges, merges))
 
-    labels = _label_small_graph(edges)
+    labels = steps.pop().withColumnRenamed("merged_into", "component")
     for merges in reversed(steps):
         labels = materialize(_inherit_labels(merges, labels))
     return labels
@@ -37,11 +36,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a <> b").select(*ends).distinct())
 
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Per node, the one with the lowest hash among itself and its neighbours."""
+def _choose_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Per node, the one that ranks lowest in this step among itself and its neighbours."""
 
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     lower_end = F.least(ranked("a"), ranked("b"))
     return (
@@ -65,13 +65,3 @@ def _inherit_labels(merges: DataFrame, labels: DataFrame) -> DataFrame:
     targets = labels.withColumnRenamed("node", "merged_into")
     joined = skew_join(merges, targets, ["merged_into"], "left", spread_by="node")
     return joined.select("node", F.coalesce("component", "merged_into").alias("component"))
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["a"], graph["b"]]), sort=True)
-        labels = component_labels(len(nodes), ends[: len(graph)], ends[len(graph) :])
-        return pd.DataFrame({"node": nodes, "component": nodes[labels]})
-
-    together = edges.withColumn("graph", F.lit(0)).groupBy("graph")
-    return together.applyInPandas(label, "node string, component string")

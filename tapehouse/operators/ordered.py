@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import join_null_safe
-from tapehouse.operators.skew import find_hot_keys
+from tapehouse.operators.skew import SPLITS, find_hot_keys
 from tapehouse.sources.scratch import materialize, summary_frame
 
 _SLICE = "_slice"
@@ -41,11 +41,12 @@ class OrderedGroups:
         hot = find_hot_keys(rows, keys)
         if hot is None:
             return cls(keys, order, rows, None)
-        is_hot = hot.matches()
-        ranges = rows.where(is_hot).repartitionByRange(hot.splits, *keys, *order)
+        marked, is_hot = hot.with_splits(rows), F.col(SPLITS) > 1
+        hot_rows, others = marked.where(is_hot).drop(SPLITS), marked.where(~is_hot).drop(SPLITS)
+        ranges = hot_rows.repartitionByRange(hot.total_splits, *keys, *order)
         # Range boundaries are sampled anew by every job, so the slice numbers must be stored.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~is_hot), sliced)
+        return cls(keys, order, others, sliced)
 
     def running_sum(self, **values: Column | str) -> Self:
         """Sum from the group's first row through this one."""
@@ -109,8 +110,8 @@ class OrderedGroups:
             *(aggregate(value).alias(_carry(name)) for name, value in values.items())
         )
         carries = _over(summaries, aggregate, slices, {name: name for name in map(_carry, values)})
-        # One row per slice plus one per hot key, and ``find_hot_keys`` bounds both numbers.
-        return join_null_safe(rows, F.broadcast(materialize(carries)), slice_key, "inner")
+        # Once they are stored, Spark knows whether the carries are few enough to broadcast.
+        return join_null_safe(rows, materialize(carries), slice_key, "inner")
 
 
 def with_overall_rank(rows: DataFrame, order: Sequence[Column | str], column: str) -> DataFrame:

@@ -3,25 +3,26 @@
 A sample decides only how work is divided. Every row is processed whichever way it falls.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators.sizes import fits_broadcast
+from tapehouse.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.tapehouse.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
 # A key with just enough rows to be hot is expected this often in the sample.
 _SAMPLED_ROWS_PER_TASK = 200
-# Any key beyond these holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
 # Several splits can hash to one task, so each is only a fraction of a task's rows.
 _SPLITS_PER_TASK = 3
-_MAX_SPLITS = 10_000
+
+SPLITS = "_splits"
+_KEY_HASH = "_key_hash"
 
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -33,35 +34,42 @@ def rows_per_task(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the largest keys, and the number of pieces to split their rows into."""
+    """A stored table with the hash of each hot key and the number of pieces to split it into."""
 
     keys: Sequence[str]
-    hashes: Sequence[int]
-    splits: int
+    table: DataFrame
+    total_splits: int
+
+    def with_splits(self, rows: DataFrame) -> DataFrame:
+        """Add ``SPLITS``: the pieces of each row's key, which is 1 unless the key is hot.
 
-    def matches(self) -> Column:
-        """Whether a row has one of the hot keys. Never null."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        Spark knows the table's size and broadcasts it if it is small. Otherwise this is a plain
+        join of two shuffles, whose large partitions adaptive execution splits.
+        """
+        joined = rows.withColumn(_KEY_HASH, F.xxhash64(*self.keys)).join(
+            self.table, _KEY_HASH, "left"
+        )
+        return joined.withColumn(SPLITS, F.coalesce(SPLITS, F.lit(1))).drop(_KEY_HASH)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Sample the key columns for keys above ``rows_per_task``; null counts as a key."""
+    """Sample the key columns for all keys above ``rows_per_task``; null counts as a key."""
     task_rows = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
-    largest = (
+    tasks = F.col("count") / (task_rows * fraction)
+    hot = (
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys))
+        .groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
         .count()
-        .where(F.col("count") > task_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .where(tasks > 1)
+        .select(_KEY_HASH, F.ceil(_SPLITS_PER_TASK * tasks).cast("int").alias(SPLITS))
     )
-    if not largest:
+    if hot.isEmpty():
         return None
-    hot_rows = sum(count for _, count in largest) / fraction
-    splits = math.ceil(_SPLITS_PER_TASK * hot_rows / task_rows)
-    return HotKeys(keys, [key_hash for key_hash, _ in largest], min(splits, _MAX_SPLITS))
+    # Both sides of a join must see the same keys, which two samples need not give.
+    table = materialize(hot)
+    return HotKeys(keys, table, table.agg(F.sum(SPLITS)).first()[0] or 1)
 
 
 def skew_join(
@@ -92,7 +100,41 @@ def skew_join(
     hot = None if fits_broadcast(lookup) else find_hot_keys(sample, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    splits = F.when(hot.matches(), hot.splits).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), splits))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(SPLITS) - 1))
+    salted = hot.with_splits(rows).withColumn("_salt", F.pmod(F.hash(spread_by), F.col(SPLITS)))
+    replicated = hot.with_splits(lookup).withColumn("_salt", every_salt)
+    return salted.drop(SPLITS).join(replicated.drop(SPLITS), [*keys, "_salt"], how).drop("_salt")
+
+
+def pair_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]
+) -> DataFrame:
+    """An inner join of two large sides that splits each key by the number of pairs it makes.
+
+    A hot key becomes a grid. Each side is dealt along one axis by its ``spread_by`` column and
+    repeated along the other, and the axes are in proportion to the sides, which repeats the fewest
+    rows.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(
+        F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
+    )
+    task_rows = rows_per_task(left.sparkSession)
+    load = F.greatest(F.col("lefts").cast("double") * F.col("rights"), "lefts", "rights")
+    hot = counts.where(load > task_rows)
+    if hot.isEmpty():
+        return left.join(right, list(keys))
+
+    cells = _SPLITS_PER_TASK * load / task_rows
+    ratio = F.greatest("lefts", F.lit(1)) / F.greatest("rights", F.lit(1))
+    height = F.ceil(F.least(F.sqrt(cells * ratio), cells))
+    grids = materialize(hot.select(*keys, height.alias("_row"), F.ceil(cells / height).alias("_col")))
+
+    def placed(side: DataFrame, by: str, dealt: str, repeated: str) -> DataFrame:
+        size = {axis: F.coalesce(axis, F.lit(1)) for axis in (dealt, repeated)}
+        sized = side.join(grids, list(keys), "left").withColumn(dealt, F.pmod(F.hash(by), size[dealt]))
+        return sized.withColumn(repeated, F.explode(F.sequence(F.lit(0), size[repeated] - 1)))
+
+    lefts = placed(left, spread_by[0], "_row", "_col")
+    rights = placed(right, spread_by[1], "_col", "_row")
+    return lefts.join(rights, [*keys, "_row", "_col"]).drop("_row", "_col")

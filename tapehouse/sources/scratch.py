@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -72,6 +72,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a job of many steps, and free all that the steps stored on the way."""
+    path = scratch_path(spark)
+    with scratch_block(spark), short_lived_shuffles(spark):
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def summary_frame(
     spark: SparkSession, rows: Sequence[Sequence[object]], columns: Mapping[str, str]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from tapehouse.operators.keyed import (
 )
 from tapehouse.operators.ordered import OrderedGroups, with_overall_rank
 from tapehouse.operators.sizes import fits_broadcast
-from tapehouse.operators.skew import find_hot_keys, skew_join
+from tapehouse.operators.skew import find_hot_keys, pair_join, skew_join
 from tapehouse.sources.scratch import summary_frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -88,6 +88,27 @@ def test_a_salted_join_spreads_the_hot_key_over_tasks(spark, skewed):
     assert len({row.task for row in tasks if row.key == "hot"}) >= 4
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_every_hot_key_is_split_by_its_own_size(spark):
+    rows = spark.range(1200 * 80 + 400).select(F.expr("least(id div 80, 1200)").alias("key"))
+    splits = find_hot_keys(rows, ["key"]).with_splits(spark.range(1202).toDF("key"))
+    assert dict(splits.collect()) == {**dict.fromkeys(range(1200), 6), 1200: 30, 1201: 1}
+
+
+@pytest.mark.usefixtures("small_tasks", "many_tasks")
+@pytest.mark.parametrize("lefts, rights", [(30, 30), (2, 200), (200, 1)])
+def test_a_pair_join_spreads_a_key_with_many_pairs(spark, lefts, rights):
+    def side(name, count):
+        key = F.when(F.col(name) < count, -1).otherwise(F.col(name) - count)
+        return spark.range(count + 5).toDF(name).withColumn("key", key)
+
+    left, right = side("x", lefts), side("y", rights)
+    joined = pair_join(left, right, ["key"], spread_by=("x", "y"))
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in rows], left.join(right, "key").collect())
+    assert len({row.task for row in rows if row.key == -1}) >= 4
+
+
 def test_only_a_small_lookup_is_broadcast(spark, capsys):
     rows = spark.range(100).withColumn("key", F.col("id") % 3)
     for size, is_small in ((1_000, True), (10**9, False)):
@@ -140,7 +161,7 @@ def test_overall_ranks_run_through_all_tasks(skewed):
 
 
 @pytest.mark.usefixtures("small_tasks")
-def test_components_of_a_graph_too_large_for_one_task(spark):
+def test_components_of_chains_and_stars(spark):
     chain = [f"chain {n}" for n in random.Random(1).sample(range(300), 300)]
     star = [f"star {n}" for n in range(100)]
     edges = [*pairwise(chain), *((star[50], leaf) for leaf in star)]
