@@ -34,6 +34,14 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
+def without_repeats(offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and values of the same rows with each run of equal neighbours cut to one."""
+    is_new = np.concatenate([[True], values[1:] != values[:-1], [True]])
+    is_new[offsets] = True
+    kept = np.flatnonzero(is_new[: len(values)])
+    return kept.searchsorted(offsets), values[kept]
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The rows as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -10,13 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.llm.bm25 import Bm25, write_index
+from tapehouse.llm.examples import is_held_out, labelled_examples
+from tapehouse.llm.html_extraction import extract_main_text
+from tapehouse.llm.jaccard_join import JaccardJoin
 from tapehouse.llm.packing import cut_into_pieces, pack_pieces, shard_count
+from tapehouse.llm.quality_classifier import train_quality_model
+from tapehouse.llm.quality_rules import judge_quality
 from tapehouse.llm.sentence_pieces import decode_pieces, encode_pieces
 from tapehouse.llm.substring_dedup import remove_spans, repeated_spans
 from tapehouse.llm.token_store import read_token_store, write_token_store
 from tapehouse.llm.tokenizing import DocumentEncoder
-from tapehouse.llm.words import single_spaced
-from tapehouse.session import make_importable_in_tasks
+from tapehouse.llm.toxicity import train_toxicity_model
+from tapehouse.llm.words import id_and_text, single_spaced
 from tapehouse.sources.scratch import scratch_path
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -24,11 +30,13 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
 STORE_END_ID = 2
+QUALITY_THRESHOLD = 0.5
+TOXICITY_THRESHOLD = 0.7
+QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of an input folder, in a session whose tasks can run the operators."""
-    make_importable_in_tasks(spark)
+    """One table of an input folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -37,6 +45,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
+def packing_encoder() -> DocumentEncoder:
+    """How documents become the ids of training sequences."""
+    return DocumentEncoder.from_file(tokenizer_path(WORD_TOKENIZER), PACKING_END_ID)
+
+
+def training_examples(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """The examples for a classifier of one label. Held-out documents are never among them."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
+    return labelled_examples(read_table(spark, folder, "documents"), labels, label)
+
+
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and digest of its SentencePiece ids, and of the text they give."""
     model = tokenizer_path(PIECE_MODEL)
@@ -51,9 +70,7 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document: its place in a training sequence, and a checksum of its ids."""
     docs = read_table(spark, folder, "documents")
-    encoder = DocumentEncoder.from_file(tokenizer_path(WORD_TOKENIZER), PACKING_END_ID)
-    pieces = cut_into_pieces(docs, encoder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces, shard_count(docs))
+    return pack_pieces(_with_checksum(cut_into_pieces(docs, packing_encoder())), shard_count(docs))
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,4 +89,54 @@ def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     encoder = DocumentEncoder.from_file(tokenizer_path(WORD_TOKENIZER), STORE_END_ID)
     store = scratch_path(spark)
     write_token_store(read_table(spark, folder, "documents"), encoder, store)
-    return read_token_store(spark, store).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return _with_checksum(read_token_store(spark, store))
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its statistics, and whether they are usual for its language and source."""
+    return judge_quality(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is to be labelled as good text."""
+    model = train_quality_model(training_examples(spark, folder, "quality"))
+    texts = id_and_text(read_table(spark, folder, "documents"))
+    return _decided(texts.withColumn("score", model.score("text")), QUALITY_THRESHOLD)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its family of near copies, by 85% similarity of four-word shingles."""
+    return JaccardJoin(shingle_words=4, percent=85).components(read_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: its article, without the site's menus, adverts and other furniture."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the calibrated probability that it is labelled as toxic."""
+    model = train_toxicity_model(training_examples(spark, folder, "toxic"))
+    return _decided(model.score(read_table(spark, folder, "documents")), TOXICITY_THRESHOLD)
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth document: the ten that BM25 ranks highest for its whole text as a query."""
+    docs, index = read_table(spark, folder, "documents"), scratch_path(spark)
+    write_index(docs, index)
+    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0).selectExpr("doc_id AS query_id", "text")
+    return Bm25().search(spark.read.parquet(index), queries)
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _decided(scored: DataFrame, threshold: float) -> DataFrame:
+    return scored.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )

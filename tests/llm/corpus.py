@@ -36,7 +36,7 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(seed: int, count: int) -> list[str]:
     """Random words of which hardly any run occurs for another seed."""
-    chance = random.Random(seed)
+    chance = random.Random(f"prose {seed}")
     syllables = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
 
     def word() -> str:
@@ -63,3 +63,7 @@ def documents(spark, rows, partitions: int = 3):
     padded = [(*row, None, None)[:4] for row in rows]
     frame = summary_frame(spark, padded, DOCUMENT_COLUMNS).repartition(partitions)
     return frame.selectExpr("*", *(f"'other' AS `{name}`" for name in CLASHING_NAMES))
+
+
+def labels_of(spark, rows):
+    return summary_frame(spark, rows, {"doc_id": "bigint", "label": "int"})
