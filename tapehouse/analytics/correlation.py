@@ -6,22 +6,29 @@ stocks, and one task compares two blocks with a few matrix products. A task's me
 block size, whatever the size of the sector, and only what qualifies leaves the task.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tapehouse.analytics.price_series import collect_series, daily_returns
+from tapehouse.analytics.price_series import by_market_day, collect_series, daily_returns
 from tapehouse.analytics.sectors import stocks_with_sector
 from tapehouse.functions.kernels import component_labels, overlap_correlations, ship_with_tasks
+from tapehouse.operators.calendar import market_calendar
 from tapehouse.operators.components import connected_components
 from tapehouse.operators.skew import skew_join
 from tapehouse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+# A block is compared in strips of this many stocks, which bounds the matrices of a task.
+_STRIP_STOCKS = 1_024
+
 
 @dataclass(frozen=True)
 class LinkRule:
@@ -29,7 +36,7 @@ class LinkRule:
 
     min_correlation: float = 0.8
     min_common_days: int = 60
-    block_size: int = 1_024
+    block_size: int = 8_192
 
 
 def correlated_pairs(
@@ -37,17 +44,18 @@ def correlated_pairs(
 ) -> DataFrame:
     """One row per linked pair, smaller symbol first, with its common days and correlation."""
 
-    def pairs(tile: pa.Table) -> pa.Table:
-        left, right, common_days, correlation = _links(tile, rule)
-        return pa.table(
-            {
-                "a": tile["symbol"].take(left),
-                "b": tile["symbol"].take(right),
-                "sector": tile["sector"].take(left),
-                "common_days": common_days,
-                "correlation": correlation,
-            }
-        )
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.concat_batches(list(batches))
+        for left, right, common_days, correlation in _links(tile, rule):
+            yield pa.record_batch(
+                {
+                    "a": tile["symbol"].take(left),
+                    "b": tile["symbol"].take(right),
+                    "sector": tile["sector"].take(left),
+                    "common_days": common_days,
+                    "correlation": correlation,
+                }
+            )
 
     schema = "a string, b string, sector string, common_days bigint, correlation double"
     return (
@@ -66,9 +74,12 @@ def peer_groups(prices: DataFrame, stocks: DataFrame, rule: LinkRule = LinkRule(
     """
 
     def ties(tile: pa.Table) -> pa.Table:
-        left, right, _, _ = _links(tile, rule)
-        anchors = tile["symbol"].take(component_labels(len(tile), left, right))
-        links = np.bincount(np.concatenate([left, right]), minlength=len(tile))
+        stock_numbers = labels = np.arange(len(tile))
+        links = np.zeros(len(tile), np.int64)
+        for left, right, _, _ in _links(pa.concat_batches(tile.to_batches()), rule):
+            labels = component_labels(len(tile), np.r_[left, stock_numbers], np.r_[right, labels])
+            links += np.bincount(np.r_[left, right], minlength=len(tile))
+        anchors = tile["symbol"].take(labels)
         return pa.table({"a": tile["symbol"], "b": anchors, "links": links}).filter(links > 0)
 
     tiles = _tiles(prices, stocks, rule)
@@ -98,8 +109,8 @@ def _tiles(prices: DataFrame, stocks: DataFrame, rule: LinkRule) -> GroupedData:
         .agg(collect_series(F.col("move")).alias("moves"))
         .where(F.size("moves") >= rule.min_common_days)
         .join(stocks_with_sector(stocks), "symbol")
-        # A series is sent to many tiles, and two plain arrays are a third the size of the pairs.
-        .select("symbol", "sector", "moves.price_date", "moves.value")
+        # A series is sent to many tiles, so it goes without its dates.
+        .withColumn("moves", by_market_day(F.col("moves"), market_calendar(prices), gap=math.nan))
     )
     block_count = F.ceil(F.count("*") / rule.block_size).cast("int")
     sizes = series.groupBy("sector").agg(block_count.alias("blocks"))
@@ -111,21 +122,23 @@ def _tiles(prices: DataFrame, stocks: DataFrame, rule: LinkRule) -> GroupedData:
     )
 
 
-def _links(tile: pa.Table, rule: LinkRule) -> tuple[np.ndarray, ...]:
-    """The linked pairs of a tile: both row numbers, the common days and the correlation."""
-    moves = tile["value"].combine_chunks()
-    days = tile["price_date"].combine_chunks().flatten().dictionary_encode()
-    matrix = np.full((len(tile), len(days.dictionary)), np.nan)
-    cells = moves.value_parent_indices().to_numpy(), days.indices.to_numpy()
-    matrix[cells] = moves.flatten().to_numpy()
+def _links(tile: pa.RecordBatch, rule: LinkRule) -> Iterator[tuple[np.ndarray, ...]]:
+    """The linked pairs of a tile in parts: both row numbers, the common days and the correlation."""
+    matrix = tile["moves"].flatten().to_numpy().reshape(len(tile), -1)
     # Whole numbers near zero keep the matrix products exact; a shift changes no correlation.
-    matrix -= np.round(np.nanmedian(matrix, axis=1, keepdims=True))
+    matrix = matrix - np.round(np.nanmedian(matrix, axis=1, keepdims=True))
+    has_gaps = np.isnan(matrix).any(axis=1)
+
+    def strips(side: np.ndarray) -> Iterator[np.ndarray]:
+        for rows in (np.flatnonzero(side & ~has_gaps), np.flatnonzero(side & has_gaps)):
+            for start in range(0, len(rows), _STRIP_STOCKS):
+                yield rows[start : start + _STRIP_STOCKS]
 
     block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
-    left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-    common_days, correlation = overlap_correlations(matrix[left], matrix[right])
-    linked = (common_days >= rule.min_common_days) & (correlation >= rule.min_correlation)
-    if block[0] == other[0]:
-        linked = np.triu(linked, k=1)
-    rows, cols = np.nonzero(linked)
-    return left[rows], right[cols], common_days[linked], np.minimum(correlation[linked], 1.0)
+    for left, right in product(strips(block <= other), strips(block >= other)):
+        common_days, correlation = overlap_correlations(matrix[left], matrix[right])
+        linked = (common_days >= rule.min_common_days) & (correlation >= rule.min_correlation)
+        if block[0] == other[0]:
+            linked &= left[:, None] < right
+        rows, cols = np.nonzero(linked)
+        yield left[rows], right[cols], common_days[linked], np.minimum(correlation[linked], 1.0)

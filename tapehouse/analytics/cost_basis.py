@@ -43,13 +43,18 @@ def average_cost(trades: DataFrame) -> DataFrame:
 
     The shares held are the running net quantity less its lowest point so far. A sell keeps the
     same fraction of every earlier buy, so what is left of a buy in the end is the product of the
-    fractions kept by later sells: a running sum of their logarithms, taken backwards.
+    fractions kept by later sells: a running sum of their logarithms, taken backwards. The profit
+    is the exact cash flow plus the cost still held, so its error does not grow with the turnover.
     """
     net_before = F.col("net") - F.col("shares")
     removed, price = F.col("removed"), F.col("price")
     cost = F.col("bought") * price.cast("double")
     shares_held = F.sum("bought") - F.sum(removed)
-    cost_held, cost_sold = F.sum(cost * F.exp("log_left")), F.sum(cost * -F.expm1("log_left"))
+    cost_held = F.sum(cost * F.exp("log_left"))
+    # Each buy enters by the smaller of its two parts, and only that part is rounded.
+    mostly_sold = F.col("log_left") < math.log(0.5)
+    exact_part = F.sum((removed - F.when(mostly_sold, F.col("bought")).otherwise(0)) * price)
+    remainder = F.when(mostly_sold, F.exp("log_left")).otherwise(F.expm1("log_left"))
     return (
         _trade_histories(trades)
         .running_sum(net="shares")
@@ -62,7 +67,7 @@ def average_cost(trades: DataFrame) -> DataFrame:
         .agg(
             shares_held.alias("shares_held"),
             F.try_divide(cost_held, shares_held).alias("average_cost"),
-            (F.sum(removed * price).cast("double") - cost_sold).alias("realized_profit"),
+            (exact_part.cast("double") + F.sum(cost * remainder)).alias("realized_profit"),
             (F.sum("sold") - F.sum(removed)).alias("uncovered_quantity"),
         )
     )

@@ -21,15 +21,22 @@ def market_betas(prices: DataFrame, min_observations: int = 30) -> DataFrame:
     mean_return = F.sum("return_pct").cast("decimal(24,4)") / F.count("*")
     market = returns.groupBy("price_date").agg(mean_return.cast("double").alias("market"))
     explained = F.pow(F.covar_pop("own", "market"), 2)
+    r_squared = F.try_divide(explained, F.var_pop("own") * F.var_pop("market"))
+
+    def fitted(usually: Column, if_steady: Column | None) -> Column:
+        # Merged variances of equal values need not come to exactly zero, but their extremes agree.
+        own_varies, market_varies = (F.min(name) < F.max(name) for name in ("own", "market"))
+        return F.when(market_varies, F.when(own_varies, usually).otherwise(if_steady))
+
     return (
         join_by_date(returns, market, "price_date")
         .withColumn("own", F.col("return_pct").cast("double"))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("observations"),
-            F.regr_slope("own", "market").alias("beta"),
-            F.regr_intercept("own", "market").alias("alpha"),
-            F.try_divide(explained, F.var_pop("own") * F.var_pop("market")).alias("r_squared"),
+            fitted(F.regr_slope("own", "market"), F.lit(0.0)).alias("beta"),
+            fitted(F.regr_intercept("own", "market"), F.min("own")).alias("alpha"),
+            fitted(r_squared, None).alias("r_squared"),
         )
         .where(F.col("observations") >= min_observations)
     )

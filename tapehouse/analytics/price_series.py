@@ -51,13 +51,13 @@ def collect_series(value: Column) -> Column:
     return F.collect_list(F.when(value.isNotNull(), entry))
 
 
-def by_market_day(series: Column, calendar: Sequence[date]) -> Column:
-    """A ``collect_series`` as one value per day of the calendar, 0 on the days that it skips."""
-    zeros = F.transform(
+def by_market_day(series: Column, calendar: Sequence[date], gap: float = 0.0) -> Column:
+    """A ``collect_series`` as one value per day of the calendar, ``gap`` on the days it skips."""
+    gaps = F.transform(
         F.array_except(date_array(calendar), series["price_date"]),
-        lambda day: F.struct(day.alias("price_date"), F.lit(0.0).alias("value")),
+        lambda day: F.struct(day.alias("price_date"), F.lit(gap).alias("value")),
     )
-    return F.sort_array(F.concat(series, zeros))["value"]
+    return F.sort_array(F.concat(series, gaps))["value"]
 
 
 def with_market_context(events: DataFrame, time_column: str, prices: DataFrame) -> DataFrame:

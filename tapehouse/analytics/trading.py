@@ -81,15 +81,22 @@ def monthly_rollup(trades: DataFrame, stocks: DataFrame) -> DataFrame:
     finest_level = first_name_where({name: F.grouping(name) == 0 for name in reversed(levels)})
     side, amount = F.col("trade_type"), F.col("total_amount")
     net_buy = F.when(side == "buy", amount).when(side == "sell", -amount)
-    measures = {
+    totals = {
         "total_trades": F.count("*"),
-        "gross_amount": F.zeroifnull(F.sum(amount)),
-        "net_buy_amount": F.zeroifnull(F.sum(net_buy)),
+        "gross_amount": F.sum(amount),
+        "net_buy_amount": F.sum(net_buy),
+    }
+    measures = {
+        "total_trades": F.sum("total_trades"),
+        "gross_amount": F.zeroifnull(F.sum("gross_amount")).cast(AMOUNT_TOTAL),
+        "net_buy_amount": F.zeroifnull(F.sum("net_buy_amount")).cast(AMOUNT_TOTAL),
         "active_accounts": F.count_distinct("account_id"),
     }
+    finest = trades.groupBy(month_start("traded_at").alias("trade_month"), "symbol", "account_id")
+    cells = finest.agg(*(total.alias(name) for name, total in totals.items()))
+    attributes = stocks.select(*levels)
     return (
-        skew_join(trades, stocks.select(*levels), ["symbol"], "left", spread_by="trade_id")
-        .withColumn("trade_month", month_start("traded_at"))
+        skew_join(cells, attributes, ["symbol"], "left", spread_by="account_id", sample=trades)
         .groupingSets([columns[:depth] for depth in range(1, len(columns) + 1)], *columns)
         .agg(
             F.coalesce(finest_level, F.lit("market")).alias("level"),

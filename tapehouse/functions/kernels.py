@@ -32,9 +32,14 @@ def overlap_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarra
     """Pearson correlation of each left row with each right row, on the columns that both have.
 
     NaN marks a missing value. Returns the overlap sizes and the correlations, which are NaN where
-    either row is constant on the overlap.
+    either row is constant on the overlap. Rows without gaps need one full product instead of six.
     """
-    has_x, has_y = np.isfinite(left).astype(float), np.isfinite(right).astype(float).T
+
+    def presence(values: np.ndarray) -> np.ndarray:
+        present = np.isfinite(values)
+        return (present[:1] if present.all() else present).astype(float)
+
+    has_x, has_y = presence(left), presence(right).T
     x, y = np.nan_to_num(left), np.nan_to_num(right).T
     overlap, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
 
@@ -45,7 +50,8 @@ def overlap_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarra
         return variance
 
     spreads = spread(sum_x, (x * x) @ has_y) * spread(sum_y, has_x @ (y * y))
-    return overlap.astype(np.int64), (overlap * (x @ y) - sum_x * sum_y) / np.sqrt(spreads)
+    correlations = (overlap * (x @ y) - sum_x * sum_y) / np.sqrt(spreads)
+    return np.broadcast_to(overlap.astype(np.int64), correlations.shape), correlations
 
 
 def component_labels(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

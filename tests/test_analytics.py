@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -108,6 +109,27 @@ def test_beta_of_a_steady_stock_and_against_a_steady_market(spark):
     assert {tuple(row)[1:] for row in betas} == {(3, None, None, None)}
 
 
+def test_steady_stocks_have_no_fit_however_their_bars_are_spread_over_tasks(spark):
+    close = "IF(id % 101 = 0, 90 + id * 7 % 23, 100 + id % 101 / 100)"
+    prices = spark.range(0, 101 * 180, 1, 7).selectExpr(
+        "string(id % 101) AS symbol",
+        "date_add('2024-01-01', int(id div 101)) AS price_date",
+        "CAST(100 AS decimal(10,2)) AS open_price",
+        f"CAST({close} AS decimal(10,2)) AS close_price",
+    )
+    steady = factors.market_betas(prices).where("symbol <> '0'").collect()
+    assert set(map(tuple, steady)) == {(str(n), 180, 0.0, n / 100, None) for n in range(1, 101)}
+
+
+def test_average_cost_keeps_the_cents_of_a_huge_turnover(spark):
+    rng, history = random.Random(5), []
+    for _ in range(200):
+        shares = 2**31 - rng.randint(1, 999)
+        history += [(side * shares, Decimal(rng.randint(40_000, 50_000)) / 100) for side in (1, -1)]
+    (holding,) = cost_basis.average_cost(as_trades(spark, {"busy": history})).collect()
+    assert holding.realized_profit == float(-sum(shares * price for shares, price in history))
+
+
 @pytest.mark.parametrize("market", ["sample_market", "odd_market"])
 def test_the_leading_factor_equals_a_dense_decomposition(spark, request, market):
     data_dir = request.getfixturevalue(market)
