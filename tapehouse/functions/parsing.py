@@ -1,5 +1,7 @@
 """Strict conversion of text to typed values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,5 +27,11 @@ def parse_text(text: Column, data_type: str) -> Column:
     A bare cast would also take exponents, "NaN", partial dates and zone offsets, which in a feed
     are signs of damage.
     """
-    spelling = _SPELLINGS[data_type.partition("(")[0]]
-    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+    return F.when(is_well_spelt([(text, data_type)]), text.try_cast(data_type))
+
+
+def is_well_spelt(texts: Sequence[tuple[Column, str]]) -> Column:
+    """Whether each text has the spelling of its type, from one match for them all; null for null."""
+    spellings = ";".join(_SPELLINGS[data_type.partition("(")[0]] for _, data_type in texts)
+    parts = [part for text, _ in texts for part in (F.lit(";"), text)]
+    return F.concat(*parts[1:]).rlike(rf"\A{spellings}\z")
