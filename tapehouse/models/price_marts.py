@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.money import PERCENT, PRICE
-from tapehouse.sources.spec import TableSpec
+from tapehouse.sources.spec import IN_ONE_PART, TableSpec
 
 RECENT_DAYS = 30
 
@@ -32,6 +32,7 @@ STOCK_PERFORMANCE = TableSpec(
         "total_volume": "bigint",
     },
     key=("symbol",),
+    partitioning=IN_ONE_PART,
 )
 
 SECTOR_PERFORMANCE = TableSpec(
@@ -50,6 +51,7 @@ SECTOR_PERFORMANCE = TableSpec(
         "avg_volatility_pct": "decimal(20,4)",
     },
     key=("sector", "exchange"),
+    partitioning=IN_ONE_PART,
 )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.functions.money import PRICE, rounded_ratio
-from tapehouse.sources.spec import TableSpec, by_month
+from tapehouse.sources.spec import IN_ONE_PART, TableSpec, by_month
 
 ACCOUNT_SUMMARY = TableSpec(
     layer="mart",
@@ -24,6 +24,7 @@ ACCOUNT_SUMMARY = TableSpec(
         "last_trade_at": "timestamp_ntz",
     },
     key=("account_id",),
+    partitioning=IN_ONE_PART,
 )
 
 DAILY_TRADING = TableSpec(

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapehouse.operators.sizes import fits_broadcast
+
 # Rows are numbered in this many independent lanes, so no task numbers more than a sliver.
 ID_LANES = 65_536
 
@@ -41,6 +43,18 @@ def _top_per_key(rows: DataFrame, keys: Sequence[str], order: Iterable[Column])
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def stored_keys_for(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key columns of ``stored``, or of enough of its rows to look those of ``batch`` up.
+
+    An outer or anti join cannot broadcast the batch, so it would shuffle every stored key. If the
+    batch's keys are small enough, they are broadcast to the scan, which lets only matches through.
+    """
+    wanted = batch.select(*keys)
+    if fits_broadcast(stored.select(*keys)) or not fits_broadcast(wanted):
+        return stored.select(*keys)
+    return stored.select(*keys).join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def insert_if_absent(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -49,8 +63,16 @@ def insert_if_absent(
     The first row by ``order_by`` wins; without an order, rows that share a key must be copies.
     Keys must not be null. Appending the result and asking again gives no rows.
     """
-    candidates = first_per_key(batch, keys, order_by) if order_by else batch.distinct()
-    return candidates.join(target.select(*keys), list(keys), "left_anti")
+    taken = stored_keys_for(target, batch, keys)
+
+    def absent(rows: DataFrame) -> DataFrame:
+        return rows.join(taken, list(keys), "left_anti")
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, keys, order_by) if order_by else rows.distinct()
+
+    # A broadcast join drops re-sent rows before any shuffle. A shuffled one wants hot keys cut first.
+    return firsts(absent(batch)) if fits_broadcast(taken) else absent(firsts(batch))
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

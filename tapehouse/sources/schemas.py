@@ -1,6 +1,6 @@
 """The five raw tables, and the feeds and vendor data that fill them."""
 
-from tapehouse.sources.spec import RawTableSpec, TableSpec, by_month
+from tapehouse.sources.spec import IN_ONE_PART, RawTableSpec, TableSpec, by_month
 
 BAR_KEY = ("symbol", "price_date")
 FETCH_KEY = ("symbol", "fetch_date")
@@ -31,6 +31,7 @@ RAW_STOCKS = RawTableSpec(
         "created_at": "timestamp_ntz",
     },
     key=("symbol",),
+    partitioning=IN_ONE_PART,
     max_lengths={"symbol": 10, "company_name": 100, "sector": 50, "exchange": 20},
     required=("symbol", "company_name"),
 )
@@ -46,6 +47,7 @@ RAW_ACCOUNTS = RawTableSpec(
         "created_at": "timestamp_ntz",
     },
     key=("account_id",),
+    partitioning=IN_ONE_PART,
     max_lengths={"account_id": 20, "user_name": 100, "email": 100, "account_type": 20},
     required=("account_id", "user_name"),
 )

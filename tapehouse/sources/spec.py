@@ -16,7 +16,7 @@ class Partitioning:
     """
 
     name: str
-    column: str
+    column: str | None
     expression: str
     gathers: bool = True
 
@@ -27,26 +27,31 @@ def by_month(column: str) -> Partitioning:
     return Partitioning("month", column, f"coalesce(year({day}) * 100 + month({day}), 0)")
 
 
-def by_day(column: str) -> Partitioning:
-    """Folders such as ``day=20240628``, for tables that are written a day or so at a time."""
+def by_day(column: str, gathers: bool = True) -> Partitioning:
+    """Folders such as ``day=20240628``; undated rows go to ``day=0``."""
     number = f"year({column}) * 10000 + month({column}) * 100 + day({column})"
-    return Partitioning("day", column, f"coalesce({number}, 0)", gathers=False)
+    return Partitioning("day", column, f"coalesce({number}, 0)", gathers)
 
 
-def by_hash(column: str, buckets: int = 8) -> Partitioning:
-    """Folders such as ``bucket=3``, for tables without a date."""
-    return Partitioning("bucket", column, f"CAST(pmod(xxhash64({column}), {buckets}) AS INT)")
+# The one folder ``part=0``, for a table without a date. Spark can swap a folder for a new one that
+# it has written beside it, but not a table's own files.
+IN_ONE_PART = Partitioning("part", None, "0", gathers=False)
 
 
 @dataclass(frozen=True, kw_only=True)
 class TableSpec:
-    """A table's declaration. ``columns`` maps each name to its Spark type, in order."""
+    """A table's declaration. ``columns`` maps each name to its Spark type, in order.
+
+    A table that is ``versioned_by`` a column is updated by appending. Its files may hold a key many
+    times, and the row with the highest version counts.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
+    versioned_by: str | None = None
     file_format: str = "parquet"
     file_options: Mapping[str, str] = field(default_factory=dict)
 

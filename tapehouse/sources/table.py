@@ -7,14 +7,14 @@ one writer at a time, and readers are not isolated from a write in progress.
 import json
 import logging
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.operators.keyed import insert_if_absent, join_null_safe, merge_by_key
+from tapehouse.operators.keyed import insert_if_absent, join_null_safe, last_per_key, merge_by_key
 from tapehouse.sources import files
 from tapehouse.sources.scratch import materialize, summary_frame
 from tapehouse.sources.spec import TableSpec
@@ -67,6 +67,8 @@ class Table:
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if near is not None and self.spec.partitioning:
             rows = self._within(rows, self._partitions_of(self._with_partition(near)))
+        if self.spec.versioned_by:
+            rows = last_per_key(rows, self.spec.key, [self.spec.versioned_by])
         return rows.select(*self.spec.columns)
 
     def read_since(self, earliest: DataFrame) -> DataFrame:
@@ -93,9 +95,19 @@ class Table:
         return None
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table with ``rows``. If computing them fails, the old rows stay."""
-        self._refuse_if_adopted()
-        self._create(materialize(rows) if self.exists() else rows)
+        """Replace the table with ``rows``, which may be derived from it.
+
+        They are written once, beside the old rows, which stay readable until each partition is
+        swapped for its successor at the end.
+        """
+        self._require_changeable()
+        partitions = self._partitions_in(self.path) if self.exists() else set()
+        if not partitions:
+            self._create(materialize(rows) if self.exists() else rows)
+            return
+        before = {partition: self._files_of(partition) for partition in partitions}
+        self._swap_in(self._writer(rows))
+        self._empty(p for p in partitions if self._files_of(p) == before[p])
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the stored files alone."""
@@ -115,9 +127,7 @@ class Table:
         are dropped. Only partitions that lose a row are rewritten, and the rest are appended to.
         The outcome is staged in full before the table changes, for ``recover`` to finish.
         """
-        self._refuse_if_adopted()
-        if not self.spec.partitioning:
-            raise ValueError(f"{self.spec.name} needs a partitioning to be merged into")
+        self._require_changeable()
         if not self.exists():
             self._create(rows)
             return
@@ -127,6 +137,11 @@ class Table:
             self._publish_merge(plan, folder, resumed=False)
             files.create_text(self.spark, f"{folder}/published")
 
+    def remove(self, keys: DataFrame) -> None:
+        """Drop the stored rows that have one of ``keys``, as a merge does."""
+        if self.exists() and not keys.isEmpty():
+            self.merge(self._no_rows(), retired=keys)
+
     def recover(self) -> None:
         """Finish a merge that was staged and then stopped. Call before deriving the next write."""
         for folder in files.children(self.spark, self._merges_path):
@@ -161,12 +176,8 @@ class Table:
 
     def _publish_merge(self, plan: _MergePlan, folder: str, resumed: bool) -> None:
         if plan.rewritten:
-            writer = self._writer(self._scan(f"{folder}/rewritten"), gather=False)
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        # A dynamic overwrite leaves a partition alone if it has no rows for it.
-        for partition in plan.emptied:
-            writer = self._no_rows().write.format(self.spec.file_format).mode("overwrite")
-            writer.save(f"{self.path}/{self.spec.partitioning.name}={partition:d}")
+            self._swap_in(self._writer(self._scan(f"{folder}/rewritten"), gather=False))
+        self._empty(plan.emptied)
         if plan.extended:
             added = self._within(self._scan(f"{folder}/incoming"), plan.extended)
             if resumed:
@@ -174,6 +185,21 @@ class Table:
                 added = join_null_safe(added, stored, self.spec.key, "left_anti")
             self._writer(added, gather=resumed).mode("append").save(self.path)
 
+    def _swap_in(self, writer: DataFrameWriter) -> None:
+        """Replace the partitions that ``writer`` has rows for, and leave the others alone."""
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+
+    def _empty(self, partitions: Iterable[int]) -> None:
+        for partition in partitions:
+            writer = self._no_rows().write.format(self.spec.file_format).mode("overwrite")
+            writer.save(self._partition_path(partition))
+
+    def _files_of(self, partition: int) -> set[str]:
+        return set(files.children(self.spark, self._partition_path(partition)))
+
+    def _partition_path(self, partition: int) -> str:
+        return f"{self.path}/{self.spec.partitioning.name}={partition:d}"
+
     def _stored_near_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows, less those that cannot have one of ``keys`` and are cheap to skip."""
         stored = self._scan(self.path)
@@ -224,6 +250,8 @@ class Table:
     def _within(self, rows: DataFrame, partitions: Collection[int]) -> DataFrame:
         return rows.where(F.col(self.spec.partitioning.name).isin(sorted(partitions)))
 
-    def _refuse_if_adopted(self) -> None:
+    def _require_changeable(self) -> None:
         if self._adopted_path:
             raise ValueError(f"{self.spec.name} has adopted rows, so it can only be appended to")
+        if not self.spec.partitioning:
+            raise ValueError(f"{self.spec.name} has no partitions, so it can only be appended to")

@@ -6,9 +6,9 @@ from pyspark.sql.types import DecimalType
 
 from tapehouse.functions.money import VALUE_TOTAL, rounded_ratio
 from tapehouse.sources.schemas import BAR_PRICES
-from tapehouse.sources.spec import TableSpec, by_month
+from tapehouse.sources.spec import TableSpec, by_day
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.streaming.runner import Fold, drain
+from tapehouse.streaming.runner import Fold, drain_into
 
 CANDLE_LENGTH = "5 minutes"
 
@@ -35,7 +35,7 @@ CANDLES = TableSpec(
         "batch_id": "bigint",
     },
     key=("symbol", "window_start"),
-    partitioning=by_month("window_start"),
+    partitioning=by_day("window_start"),
 )
 
 
@@ -86,4 +86,4 @@ def combine_candles(parts: DataFrame) -> DataFrame:
 def maintain_candles(warehouse: Warehouse, trades: DataFrame) -> None:
     """Keep ``CANDLES`` equal to ``candles`` over all trades streamed so far."""
     table = warehouse.table(CANDLES)
-    drain(warehouse, CANDLES.name, trades, Fold(table, candles, combine_candles))
+    drain_into(warehouse, table, trades, Fold(table, candles, combine_candles))

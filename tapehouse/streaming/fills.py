@@ -2,18 +2,19 @@
 
 Spark's outer stream join needs a watermark, which would drop late rows. Instead both streams feed
 one query. A trade is added to its order's stored totals, or waits in a table if the order has not
-arrived, so the state is the result itself and the few trades that overtook their order.
+arrived, so the state is the result itself and the few trades that are ahead of their order.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.operators.keyed import stored_keys_for
 from tapehouse.operators.skew import skew_join
 from tapehouse.sources.scratch import materialize
-from tapehouse.sources.spec import TableSpec, by_month
+from tapehouse.sources.spec import TableSpec, by_day
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.streaming.runner import drain, is_applied
+from tapehouse.streaming.runner import drain_into, is_applied
 
 FILL_WINDOW = "INTERVAL 1 HOUR"
 
@@ -28,7 +29,7 @@ ORDER_FILLS = TableSpec(
     name="order_fills",
     columns={**FILL_COLUMNS, "batch_id": "bigint"},
     key=("order_id", "created_at"),
-    partitioning=by_month("created_at"),
+    partitioning=by_day("created_at"),
 )
 
 WAITING_TRADES = TableSpec(
@@ -36,7 +37,7 @@ WAITING_TRADES = TableSpec(
     name="waiting_trades",
     columns={**_TRADE, "batch_id": "bigint"},
     key=("trade_id",),
-    partitioning=by_month("traded_at"),
+    partitioning=by_day("traded_at"),
 )
 
 
@@ -50,12 +51,13 @@ def maintain_order_fills(warehouse: Warehouse, orders: DataFrame, trades: DataFr
     def match(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(results, batch_id):
             _match_batch(results, waiting, batch, batch_id)
+        waiting.remove(_claimed_trades(waiting, batch, batch_id))
 
     counted = "order_id IS NOT NULL AND quantity > 0"
     placed = orders.where(counted).select(*_ORDER)
     executed = trades.where(counted).withColumnRenamed("quantity", "shares").select(*_TRADE)
     both = placed.unionByName(executed, allowMissingColumns=True)
-    drain(warehouse, ORDER_FILLS.name, both, match)
+    drain_into(warehouse, results, both, match)
 
 
 def _match_batch(results: Table, waiting: Table, batch: DataFrame, batch_id: int) -> None:
@@ -70,23 +72,29 @@ def _match_batch(results: Table, waiting: Table, batch: DataFrame, batch_id: int
         stored = results.read(near=new_trades.select(placed_between)).select(*_ORDER, *_TOTALS)
         traded_again = stored.join(new_trades.select("order_id").distinct(), "order_id")
         orders = materialize(traded_again.unionByName(new_orders, allowMissingColumns=True))
-
-        filled_between = F.explode(F.array(created_at, created_at + window)).alias("traded_at")
-        # A repeated batch must not find its own trades among the waiting ones.
-        early = waiting.read(near=new_orders.select(filled_between))
-        early = early.where(F.col("batch_id") < batch_id).select(*_TRADE)
-        claimed = skew_join(early, new_orders, ["order_id"], "left_semi", spread_by="trade_id")
-        trades = new_trades.unionByName(claimed)
+        trades = new_trades.unionByName(_claimed_trades(waiting, batch, batch_id))
 
     matched = materialize(
         skew_join(trades, orders.select(*_ORDER), ["order_id"], "left", spread_by="trade_id")
     )
     fills = matched.where(traded_at.between(created_at, created_at + window))
+    # A trade long after its order is unmatched too, but has nothing to wait for.
+    unmatched = matched.where(created_at.isNull())
+    long_placed = stored_keys_for(results.read(), unmatched, ["order_id"])
+    early = skew_join(unmatched, long_placed, ["order_id"], "left_anti", spread_by="trade_id")
     # The results are written last, because they are what marks the batch as applied.
-    waiting.insert_new(matched.where(created_at.isNull()).withColumn("batch_id", F.lit(batch_id)))
+    waiting.insert_new(early.withColumn("batch_id", F.lit(batch_id)))
     results.merge(_add_fills(orders, fills).withColumn("batch_id", F.lit(batch_id)))
 
 
+def _claimed_trades(waiting: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The waiting trades whose order is in the batch, whether or not they count as its fills."""
+    new_orders = batch.where("created_at IS NOT NULL").select("order_id")
+    # A repeated batch must not find its own trades among the waiting ones.
+    early = waiting.read().where(F.col("batch_id") < batch_id).select(*_TRADE)
+    return skew_join(early, new_orders, ["order_id"], "left_semi", spread_by="trade_id")
+
+
 def _add_fills(orders: DataFrame, fills: DataFrame) -> DataFrame:
     """Add fills to whatever totals their orders have so far, and name each order's state."""
     additions = fills.select(

@@ -1,7 +1,7 @@
 """Live counterparts of the marts, built from the same aggregates as the batch ones.
 
 Totals per account or symbol do not grow with time, so they live in Spark's state store, and each
-batch upserts the finished rows of the keys it touched.
+batch appends the finished rows of the keys it touched.
 """
 
 from dataclasses import replace
@@ -16,12 +16,16 @@ from tapehouse.models.staging import stg_daily_prices
 from tapehouse.models.trade_marts import ACCOUNT_SUMMARY, DAILY_TRADING
 from tapehouse.sources.schemas import RAW_TRADES
 from tapehouse.sources.scratch import summary_frame
-from tapehouse.sources.spec import TableSpec, by_hash
+from tapehouse.sources.spec import IN_ONE_PART, TableSpec, by_day
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.streaming.runner import Fold, drain, upsert_totals
+from tapehouse.streaming.runner import Fold, drain_into, upsert_totals
 
 LIVE_ACCOUNT_SUMMARY = replace(
-    ACCOUNT_SUMMARY, layer="live", name="account_summary", partitioning=by_hash("account_id")
+    ACCOUNT_SUMMARY,
+    layer="live",
+    name="account_summary",
+    columns={**ACCOUNT_SUMMARY.columns, "batch_id": "bigint"},
+    versioned_by="batch_id",
 )
 
 LIVE_DAILY_TRADING = replace(
@@ -34,6 +38,7 @@ LIVE_DAILY_TRADING = replace(
         "priced_trades": "bigint",
         "batch_id": "bigint",
     },
+    partitioning=by_day("trade_date"),
 )
 
 LIVE_STOCK_SNAPSHOT = TableSpec(
@@ -49,9 +54,11 @@ LIVE_STOCK_SNAPSHOT = TableSpec(
         "all_time_high": "decimal(10,2)",
         "all_time_low": "decimal(10,2)",
         "total_volume": "bigint",
+        "batch_id": "bigint",
     },
     key=("symbol",),
-    partitioning=by_hash("symbol"),
+    partitioning=IN_ONE_PART,
+    versioned_by="batch_id",
 )
 
 
@@ -63,7 +70,7 @@ def maintain_account_summary(warehouse: Warehouse, trades: DataFrame, accounts:
 
     idle = accounts.join(table.read(), "account_id", "left_anti")
     no_trades = summary_frame(warehouse.spark, [], RAW_TRADES.columns)
-    table.append(trade_marts.mart_account_summary(idle, no_trades))
+    table.append(trade_marts.mart_account_summary(idle, no_trades).withColumn("batch_id", F.lit(-1)))
 
 
 def maintain_stock_snapshot(warehouse: Warehouse, bars: DataFrame) -> None:
@@ -85,4 +92,4 @@ def maintain_daily_trading(warehouse: Warehouse, trades: DataFrame, stocks: Data
         sums = (F.sum(name).alias(name) for name in totals.columns if name not in key)
         return trade_marts.join_stock_attributes(totals.groupBy(*key).agg(*sums), stocks)
 
-    drain(warehouse, table.spec.name, trades, Fold(table, trade_marts.daily_totals, add_up))
+    drain_into(warehouse, table, trades, Fold(table, trade_marts.daily_totals, add_up))

@@ -62,7 +62,7 @@ def stream_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     marts.maintain_account_summary(warehouse, data.stream(RAW_TRADES), data.accounts)
-    return warehouse.read(marts.LIVE_ACCOUNT_SUMMARY)
+    return warehouse.read(marts.LIVE_ACCOUNT_SUMMARY).drop("batch_id")
 
 
 def stream_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, data = Warehouse.scratch(spark), InputFolder(spark, data_dir)
     marts.maintain_stock_snapshot(warehouse, data.stream(RAW_DAILY_PRICES))
-    return warehouse.read(marts.LIVE_STOCK_SNAPSHOT)
+    return warehouse.read(marts.LIVE_STOCK_SNAPSHOT).drop("batch_id")
 
 
 def stream_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running a stream into a stored table so that each row counts exactly once."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import join_null_safe
+from tapehouse.sources import files
 from tapehouse.sources.scratch import materialize, scratch_block
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+BATCHES_PER_COMPACTION = 100
+
 
 def drain(
     warehouse: Warehouse,
@@ -42,19 +46,49 @@ def drain(
     query.awaitTermination()
 
 
+def drain_into(
+    warehouse: Warehouse,
+    table: Table,
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], object],
+    output_mode: str = "append",
+) -> None:
+    """``drain`` for a table that counts on batch numbers, which only one checkpoint can give.
+
+    The table notes the id of the stream that started it. A stream with a new checkpoint would
+    number its batches from 0 again and have them taken for applied, so it is refused.
+    """
+    name, notes = table.spec.name, f"{table.path}.streams"
+
+    def apply_if_owner(batch: DataFrame, batch_id: int) -> None:
+        metadata = files.read_text(table.spark, f"{warehouse.checkpoint_path(name)}/metadata")
+        note = f"{notes}/{json.loads(metadata)['id']}"
+        if not files.exists(table.spark, note):
+            if table.exists():
+                raise RuntimeError(f"the checkpoint of {name} is not the one that filled its table")
+            files.create_text(table.spark, note)
+        apply_batch(batch, batch_id)
+
+    drain(warehouse, name, stream, apply_if_owner, output_mode)
+
+
 def upsert_totals(
     warehouse: Warehouse, table: Table, totals: DataFrame, finish: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """``drain`` a streaming aggregate, merging ``finish`` of each batch's changed totals.
+    """Drain a streaming aggregate into a table that is versioned by ``batch_id``.
 
-    The state store holds whole totals, so merging a repeated batch again does no harm.
+    A batch appends ``finish`` of just the totals that it changed, and now and then one drops the
+    superseded rows. The state store holds whole totals, so a repeated batch does no harm.
     """
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        # A stateful query's own session has adaptive execution off, which the merge relies on.
-        table.merge(finish(materialize(changed, warehouse.spark)))
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        # A stateful query's own session has adaptive execution off, which the joins rely on.
+        rows = finish(materialize(changed, warehouse.spark))
+        table.append(rows.withColumn("batch_id", F.lit(batch_id)))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            table.merge(table.read())
 
-    drain(warehouse, table.spec.name, totals, upsert, "update")
+    drain_into(warehouse, table, totals, upsert, "update")
 
 
 def is_applied(table: Table, batch_id: int) -> bool:

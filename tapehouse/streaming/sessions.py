@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.money import VALUE_TOTAL
-from tapehouse.sources.spec import TableSpec, by_month
+from tapehouse.sources.spec import TableSpec, by_day
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.streaming.runner import Fold, drain
+from tapehouse.streaming.runner import Fold, drain_into
 
 # A pause of exactly this length does not yet end a session.
 LONGEST_PAUSE = "30 minutes"
@@ -26,7 +26,7 @@ SESSIONS = TableSpec(
         "batch_id": "bigint",
     },
     key=("account_id", "session_end"),
-    partitioning=by_month("session_end"),
+    partitioning=by_day("session_end"),
 )
 
 
@@ -72,18 +72,30 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
 def maintain_sessions(warehouse: Warehouse, orders: DataFrame) -> None:
     """Keep ``SESSIONS`` current. A late order may extend a stored session, or join two."""
     fold = Fold(warehouse.table(SESSIONS), session_pieces, join_pieces, _sessions_within_reach)
-    drain(warehouse, SESSIONS.name, orders, fold)
+    drain_into(warehouse, fold.table, orders, fold)
 
 
 def _sessions_within_reach(sessions: Table, pieces: DataFrame) -> DataFrame:
-    reach = pieces.groupBy("account_id").agg(
-        (F.min("session_start") - _pause()).alias("earliest"),
-        (F.max("session_end") + _pause()).alias("latest"),
+    """The stored sessions within a pause of a new piece, compared by account and day."""
+
+    def days(first: str, last: str) -> Column:
+        return F.explode(F.sequence(F.col(first).cast("date"), F.col(last).cast("date")))
+
+    reach = pieces.select(
+        F.col("account_id").alias("ordering_account"),
+        (F.col("session_start") - _pause()).alias("earliest"),
+        (F.col("session_end") + _pause()).alias("latest"),
+    )
+    stored = sessions.read_since(reach.withColumnRenamed("earliest", "session_end"))
+    touches = F.expr(
+        "account_id = ordering_account AND day = reached_day "
+        "AND session_end >= earliest AND session_start <= latest"
     )
     return (
-        sessions.read_since(reach.withColumnRenamed("earliest", "session_end"))
-        .join(reach, "account_id")
-        .where("session_end >= earliest AND session_start <= latest")
+        stored.withColumn("day", days("session_start", "session_end"))
+        .join(reach.withColumn("reached_day", days("earliest", "latest")), touches, "left_semi")
+        .drop("day")
+        .distinct()
     )
 
 

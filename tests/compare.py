@@ -18,6 +18,10 @@ def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A small DataFrame's rows as tuples, in a fixed order."""
     return _in_order(tuple(row) for row in frame.collect())

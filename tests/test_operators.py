@@ -16,8 +16,8 @@ from tapehouse.operators.keyed import (
 from tapehouse.operators.ordered import OrderedGroups, with_overall_rank
 from tapehouse.operators.sizes import fits_broadcast
 from tapehouse.operators.skew import find_hot_keys, pair_join, skew_join
-from tapehouse.sources.scratch import summary_frame
-from tests.compare import assert_same_rows, rows_of
+from tapehouse.sources.scratch import materialize, summary_frame
+from tests.compare import assert_same_rows, physical_plan, rows_of
 
 PAIRS = {"key": "string", "value": "bigint"}
 
@@ -58,6 +58,18 @@ def test_merge_by_key_matches_null_keys(spark):
     assert_same_rows(merged, [("kept", 1), ("replaced", 2), ("new", 2), (None, 2)])
 
 
+@pytest.mark.parametrize("threshold, scan_is_shuffled", [("20k", False), ("-1", True)])
+def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, threshold, scan_is_shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    stored = materialize(session.range(100_000))
+    added = insert_if_absent(stored, session.range(99_998, 100_002), ["id"])
+    steps = physical_plan(added).partition("FileScan")[0].splitlines()
+    above_scan = [step for step in steps if "Exchange" in step or "Join" in step][-1]
+    assert ("Exchange" in above_scan) == scan_is_shuffled
+    assert rows_of(added) == [(100_000,), (100_001,)]
+
+
 def test_surrogate_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
     numbered = [
         rows_of(with_surrogate_id(spark.range(0, 5000, 1, parts), ["id"], "new_id", above=2**40))

@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the arrival order, batch boundaries and stops."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from tapehouse.sources.inputs import InputFolder
 from tapehouse.sources.schemas import RAW_DAILY_PRICES, RAW_ORDERS, RAW_TRADES
 from tapehouse.sources.table import Table
 from tapehouse.sql_text import sql_text
-from tapehouse.streaming import candles, fills, loads, marts, sessions
+from tapehouse.streaming import candles, fills, loads, marts, runner, sessions
 from tests.builders import LOADED_AT, land
 from tests.compare import assert_matches_sql, rows_of
 from tests.faults import stopped_at
@@ -68,15 +69,17 @@ def test_daily_trading(warehouse, landing, market, deliver):
 
 def test_account_summary(warehouse, landing, market, deliver):
     trades = landing.stream(RAW_TRADES)
-    deliver(lambda: marts.maintain_account_summary(warehouse, trades, market.accounts), RAW_TRADES)
-    summary = warehouse.read(marts.LIVE_ACCOUNT_SUMMARY)
+    job = partial(marts.maintain_account_summary, warehouse, trades, market.accounts)
+    deliver(job, RAW_TRADES, last_write=(Table, "append"))
+    summary = warehouse.read(marts.LIVE_ACCOUNT_SUMMARY).drop("batch_id")
     assert_matches_sql(summary, market.path, sql_text("mart_account_summary"))
 
 
 def test_stock_snapshot(warehouse, landing, market, deliver):
     bars = landing.stream(RAW_DAILY_PRICES)
-    deliver(lambda: marts.maintain_stock_snapshot(warehouse, bars), RAW_DAILY_PRICES)
-    snapshot = warehouse.read(marts.LIVE_STOCK_SNAPSHOT)
+    job = partial(marts.maintain_stock_snapshot, warehouse, bars)
+    deliver(job, RAW_DAILY_PRICES, last_write=(Table, "append"))
+    snapshot = warehouse.read(marts.LIVE_STOCK_SNAPSHOT).drop("batch_id")
     assert_matches_sql(snapshot, market.path, sql_text("stream_stock_snapshot"))
 
 
@@ -105,6 +108,7 @@ def test_a_trade_waits_for_its_order_and_counts_once(warehouse, landing):
     arrive(RAW_ORDERS, order_id="ORD0", created_at="2024-01-31 09:00:00")
     arrive(RAW_TRADES, trade_id="early", traded_at="2024-02-01 00:10:00")
     assert run() == [("ORD0", 0, "unfilled")]
+    assert rows_of(warehouse.read(fills.WAITING_TRADES).select("trade_id")) == [("early",)]
 
     arrive(RAW_ORDERS, quantity=10, created_at="2024-01-31 23:30:00")
     with stopped_at(Table, "merge"):
@@ -113,8 +117,9 @@ def test_a_trade_waits_for_its_order_and_counts_once(warehouse, landing):
 
     arrive(RAW_TRADES, trade_id="just in time", traded_at="2024-02-01 00:30:00")
     arrive(RAW_TRADES, trade_id="too late", traded_at="2024-02-01 00:30:01")
+    arrive(RAW_TRADES, trade_id="days late", traded_at="2024-02-09 12:00:00")
     assert run()[1] == ("ORD1", 2, "filled")
-    assert rows_of(warehouse.read(fills.WAITING_TRADES).select("trade_id")) == [("early",)]
+    assert warehouse.read(fills.WAITING_TRADES).isEmpty()
 
 
 def test_sessions(warehouse, landing, market, deliver):
@@ -168,10 +173,60 @@ def test_a_late_order_joins_two_sessions_across_a_month_end(warehouse, landing):
     assert rows_of(spans) == [("2024-01-31 23:20:00", "2024-02-01 00:20:00", 3)]
 
 
-def test_a_lost_checkpoint_is_reported_and_nothing_is_counted_again(warehouse, landing):
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_a_lost_checkpoint_is_reported_and_nothing_is_counted_again(
+    warehouse, landing, files_per_batch
+):
     land_orders(landing, "2024-01-31 10:00:00", "2024-01-31 10:01:00")
-    sessions.maintain_sessions(warehouse, landing.stream(RAW_ORDERS, files_per_batch=1))
+    sessions.maintain_sessions(warehouse, landing.stream(RAW_ORDERS, files_per_batch))
     shutil.rmtree(warehouse.checkpoint_path(sessions.SESSIONS.name))
     with pytest.raises(Exception, match="checkpoint of trading_sessions"):
         sessions.maintain_sessions(warehouse, landing.stream(RAW_ORDERS))
     assert warehouse.read(sessions.SESSIONS).first().total_orders == 2
+
+
+def rows_in_live_files(warehouse) -> dict[Path, int]:
+    paths = Path(warehouse.root, "live").glob("*/*=*/*.parquet")
+    return {path: pq.read_metadata(path).num_rows for path in paths}
+
+
+def land_activity(landing: InputFolder, days, keys, time: str) -> None:
+    """An order and its trade for each day and key, the key being both account and symbol."""
+    cells = [(f"{day} {key}", f"K{key}", f"2024-03-{day:02} {time}") for day in days for key in keys]
+    folder = Path(landing.path)
+    land(folder, RAW_ORDERS, [(n + at, k, k, "buy", 5, 1, "filled", at) for n, k, at in cells])
+    land(folder, RAW_TRADES, [(n + at, n + at, k, k, "buy", 5, 1, 5, at) for n, k, at in cells])
+
+
+@pytest.mark.parametrize(
+    "job, rows_written",
+    [("accounts", 1), ("daily", 20), ("candles", 20), ("fills", 2), ("sessions", 20)],
+)
+def test_a_small_batch_writes_only_its_keys_or_days(warehouse, landing, job, rows_written):
+    land(Path(landing.path), schemas.RAW_ACCOUNTS, [(f"K{key}", "name") for key in range(10)])
+    land(Path(landing.path), schemas.RAW_STOCKS, [])
+    orders, trades = landing.stream(RAW_ORDERS), landing.stream(RAW_TRADES)
+    run = {
+        "accounts": partial(marts.maintain_account_summary, warehouse, trades, landing.accounts),
+        "daily": partial(marts.maintain_daily_trading, warehouse, trades, landing.stocks),
+        "candles": partial(candles.maintain_candles, warehouse, trades),
+        "fills": partial(fills.maintain_order_fills, warehouse, orders, trades),
+        "sessions": partial(sessions.maintain_sessions, warehouse, orders),
+    }[job]
+    land_activity(landing, range(1, 21), range(10), "10:00:00")
+    run()
+    before = rows_in_live_files(warehouse)
+    land_activity(landing, [2, 19], [3], "10:01:00")
+    run()
+    after = rows_in_live_files(warehouse)
+    assert sum(after[path] for path in after.keys() - before.keys()) == rows_written
+
+
+def test_compaction_leaves_only_the_newest_row_of_each_key(warehouse, landing, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    for day, symbol in enumerate("ABA", 1):
+        land(Path(landing.path), RAW_DAILY_PRICES, [(day, symbol, f"2024-03-0{day}")])
+    marts.maintain_stock_snapshot(warehouse, landing.stream(RAW_DAILY_PRICES, files_per_batch=1))
+    snapshot = warehouse.read(marts.LIVE_STOCK_SNAPSHOT).select("symbol", "total_days")
+    assert rows_of(snapshot) == [("A", 2), ("B", 1)]
+    assert sum(rows_in_live_files(warehouse).values()) == 2

@@ -1,6 +1,7 @@
 """Stored tables: merging, recovering from stops, adopting inputs, and scratch space."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -13,7 +14,7 @@ from tapehouse.session import run_together
 from tapehouse.sources import files
 from tapehouse.sources.schemas import RAW_STOCKS
 from tapehouse.sources.scratch import materialize, scratch_block, shared_folder
-from tapehouse.sources.spec import TableSpec, by_month
+from tapehouse.sources.spec import IN_ONE_PART, TableSpec, by_month
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse, open_raw_tables
 from tests.builders import frame, land, store
@@ -95,7 +96,10 @@ def test_an_append_does_not_commit_the_leftovers_of_a_killed_write(spark, notes)
     assert content(notes) == [*before, "d new"]
 
 
-def test_an_overwrite_that_fails_keeps_the_old_rows(spark, notes):
+@pytest.mark.parametrize("partitioning", [NOTES.partitioning, IN_ONE_PART], ids=["months", "whole"])
+def test_an_overwrite_that_fails_while_writing_keeps_the_old_rows(spark, warehouse, partitioning):
+    notes = warehouse.table(replace(NOTES, partitioning=partitioning))
+    notes.overwrite(frame(spark, NOTES, STORED))
     before, batch = content(notes), frame(spark, NOTES, BATCH)
     failing = batch.repartition(2).withColumn("note", F.raise_error("no good").cast("string"))
     with pytest.raises(PySparkException, match="no good"):
@@ -103,6 +107,10 @@ def test_an_overwrite_that_fails_keeps_the_old_rows(spark, notes):
     assert content(notes) == before
     notes.overwrite(batch)
     assert content(notes) == ["a new", "d new", "e new"]
+    notes.overwrite(notes.read().where("key > 'a'"))
+    assert content(notes) == ["d new", "e new"]
+    notes.overwrite(batch.limit(0))
+    assert content(notes) == []
 
 
 def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, notes):
