@@ -5,7 +5,6 @@ A sample decides only how work is divided. Every row is processed whichever way
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
