@@ -31,7 +31,9 @@ HASH_BITS = 18
 # The hashed features, and then the bias.
 DIMENSION = 2**HASH_BITS + 1
 
+# A learner holds the vectors of about this many examples, or fewer if they are long.
 EXAMPLES_PER_LEARNER = 2_500
+_TEXT_BYTES_PER_LEARNER = 16 * 1024**2
 
 # The class of each byte in a word's shape. Bytes beyond ASCII count as small letters.
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint8)
@@ -110,7 +112,9 @@ def train_quality_model(
     In each epoch every learner, a task, makes ``passes`` over its share of the examples from the
     common state, and Spark averages their changes. Without examples every text scores 0.5.
     """
-    learners = max(1, math.ceil(examples.count() / EXAMPLES_PER_LEARNER))
+    text_bytes = F.sum(F.octet_length("text"))
+    load = F.greatest(F.count("*") / EXAMPLES_PER_LEARNER, text_bytes / _TEXT_BYTES_PER_LEARNER)
+    learners = max(1, math.ceil(examples.agg(load).first()[0]))
     shares = examples.withColumn("learner", F.pmod("draw", F.lit(learners))).groupBy("learner")
     state = np.zeros((2, DIMENSION))
 

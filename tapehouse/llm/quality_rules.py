@@ -57,7 +57,7 @@ def keep_ordinary(
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, outlier_rate, min_group_points).where("NOT kept")
     same_row = [docs["doc_id"].eqNullSafe(rejected["doc_id"]), _row_hash(docs) == rejected.point_id]
-    return docs.join(rejected, same_row, "left_anti")
+    return docs.join(rejected.hint("shuffle_hash"), same_row, "left_anti")
 
 
 def _verdicts(docs: DataFrame, outlier_rate: float, min_group_points: int) -> DataFrame:
