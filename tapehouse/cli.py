@@ -11,24 +11,28 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.ingest import archive, feeds, prices, replay
+from tapehouse.ingest import archive, feeds, fetch_files, prices, replay
 from tapehouse.models import price_fact
-from tapehouse.models.catalog import MODELS, Catalog, select_models
+from tapehouse.models.account_history import track_account_changes
+from tapehouse.models.catalog import MODELS, Catalog, models_in, select_models
 from tapehouse.models.core import PRICE_FACT
 from tapehouse.models.late_trades import merge_late_trades
 from tapehouse.named_queries import named_queries
 from tapehouse.plans.build import build_and_test
+from tapehouse.plans.diagnosis import review_archive, store_offending_rows
 from tapehouse.plans.refresh import refresh_warehouse, run_daily, stored_totals
+from tapehouse.plans.repair import moved_rows, repair_warehouse
 from tapehouse.quality.freshness import raw_table_freshness
 from tapehouse.quality.report import quality_report
 from tapehouse.session import build_session
 from tapehouse.sources import schemas
 from tapehouse.sources.inputs import InputFolder
 from tapehouse.sources.spec import TableSpec
+from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
 from tapehouse.streaming import candles, fills, loads, marts, sessions
 
-SHOWN_ROWS = 200
+PREVIEW_ROWS = 200
 
 STREAMS = (
     "prices",
@@ -42,66 +46,124 @@ STREAMS = (
 )
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _show(summary: DataFrame) -> None:
+    """Print all of a summary that has a row per model, check, day or kind of outcome."""
+    summary.show(max(summary.count(), 1), truncate=False)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> bool:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        _show(rows)
+        rows.show(PREVIEW_ROWS, truncate=False)
     return True
 
 
+def _announce(report: Table, rows: DataFrame, *by: str) -> bool:
+    """Print the totals of some rows of a stored report, and where they are. True if there are none."""
+    count = rows.count()
+    if count:
+        _show(rows.groupBy(*by).count().orderBy(*by))
+        print(f"{count} row(s) in {report.path}")
+    return count == 0
+
+
+def _announce_failures(warehouse: Warehouse, payloads: DataFrame) -> bool:
+    report = warehouse.table(prices.FAILED_FETCHES)
+    return _announce(report, report.read(near=payloads), "fetch_date", "failed_stage")
+
+
 def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
     payloads = InputFolder(spark, args.inputs).payloads
     return payloads.where(F.col("fetch_date") == args.fetch_date) if args.fetch_date else payloads
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> bool:
-    """Start a warehouse from the raw tables of an input folder, without copying them."""
-    Warehouse(spark, args.warehouse).adopt(args.inputs)
+    """Start a warehouse from the raw tables of an input folder, read in place or copied."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.copy:
+        warehouse.copy_from(args.inputs)
+    else:
+        warehouse.adopt(args.inputs)
     return True
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> bool:
-    """Archive and load the vendor's responses, then list the symbols that failed."""
-    warehouse = Warehouse(spark, args.warehouse)
+    """Archive and load the vendor's responses, then store the list of symbols that failed."""
+    warehouse, payloads = Warehouse(spark, args.warehouse), _payloads(spark, args)
     if args.init:
         all_feeds = InputFolder(spark, args.inputs).feeds
         outcomes = feeds.load_reference_data(warehouse, all_feeds, args.loaded_at)
         _show(outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"))
-    report = prices.ingest_prices(warehouse, _payloads(spark, args), args.loaded_at)
-    failed = report.where("failed_stage IS NOT NULL")
-    if failed.isEmpty():
-        return True
-    _show(failed.orderBy("fetch_date", "symbol"))
-    return False
+    prices.store_failures(warehouse, prices.ingest_prices(warehouse, payloads, args.loaded_at))
+    return _announce_failures(warehouse, payloads)
 
 
 def _fallback(spark: SparkSession, args: Namespace) -> bool:
     """Load one day's responses, using the bar archive for stocks that the vendor failed."""
     warehouse, payloads = Warehouse(spark, args.warehouse), _payloads(spark, args)
-    archived = warehouse.read(archive.BAR_ARCHIVE)
-    loaded = replay.load_with_fallback(warehouse, payloads, archived, args.loaded_at)
+    loaded = replay.load_with_fallback(warehouse, payloads, None, args.loaded_at)
+    _announce_failures(warehouse, payloads)
     _show(loaded.groupBy("source").agg(F.count("*").alias("stocks"), F.sum("bars_added")))
     return loaded.where("source = 'none'").isEmpty()
 
 
 def _replay(spark: SparkSession, args: Namespace) -> bool:
-    """Add the bars that the raw price table lacks from an archive."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if not args.files:
-        added = replay.replay_archive(warehouse, args.format)
-    elif args.format == "json":
-        added = replay.replay_payloads(warehouse, archive.read_payload_files(spark, args.files))
-    else:
-        added = replay.replay_bars(warehouse, archive.read_bar_files(spark, args.files))
+    """Add the bars that the raw price table lacks from one of the warehouse's archives."""
+    added = replay.replay_archive(Warehouse(spark, args.warehouse), args.format)
     print(f"{added.count()} bar(s) added")
     return True
 
 
+def _replay_files(spark: SparkSession, args: Namespace) -> bool:
+    """Add the bars that the raw price table lacks from a folder with files per fetch."""
+    added = fetch_files.replay_fetch_files(Warehouse(spark, args.warehouse), args.files)
+    print(f"{added.count()} bar(s) added")
+    return True
+
+
+def _compact_files(spark: SparkSession, args: Namespace) -> bool:
+    """Take a folder with files per fetch into the bar archive, and store how each fetch fared."""
+    warehouse = Warehouse(spark, args.warehouse)
+    fetches = fetch_files.compact_fetch_files(warehouse, args.files)
+    report = warehouse.store_report("compacted_fetches", fetches)
+    _announce(report, report.read(), "json_state", "parquet_state")
+    return report.read().where("bars_kept = 0").isEmpty()
+
+
+def _review(spark: SparkSession, args: Namespace) -> bool:
+    """Store the fetch plan, the vendor's restatements, and how archive and price table differ."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stocks = warehouse.store_report("archive_review", review_archive(warehouse)).read()
+    _show(stocks.groupBy().sum())
+    print(f"reports in {warehouse.root}/reports")
+    return True
+
+
+def _diagnose(spark: SparkSession, args: Namespace) -> bool:
+    """Store every raw row that blocks the gate, with the check that it fails."""
+    warehouse = Warehouse(spark, args.warehouse)
+    gate = quality_report(Catalog(warehouse), models_in("staging"), args.bar_checks)
+    report = store_offending_rows(warehouse, gate)
+    return _announce(report, report.read(), "model", "column_name", "check_name")
+
+
+def _repair(spark: SparkSession, args: Namespace) -> bool:
+    """Move the raw rows that block the gate, and their dependents, to quarantine; then refresh."""
+    warehouse = Warehouse(spark, args.warehouse)
+    result = repair_warehouse(warehouse, args.as_of)
+    _show(moved_rows(warehouse).groupBy("table_name", "reason").count().orderBy("table_name"))
+    print(f"run {result.status}")
+    return result.status == "passed"
+
+
+def _track_accounts(spark: SparkSession, args: Namespace) -> bool:
+    """Apply the account feed to the history of the accounts."""
+    feed = InputFolder(spark, args.inputs).read(schemas.ACCOUNT_FEED)
+    track_account_changes(Warehouse(spark, args.warehouse), feed)
+    return True
+
+
 def _publish(spark: SparkSession, args: Namespace) -> bool:
     """Refresh layers or models without checking them."""
     catalog = Catalog(Warehouse(spark, args.warehouse), args.as_of)
@@ -111,7 +173,8 @@ def _publish(spark: SparkSession, args: Namespace) -> bool:
 
 def _check(spark: SparkSession, args: Namespace) -> bool:
     """Run the declared checks of layers or models."""
-    report = quality_report(Catalog(Warehouse(spark, args.warehouse)), select_models(args.models))
+    catalog = Catalog(Warehouse(spark, args.warehouse))
+    report = quality_report(catalog, select_models(args.models), args.bar_checks)
     _show(report.to_frame(spark))
     return report.passed
 
@@ -125,15 +188,18 @@ def _freshness(spark: SparkSession, args: Namespace) -> bool:
 
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Refresh core and the marts if staging passes its checks."""
-    result = refresh_warehouse(Warehouse(spark, args.warehouse), args.as_of, args.full_refresh)
+    warehouse = Warehouse(spark, args.warehouse)
+    result = refresh_warehouse(warehouse, args.as_of, args.full_refresh, args.bar_checks)
     _show(result.to_frame(spark))
     return result.status == "passed"
 
 
 def _daily(spark: SparkSession, args: Namespace) -> bool:
-    """Ingest the vendor's responses, then refresh if every symbol loaded."""
-    warehouse = Warehouse(spark, args.warehouse)
-    result = run_daily(warehouse, _payloads(spark, args), args.as_of, args.loaded_at)
+    """Ingest the vendor's responses, then refresh if every symbol loaded or the run is fail-safe."""
+    warehouse, payloads = Warehouse(spark, args.warehouse), _payloads(spark, args)
+    switches = {"fail_safe": args.fail_safe, "bar_checks": args.bar_checks}
+    result = run_daily(warehouse, payloads, args.as_of, args.loaded_at, **switches)
+    _announce_failures(warehouse, payloads)
     _show(stored_totals(warehouse, result))
     print(f"run {result.status}")
     return result.status == "passed"
@@ -222,11 +288,14 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "--output": {"help": "write the whole result as Parquet to this new folder"},
         "--init": {"action": "store_true", "help": "first load the four feeds"},
         "--full-refresh": {"action": "store_true", "help": "rebuild the price fact"},
+        "--copy": {"action": "store_true", "help": "copy the tables, so that repair can work"},
+        "--fail-safe": {"action": "store_true", "help": "use the archive where the vendor failed"},
+        "--bar-checks": {"action": "store_true", "help": "also check bars' keys and price order"},
         "--as-of": {**a_date, "default": now.date(), "help": "the end of the 30-day window"},
         "--fetch-date": {**a_date, "help": "use only the responses of this day"},
         "--loaded-at": {**a_time, "help": "the load time given to new rows"},
         "--now": {**a_time, "help": "the time to measure ages from"},
-        "--files": {"help": "an archive of symbol=<symbol>/date=<date> files to use instead"},
+        "--files": {"required": True, "help": "the folder of raw/<format>/symbol=*/date=* files"},
         "--files-per-batch": {"type": int, "help": "the most files in one batch"},
         "models": {"nargs": "*", "help": "staging, core, mart or model names; all by default"},
         "format": {"choices": ("json", "parquet")},
@@ -237,19 +306,28 @@ def _arguments(now: datetime) -> dict[str, dict]:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], bool], str]] = {
-    "adopt": (_adopt, "--warehouse --inputs"),
+    "adopt": (_adopt, "--warehouse --inputs --copy"),
     "ingest": (_ingest, "--warehouse --inputs --init --fetch-date --loaded-at"),
     "fallback": (_fallback, "--warehouse --inputs --fetch-date --loaded-at"),
-    "replay": (_replay, "format --warehouse --files"),
+    "replay": (_replay, "format --warehouse"),
+    "replay-files": (_replay_files, "--warehouse --files"),
+    "compact-files": (_compact_files, "--warehouse --files"),
+    "review": (_review, "--warehouse"),
     "publish": (_publish, "models --warehouse --as-of --full-refresh"),
-    "check": (_check, "models --warehouse"),
+    "check": (_check, "models --warehouse --bar-checks"),
+    "diagnose": (_diagnose, "--warehouse --bar-checks"),
+    "repair": (_repair, "--warehouse --as-of"),
     "freshness": (_freshness, "--warehouse --now"),
-    "refresh": (_refresh, "--warehouse --as-of --full-refresh"),
-    "daily": (_daily, "--warehouse --inputs --fetch-date --as-of --loaded-at"),
+    "refresh": (_refresh, "--warehouse --as-of --full-refresh --bar-checks"),
+    "daily": (
+        _daily,
+        "--warehouse --inputs --fetch-date --as-of --loaded-at --fail-safe --bar-checks",
+    ),
     "build": (_build, "--warehouse --as-of --full-refresh"),
     "catch-up": (_catch_up, "--warehouse"),
     "restate": (_restate, "--warehouse --loaded-at"),
     "late-trades": (_late_trades, "--warehouse --inputs --loaded-at"),
+    "track-accounts": (_track_accounts, "--warehouse --inputs"),
     "stream": (_stream, "job --warehouse --inputs --files-per-batch --loaded-at"),
     "sql": (_sql, "statement --warehouse --output"),
     "query": (_query, "name --inputs --output"),

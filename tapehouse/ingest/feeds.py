@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.conditions import first_name_where, names_where
 from tapehouse.functions.parsing import parse_text
 from tapehouse.functions.times import time_literal
-from tapehouse.operators.keyed import insert_if_absent, union_all
+from tapehouse.operators.keyed import insert_if_absent, stored_keys_for, union_all
 from tapehouse.operators.skew import skew_join
 from tapehouse.session import run_together
 from tapehouse.sources.schemas import FEED_OF, RAW_ACCOUNTS, RAW_ORDERS, RAW_STOCKS, RAW_TRADES
@@ -78,7 +78,8 @@ def enforce_constraints(
     """
     checked, orphaned = lines, {}
     for column, parent in parents.items():
-        keys = parent.select(column, F.lit(True).alias(f"known_{column}"))
+        keys = stored_keys_for(parent, lines if sample is None else sample, [column])
+        keys = keys.withColumn(f"known_{column}", F.lit(True))
         checked = skew_join(checked, keys, [column], "left", spread_by="line_no", sample=sample)
         orphaned[column] = F.isnotnull(column) & F.isnull(f"known_{column}")
 
@@ -97,7 +98,10 @@ def enforce_constraints(
 
 
 def screen(
-    feed: DataFrame, target: RawTableSpec, loaded_at: datetime, parents: Mapping[str, DataFrame]
+    feed: DataFrame,
+    target: RawTableSpec,
+    loaded_at: datetime | None,
+    parents: Mapping[str, DataFrame],
 ) -> DataFrame:
     """Conform and check a feed once, for the steps below. Only rejected lines keep ``sent``."""
     (key,) = target.key
@@ -114,15 +118,20 @@ def new_rows(lines: DataFrame, target: RawTableSpec, stored: DataFrame) -> DataF
     return insert_if_absent(stored, valid, target.key, ["line_no"]).drop("line_no")
 
 
-def store(warehouse: Warehouse, target: RawTableSpec, lines: DataFrame, rows: DataFrame) -> None:
-    """Append ``rows`` to the target, and the rejected among ``lines`` to its quarantine."""
+def quarantine(warehouse: Warehouse, target: RawTableSpec, lines: DataFrame) -> None:
+    """Keep each rejected one of the screened ``lines`` once."""
     line_hash = F.xxhash64(F.to_json("sent")).alias("line_hash")
     rejected = lines.where("defect IS NOT NULL").select(
         "line_no", "sent.*", "defect", "defect_columns", line_hash
     )
+    warehouse.table(quarantine_of(target)).insert_new(rejected)
+
+
+def store(warehouse: Warehouse, target: RawTableSpec, lines: DataFrame, rows: DataFrame) -> None:
+    """Append ``rows`` to the target, and the rejected among ``lines`` to its quarantine."""
     writes = (
         partial(warehouse.table(target).append, rows),
-        partial(warehouse.table(quarantine_of(target)).insert_new, rejected),
+        partial(quarantine, warehouse, target, lines),
     )
     run_together(warehouse.spark, writes)
 
@@ -137,7 +146,7 @@ def line_outcomes(lines: DataFrame, target: RawTableSpec, stored: DataFrame) ->
     claims = (
         lines.groupBy(key)
         .agg(F.min(F.when(defect.isNull(), line_no)).alias("first_valid_line"))
-        .join(stored.select(key, F.lit(True).alias("is_stored")), key, "left")
+        .join(stored_keys_for(stored, lines, [key]).withColumn("is_stored", F.lit(True)), key, "left")
     )
     outcome = (
         F.when(defect != "orphan", defect)

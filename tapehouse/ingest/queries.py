@@ -23,7 +23,7 @@ from tapehouse.sources.schemas import (
     RAW_STOCKS,
 )
 from tapehouse.sources.scratch import materialize
-from tapehouse.sources.warehouse import Warehouse
+from tapehouse.sources.warehouse import Warehouse, open_raw_tables
 
 
 def reference_data_load(
@@ -174,5 +174,5 @@ def incremental_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Requests are rationed and reach back 100 market days, so older holes are not counted.
     """
-    data = InputFolder(spark, data_dir)
-    return archive.missing_fetches(data.stocks, data.prices, data.archived_bars)
+    data = open_raw_tables(spark, data_dir)
+    return archive.missing_fetches(data.stocks, data.prices, archive.archived_bars_of(data))

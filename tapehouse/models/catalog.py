@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.models import core, price_marts, staging, trade_marts
 from tapehouse.models.price_fact import extend_price_fact
 from tapehouse.session import run_together
+from tapehouse.sources.inputs import RawTables
 from tapehouse.sources.schemas import RAW_TABLES
 from tapehouse.sources.spec import TableSpec
-from tapehouse.sources.warehouse import Warehouse
+from tapehouse.sources.warehouse import Warehouse, open_raw_tables
 
 LAYERS = ("staging", "core", "mart")
 
@@ -99,21 +100,27 @@ class Catalog:
     loaded after the staging checks cannot slip into the marts unchecked.
 
     Stored models named in ``inlined`` are read as views, which lets a mart be built straight
-    from the raw tables.
+    from the raw tables. Those are the warehouse's own unless ``raw`` gives others.
     """
 
     def __init__(
-        self, warehouse: Warehouse, as_of: date | None = None, inlined: Iterable[str] = ()
+        self,
+        warehouse: Warehouse,
+        as_of: date | None = None,
+        inlined: Iterable[str] = (),
+        raw: RawTables | None = None,
     ):
         self.warehouse = warehouse
         self.as_of = as_of
         self._inlined = set(inlined)
+        self._raw = raw or warehouse
         self._resolved: dict[str, DataFrame] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, raw_folder: str, as_of: date | None = None) -> Self:
-        """The models straight over an input folder's raw tables, storing into scratch space."""
-        return cls(Warehouse.scratch(spark, raw_folder), as_of, inlined=[core.PRICE_FACT.name])
+    def scratch(cls, spark: SparkSession, path: str, as_of: date | None = None) -> Self:
+        """The models over an input folder's or a warehouse's raw tables, stored in scratch space."""
+        raw = open_raw_tables(spark, path)
+        return cls(Warehouse.scratch(spark), as_of, [core.PRICE_FACT.name], raw)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A relation as SQL users see it: read back if it is stored, otherwise lazy."""
@@ -148,7 +155,7 @@ class Catalog:
 
     def _resolve(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
-            return self.warehouse.read(RAW_TABLES[name])
+            return self._raw.read(RAW_TABLES[name])
         table = MODELS[name].table
         if table is None or name in self._inlined:
             return self.compute(name)

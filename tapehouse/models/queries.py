@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tapehouse import defaults
 from tapehouse.models import core, price_fact, price_marts, staging, trade_marts
+from tapehouse.models.account_history import ACCOUNT_HISTORY, track_account_changes
 from tapehouse.models.catalog import Catalog, models_in
 from tapehouse.models.late_trades import merge_late_trades
 from tapehouse.quality.profile import control_totals
 from tapehouse.sources.inputs import InputFolder
-from tapehouse.sources.schemas import TRADE_FEED
+from tapehouse.sources.schemas import ACCOUNT_FEED, TRADE_FEED
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse, open_raw_tables
 
@@ -142,6 +143,16 @@ def daily_trading_late_merge(
     return warehouse.read(trade_marts.DAILY_TRADING)
 
 
+def account_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each account, as the feed changes its name, email, type or balance.
+
+    The raw table ignores such changes, so this is where an account's later states are found.
+    """
+    warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
+    track_account_changes(warehouse, data.read(ACCOUNT_FEED))
+    return warehouse.read(ACCOUNT_HISTORY)
+
+
 def _published_mart(
     spark: SparkSession, data_dir: str, name: str, as_of: date | None = None
 ) -> DataFrame:

@@ -25,7 +25,7 @@ class OrderedGroups:
     are cut into consecutive slices of even size; each slice runs the window on its own and adds
     what the other slices carry into it.
 
-    The methods take columns that are never null, and add one result for each::
+    Each method adds one result for each column given. Those to be summed are never null::
 
         OrderedGroups.of(trades, ["account_id"], ["trade_id"]).running_sum(held="shares").rows()
     """
@@ -60,6 +60,14 @@ class OrderedGroups:
         """Minimum from the group's first row through this one."""
         return self._running(F.min, F.least, F.asc, values)
 
+    def preceding_max(self, **values: Column | str) -> Self:
+        """Maximum over the group's rows before this one, skipping nulls; null without any."""
+        return self._running(F.max, F.greatest, F.asc, values, through=-1)
+
+    def following_min(self, **values: Column | str) -> Self:
+        """Minimum over the group's rows after this one, skipping nulls; null without any."""
+        return self._running(F.min, F.least, F.desc, values, through=-1)
+
     def group_sum(self, **values: Column | str) -> Self:
         """Sum over the whole group."""
         group = Window.partitionBy(*self.keys)
@@ -87,15 +95,17 @@ class OrderedGroups:
         combine: Callable[[str, str], Column],
         direction: Callable[[str], Column],
         values: Values,
+        through: int = 0,
     ) -> Self:
         def preceding(keys: Sequence[str], order: Sequence[str], through: int) -> WindowSpec:
             window = Window.partitionBy(*keys).orderBy(*map(direction, order))
             return window.rowsBetween(Window.unboundedPreceding, through)
 
-        ordinary = _over(self._ordinary, aggregate, preceding(self.keys, self.order, 0), values)
+        in_group = preceding(self.keys, self.order, through)
+        ordinary = _over(self._ordinary, aggregate, in_group, values)
         if self._sliced is None:
             return replace(self, _ordinary=ordinary)
-        in_slice = preceding([*self.keys, _SLICE], self.order, 0)
+        in_slice = preceding([*self.keys, _SLICE], self.order, through)
         earlier_slices = preceding(self.keys, [_SLICE], -1)
         sliced = _over(self._sliced, aggregate, in_slice, values)
         sliced = self._with_carries(sliced, aggregate, earlier_slices, values)

@@ -1,11 +1,18 @@
 """Named queries over whole runs. Each takes a session and the folder of input tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapehouse.defaults import MART_AS_OF
+from tapehouse.defaults import LOADED_AT, MART_AS_OF
+from tapehouse.ingest.archive import import_fetches
+from tapehouse.ingest.feeds import load_reference_data
+from tapehouse.ingest.prices import ingest_prices
+from tapehouse.plans.diagnosis import review_archive, store_offending_rows
 from tapehouse.plans.refresh import refresh_warehouse
+from tapehouse.plans.repair import moved_rows, repair_warehouse
+from tapehouse.sources.inputs import InputFolder
 from tapehouse.sources.warehouse import Warehouse
 
 
@@ -16,3 +23,38 @@ def gated_refresh(spark: SparkSession, data_dir: str, as_of: date = MART_AS_OF)
     harm than wrong ones.
     """
     return refresh_warehouse(Warehouse.scratch(spark, data_dir), as_of).to_frame(spark)
+
+
+def blocked_run_diagnosis(
+    spark: SparkSession, data_dir: str, as_of: date = MART_AS_OF, loaded_at: datetime = LOADED_AT
+) -> DataFrame:
+    """Every stored row that blocks the gate, bar checks included, after loading feeds and prices.
+
+    ``newly_loaded`` tells the faults that these loads brought from those that were there before.
+    """
+    warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
+    load_reference_data(warehouse, data.feeds, loaded_at)
+    ingest_prices(warehouse, data.payloads, loaded_at)
+    result = refresh_warehouse(warehouse, as_of, bar_checks=True)
+    return store_offending_rows(warehouse, result.checks, before=data).read()
+
+
+def unblock_warehouse(spark: SparkSession, data_dir: str, as_of: date = MART_AS_OF) -> DataFrame:
+    """The raw rows that have to move to quarantine before the gate lets a refresh through.
+
+    They are those that fail a check, and those that would be orphans without them.
+    """
+    warehouse = Warehouse.scratch(spark)
+    warehouse.copy_from(data_dir)
+    status = repair_warehouse(warehouse, as_of).status
+    return moved_rows(warehouse).withColumn("run_status", F.lit(status))
+
+
+def warehouse_archive_review(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = LOADED_AT
+) -> DataFrame:
+    """Per stock after an ingest: what is still to be fetched or replayed, and what was restated."""
+    warehouse, data = Warehouse.scratch(spark, data_dir), InputFolder(spark, data_dir)
+    import_fetches(warehouse, data.archived_bars)
+    ingest_prices(warehouse, data.payloads, loaded_at)
+    return review_archive(warehouse)

@@ -5,13 +5,14 @@ Every task can be repeated, so the way to recover from a stop is to start the sa
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.ingest.prices import ingest_prices
+from tapehouse.ingest.prices import ingest_prices, store_failures
+from tapehouse.ingest.replay import load_with_fallback
 from tapehouse.models.catalog import LAYERS, MODELS, Catalog, models_in
 from tapehouse.models.core import PRICE_FACT
 from tapehouse.models.price_marts import SECTOR_PERFORMANCE, STOCK_PERFORMANCE
@@ -19,7 +20,7 @@ from tapehouse.models.trade_marts import ACCOUNT_SUMMARY, DAILY_TRADING
 from tapehouse.operators.keyed import union_all
 from tapehouse.quality.report import QualityReport, quality_report
 from tapehouse.sources.schemas import RAW_DAILY_PRICES
-from tapehouse.sources.scratch import summary_frame
+from tapehouse.sources.scratch import materialize, summary_frame
 from tapehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,17 @@ _SUMMARY_COLUMNS = {
     "run_status": "string",
 }
 
+_RUN_LOG_COLUMNS = {
+    "fetch_date": "date",
+    "symbol": "string",
+    "source": "string",
+    "bars_added": "bigint",
+    "latest_price_date": "date",
+    "latest_close_price": "decimal(10,2)",
+    "total_volume": "bigint",
+    "run_status": "string",
+}
+
 # The column of each table that a daily run writes whose sum stands in for the table's content.
 _CONTROL_COLUMNS = (
     (RAW_DAILY_PRICES, "close_price"),
@@ -50,13 +62,15 @@ class RunResult:
     """How far a run got.
 
     ``status`` is 'blocked' if core and the marts were left as they were, 'failed' if the marts
-    were published but fail a check, and otherwise 'passed'.
+    were published but fail a check, and otherwise 'passed'. A fail-safe run also has ``loads``:
+    each stock's source and added bars.
     """
 
     status: str
     refreshed_layers: tuple[str, ...] = ()
     checks: QualityReport = QualityReport()
     failed_fetches: int = 0
+    loads: DataFrame | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per model: whether it was refreshed, and how its checks went."""
@@ -69,11 +83,13 @@ class RunResult:
         return summary_frame(spark, rows, _SUMMARY_COLUMNS)
 
 
-def refresh_warehouse(warehouse: Warehouse, as_of: date, full_refresh: bool = False) -> RunResult:
+def refresh_warehouse(
+    warehouse: Warehouse, as_of: date, full_refresh: bool = False, bar_checks: bool = False
+) -> RunResult:
     """Check staging; if it is clean, extend the price fact, replace the marts and check them."""
     catalog = Catalog(warehouse, as_of)
     catalog.publish(models_in("staging"))
-    gate = quality_report(catalog, models_in("staging"))
+    gate = quality_report(catalog, models_in("staging"), bar_checks)
     if not gate.passed:
         log.error("Staging failed its checks; core and the marts are left as they were")
         return RunResult("blocked", ("staging",), gate)
@@ -84,17 +100,44 @@ def refresh_warehouse(warehouse: Warehouse, as_of: date, full_refresh: bool = Fa
 
 
 def run_daily(
-    warehouse: Warehouse, payloads: DataFrame, as_of: date, loaded_at: datetime
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    as_of: date,
+    loaded_at: datetime,
+    fail_safe: bool = False,
+    bar_checks: bool = False,
 ) -> RunResult:
-    """Ingest the day's payloads, then refresh the warehouse if every symbol loaded.
+    """Ingest the day's payloads, store the failures, and refresh the warehouse if there are none.
 
-    Refreshing without a symbol would move the price fact past its bar for good.
+    Refreshing without a symbol moves the price fact past its bar until a catch-up. ``fail_safe``
+    accepts that: the archive stands in for the vendor, and the run goes on.
     """
-    failed = ingest_prices(warehouse, payloads, loaded_at).where("failed_stage IS NOT NULL").count()
+    if fail_safe:
+        loads = load_with_fallback(warehouse, payloads, None, loaded_at)
+        return replace(refresh_warehouse(warehouse, as_of, bar_checks=bar_checks), loads=loads)
+    failed = store_failures(warehouse, ingest_prices(warehouse, payloads, loaded_at))
     if failed:
         log.error("%d fetch(es) failed; the others are loaded, but nothing is refreshed", failed)
         return RunResult("blocked", failed_fetches=failed)
-    return refresh_warehouse(warehouse, as_of)
+    return refresh_warehouse(warehouse, as_of, bar_checks=bar_checks)
+
+
+def run_day_by_day(warehouse: Warehouse, payloads: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Make a fail-safe run for each fetch date, oldest first, as after some days of standstill.
+
+    Returns per run and stock where its bars came from, and what the stock mart then said of it.
+    """
+    logs = [summary_frame(warehouse.spark, [], _RUN_LOG_COLUMNS)]
+    for (day,) in sorted(payloads.select("fetch_date").distinct().collect()):
+        of_day = payloads.where(F.col("fetch_date") == day)
+        result = run_daily(warehouse, of_day, day, loaded_at, fail_safe=True)
+        rows = (
+            result.loads.select("symbol", "source", "bars_added")
+            .join(warehouse.read(STOCK_PERFORMANCE), "symbol", "left")
+            .withColumns({"fetch_date": F.lit(day), "run_status": F.lit(result.status)})
+        )
+        logs.append(materialize(rows.select(*_RUN_LOG_COLUMNS)))
+    return union_all(logs)
 
 
 def stored_totals(warehouse: Warehouse, result: RunResult) -> DataFrame:

@@ -12,9 +12,10 @@ from typing import ClassVar, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.functions.conditions import any_of
+from tapehouse.functions.conditions import all_of, any_of
 from tapehouse.operators.skew import skew_join
 from tapehouse.sources.schemas import BAR_PRICES
+from tapehouse.sources.scratch import materialize
 
 
 class Relations(Protocol):
@@ -82,6 +83,14 @@ class TallyCheck(Check):
     def failures(occurrences: Column) -> Column:
         """How many failures a value amounts to that was tallied so many times."""
 
+    @abstractmethod
+    def mark(self, rows: DataFrame, relations: Relations, flag: str) -> DataFrame:
+        """Add to the model's ``rows`` a column ``flag`` that is true for those that offend."""
+
+    def shown_value(self) -> Column:
+        """What to show of an offending row besides its key."""
+        return F.col(self.column).cast("string")
+
     def excused_by(self) -> str | None:
         """A model whose own ``tallied`` values never fail this check."""
         return None
@@ -97,6 +106,9 @@ class RowCheck(TallyCheck):
     def offenders(self, relations: Relations) -> DataFrame:
         return relations[self.model].where(self.fails())
 
+    def mark(self, rows: DataFrame, relations: Relations, flag: str) -> DataFrame:
+        return rows.withColumn(flag, self.fails())
+
     def tallied(self) -> Column:
         return F.when(self.fails(), "fails")
 
@@ -132,23 +144,41 @@ class Positive(RowCheck):
 class ConsistentBar(RowCheck):
     """Fails once per bar whose four prices contradict each other. ``column`` is the bar's id."""
 
-    name = "consistent_bar"
+    name = "ohlc_valid"
     strict: bool = False
 
     def fails(self) -> Column:
         return is_broken_bar(self.strict)
 
+    def shown_value(self) -> Column:
+        return F.lit(None).cast("string")
+
 
 class Unique(TallyCheck):
-    """Fails once per value that is repeated."""
+    """Fails once per value that is repeated. Commas in ``column`` make it a composite key."""
 
     name = "unique"
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that must be unique together."""
+        return self.column.split(",")
+
     def offenders(self, relations: Relations) -> DataFrame:
-        return check_unique(relations[self.model], [self.column])
+        return check_unique(relations[self.model], self.key)
+
+    def mark(self, rows: DataFrame, relations: Relations, flag: str) -> DataFrame:
+        repeated = self.offenders(relations).select(*self.key, F.lit(True).alias(flag))
+        return rows.join(materialize(repeated), self.key, "left")
+
+    def shown_value(self) -> Column:
+        return super().shown_value() if len(self.key) == 1 else F.lit(None).cast("string")
 
     def tallied(self) -> Column:
-        return F.col(self.column).cast("string")
+        if len(self.key) == 1:
+            return F.col(self.column).cast("string")
+        parts = F.array(*(F.col(name).cast("string") for name in self.key))
+        return F.when(all_of(map(F.isnotnull, self.key)), F.to_json(parts))
 
     @staticmethod
     def failures(occurrences: Column) -> Column:
@@ -165,6 +195,9 @@ class AcceptedValues(TallyCheck):
     def offenders(self, relations: Relations) -> DataFrame:
         return check_accepted_values(relations[self.model], self.column, self.values)
 
+    def mark(self, rows: DataFrame, relations: Relations, flag: str) -> DataFrame:
+        return rows.withColumn(flag, self.tallied().isNotNull())
+
     def tallied(self) -> Column:
         value = F.col(self.column)
         return F.when(~value.isin(*self.values), value.cast("string"))
@@ -185,6 +218,12 @@ class Relationship(TallyCheck):
         child, parent = relations[self.model], relations[self.parent]
         return check_relationship(child, self.column, parent, self.column)
 
+    def mark(self, rows: DataFrame, relations: Relations, flag: str) -> DataFrame:
+        child = relations[self.model]
+        known = relations[self.parent].select(self.column).distinct().withColumn(flag, F.lit(False))
+        joined = skew_join(rows, known, [self.column], "left", spread_by=child.columns[0], sample=child)
+        return joined.withColumn(flag, F.coalesce(flag, F.isnotnull(self.column)))
+
     def tallied(self) -> Column:
         return F.col(self.column).cast("string")
 

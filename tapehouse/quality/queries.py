@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse import defaults
+from tapehouse.ingest.archive import archived_bars_of
 from tapehouse.models.catalog import MODELS, Catalog, models_in
 from tapehouse.operators.keyed import union_all
 from tapehouse.quality import checks, price_history, reconciliation
@@ -163,8 +164,8 @@ def archive_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> Data
 
     Those missing from the table can be replayed. The others would not survive a rebuild.
     """
-    data = InputFolder(spark, data_dir)
-    return reconciliation.archive_issues(data.archived_bars, data.prices)
+    data = open_raw_tables(spark, data_dir)
+    return reconciliation.archive_issues(archived_bars_of(data), data.prices)
 
 
 def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +173,7 @@ def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The raw table keeps the first version, so these rows tell when a restatement merge is due.
     """
-    return price_history.restatements(InputFolder(spark, data_dir).archived_bars)
+    return price_history.restatements(archived_bars_of(open_raw_tables(spark, data_dir)))
 
 
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

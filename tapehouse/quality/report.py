@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import union_all
 from tapehouse.quality.checks import Check, Relations, TallyCheck
-from tapehouse.quality.suites import checks_on
+from tapehouse.quality.suites import OPTIONAL_BAR_CHECKS, checks_on
 from tapehouse.sources.scratch import summary_frame
 
 log = logging.getLogger(__name__)
@@ -126,6 +126,9 @@ def run_checks(relations: Relations, checks: Sequence[Check]) -> QualityReport:
     return report
 
 
-def quality_report(relations: Relations, models: Iterable[str]) -> QualityReport:
-    """Run the declared checks of some models."""
-    return run_checks(relations, checks_on(models))
+def quality_report(
+    relations: Relations, models: Collection[str], bar_checks: bool = False
+) -> QualityReport:
+    """Run the declared checks of some models, and with ``bar_checks`` their optional ones too."""
+    optional = [check for check in OPTIONAL_BAR_CHECKS if bar_checks and check.model in models]
+    return run_checks(relations, [*checks_on(models), *optional])

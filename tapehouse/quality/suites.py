@@ -2,7 +2,15 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from tapehouse.quality.checks import AcceptedValues, Check, NotNull, Positive, Relationship, Unique
+from tapehouse.quality.checks import (
+    AcceptedValues,
+    Check,
+    ConsistentBar,
+    NotNull,
+    Positive,
+    Relationship,
+    Unique,
+)
 from tapehouse.sources import schemas
 from tapehouse.sources.schemas import BAR_VALUES
 
@@ -128,6 +136,12 @@ DECLARED_CHECKS = (
     ),
 )
 
+# Stricter checks of the bars, which a gate runs only when it is asked to.
+OPTIONAL_BAR_CHECKS = (
+    Unique("stg_daily_prices", "symbol,price_date"),
+    ConsistentBar("stg_daily_prices", "price_id"),
+)
+
 
 def checks_on(models: Iterable[str], kind: type[Check] = Check) -> list[Check]:
     """The declared checks of some models, optionally of one kind only."""

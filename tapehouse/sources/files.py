@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme and authority."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath().rstrip("/")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder; none if it is missing."""
     file_system, location = _locate(spark, folder)

@@ -2,15 +2,17 @@
 
 import json
 from collections.abc import Iterable
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.session import run_together
 from tapehouse.sources import files
 from tapehouse.sources.inputs import InputFolder, RawTables
 from tapehouse.sources.schemas import RAW_TABLES
 from tapehouse.sources.scratch import scratch_path
-from tapehouse.sources.spec import RawTableSpec, TableSpec
+from tapehouse.sources.spec import IN_ONE_PART, RawTableSpec, TableSpec
 from tapehouse.sources.table import Table
 
 
@@ -48,6 +50,15 @@ class Warehouse(RawTables):
         files.create_text(self.spark, self._adoption_note, json.dumps(paths))
         self._adopted = paths
 
+    def copy_from(self, raw_folder: str) -> None:
+        """Start the raw tables as copies of those in an input folder, so that rows can be removed."""
+        folder = InputFolder(self.spark, raw_folder)
+        missing = [spec for spec in RAW_TABLES.values() if not self.has(spec)]
+        if self._adopted or not missing:
+            raise ValueError(f"{self.root} already has raw tables")
+        copies = [partial(self.table(spec).append, folder.read(spec)) for spec in missing]
+        run_together(self.spark, copies)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table as stored now; none if it has not been written."""
         return self._locate(spec).read()
@@ -66,6 +77,14 @@ class Warehouse(RawTables):
         table.recover()
         return table
 
+    def store_report(self, name: str, rows: DataFrame) -> Table:
+        """Replace ``reports/<name>`` with all of ``rows``."""
+        columns = dict(rows.dtypes)
+        spec = TableSpec(layer="reports", name=name, columns=columns, key=(), partitioning=IN_ONE_PART)
+        table = self.table(spec)
+        table.overwrite(rows)
+        return table
+
     def checkpoint_path(self, stream_name: str) -> str:
         """Where a stream keeps its progress. It belongs with the tables that the stream fills."""
         return f"{self.root}/checkpoints/{stream_name}"
@@ -75,7 +94,7 @@ class Warehouse(RawTables):
         return Table(self.spark, spec, path, self._adopted.get(spec.name))
 
 
-def open_raw_tables(spark: SparkSession, path: str) -> RawTables:
+def open_raw_tables(spark: SparkSession, path: str) -> Warehouse | InputFolder:
     """The raw tables at ``path``, which is a warehouse's root or an input folder."""
     warehouse = Warehouse(spark, path)
     return warehouse if warehouse.has_raw_tables() else InputFolder(spark, path)

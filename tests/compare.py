@@ -7,15 +7,24 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# The DuckDB types that Spark has other names for. DuckDB sums integers to HUGEINT.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
-def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of ``sql`` over the folder's tables."""
+
+def run_sql(data_dir: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The column names with their Spark types, and the rows, of ``sql`` over the folder's tables."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def physical_plan(frame: DataFrame) -> str:
@@ -41,16 +50,16 @@ def assert_same_rows(
 def assert_matches_sql(
     frame: DataFrame, data_dir: str | Path, sql: str, tolerance: float = 1e-9
 ) -> None:
-    """Compare names and rows. Where the SQL leaves a leading id null, any unused id is right."""
+    """Compare names, types and rows. For a leading id that the SQL leaves null, any new one does."""
     columns, expected = run_sql(data_dir, sql)
-    assert frame.columns == columns
     actual = [tuple(row) for row in frame.collect()]
-    if columns[0] in ("id", "price_id"):
+    if frame.columns[0] in ("id", "price_id"):
         ids = [row[0] for row in actual]
         assert len(set(ids)) == len(ids)
         highest_kept = max((row[0] or 0 for row in expected), default=0)
         actual = [(row[0] if row[0] <= highest_kept else None, *row[1:]) for row in actual]
     assert_same_rows(actual, expected, tolerance)
+    assert not [pair for pair in zip(frame.dtypes, columns, strict=True) if pair[0] != pair[1]]
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:

@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 
 from tapehouse.cli import main
+from tapehouse.ingest.prices import FAILED_FETCHES
 from tapehouse.named_queries import named_queries
 from tapehouse.sources import schemas
 from tests import golden
 from tests.builders import land, quote, response
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -34,14 +36,16 @@ def run(warehouse, capsys):
     return command
 
 
-def test_initial_load_then_a_daily_run_after_the_failed_symbol_is_fetched_again(run, inputs):
+def test_initial_load_then_a_daily_run_once_the_failed_symbol_is_fetched(warehouse, run, inputs):
     status, shown = run("ingest", "--init", "--inputs", inputs, "--loaded-at", "2024-03-30")
     assert status == 1
-    assert "|raw_trades|inserted|3|" in shown and "|BBB|2024-03-29|1|fetch|" in shown
+    assert "|raw_trades|inserted|3|" in shown and "|2024-03-29|fetch|1|" in shown
+    assert [tuple(row)[::3] for row in warehouse.read(FAILED_FETCHES).collect()] == [("BBB", "fetch")]
 
     retry = (2, "BBB", "2024-03-29", response({"2024-03-29": quote(25)}))
     land(inputs, schemas.PRICE_PAYLOADS, [retry])
     assert run("daily", "--inputs", inputs, "--as-of", golden.AS_OF)[0] == 0
+    assert warehouse.read(FAILED_FETCHES).isEmpty()
     assert run("check", "core")[0] == 0
     assert run("freshness", "--now", "2024-03-31")[0] == 0
     assert run("freshness", "--now", "2024-04-02")[0] == 1
@@ -49,6 +53,35 @@ def test_initial_load_then_a_daily_run_after_the_failed_symbol_is_fetched_again(
     assert run("replay", "json") == run("catch-up") == (0, "0bar(s)added\n")
 
 
+@pytest.mark.parametrize("command", ["ingest", "daily"])
+def test_every_failed_symbol_is_reported(warehouse, run, tmp_path, command):
+    land(tmp_path, schemas.PRICE_PAYLOADS, [(n, f"S{n}", "2024-03-29", "") for n in range(450)])
+    status, shown = run(command, "--inputs", tmp_path)
+    assert status == 1 and f"450row(s)in{warehouse.root}/reports/failed_fetches" in shown
+    assert warehouse.read(FAILED_FETCHES).select("symbol").distinct().count() == 450
+
+
+def test_a_blocked_warehouse_is_diagnosed_from_its_own_root(spark, warehouse, run, inputs):
+    def report(name, *columns):
+        return rows_of(spark.read.parquet(f"{warehouse.root}/reports/{name}").select(*columns))
+
+    land(inputs, schemas.RAW_ACCOUNTS, golden.ACCOUNTS[2:])
+    land(inputs, schemas.RAW_DAILY_PRICES, [(9, *golden.BARS[0][1:])])
+    run("adopt", "--inputs", inputs)
+    status, shown = run("daily", "--fail-safe", "--inputs", inputs)
+    assert status == 1 and "runblocked" in shown
+
+    assert run("diagnose")[0] == 1
+    assert report("offending_rows", "row_key", "bad_value") == [("ACC3", "0.00")]
+    assert run("diagnose", "--bar-checks")[0] == 1
+    assert report("offending_rows", "row_key", "check_name")[:2] == [("AAA", "unique")] * 2
+    assert named_queries()["check_positive_values"](spark, warehouse.root).count() == 1
+
+    assert run("review")[0] == 0
+    assert report("fetch_plan", "symbol", "missing_days") == [("AAA", 3), ("BBB", 4)]
+    assert named_queries()["incremental_fetch_plan"](spark, warehouse.root).count() == 2
+
+
 def test_publishing_an_adopted_folder_layer_by_layer(run, inputs):
     land(inputs, schemas.RAW_ACCOUNTS, golden.ACCOUNTS[2:])
     assert run("adopt", "--inputs", inputs)[0] == 0

@@ -4,14 +4,19 @@ from pathlib import Path
 
 import pytest
 
-from tapehouse.models.catalog import MODELS
+from tapehouse.ingest.archive import import_fetches
+from tapehouse.ingest.prices import FAILED_FETCHES
+from tapehouse.models.catalog import MODELS, Catalog
 from tapehouse.models.core import PRICE_FACT
 from tapehouse.plans import refresh
 from tapehouse.plans.build import build_and_test
+from tapehouse.plans.repair import moved_rows, repair_warehouse
 from tapehouse.sources import schemas
 from tapehouse.sources.table import Table
+from tapehouse.sources.warehouse import Warehouse
 from tests import golden
 from tests.builders import LOADED_AT, frame, land, quote, response, store
+from tests.compare import rows_of
 from tests.faults import stopped_at
 
 TWO_DAYS = response({"2024-03-15": quote(30), "2024-03-29": quote(40)})
@@ -111,3 +116,54 @@ def test_a_failing_model_skips_only_what_depends_on_it(warehouse):
         "mart_stock_performance",
         "mart_sector_performance",
     }
+
+
+def test_fail_safe_runs_go_on_with_the_archive_where_the_vendor_fails(spark, warehouse):
+    stand_in = ("BBB", "2024-03-29", "2024-03-29", 7, 7, 7, 7, 1)
+    import_fetches(warehouse, frame(spark, schemas.ARCHIVED_BARS, [stand_in]))
+    payloads = [
+        (1, "AAA", "2024-03-30", TWO_DAYS),
+        (2, "BBB", "2024-03-30", ""),
+        (3, "BBB", "2024-04-01", response({"2024-04-01": quote(0)})),
+    ]
+    log = refresh.run_day_by_day(warehouse, frame(spark, schemas.PRICE_PAYLOADS, payloads), LOADED_AT)
+    assert [row[1:] for row in rows_of(log.drop("latest_price_date"))] == [
+        ("AAA", "vendor", 2, 40, 700, "passed"),
+        ("BBB", "archive", 1, 7, 401, "passed"),
+        ("AAA", "archive", 0, 40, 700, "blocked"),
+        ("BBB", "vendor", 1, 7, 401, "blocked"),
+    ]
+    assert [row.symbol for row in warehouse.read(FAILED_FETCHES).collect()] == ["BBB"]
+
+
+def test_a_contradictory_bar_blocks_only_a_gate_with_the_bar_checks(warehouse):
+    store(warehouse, schemas.RAW_DAILY_PRICES, [(9, "AAA", "2024-03-29", 5, 1, 1, 1, 1)])
+    result = refresh.refresh_warehouse(warehouse, golden.AS_OF, bar_checks=True)
+    assert [check.name for check, _ in result.checks.failed] == ["ohlc_valid"]
+    assert result.status == "blocked" and not stored_models(warehouse)
+
+
+def test_a_stopped_repair_moves_each_faulty_row_and_its_dependents_once(spark, tmp_path):
+    land(tmp_path / "inputs", schemas.RAW_STOCKS, [("DDD", "Delta Co", "energy", None)])
+    land(tmp_path / "inputs", schemas.RAW_ACCOUNTS, golden.ACCOUNTS[2:])
+    land(tmp_path / "inputs", schemas.RAW_ORDERS, golden.ORDERS[3:])
+    land(tmp_path / "inputs", schemas.RAW_TRADES, [("TRD4", "ORD4", *golden.TRADES[0][2:])])
+    land(tmp_path / "inputs", schemas.RAW_DAILY_PRICES, golden.BARS[4:])
+    warehouse = Warehouse(spark, str(tmp_path / "copy"))
+    warehouse.copy_from(str(tmp_path / "inputs"))
+    Catalog(warehouse).publish([PRICE_FACT.name])
+
+    with stopped_at(Table, "_publish_merge", after=True):
+        repair_warehouse(warehouse, golden.AS_OF)
+    assert repair_warehouse(warehouse, golden.AS_OF).status == "passed"
+    assert rows_of(moved_rows(warehouse)) == [
+        ("raw_accounts", "ACC3", "failed_check", "balance"),
+        ("raw_daily_prices", "5", "failed_check", "low_price,open_price"),
+        ("raw_daily_prices", "6", "parent_moved", "symbol"),
+        ("raw_orders", "ORD4", "parent_moved", "account_id,symbol"),
+        ("raw_stocks", "DDD", "failed_check", "exchange,sector"),
+        ("raw_trades", "TRD4", "parent_moved", "order_id"),
+    ]
+    for spec, rows in golden.CLEAN_TABLES:
+        assert rows_of(warehouse.read(spec)) == rows_of(frame(spark, spec, rows))
+    assert warehouse.read(PRICE_FACT).count() == 4
