@@ -17,7 +17,7 @@ from tapehouse.llm.jaccard_join import JaccardJoin
 from tapehouse.llm.packing import cut_into_pieces, pack_pieces, shard_count
 from tapehouse.llm.quality_classifier import train_quality_model
 from tapehouse.llm.quality_rules import judge_quality
-from tapehouse.llm.sentence_pieces import decode_pieces, encode_pieces
+from tapehouse.llm.sentence_pieces import encode_pieces
 from tapehouse.llm.substring_dedup import remove_spans, repeated_spans
 from tapehouse.llm.token_store import read_token_store, write_token_store
 from tapehouse.llm.tokenizing import DocumentEncoder
@@ -59,11 +59,11 @@ def training_examples(spark: SparkSession, folder: str, label: str) -> DataFrame
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and digest of its SentencePiece ids, and of the text they give."""
     model = tokenizer_path(PIECE_MODEL)
-    return encode_pieces(read_table(spark, folder, "documents"), model).select(
+    return encode_pieces(read_table(spark, folder, "documents"), model, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

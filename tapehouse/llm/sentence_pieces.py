@@ -7,6 +7,7 @@ and a text's ids are those of its chunks in order. So each distinct chunk is seg
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,13 +28,14 @@ _TABLE_SCHEMA = pa.schema({"chunk": pa.string(), "ids": ID_LISTS})
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, max_table_bytes: int = MAX_TABLE_BYTES
+    docs: DataFrame, model_path: str, max_table_bytes: int = MAX_TABLE_BYTES, decode: bool = False
 ) -> DataFrame:
     """``(doc_id, ids)``: the library's ids for each whole text, without begin or end ids.
 
     Spark finds the chunks that several batches share and segments each once. The most widespread,
     up to ``max_table_bytes``, are broadcast and joined back by position, so no text is shuffled.
     A batch segments its other distinct chunks itself; the bound changes the work, never the ids.
+    ``decode`` adds the ``decoded`` text, without the second Python worker of ``decode_pieces``.
 
     Every row gives one row, repeated rows and null ids included. A null or empty text has no ids.
     A model whose pieces can cross a marker is refused with a ``ValueError``.
@@ -47,9 +49,11 @@ def encode_pieces(
         table = ChunkTable(partial(_segment, model), max_table_bytes, shared.value)
         for batch in text_batches(batches):
             ids = table.encode(_marked_chunks(model, batch["text"]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            decoded = {"decoded": _decoded(model, ids)} if decode else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+    columns = ["doc_id bigint", "ids array<int>", *(["decoded string"] if decode else [])]
+    return texts.mapInArrow(encode, ", ".join(columns))
 
 
 def decode_pieces(ids: Column | str, model_path: str) -> Column:
@@ -58,14 +62,18 @@ def decode_pieces(ids: Column | str, model_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(id_lists: pa.Array) -> pa.Array:
-        offsets, values = list_parts(id_lists)
-        processor = _processor(model)
-        rows = (values[start:stop].tolist() for start, stop in zip(offsets, offsets[1:]))
-        return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
+        return _decoded(model, id_lists)
 
     return decode(ids)
 
 
+def _decoded(model: bytes, id_lists: pa.ListArray) -> pa.Array:
+    offsets, values = list_parts(id_lists)
+    processor = _processor(model)
+    rows = (values[start:stop].tolist() for start, stop in pairwise(offsets))
+    return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
+
+
 @lru_cache(maxsize=1)
 def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
