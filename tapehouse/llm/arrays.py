@@ -61,7 +61,7 @@ def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to at most ``limit`` plus the size of their last row."""
+    """Cut rows into runs whose sizes add up to at most ``limit`` plus that of their last row."""
     for start, stop in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit)):
         yield slice(int(start), int(stop))
 

@@ -48,7 +48,9 @@ class Postings(NamedTuple):
         """Index texts. A term is a lower-cased word without the ASCII punctuation around it."""
         words = Words.of(texts)
         spellings = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
-        terms, term_of_word = np.unique(string_hashes(spellings).view(np.int64), return_inverse=True)
+        terms, term_of_word = np.unique(
+            string_hashes(spellings).view(np.int64), return_inverse=True
+        )
         is_term = (pc.binary_length(spellings).to_numpy() > 0)[words.codes]
         rows = row_numbers(words.offsets)[is_term]
         pairs = np.sort(term_of_word[words.codes[is_term]] * MAX_SHARD_DOCUMENTS + rows)
@@ -122,7 +124,7 @@ class ShardSearcher:
         return doc_ids[best], scores[best]
 
     def _index_long_lists(self) -> None:
-        """For lists with a posting per block on average: each block's maximum, start and members."""
+        """For lists that average a posting per block: each block's maximum, start and members."""
         blocks = -(-len(self._postings.doc_ids) // _BLOCK_DOCUMENTS)
         long = np.flatnonzero(self._postings.list_sizes >= blocks)
         sizes = self._postings.list_sizes[long]

@@ -38,7 +38,8 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
     "contentinfo copyright sidebar aside complementary widget related recommended notice cookie "
     "cookies consent alert popup modal dialog newsletter subscribe share social search login "
-    "ad ads advert adverts advertisement promo sponsor sponsored comment comments reply replies".split()
+    "ad ads advert adverts advertisement promo sponsor sponsored "
+    "comment comments reply replies".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -56,7 +57,7 @@ class Block(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """An element. ``label`` is its tag and first class, without digits, which aligned nodes share."""
+    """An element. Aligned nodes share a ``label``: the tag and first class, without digits."""
 
     tag: str
     label: str
@@ -123,7 +124,8 @@ class _TreeBuilder(HTMLParser):
             self._block_places.append(len(self._open))
             if depth < _MAX_DEPTH:
                 node, depth = self._child(node, Node(tag, label, is_furniture)), depth + 1
-        in_link, in_article = outer.in_link or tag == "a", outer.in_article or tag == "article"
+        in_link = outer.in_link or tag == "a"
+        in_article = outer.in_article or tag in ("article", "main")
         self._places.setdefault(tag, []).append(len(self._open))
         self._open.append(_Open(tag, node, depth, unseen, in_link, in_article))
 
@@ -182,7 +184,9 @@ def _drop_furniture(node: Node, page_length: int) -> None:
         has_landmark = any(inner.tag in ("main", "h1") for inner in child.walk())
         return has_landmark and child.tag != "header" and 2 * _text_length(child) > page_length
 
-    node.children = [child for child in node.children if not child.is_furniture or wraps_page(child)]
+    node.children = [
+        child for child in node.children if not child.is_furniture or wraps_page(child)
+    ]
     for child in node.children:
         _drop_furniture(child, page_length)
 

@@ -79,7 +79,7 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1 for a whole text. Null and empty texts score the bias alone."""
+        """The probability of label 1 for a whole text. A null or empty one has only the bias."""
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
@@ -150,7 +150,8 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for unigrams in (lowered, shapes):
         bigrams = scrambled(unigrams[:-1]) + unigrams[1:] + np.uint64(1)
         for owners, hashes in ((rows, unigrams), (rows[1:][follows], bigrams[follows])):
-            keys.append((owners * DIMENSION).astype(key_type) + hashes.astype(key_type) % 2**HASH_BITS)
+            features = hashes.astype(key_type) % 2**HASH_BITS
+            keys.append((owners * DIMENSION).astype(key_type) + features)
     keys = np.sort(np.concatenate(keys))
     runs = run_offsets(keys)
     owners, features = np.divmod(keys[runs[:-1]], DIMENSION)

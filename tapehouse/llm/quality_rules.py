@@ -110,13 +110,15 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
     """
     words, lines = F.col("words"), F.col("lines")
 
+    def run_at(start: Column) -> list[Column]:
+        return [words[start + shift] for shift in range(_REPEAT_WINDOW)]
+
     def coded(_: Column, start: Column) -> Column:
-        window_hash = F.hash(*(words[start + shift] for shift in range(_REPEAT_WINDOW)))
-        return F.shiftleft(window_hash.cast("bigint"), 32) + start
+        return F.shiftleft(F.hash(*run_at(start)).cast("bigint"), 32) + start
 
     def spelled_out(code: Column) -> Column:
         start = code.bitwiseAND(2**32 - 1).cast("int")
-        return F.struct(F.slice(words, start + 1, _REPEAT_WINDOW).alias("run"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *run_at(start)).alias("run"), start.alias("start"))
 
     def covered(window: Column) -> Column:
         return F.sequence(window.start, window.start + _REPEAT_WINDOW - 1)

@@ -29,14 +29,9 @@ def shingle_sets(docs: DataFrame, shingle_words: int, listed_percent: int = 100)
             offsets, tokens = _sorted_sets(pc.ascii_lower(batch["text"]), shingle_words)
             listed = np.flatnonzero(tokens <= highest_listed)
             digests = [xxhash.xxh3_128_digest(tokens[at:end]) for at, end in pairwise(offsets)]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "size": np.diff(offsets),
-                    "fingerprint": digests,
-                    "tokens": list_array(listed.searchsorted(offsets), tokens[listed].view(np.int64)),
-                }
-            )
+            lists = list_array(listed.searchsorted(offsets), tokens[listed].view(np.int64))
+            described = {"size": np.diff(offsets), "fingerprint": digests, "tokens": lists}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **described})
 
     return id_and_text(docs).mapInArrow(sets, _SETS)
 

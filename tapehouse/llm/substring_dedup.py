@@ -47,8 +47,9 @@ class _Windows(NamedTuple):
         order = np.argsort(self.hashes)
         runs = run_offsets(self.hashes[order])
         doc_ids = self.doc_ids[order]
+        firsts = np.minimum.reduceat(doc_ids, runs[:-1])
         repeated = np.empty(len(order), bool)
-        repeated[order] = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, runs[:-1]), np.diff(runs))
+        repeated[order] = doc_ids > np.repeat(firsts, np.diff(runs))
         return repeated
 
     def parcels(self, buckets: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
@@ -83,8 +84,10 @@ def repeated_spans(
         for batch in text_batches(batches):
             yield _window_parcels(batch, window_words, buckets)
 
+    # A window's address depends on its batch, so a retried task must form the same batches.
     repeats = (
-        texts.mapInArrow(hash_windows, _PARCELS)
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(hash_windows, _PARCELS)
         .groupBy("bucket")
         .applyInArrow(_repeats_in_bucket, "doc_id bigint, start int")
     )

@@ -56,7 +56,9 @@ class Segment:
         """View a file's content, or a memory map of it, without copying."""
         data = memoryview(data)
         magic, place, first_doc_id, tokens, width, *code_bytes = _HEADER.unpack_from(data)
-        ids_at, boundaries_at, steps_at, end = np.cumsum([_HEADER.size, tokens * width, *code_bytes])
+        ids_at, boundaries_at, steps_at, end = np.cumsum(
+            [_HEADER.size, tokens * width, *code_bytes]
+        )
         if magic != _MAGIC or len(data) < end:
             raise ValueError("not a whole token segment")
         return cls(
@@ -105,7 +107,8 @@ def write_token_store(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = _encoded_runs(text_batches(batches), encoder, tokens_per_segment)
-        for place, (doc_ids, lengths, ids) in enumerate(runs, TaskContext.get().partitionId() << 32):
+        first_place = TaskContext.get().partitionId() << 32
+        for place, (doc_ids, lengths, ids) in enumerate(runs, first_place):
             boundaries = EliasFano.encode(offsets_of(lengths))
             steps = EliasFano.encode((doc_ids - doc_ids[0]).view(np.uint64))
             segment = Segment(place, int(doc_ids[0]), ids.astype(stored_type), boundaries, steps)

@@ -113,7 +113,7 @@ class Wrapper:
         return [block for block in node.blocks if slot.texts[block.text] < constant_from]
 
     def content(self, fillings: Sequence[dict[Slot, Node]]) -> tuple[Slot, set[Slot]]:
-        """The slot that encloses the main content, and the slots whose varying text it consists of."""
+        """The slot that encloses the main content, and the slots whose varying text is in it."""
         for filling in fillings:
             for slot, node in filling.items():
                 for block in self.varying(slot, node):
@@ -156,7 +156,7 @@ def _first_pairs(slots: Sequence[Slot], nodes: Sequence[Node]) -> list[tuple[int
 
 
 def _merge(slot: Slot, node: Node, matching: Matching) -> Iterator[tuple[Slot, Node]]:
-    """Pair each node with its slot. An unmatched one gets a new slot after its last matched sibling."""
+    """Pair each node with its slot. An unmatched one gets a new slot after the last match."""
     yield slot, node
     matched = {j: (i, below) for i, j, below in matching.children}
     places, last_matched = list(enumerate(slot.children)), -1

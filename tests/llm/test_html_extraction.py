@@ -89,7 +89,9 @@ def test_odd_markup(page, text):
     assert texts_of(page, page) == [text, text]
 
 
-@given(st.lists(st.sampled_from("< > <p> </p> <li> <td> <nav> </a> <a <! <? &# x - [ <svg>".split())))
+@given(
+    st.lists(st.sampled_from("< > <p> </p> <li> <td> <nav> </a> <a <! <? &# x - [ <svg>".split()))
+)
 def test_any_text_can_be_parsed(parts):
     (text,) = texts_of("".join(parts))
     assert text == " ".join(text.split())
@@ -98,7 +100,9 @@ def test_any_text_can_be_parsed(parts):
 def test_a_large_host_in_cohorts_and_odd_rows(spark):
     cases = [(n, f"https://WWW.big.example:80/{n}", *unmarked_page(n)) for n in range(1, 120)]
     long_text = text_of(0, 100_000)
-    cases += [cases[0], (200, None, None, ""), (None, "?", "", ""), (201, None, long_text, long_text)]
+    cases += [
+        cases[0], (200, None, None, ""), (None, "?", "", ""), (201, None, long_text, long_text)
+    ]
     pages = summary_frame(spark, [case[:3] for case in cases], PAGE_COLUMNS).repartition(3)
     pages = pages.selectExpr("*", "1 AS host", "2 AS text", "3 AS cohorts")
     result = extract_main_text(pages, cohort_bytes=250_000).collect()

@@ -33,7 +33,9 @@ def brute_force(rows, join):
         if families[a] is not families[b]:
             merged = families[a] | families[b]
             families.update(dict.fromkeys(merged, merged))
-    return [(key, len(shingles(text, join.shingle_words)), min(families[key])) for key, text in rows]
+    return [
+        (key, len(shingles(text, join.shingle_words)), min(families[key])) for key, text in rows
+    ]
 
 
 def edited_copies(count, length, most_edits, seed):

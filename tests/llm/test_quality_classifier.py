@@ -31,7 +31,9 @@ def test_a_vector_does_not_depend_on_the_other_texts_of_its_batch():
 
 def test_examples_are_bounded_and_skip_unusable_labels(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "a"), (3, None), (4, "b"), (5, "c"), (6, "d")])
-    labels = labels_of(spark, [(1, 0), (2, 0), (3, 1), (4, None), (5, 0), (5, 1), (9, 1), (None, 1)])
+    labels = labels_of(
+        spark, [(1, 0), (2, 0), (3, 1), (4, None), (5, 0), (5, 1), (9, 1), (None, 1)]
+    )
     examples = labelled_examples(docs, labels, "label").select("text", "label")
     assert rows_of(examples) == [("", 1.0), ("a", 0.0), ("c", 1.0)]
     assert 0 < labelled_examples(docs, labels, "label", max_examples=2).count() <= 2
@@ -65,7 +67,9 @@ def test_without_examples_every_text_scores_a_half(spark):
 def test_the_query_is_accurate_on_documents_it_never_saw(spark, sample_corpus, sample_texts):
     scored = quality_scores(spark, sample_corpus).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in scored)
-    learned_from = {row.text for row in training_examples(spark, sample_corpus, "quality").collect()}
+    learned_from = {
+        row.text for row in training_examples(spark, sample_corpus, "quality").collect()
+    }
     assert learned_from <= {sample_texts[row.doc_id] for row in scored if not row.held_out}
 
     labels = dict(read_table(spark, sample_corpus, "labels").select("doc_id", "quality").collect())

@@ -22,7 +22,9 @@ def brute_force(rows, width):
         for start, window in windows(words if doc_id is not None else []):
             if first[window] < doc_id:
                 gone.update(range(start, start + width))
-        yield doc_id, [word for at, word in enumerate(words) if at not in gone], len(words), len(gone)
+        yield doc_id, [word for at, word in enumerate(words) if at not in gone], len(words), len(
+            gone
+        )
 
 
 def assert_agrees(spark, rows, width, **options):

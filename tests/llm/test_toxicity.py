@@ -63,7 +63,9 @@ def test_unlisted_insults_are_learned_and_found_at_the_end_of_a_long_text(spark)
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 0)], 0.0), ([(1, 1), (2, 1)], 1.0)])
 def test_labels_of_one_kind_or_none_give_one_score(spark, labels, score):
     docs = documents(spark, [(1, "some words"), (2, None)])
-    model = train_toxicity_model(labelled_examples(docs, labels_of(spark, labels), "label"), trees=1)
+    model = train_toxicity_model(
+        labelled_examples(docs, labels_of(spark, labels), "label"), trees=1
+    )
     assert rows_of(model.score(docs)) == [(1, score), (2, score)]
 
 
