@@ -123,7 +123,7 @@ def _tiles(prices: DataFrame, stocks: DataFrame, rule: LinkRule) -> GroupedData:
 
 
 def _links(tile: pa.RecordBatch, rule: LinkRule) -> Iterator[tuple[np.ndarray, ...]]:
-    """The linked pairs of a tile in parts: both row numbers, the common days and the correlation."""
+    """The linked pairs of a tile in parts: both row numbers, common days and correlation."""
     matrix = tile["moves"].flatten().to_numpy().reshape(len(tile), -1)
     # Whole numbers near zero keep the matrix products exact; a shift changes no correlation.
     matrix = matrix - np.round(np.nanmedian(matrix, axis=1, keepdims=True))

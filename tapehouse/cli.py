@@ -60,7 +60,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> bool:
 
 
 def _announce(report: Table, rows: DataFrame, *by: str) -> bool:
-    """Print the totals of some rows of a stored report, and where they are. True if there are none."""
+    """Print the totals of a stored report's ``rows`` and its path. True if there are no rows."""
     count = rows.count()
     if count:
         _show(rows.groupBy(*by).count().orderBy(*by))
@@ -195,7 +195,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _daily(spark: SparkSession, args: Namespace) -> bool:
-    """Ingest the vendor's responses, then refresh if every symbol loaded or the run is fail-safe."""
+    """Ingest the vendor's responses, then refresh if all loaded or the run is fail-safe."""
     warehouse, payloads = Warehouse(spark, args.warehouse), _payloads(spark, args)
     switches = {"fail_safe": args.fail_safe, "bar_checks": args.bar_checks}
     result = run_daily(warehouse, payloads, args.as_of, args.loaded_at, **switches)

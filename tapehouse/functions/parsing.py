@@ -31,7 +31,7 @@ def parse_text(text: Column, data_type: str) -> Column:
 
 
 def is_well_spelt(texts: Sequence[tuple[Column, str]]) -> Column:
-    """Whether each text has the spelling of its type, from one match for them all; null for null."""
+    """Whether each text has the spelling of its type, by one match for all; null for a null."""
     spellings = ";".join(_SPELLINGS[data_type.partition("(")[0]] for _, data_type in texts)
     parts = [part for text, _ in texts for part in (F.lit(";"), text)]
     return F.concat(*parts[1:]).rlike(rf"\A{spellings}\z")

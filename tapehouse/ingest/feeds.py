@@ -143,10 +143,11 @@ def line_outcomes(lines: DataFrame, target: RawTableSpec, stored: DataFrame) ->
     """
     (key,) = target.key
     defect, line_no = F.col("defect"), F.col("line_no")
+    taken = stored_keys_for(stored, lines, [key]).withColumn("is_stored", F.lit(True))
     claims = (
         lines.groupBy(key)
         .agg(F.min(F.when(defect.isNull(), line_no)).alias("first_valid_line"))
-        .join(stored_keys_for(stored, lines, [key]).withColumn("is_stored", F.lit(True)), key, "left")
+        .join(taken, key, "left")
     )
     outcome = (
         F.when(defect != "orphan", defect)

@@ -47,7 +47,7 @@ _BAR = pa.struct(
 
 
 def read_fetch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(symbol, fetch_date, file_format, bars)`` of every fetch file; a damaged one has no bars."""
+    """``(symbol, fetch_date, file_format, bars)`` per fetch file; a damaged one has no bars."""
     bar_type = ", ".join(f"{name}: {ARCHIVED_BARS.columns[name]}" for name in _BAR_COLUMNS)
     schema = f"symbol string, fetch_date date, file_format string, bars array<struct<{bar_type}>>"
     from_parquet = _contents(spark, folder, "parquet").mapInArrow(_decode_parquet, schema)

@@ -1,4 +1,4 @@
-"""The account dimension with its history: a new version for each feed line that changes something."""
+"""The account dimension with its history: a version for each feed line that changes something."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -118,7 +118,7 @@ class Catalog:
 
     @classmethod
     def scratch(cls, spark: SparkSession, path: str, as_of: date | None = None) -> Self:
-        """The models over an input folder's or a warehouse's raw tables, stored in scratch space."""
+        """The models over an input folder's or a warehouse's raw tables, stored as scratch."""
         raw = open_raw_tables(spark, path)
         return cls(Warehouse.scratch(spark), as_of, [core.PRICE_FACT.name], raw)
 

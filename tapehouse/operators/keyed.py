@@ -71,7 +71,7 @@ def insert_if_absent(
     def firsts(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, keys, order_by) if order_by else rows.distinct()
 
-    # A broadcast join drops re-sent rows before any shuffle. A shuffled one wants hot keys cut first.
+    # A broadcast join drops re-sent rows before any shuffle. Any other wants hot keys cut first.
     return firsts(absent(batch)) if fits_broadcast(taken) else absent(firsts(batch))
 
 

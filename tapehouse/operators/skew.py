@@ -114,7 +114,8 @@ def pair_join(
     repeated along the other, and the axes are in proportion to the sides, which repeats the fewest
     rows.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    left_keys = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = left_keys.union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(
         F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights")
     )
@@ -127,11 +128,15 @@ def pair_join(
     cells = _SPLITS_PER_TASK * load / task_rows
     ratio = F.greatest("lefts", F.lit(1)) / F.greatest("rights", F.lit(1))
     height = F.ceil(F.least(F.sqrt(cells * ratio), cells))
-    grids = materialize(hot.select(*keys, height.alias("_row"), F.ceil(cells / height).alias("_col")))
+    grids = materialize(
+        hot.select(*keys, height.alias("_row"), F.ceil(cells / height).alias("_col"))
+    )
 
     def placed(side: DataFrame, by: str, dealt: str, repeated: str) -> DataFrame:
         size = {axis: F.coalesce(axis, F.lit(1)) for axis in (dealt, repeated)}
-        sized = side.join(grids, list(keys), "left").withColumn(dealt, F.pmod(F.hash(by), size[dealt]))
+        sized = side.join(grids, list(keys), "left").withColumn(
+            dealt, F.pmod(F.hash(by), size[dealt])
+        )
         return sized.withColumn(repeated, F.explode(F.sequence(F.lit(0), size[repeated] - 1)))
 
     lefts = placed(left, spread_by[0], "_row", "_col")

@@ -52,7 +52,7 @@ def store_offending_rows(
 ) -> Table:
     """Store a row for each raw row and staging check that it fails. A bar is named by its symbol.
 
-    With the raw tables as they were ``before`` some loads, ``newly_loaded`` marks those loads' rows.
+    With the raw tables as they were ``before`` some loads, ``newly_loaded`` marks their rows.
     """
     catalog = Catalog(warehouse)
 
@@ -78,7 +78,7 @@ def store_offending_rows(
 
 
 def review_archive(warehouse: Warehouse) -> DataFrame:
-    """Store the ``fetch_plan``, ``restatements`` and ``archive_issues``, and total them per stock."""
+    """Store the ``fetch_plan``, ``restatements`` and ``archive_issues``; return totals by stock."""
     archived, stocks, prices = archived_bars_of(warehouse), warehouse.stocks, warehouse.prices
     reports = {
         "fetch_plan": missing_fetches(stocks, prices, archived),
@@ -88,7 +88,9 @@ def review_archive(warehouse: Warehouse) -> DataFrame:
     writes = [partial(warehouse.store_report, name, rows) for name, rows in reports.items()]
     plan, restated, issues = (table.read() for table in run_together(warehouse.spark, writes))
 
-    counts = (F.count_if(F.col("issue") == kind).alias(name) for name, kind in _ISSUE_COUNTS.items())
+    counts = (
+        F.count_if(F.col("issue") == kind).alias(name) for name, kind in _ISSUE_COUNTS.items()
+    )
     review = stocks.select("symbol")
     for per_stock in (
         archived.groupBy("symbol").agg(F.max("fetch_date").alias("last_fetch_date")),

@@ -29,7 +29,9 @@ def moved_from(source: RawTableSpec) -> TableSpec:
     """The quarantine of a raw table. A key can be loaded and moved again, so content counts too."""
     verdict = {"reason": "string", "cause_columns": "string", "row_hash": "bigint"}
     columns = {**source.columns, "row_key": "string", **verdict}
-    return TableSpec(layer="quarantine", name=source.name, columns=columns, key=("row_key", "row_hash"))
+    return TableSpec(
+        layer="quarantine", name=source.name, columns=columns, key=("row_key", "row_hash")
+    )
 
 
 def repair_warehouse(warehouse: Warehouse, as_of: date) -> RunResult:
@@ -39,7 +41,9 @@ def repair_warehouse(warehouse: Warehouse, as_of: date) -> RunResult:
     """
     moved = _rows_to_move(Catalog(warehouse))
     specs = {name: RAW_TABLES[name] for name in moved}
-    keep = [partial(warehouse.table(moved_from(specs[name])).insert_new, moved[name]) for name in moved]
+    keep = [
+        partial(warehouse.table(moved_from(specs[name])).insert_new, moved[name]) for name in moved
+    ]
     run_together(warehouse.spark, keep)
 
     warehouse.table(PRICE_FACT).remove(moved[RAW_DAILY_PRICES.name].selectExpr("id AS price_id"))
@@ -49,7 +53,7 @@ def repair_warehouse(warehouse: Warehouse, as_of: date) -> RunResult:
 
 
 def moved_rows(warehouse: Warehouse) -> DataFrame:
-    """Every row that a repair has moved: its table and key, the reason, and the columns at fault."""
+    """Every row that a repair has moved: its table and key, the reason and the faulty columns."""
     return union_all(
         warehouse.read(moved_from(spec)).select(
             F.lit(name).alias("table_name"), "row_key", "reason", "cause_columns"

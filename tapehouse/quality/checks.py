@@ -221,7 +221,9 @@ class Relationship(TallyCheck):
     def mark(self, rows: DataFrame, relations: Relations, flag: str) -> DataFrame:
         child = relations[self.model]
         known = relations[self.parent].select(self.column).distinct().withColumn(flag, F.lit(False))
-        joined = skew_join(rows, known, [self.column], "left", spread_by=child.columns[0], sample=child)
+        joined = skew_join(
+            rows, known, [self.column], "left", spread_by=child.columns[0], sample=child
+        )
         return joined.withColumn(flag, F.coalesce(flag, F.isnotnull(self.column)))
 
     def tallied(self) -> Column:

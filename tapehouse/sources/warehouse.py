@@ -51,7 +51,7 @@ class Warehouse(RawTables):
         self._adopted = paths
 
     def copy_from(self, raw_folder: str) -> None:
-        """Start the raw tables as copies of those in an input folder, so that rows can be removed."""
+        """Start the raw tables as copies of an input folder's, from which rows can be removed."""
         folder = InputFolder(self.spark, raw_folder)
         missing = [spec for spec in RAW_TABLES.values() if not self.has(spec)]
         if self._adopted or not missing:
@@ -80,7 +80,9 @@ class Warehouse(RawTables):
     def store_report(self, name: str, rows: DataFrame) -> Table:
         """Replace ``reports/<name>`` with all of ``rows``."""
         columns = dict(rows.dtypes)
-        spec = TableSpec(layer="reports", name=name, columns=columns, key=(), partitioning=IN_ONE_PART)
+        spec = TableSpec(
+            layer="reports", name=name, columns=columns, key=(), partitioning=IN_ONE_PART
+        )
         table = self.table(spec)
         table.overwrite(rows)
         return table

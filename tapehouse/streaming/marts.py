@@ -70,7 +70,9 @@ def maintain_account_summary(warehouse: Warehouse, trades: DataFrame, accounts:
 
     idle = accounts.join(table.read(), "account_id", "left_anti")
     no_trades = summary_frame(warehouse.spark, [], RAW_TRADES.columns)
-    table.append(trade_marts.mart_account_summary(idle, no_trades).withColumn("batch_id", F.lit(-1)))
+    table.append(
+        trade_marts.mart_account_summary(idle, no_trades).withColumn("batch_id", F.lit(-1))
+    )
 
 
 def maintain_stock_snapshot(warehouse: Warehouse, bars: DataFrame) -> None:

@@ -17,7 +17,7 @@ _SPARK_TYPES = {
 
 
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The column names with their Spark types, and the rows, of ``sql`` over the folder's tables."""
+    """The column names with their Spark types, and the rows, of ``sql`` over a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
@@ -50,7 +50,7 @@ def assert_same_rows(
 def assert_matches_sql(
     frame: DataFrame, data_dir: str | Path, sql: str, tolerance: float = 1e-9
 ) -> None:
-    """Compare names, types and rows. For a leading id that the SQL leaves null, any new one does."""
+    """Compare names, types and rows. Where the SQL leaves a leading id null, any new id does."""
     columns, expected = run_sql(data_dir, sql)
     actual = [tuple(row) for row in frame.collect()]
     if frame.columns[0] in ("id", "price_id"):

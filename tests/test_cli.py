@@ -40,7 +40,9 @@ def test_initial_load_then_a_daily_run_once_the_failed_symbol_is_fetched(warehou
     status, shown = run("ingest", "--init", "--inputs", inputs, "--loaded-at", "2024-03-30")
     assert status == 1
     assert "|raw_trades|inserted|3|" in shown and "|2024-03-29|fetch|1|" in shown
-    assert [tuple(row)[::3] for row in warehouse.read(FAILED_FETCHES).collect()] == [("BBB", "fetch")]
+    assert [tuple(row)[::3] for row in warehouse.read(FAILED_FETCHES).collect()] == [
+        ("BBB", "fetch")
+    ]
 
     retry = (2, "BBB", "2024-03-29", response({"2024-03-29": quote(25)}))
     land(inputs, schemas.PRICE_PAYLOADS, [retry])

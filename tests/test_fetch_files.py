@@ -20,7 +20,9 @@ def as_json(**prices) -> bytes:
 
 
 def as_parquet(**prices) -> bytes:
-    rows = [("IGNORED", None, f"2024-03-{day[1:]}", *[price] * 4, 100) for day, price in prices.items()]
+    rows = [
+        ("IGNORED", None, f"2024-03-{day[1:]}", *[price] * 4, 100) for day, price in prices.items()
+    ]
     content = io.BytesIO()
     pq.write_table(arrow_table(ARCHIVED_BARS, rows).drop_columns("fetch_date"), content)
     return content.getvalue()

@@ -119,6 +119,7 @@ def test_a_failing_model_skips_only_what_depends_on_it(warehouse):
 
 
 def test_fail_safe_runs_go_on_with_the_archive_where_the_vendor_fails(spark, warehouse):
+    Catalog(warehouse).publish([PRICE_FACT.name])
     stand_in = ("BBB", "2024-03-29", "2024-03-29", 7, 7, 7, 7, 1)
     import_fetches(warehouse, frame(spark, schemas.ARCHIVED_BARS, [stand_in]))
     payloads = [
@@ -126,7 +127,9 @@ def test_fail_safe_runs_go_on_with_the_archive_where_the_vendor_fails(spark, war
         (2, "BBB", "2024-03-30", ""),
         (3, "BBB", "2024-04-01", response({"2024-04-01": quote(0)})),
     ]
-    log = refresh.run_day_by_day(warehouse, frame(spark, schemas.PRICE_PAYLOADS, payloads), LOADED_AT)
+    log = refresh.run_day_by_day(
+        warehouse, frame(spark, schemas.PRICE_PAYLOADS, payloads), LOADED_AT
+    )
     assert [row[1:] for row in rows_of(log.drop("latest_price_date"))] == [
         ("AAA", "vendor", 2, 40, 700, "passed"),
         ("BBB", "archive", 1, 7, 401, "passed"),

@@ -192,7 +192,9 @@ def rows_in_live_files(warehouse) -> dict[Path, int]:
 
 def land_activity(landing: InputFolder, days, keys, time: str) -> None:
     """An order and its trade for each day and key, the key being both account and symbol."""
-    cells = [(f"{day} {key}", f"K{key}", f"2024-03-{day:02} {time}") for day in days for key in keys]
+    cells = [
+        (f"{day} {key}", f"K{key}", f"2024-03-{day:02} {time}") for day in days for key in keys
+    ]
     folder = Path(landing.path)
     land(folder, RAW_ORDERS, [(n + at, k, k, "buy", 5, 1, "filled", at) for n, k, at in cells])
     land(folder, RAW_TRADES, [(n + at, n + at, k, k, "buy", 5, 1, 5, at) for n, k, at in cells])

@@ -103,7 +103,9 @@ def test_the_earliest_of_two_equal_drawdowns_counts(expect):
         "symbol string, max_drawdown_pct decimal(20,4), peak_date date, trough_date date, "
         "recovery_date date",
         [("A", "33.3333", "2024-03-01", "2024-03-03", "2024-03-05"), ("B", 0, None, None, None)],
-        raw_daily_prices=[*(bar("A", f"03-0{n}", close) for n, close in closes), bar("B", "03-01", 5)],
+        raw_daily_prices=[
+            *(bar("A", f"03-0{n}", close) for n, close in closes), bar("B", "03-01", 5)
+        ],
     )
 
 
@@ -163,7 +165,9 @@ def test_rolling_indicators_start_when_their_windows_are_full(expect):
             ("A", days[50], 30, 200, 11, 10.4, math.sqrt(20), True),
             ("A", days[51], 30, 0, 12, 10.8, math.sqrt(720 / 19), False),
         ],
-        raw_daily_prices=[bar("A", f"{day:%m-%d}", 10 if n < 50 else 30) for n, day in days.items()],
+        raw_daily_prices=[
+            bar("A", f"{day:%m-%d}", 10 if n < 50 else 30) for n, day in days.items()
+        ],
     )
 
 
@@ -231,8 +235,9 @@ def test_three_bookings_overstate_an_execution_twice(expect):
     expect(
         "double_booked_trades",
         "order_id string, account_id string, symbol string, trade_type string, quantity int, "
-        "price decimal(10,2), total_amount decimal(15,2), traded_at timestamp_ntz, bookings bigint, "
-        "first_trade_id string, last_trade_id string, overstated_amount decimal(25,2)",
+        "price decimal(10,2), total_amount decimal(15,2), traded_at timestamp_ntz, "
+        "bookings bigint, first_trade_id string, last_trade_id string, "
+        "overstated_amount decimal(25,2)",
         [("a", "X", "A", "buy", 5, 2, 10, "2024-03-01", 3, "1", "3", 20)],
         raw_trades=[
             *(trade(trade_id, "buy", 5, "03-01", order="a") for trade_id in "123"),
@@ -276,7 +281,9 @@ def test_each_way_in_which_trades_contradict_their_order(expect):
         "order_id string, issue string, trade_count bigint, traded_quantity bigint",
         [
             ("a", "no_trades", 0, 0),
-            *(("b", issue, 1, 6) for issue in ("cancelled_but_traded", "overfilled", "traded_early")),
+            *(
+                ("b", issue, 1, 6) for issue in ("cancelled_but_traded", "overfilled", "traded_early")
+            ),
             *(("c", issue, 1, 4) for issue in ("underfilled", "details_differ", "wrong_amount")),
         ],
         raw_orders=[
@@ -323,7 +330,9 @@ def test_a_review_reads_the_archive_that_the_ingest_wrote(expect):
         "warehouse_archive_review",
         "symbol string, last_fetch_date date, missing_days bigint, first_missing_date date, "
         "restated_bars bigint, unloaded_bars bigint, unarchived_bars bigint, differing_bars bigint",
-        [("A", "2024-03-06", 1, "2024-03-02", 1, 1, 1, 1), ("B", None, 2, "2024-03-02", 0, 0, 0, 0)],
+        [
+            ("A", "2024-03-06", 1, "2024-03-02", 1, 1, 1, 1), ("B", None, 2, "2024-03-02", 0, 0, 0, 0)
+        ],
         raw_stocks=STOCKS,
         raw_daily_prices=[bar("A", "03-02", 1)],
         archived_bars=[
