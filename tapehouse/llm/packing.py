@@ -2,7 +2,8 @@
 
 With ``n[g]`` open sequences that have room for exactly ``g`` more tokens, a piece goes where the
 sum of all ``n[g] ** 2`` becomes smallest. That keeps many different gaps in stock, so that later
-pieces tend to fill one exactly.
+pieces tend to fill one exactly. A new sequence is started only when no open one has room: in a
+finite corpus, one that is opened just to even out the counts tends to stay part empty.
 """
 
 import math
@@ -115,8 +116,8 @@ class SumOfSquaresPacker:
         self._open_by_gap: list[list[int]] = [[] for _ in range(capacity)]
         self._started = 0
         # What the sum of squares gains when a sequence leaves a gap, and when one arrives at it.
-        # A new sequence leaves ``capacity`` and a full one arrives at 0; neither gap is counted.
-        self._leaving = np.append(np.full(capacity, np.inf), 0)
+        # A full sequence, with gap 0, is not counted. A new one, with all the room, comes last.
+        self._leaving = np.append(np.full(capacity, np.inf), np.finfo(np.float32).max)
         self._arriving = np.append(0, np.ones(capacity))
 
     def place(self, length: int) -> tuple[int, int]:

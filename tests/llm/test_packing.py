@@ -48,7 +48,7 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
 
     packer, filled = SumOfSquaresPacker(12), {}
     for length in lengths:
-        choices = [len(filled), *(at for at, level in filled.items() if level + length <= 12)]
+        choices = [at for at, level in filled.items() if level + length <= 12] or [len(filled)]
         least = min(sum_of_squares(filled, choice, length) for choice in choices)
         sequence, offset = packer.place(length)
         assert sequence in choices and offset == filled.get(sequence, 0)
@@ -94,4 +94,4 @@ def test_the_query_fills_its_sequences(spark, sample_corpus, sample_texts, libra
     assert_same_rows([row[:5] for row in pieces], [(*e[:4], zlib.crc32(e[4])) for e in expected])
     lengths = sequence_lengths(pieces)
     assert max(lengths.values()) <= 4096
-    assert lengths.total() > 0.985 * 4096 * len(lengths)
+    assert len(lengths) <= lengths.total() / 4096 + 2
