@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import list_array, offsets_of, text_batches
 from tapehouse.llm.block_max_wand import MAX_SHARD_DOCUMENTS, Postings, ShardSearcher
-from tapehouse.llm.words import id_and_text
+from tapehouse.llm.tasks import id_and_text
 from tapehouse.operators.skew import skew_join
 from tapehouse.sources.scratch import materialize, summary_frame
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.llm.tasks import prepare_session, text_or_empty
 from tapehouse.operators.keyed import first_per_key
-from tapehouse.session import make_importable_in_tasks
 from tapehouse.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
@@ -24,7 +24,7 @@ def labelled_examples(
     labels counts as 1. Copies of a text count once, a null text as an empty one, and ``draw`` is a
     hash of the text by which examples can be shuffled or split.
     """
-    make_importable_in_tasks(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     known = (
         labels.where(F.col(column).isin(0, 1))
         .groupBy("doc_id")
@@ -32,9 +32,8 @@ def labelled_examples(
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     examples = (
-        docs.select("doc_id", text.alias("text"))
+        docs.select("doc_id", text_or_empty())
         .join(F.broadcast(drawn), "doc_id")
         .select(F.xxhash64("text").alias("draw"), "doc_id", "text", "label")
     )

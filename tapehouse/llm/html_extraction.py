@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.dom import parse_page
+from tapehouse.llm.tasks import prepare_session, text_or_empty
 from tapehouse.llm.wrappers import main_texts
 from tapehouse.operators.skew import skew_join
-from tapehouse.session import make_importable_in_tasks
 from tapehouse.sources.scratch import materialize
 
 # A host with more HTML than this is dealt into cohorts, each of which induces the template anew.
@@ -28,12 +28,12 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = HTML_BYTES_PER_COHOR
     Null or empty HTML gives the empty text. Pages without a URL count as one host, a host's only
     page is read by its own structure, and copies of a page count once toward what is constant.
     """
-    make_importable_in_tasks(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     url = F.col("url").cast("string")
     rows = pages.select(
         F.col("page_id").cast("bigint"),
         url,
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
+        text_or_empty("html"),
         F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST_PATTERN, 1).alias("host"),
     )
     host_bytes = F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES)))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import binary_array, offsets_of, row_numbers, text_batches
+from tapehouse.llm.tasks import id_and_text
 from tapehouse.llm.tokenizing import DocumentEncoder
-from tapehouse.llm.words import id_and_text
 
 SEQUENCE_LENGTH = 4096
 # Enough for nearly every gap to be filled; each shard leaves about one sequence part empty.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.robust_covariance import chi_square_quantile, fit_mcd, with_squared_distance
+from tapehouse.llm.tasks import text_or_empty
 from tapehouse.llm.words import WHITE_SPACE
 from tapehouse.operators.sizes import spread
 from tapehouse.sources.scratch import materialize
@@ -69,7 +70,7 @@ def _verdicts(docs: DataFrame, outlier_rate: float, min_group_points: int) -> Da
         _row_hash(docs).alias("point_id"),
         group("lang", "source").alias("source_group"),
         group("lang").alias("language_group"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        text_or_empty(),
     )
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     features = ", ".join(f"{value} / {unit}" for value, unit in _FEATURES.items())

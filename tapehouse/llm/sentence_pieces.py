@@ -18,7 +18,8 @@ from sentencepiece import SentencePieceProcessor
 
 from tapehouse.llm.arrays import list_parts, offsets_of, text_batches
 from tapehouse.llm.chunk_table import ID_LISTS, ChunkTable
-from tapehouse.llm.words import Words, id_and_text
+from tapehouse.llm.tasks import id_and_text
+from tapehouse.llm.words import Words
 from tapehouse.sources.scratch import materialize
 
 MARKER = "▁"

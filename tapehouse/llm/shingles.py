@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tapehouse.llm.arrays import list_array, offsets_of, ranges, text_batches, without_repeats
-from tapehouse.llm.words import Words, id_and_text, window_hashes
+from tapehouse.llm.tasks import id_and_text
+from tapehouse.llm.words import Words, window_hashes
 
 _SETS = "doc_id bigint, size bigint, fingerprint binary, tokens array<bigint>"
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import list_array, ranges, run_offsets, text_batches
-from tapehouse.llm.words import Words, id_and_text, scrambled, window_hashes
+from tapehouse.llm.tasks import id_and_text
+from tapehouse.llm.words import Words, scrambled, window_hashes
 from tapehouse.sources.scratch import materialize, short_lived_shuffles
 
 WINDOW_WORDS = 13
@@ -108,7 +109,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.col("text").cast("string"), F.struct(*others).alias("document"))
     cut = F.arrow_udf(_cut_texts, "text string, n_words bigint, n_removed bigint")
     return (
-        rows.join(cuts, "doc_id", "left")
+        rows.join(cuts.hint("shuffle_hash"), "doc_id", "left")
         .select("document", cut("text", "cuts").alias("left"))
         .select("document", "left.*")
     )

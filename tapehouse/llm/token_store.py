@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import binary_array, offsets_of, text_batches
 from tapehouse.llm.elias_fano import EliasFano
+from tapehouse.llm.tasks import id_and_text
 from tapehouse.llm.tokenizing import ID_TYPE, DocumentEncoder
-from tapehouse.llm.words import id_and_text
 from tapehouse.operators.ordered import OrderedGroups
 from tapehouse.sources.scratch import materialize
 

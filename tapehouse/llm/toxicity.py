@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import list_array, row_numbers, run_offsets, text_batches
+from tapehouse.llm.tasks import id_and_text
 from tapehouse.llm.toxicity_features import FEATURES, Lexicon, PlainWords, dense_features
-from tapehouse.llm.words import id_and_text
 from tapehouse.sources.scratch import materialize
 
 FOLDS = 4

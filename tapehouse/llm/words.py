@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import offsets_of, row_numbers
-from tapehouse.operators.sizes import spread
-from tapehouse.session import make_importable_in_tasks
 
 # A word is a run of anything but ASCII white space.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -21,13 +19,6 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with a null text made empty, ready for Python on every core."""
-    make_importable_in_tasks(docs.sparkSession)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return spread(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
-
-
 def single_spaced(text: Column | str) -> Column:
     """The words of a text with one space between them. Null gives the empty text."""
     irregular = rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]"
