@@ -95,7 +95,8 @@ class JaccardJoin:
             "doc_id", F.col("size").alias("n_shingles"), representative.alias("representative")
         )
         wanted = distinct.where("may_link").select(F.col("first").alias("doc_id"))
-        texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+        # The wanted ids grow with the corpus, and a hash join spares the texts a sort.
+        texts = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "semi")
         sets = shingle_sets(first_per_key(texts, ["doc_id"], ["text"]), self.shingle_words)
         return materialize(membership), materialize(self._rarest_first(materialize(sets)))
 
@@ -159,7 +160,9 @@ class JaccardJoin:
 
         def split(sets: DataFrame, side: Column) -> DataFrame:
             sided = skew_join(sets, leads, ["group"], "inner", spread_by="doc_id")
-            regrouped = sided.withColumn("side", side).withColumn("group", F.xxhash64("group", "side"))
+            regrouped = sided.withColumn("side", side).withColumn(
+                "group", F.xxhash64("group", "side")
+            )
             return materialize(regrouped.select("group", "doc_id", "size", "tokens"))
 
         is_inside = F.col("component") == F.col("largest")
