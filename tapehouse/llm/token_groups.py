@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.kernels import component_labels
 from tapehouse.llm.arrays import list_parts, row_numbers
 from tapehouse.operators.skew import skew_join
+from tapehouse.sources.scratch import materialize
 
 # A group is stored in blocks, and its queries come in lanes, of about this many sets or tokens.
 SETS_PER_BLOCK = 256
@@ -33,7 +34,7 @@ def build_matrix(members: DataFrame, sets_per_block: int) -> DataFrame:
         F.count("*").alias("population"), _parts(sets_per_block).alias("blocks")
     )
     return (
-        skew_join(members, loads, ["group"], "inner", spread_by="doc_id")
+        skew_join(members, materialize(loads), ["group"], "inner", spread_by="doc_id")
         .groupBy("group", "population", "blocks", _part("blocks").alias("block"))
         .agg(_sets().alias("members"), F.min("size").alias("smallest"))
         .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
@@ -46,18 +47,19 @@ def open_groups(
     """The links ``(a, b, similarity)`` from each query to the members of the ``group`` it names.
 
     Each lane of a group's queries meets each of its blocks in a row of its own, so the largest
-    group is spread over many tasks. With ``spanning``, such a row gives only enough links to connect
-    what is linked in it, without similarities, and never a link for every pair.
+    group is spread over many tasks. With ``spanning``, such a row gives only enough links to
+    connect what is linked in it, without similarities, and never a link for every pair.
     """
     lane_counts = queries.groupBy("group").agg(_parts(sets_per_block).alias("lanes"))
-    grids = lane_counts.join(matrix.groupBy("group").agg(F.max("blocks").alias("blocks")), "group")
+    # Sets are wide rows. Against a stored table, adaptive execution splits a group by its bytes.
+    grids = materialize(lane_counts.join(matrix.select("group", "blocks").distinct(), "group"))
     lanes = (
         skew_join(queries, grids, ["group"], "inner", spread_by="doc_id")
         .groupBy("group", "blocks", _part("lanes").alias("lane"))
         .agg(_sets().alias("queries"))
         .select("group", "lane", "queries", _every("blocks").alias("block"))
     )
-    blocks = skew_join(matrix, lane_counts, ["group"], "inner", spread_by="block")
+    blocks = skew_join(matrix, grids.drop("blocks"), ["group"], "inner", spread_by="block")
     tiles = blocks.withColumn("lane", _every("lanes")).join(lanes, ["group", "block", "lane"])
 
     def may_link(query: Column) -> Column:
@@ -103,7 +105,7 @@ def _links(
     shared = np.zeros((len(queries), len(members)), np.int64)
     for left, right in zip(_incidence_slabs(queries, union), _incidence_slabs(members, union)):
         shared += (left @ right.T).astype(np.int64)
-    total = np.add.outer(queries.field("size").to_numpy(), members.field("size").to_numpy()) - shared
+    total = queries.field("size").to_numpy()[:, None] + members.field("size").to_numpy() - shared
     rows, columns = np.nonzero(100 * shared >= percent * total)
     a, b = queries.field("doc_id").to_numpy()[rows], members.field("doc_id").to_numpy()[columns]
     similarity = shared[rows, columns] / total[rows, columns]
