@@ -42,7 +42,8 @@ class JaccardJoin:
         """One whole row for each component: that of its smallest id. Rows without an id stay."""
         later = self.components(docs).where("doc_id > component_id").select("doc_id")
         rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-        firsts = first_per_key(rows.join(later, "doc_id", "left_anti"), ["doc_id"], ["row.text"])
+        kept = rows.join(later.hint("shuffle_hash"), "doc_id", "left_anti")
+        firsts = first_per_key(kept, ["doc_id"], ["row.text"])
         return firsts.select("row.*").union(docs.where("doc_id IS NULL"))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
