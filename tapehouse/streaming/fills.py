@@ -14,7 +14,7 @@ from tapehouse.sources.scratch import materialize
 from tapehouse.sources.spec import TableSpec, by_day
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
-from tapehouse.streaming.runner import drain_into, is_applied
+from tapehouse.streaming.runner import drain_into, is_applied, is_compaction_due
 
 FILL_WINDOW = "INTERVAL 1 HOUR"
 
@@ -52,6 +52,10 @@ def maintain_order_fills(warehouse: Warehouse, orders: DataFrame, trades: DataFr
         if not is_applied(results, batch_id):
             _match_batch(results, waiting, batch, batch_id)
         waiting.remove(_claimed_trades(waiting, batch, batch_id))
+        if is_compaction_due(batch_id):
+            # A trade that came days after its order was not matched, but has nothing to wait for.
+            placed_ids = stored_keys_for(results.read(), waiting.read(), ["order_id"])
+            waiting.remove(waiting.read().join(placed_ids, "order_id", "left_semi"))
 
     counted = "order_id IS NOT NULL AND quantity > 0"
     placed = orders.where(counted).select(*_ORDER)
@@ -78,12 +82,8 @@ def _match_batch(results: Table, waiting: Table, batch: DataFrame, batch_id: int
         skew_join(trades, orders.select(*_ORDER), ["order_id"], "left", spread_by="trade_id")
     )
     fills = matched.where(traded_at.between(created_at, created_at + window))
-    # A trade long after its order is unmatched too, but has nothing to wait for.
-    unmatched = matched.where(created_at.isNull())
-    long_placed = stored_keys_for(results.read(), unmatched, ["order_id"])
-    early = skew_join(unmatched, long_placed, ["order_id"], "left_anti", spread_by="trade_id")
     # The results are written last, because they are what marks the batch as applied.
-    waiting.insert_new(early.withColumn("batch_id", F.lit(batch_id)))
+    waiting.insert_new(matched.where(created_at.isNull()).withColumn("batch_id", F.lit(batch_id)))
     results.merge(_add_fills(orders, fills).withColumn("batch_id", F.lit(batch_id)))
 
 

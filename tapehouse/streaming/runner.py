@@ -60,16 +60,26 @@ def drain_into(
     """
     name, notes = table.spec.name, f"{table.path}.streams"
 
-    def apply_if_owner(batch: DataFrame, batch_id: int) -> None:
+    def claim_table() -> None:
         metadata = files.read_text(table.spark, f"{warehouse.checkpoint_path(name)}/metadata")
         note = f"{notes}/{json.loads(metadata)['id']}"
         if not files.exists(table.spark, note):
             if table.exists():
                 raise RuntimeError(f"the checkpoint of {name} is not the one that filled its table")
             files.create_text(table.spark, note)
+
+    def apply_if_owner(batch: DataFrame, batch_id: int) -> None:
+        claim_table()
         apply_batch(batch, batch_id)
 
     drain(warehouse, name, stream, apply_if_owner, output_mode)
+    # A stream that has had no batch yet still owns what is put into its table meanwhile.
+    claim_table()
+
+
+def is_compaction_due(batch_id: int) -> bool:
+    """Whether this is one of the few batches that may go through a whole table to tidy it."""
+    return (batch_id + 1) % BATCHES_PER_COMPACTION == 0
 
 
 def upsert_totals(
@@ -85,7 +95,7 @@ def upsert_totals(
         # A stateful query's own session has adaptive execution off, which the joins rely on.
         rows = finish(materialize(changed, warehouse.spark))
         table.append(rows.withColumn("batch_id", F.lit(batch_id)))
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        if is_compaction_due(batch_id):
             table.merge(table.read())
 
     drain_into(warehouse, table, totals, upsert, "update")

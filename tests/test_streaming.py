@@ -75,6 +75,15 @@ def test_account_summary(warehouse, landing, market, deliver):
     assert_matches_sql(summary, market.path, sql_text("mart_account_summary"))
 
 
+def test_an_account_summary_may_start_before_the_first_trade(warehouse, landing):
+    land(Path(landing.path), schemas.RAW_ACCOUNTS, [("K0", "name")])
+    Path(landing.location(RAW_TRADES)).mkdir()
+    for trades_so_far in (0, 1):
+        marts.maintain_account_summary(warehouse, landing.stream(RAW_TRADES), landing.accounts)
+        assert warehouse.read(marts.LIVE_ACCOUNT_SUMMARY).first().total_trades == trades_so_far
+        land_activity(landing, [1], [0], "10:00:00")
+
+
 def test_stock_snapshot(warehouse, landing, market, deliver):
     bars = landing.stream(RAW_DAILY_PRICES)
     job = partial(marts.maintain_stock_snapshot, warehouse, bars)
@@ -96,7 +105,9 @@ def test_order_fills(warehouse, landing, market, deliver):
     assert_matches_sql(matched, market.path, sql_text("stream_order_fills"))
 
 
-def test_a_trade_waits_for_its_order_and_counts_once(warehouse, landing):
+def test_a_trade_waits_for_its_order_and_counts_once(warehouse, landing, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+
     def arrive(spec, **row):
         land(Path(landing.path), spec, [{"order_id": "ORD1", "quantity": 5} | row])
 
@@ -114,6 +125,7 @@ def test_a_trade_waits_for_its_order_and_counts_once(warehouse, landing):
     with stopped_at(Table, "merge"):
         run()
     assert run()[1] == ("ORD1", 1, "partial")
+    assert warehouse.read(fills.WAITING_TRADES).isEmpty()
 
     arrive(RAW_TRADES, trade_id="just in time", traded_at="2024-02-01 00:30:00")
     arrive(RAW_TRADES, trade_id="too late", traded_at="2024-02-01 00:30:01")

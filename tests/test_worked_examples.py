@@ -282,7 +282,8 @@ def test_each_way_in_which_trades_contradict_their_order(expect):
         [
             ("a", "no_trades", 0, 0),
             *(
-                ("b", issue, 1, 6) for issue in ("cancelled_but_traded", "overfilled", "traded_early")
+                ("b", issue, 1, 6)
+                for issue in ("cancelled_but_traded", "overfilled", "traded_early")
             ),
             *(("c", issue, 1, 4) for issue in ("underfilled", "details_differ", "wrong_amount")),
         ],
@@ -331,7 +332,8 @@ def test_a_review_reads_the_archive_that_the_ingest_wrote(expect):
         "symbol string, last_fetch_date date, missing_days bigint, first_missing_date date, "
         "restated_bars bigint, unloaded_bars bigint, unarchived_bars bigint, differing_bars bigint",
         [
-            ("A", "2024-03-06", 1, "2024-03-02", 1, 1, 1, 1), ("B", None, 2, "2024-03-02", 0, 0, 0, 0)
+            ("A", "2024-03-06", 1, "2024-03-02", 1, 1, 1, 1),
+            ("B", None, 2, "2024-03-02", 0, 0, 0, 0),
         ],
         raw_stocks=STOCKS,
         raw_daily_prices=[bar("A", "03-02", 1)],
