@@ -24,6 +24,7 @@ from tapehouse.llm.arrays import (
     text_slices,
     without_repeats,
 )
+from tapehouse.llm.tasks import text_or_empty
 from tapehouse.llm.words import Words, scrambled, string_hashes
 from tapehouse.sources.scratch import summary_frame
 
@@ -78,7 +79,7 @@ class QualityModel:
 
     weights: np.ndarray
 
-    def score(self, text: Column | str) -> Column:
+    def score(self, column: str = "text") -> Column:
         """The probability of label 1 for a whole text. A null or empty one has only the bias."""
 
         @F.arrow_udf("double")
@@ -89,7 +90,7 @@ class QualityModel:
                 margins[rows] = np.add.reduceat(self.weights[features] * values, offsets[:-1])
             return pa.array(_sigmoid(margins))
 
-        return probability(text)
+        return probability(text_or_empty(column))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights that are not zero as a Parquet table."""

@@ -7,6 +7,7 @@ lexicon of the other folds. One fold is kept from the trees for the calibration.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import list_array, row_numbers, run_offsets, text_batches
 from tapehouse.llm.tasks import id_and_text
 from tapehouse.llm.toxicity_features import FEATURES, Lexicon, PlainWords, dense_features
-from tapehouse.sources.scratch import materialize
+from tapehouse.sources.scratch import materialize, summary_frame
 
 FOLDS = 4
 MAX_LEXICON_TERMS = 200_000
@@ -37,7 +38,7 @@ class ToxicityModel:
     """A lexicon of at most ``MAX_LEXICON_TERMS``, and the trees followed by their calibration."""
 
     lexicon: Lexicon
-    stages: PipelineModel | None
+    pipeline: PipelineModel
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, score)`` for every row: the probability that its whole text is toxic.
@@ -45,7 +46,7 @@ class ToxicityModel:
         A null text scores as an empty one. A model that had no examples scores 0 throughout.
         """
         texts, lexicon = id_and_text(docs), self.lexicon
-        if self.stages is None:
+        if not self.pipeline.stages:
             return texts.select("doc_id", F.lit(0.0).alias("score"))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +54,21 @@ class ToxicityModel:
                 yield _described(batch, lexicon)
 
         described = texts.mapInArrow(describe, "doc_id bigint, features array<double>")
-        return self.stages.transform(_as_vectors(described)).select("doc_id", "score")
+        return self.pipeline.transform(_as_vectors(described)).select("doc_id", "score")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lexicon as a Parquet table, and the pipeline in Spark's own format."""
+        entries = list(zip(self.lexicon.terms, self.lexicon.weights))
+        lexicon = summary_frame(spark, entries, {"term": "bigint", "weight": "double"})
+        lexicon.write.parquet(f"{path}/lexicon")
+        self.pipeline.save(f"{path}/pipeline")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        columns = spark.read.parquet(f"{path}/lexicon").toArrow().columns
+        lexicon = Lexicon(*(column.to_numpy() for column in columns))
+        return cls(lexicon, PipelineModel.load(f"{path}/pipeline"))
 
 
 def train_toxicity_model(examples: DataFrame, trees: int = 15, depth: int = 3) -> ToxicityModel:
@@ -72,7 +87,7 @@ def train_toxicity_model(examples: DataFrame, trees: int = 15, depth: int = 3) -
     if sum(count >= _LEAST_CALIBRATION_EXAMPLES for _, count in held_back) == 2:
         for_trees, for_calibration = rows.where("fold > 0"), rows.where("fold = 0")
     elif rows.isEmpty():
-        return ToxicityModel(lexicon, None)
+        return ToxicityModel(lexicon, PipelineModel([]))
     else:
         for_trees = for_calibration = rows
 
@@ -106,7 +121,6 @@ def _learn_lexicons(folded: DataFrame) -> list[Lexicon]:
         .orderBy(F.array_max("weights").desc(), "term")
         .limit(MAX_LEXICON_TERMS)
         .toArrow()
-        .sort_by("term")
     )
     weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS)
     terms = table["term"].to_numpy()

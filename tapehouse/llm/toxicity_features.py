@@ -50,7 +50,7 @@ _DISGUISED = rf"\pL[0-9@$!*._]+\pL|^[013457]\pL|\pL[013457]$|{_STRETCHED}"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of terms that point to toxicity, and their weights from 0 to 1."""
+    """The hashes of terms that point to toxicity, and their weights from 0 to 1."""
 
     terms: np.ndarray
     weights: np.ndarray

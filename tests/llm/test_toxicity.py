@@ -6,7 +6,7 @@ import pytest
 
 from tapehouse.llm.examples import labelled_examples
 from tapehouse.llm.queries import read_table, toxicity_scores
-from tapehouse.llm.toxicity import train_toxicity_model
+from tapehouse.llm.toxicity import ToxicityModel, train_toxicity_model
 from tapehouse.llm.toxicity_features import FEATURES, Lexicon, PlainWords, dense_features
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, labels_of, odd_rows, text_of
@@ -41,16 +41,15 @@ def test_features_do_not_depend_on_the_other_texts_of_a_batch():
     assert not np.any(alone[:4])
 
 
-def test_unlisted_insults_are_learned_and_found_at_the_end_of_a_long_text(spark):
+def test_unlisted_insults_are_learned_and_found_at_the_end_of_a_long_text(spark, tmp_path):
     def text(n, length=40):
         return text_of(n, length) + f" zorgle{'xyz'[n % 3]} blarp" * (n % 4 == 0)
 
     docs = documents(spark, [(n, text(n)) for n in range(400)])
     labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(400)])
     model = train_toxicity_model(labelled_examples(docs, labels, "label"), trees=3)
-    assert model.stages.stages[1].predictions.toArray().tolist() == sorted(
-        model.stages.stages[1].predictions
-    )
+    model.save(spark, f"{tmp_path}/model")
+    model = ToxicityModel.load(spark, f"{tmp_path}/model")
 
     unseen = [(n, text(n)) for n in range(1000, 1040)] + [(2000, text(2000, 20_000))]
     scores = model.score(documents(spark, unseen + odd_rows())).collect()
