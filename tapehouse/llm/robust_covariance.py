@@ -26,6 +26,7 @@ _CONVERGED = 0.02
 # Distances are ranked in shells of about one per cent, which takes no sort of a group's points.
 _SHELLS_PER_DOUBLING = 64
 _REWEIGHTING_SHARE = 0.975
+_GROUPS_PER_FILE = 100_000
 
 
 def fit_mcd(points: DataFrame, dimension: int, support: float = SUPPORT) -> DataFrame:
@@ -37,11 +38,17 @@ def fit_mcd(points: DataFrame, dimension: int, support: float = SUPPORT) -> Data
     medians = (f"approx_percentile(x[{i}], 0.5) AS mean_{i}" for i in range(dimension))
     identity = (f"double({int(i == j)}) AS inv_{i}_{j}" for i, j in _cells(dimension))
     start = points.groupBy("group").agg(F.count("*").alias("n_points"), *map(F.expr, medians))
-    estimates = materialize(start.selectExpr("*", "double('inf') AS log_det", *identity))
+    start = materialize(start)
+    files = 1 + start.count() // _GROUPS_PER_FILE
 
+    def stored(rows: DataFrame) -> DataFrame:
+        # In many small files, a few estimates would look too large to broadcast.
+        return materialize(rows.repartition(files))
+
+    estimates = stored(start.selectExpr("*", "double('inf') AS log_det", *identity))
     for _ in range(MAX_STEPS):
         closest = _closest_share(_joined(points, estimates, dimension), dimension, support)
-        estimates = materialize(_estimates(closest, dimension, support))
+        estimates = stored(_estimates(closest, dimension, support))
         if estimates.where(F.col("previous_log_det") - F.col("log_det") > _CONVERGED).isEmpty():
             break
 
@@ -50,7 +57,7 @@ def fit_mcd(points: DataFrame, dimension: int, support: float = SUPPORT) -> Data
     weighted = _joined(points, estimates, dimension).selectExpr(
         "group", "n_points", "log_det", f"double(squared_distance <= {limit}) AS weight", *moments
     )
-    return materialize(_estimates(weighted, dimension, _REWEIGHTING_SHARE))
+    return stored(_estimates(weighted, dimension, _REWEIGHTING_SHARE))
 
 
 def with_squared_distance(
