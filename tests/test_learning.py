@@ -118,7 +118,7 @@ def test_planted_anomalies_rank_near_the_top_for_the_right_reason(spark, data):
                AND hour(traded_at) = 11 AND account_id = (SELECT mode(account_id) FROM raw_trades)
              ORDER BY trade_id LIMIT 1"""
     columns, (row,) = run_sql(data.path, sql)
-    usual = dict(zip(columns, row))
+    usual = {name: value for (name, _), value in zip(columns, row)}
     planted = [
         usual | {"trade_id": "size", "total_amount": usual["total_amount"] * 10_000},
         usual | {"trade_id": "price", "price": usual["price"] * 2},
