@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import list_array, offsets_of, text_batches
@@ -28,7 +28,7 @@ TERMS_PER_QUERY_BLOCK = 500_000
 _WAVE_GROWTH = 4
 
 _SHARDS = (
-    "draw double, n_documents bigint, n_words bigint, doc_ids array<bigint>, "
+    "level int, n_documents bigint, n_words bigint, doc_ids array<bigint>, "
     "lengths array<bigint>, terms array<bigint>, list_sizes array<bigint>, "
     "documents binary, frequencies binary"
 )
@@ -56,12 +56,18 @@ def write_index(docs: DataFrame, path: str, postings_per_shard: int = POSTINGS_P
             yield _stored(Postings.merged(parts))
 
     rows = id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(shards, _SHARDS)
-    rows.write.options(**{"maxRecordsPerFile": 1, "parquet.enable.dictionary": False}).parquet(path)
+    writer = rows.write.options(**{"maxRecordsPerFile": 1, "parquet.enable.dictionary": False})
+    writer.parquet(path, partitionBy="level")
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The shards that ``write_index`` wrote, one in each row."""
+    return spark.read.schema(_SHARDS).parquet(path)
 
 
 @dataclass(frozen=True)
 class Bm25:
-    """Okapi BM25 with ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``, over a query's distinct terms."""
+    """BM25 over a query's distinct terms, with ``idf = ln(1 + (N - df + 0.5) / (df + 0.5))``."""
 
     k: int = 10
     k1: float = 1.2
@@ -71,7 +77,7 @@ class Bm25:
     def search(self, index: DataFrame, queries: DataFrame) -> DataFrame:
         """``(query_id, rank, doc_id, score)``: the best ``k`` documents for ``(query_id, text)``.
 
-        ``index`` is the table that ``write_index`` wrote. Scores have six decimals, and ties go to
+        ``index`` is what ``read_index`` gives. Scores have six decimals, and ties go to
         the smaller ``doc_id``. Only documents that share a term are hits, so a null or empty query
         has none. Rows with one ``query_id`` are one query; a row without an id is ignored.
         """
@@ -81,11 +87,10 @@ class Bm25:
         terms = weighted.agg(F.sum(F.size("terms"))).first()[0] or 1
         blocks = math.ceil(terms / self.terms_per_block)
 
-        waves = 1 + int(math.log(shards, _WAVE_GROWTH))
-        limits = [0, *(_WAVE_GROWTH**-remaining for remaining in reversed(range(waves)))]
+        top_level = int(math.log(shards, _WAVE_GROWTH))
         best = summary_frame(index.sparkSession, [], {**_HITS, "rank": "int"})
-        for low, high in zip(limits, limits[1:]):
-            wave = index.where((F.col("draw") >= low) & (F.col("draw") < high))
+        for level in range(top_level, -1, -1):
+            wave = index.where(F.least("level", F.lit(top_level)) == level)
             hits = self._search_wave(wave, self._blocks(weighted, best, blocks), words / documents)
             best = materialize(self._ranked(hits.union(best.drop("rank"))))
         return best.select("query_id", "rank", "doc_id", "score")
@@ -98,7 +103,7 @@ class Bm25:
             weighted.join(thresholds, "query_id", "left")
             .groupBy(F.pmod(F.xxhash64("query_id"), blocks).alias("block"))
             .agg(F.collect_list(query).alias("queries"))
-        )
+        ).coalesce(blocks)
 
     def _search_wave(self, shards: DataFrame, blocks: DataFrame, mean_length: float) -> DataFrame:
         """Run every block of queries on every shard. Tasks read both; neither is broadcast."""
@@ -122,7 +127,9 @@ class Bm25:
 
     def _ranked(self, hits: DataFrame) -> DataFrame:
         """Each query's best ``k``. Spark applies that limit in every task before it shuffles."""
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+        rank = F.row_number().over(
+            Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+        )
         return hits.withColumn("rank", rank).where(F.col("rank") <= self.k)
 
 
@@ -135,7 +142,9 @@ def _weighted_terms(index: DataFrame, queries: DataFrame, documents: int) -> Dat
             yield pa.record_batch({"query_id": part.doc_ids[part.documents], "term": terms})
 
     texts = id_and_text(queries.select(F.col("query_id").alias("doc_id"), "text"))
-    terms = texts.where("doc_id IS NOT NULL").mapInArrow(query_terms, "query_id bigint, term bigint")
+    terms = texts.where("doc_id IS NOT NULL").mapInArrow(
+        query_terms, "query_id bigint, term bigint"
+    )
     holders = F.sum("list_sizes")
     weights = (
         index.select(F.inline(F.arrays_zip("terms", "list_sizes")))
@@ -158,9 +167,10 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
 
 
 def _stored(shard: Postings) -> pa.RecordBatch:
-    """A shard as one row. Its ``draw``, a fixed random fraction, decides its wave."""
+    """A shard as one row. Its ``level`` is a fixed draw, each rarer than the one below it."""
+    chance = np.random.default_rng(shard.doc_ids[:1].view(np.uint64))
     row = {
-        "draw": [np.random.default_rng(shard.doc_ids[:1].view(np.uint64)).random()],
+        "level": chance.geometric(1 - 1 / _WAVE_GROWTH, size=1).astype(np.int32) - 1,
         "n_documents": [len(shard.doc_ids)],
         "n_words": [int(shard.lengths.sum())],
     }

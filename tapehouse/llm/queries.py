@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.llm.bm25 import Bm25, write_index
+from tapehouse.llm.bm25 import Bm25, read_index, write_index
 from tapehouse.llm.examples import is_held_out, labelled_examples
 from tapehouse.llm.html_extraction import extract_main_text
 from tapehouse.llm.jaccard_join import JaccardJoin
@@ -75,7 +75,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many words an earlier document's passages cover, and a digest of the rest."""
+    """Per document: how many words repeat an earlier document, and a digest of the rest."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_spans(docs, repeated_spans(docs)).select(
         "document.doc_id",
@@ -107,7 +107,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its family of near copies, by 85% similarity of four-word shingles."""
-    return JaccardJoin(shingle_words=4, percent=85).components(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents")
+    return JaccardJoin(shingle_words=4, percent=85).components(docs)
 
 
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,11 +124,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def related_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth document: the ten that BM25 ranks highest for its whole text as a query."""
+    """For every fiftieth document: the ten that BM25 ranks highest for its whole text."""
     docs, index = read_table(spark, folder, "documents"), scratch_path(spark)
     write_index(docs, index)
-    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0).selectExpr("doc_id AS query_id", "text")
-    return Bm25().search(spark.read.parquet(index), queries)
+    queries = docs.where(docs.doc_id % QUERY_EVERY == 0).selectExpr("doc_id AS query_id", "text")
+    return Bm25().search(read_index(spark, index), queries)
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tapehouse.llm.block_max_wand import Postings, ShardSearcher
-from tapehouse.llm.bm25 import Bm25, write_index
+from tapehouse.llm.bm25 import Bm25, read_index, write_index
 from tapehouse.llm.queries import related_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, text_of, words_of
@@ -41,7 +41,7 @@ def brute_force(rows, queries, k):
 def search(spark, folder, rows, queries, ranking):
     write_index(documents(spark, rows), str(folder), postings_per_shard=300)
     asked = documents(spark, queries).withColumnRenamed("doc_id", "query_id")
-    return ranking.search(spark.read.parquet(str(folder)), asked).collect()
+    return ranking.search(read_index(spark, str(folder)), asked).collect()
 
 
 def searcher_of(texts):
@@ -78,7 +78,7 @@ def test_odd_rows_and_ties_over_many_shards_and_query_blocks(spark, tmp_path):
     rows = odd_rows() + [(100 + n, text_of(n % 70, 20 + n % 70)) for n in range(200)]
     queries = [*odd_rows(), *chance.sample(rows[-200:], 20), (999, "unheard-of ...")]
     found = search(session, tmp_path / "index", rows, queries, Bm25(k=5, terms_per_block=3000))
-    assert len(list(tmp_path.glob("index/*.parquet"))) >= 16
+    assert len(list(tmp_path.glob("index/*/*.parquet"))) >= 16
     assert_same_rows(found, brute_force(rows, queries, 5), tolerance=2e-6)
 
 
