@@ -58,15 +58,18 @@ class Table:
 
         With ``near``, only the partitions in which those rows would be stored are read.
         """
-        parts = [self._scan(self.path)] if self.exists() else []
+        if not self.exists() and not self._adopted_path:
+            return self._no_rows()
+        wanted = None
+        if near is not None and self.spec.partitioning:
+            wanted = self._partitions_of(self._with_partition(near))
+        parts = [self._scan(self.path, wanted)] if self.exists() else []
         if self._adopted_path:
             adopted = self.spark.read.schema(self.spec.ddl).parquet(self._adopted_path)
             parts.append(self._with_partition(adopted))
-        if not parts:
-            return self._no_rows()
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        if near is not None and self.spec.partitioning:
-            rows = self._within(rows, self._partitions_of(self._with_partition(near)))
+        if wanted is not None:
+            rows = self._within(rows, wanted)
         if self.spec.versioned_by:
             rows = last_per_key(rows, self.spec.key, [self.spec.versioned_by])
         return rows.select(*self.spec.columns)
@@ -76,8 +79,8 @@ class Table:
         touched = self._partitions_of(self._with_partition(earliest))
         if not touched or not self.exists():
             return self._no_rows()
-        is_recent = F.col(self.spec.partitioning.name) >= min(touched)
-        return self._scan(self.path).where(is_recent).select(*self.spec.columns)
+        recent = {number for number in self._partitions_in(self.path) if number >= min(touched)}
+        return self._scan(self.path, recent).select(*self.spec.columns)
 
     def read_appended(self) -> DataFrame:
         """The rows stored now, without the adopted ones."""
@@ -88,7 +91,7 @@ class Table:
         if not self.exists():
             return None
         for partition in sorted(self._partitions_in(self.path), reverse=True):
-            rows = self._within(self._scan(self.path), [partition])
+            rows = self._scan(self.path, [partition])
             latest = rows.agg(F.max(self.spec.partitioning.column)).first()[0]
             if latest is not None:
                 return latest
@@ -165,7 +168,7 @@ class Table:
         losers = join_null_safe(self._stored_near_keys(leaving), leaving, key, "left_semi")
         losing = self._partitions_of(losers)
         if losing:
-            stored = self._scan(self.path)
+            stored = self._scan(self.path, losing)
             if retired is not None:
                 merged = join_null_safe(stored, leaving, key, "left_anti").unionByName(incoming)
             else:
@@ -181,7 +184,7 @@ class Table:
         if plan.extended:
             added = self._within(self._scan(f"{folder}/incoming"), plan.extended)
             if resumed:
-                stored = self._within(self._scan(self.path), plan.extended)
+                stored = self._scan(self.path, plan.extended)
                 added = join_null_safe(added, stored, self.spec.key, "left_anti")
             self._writer(added, gather=resumed).mode("append").save(self.path)
 
@@ -202,13 +205,12 @@ class Table:
 
     def _stored_near_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows, less those that cannot have one of ``keys`` and are cheap to skip."""
-        stored = self._scan(self.path)
         if self.spec.partitioning.column in self.spec.key:
-            return self._within(stored, self._partitions_of(self._with_partition(keys)))
+            return self._scan(self.path, self._partitions_of(self._with_partition(keys)))
         # Ids grow from load to load, so file statistics rule out most of the table.
         leading = F.col(self.spec.key[0])
         lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        return stored.where(leading.between(lowest, highest) | leading.isNull())
+        return self._scan(self.path).where(leading.between(lowest, highest) | leading.isNull())
 
     def _create(self, rows: DataFrame) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
@@ -225,10 +227,17 @@ class Table:
         writer = writer.option(_ATTEMPT_NUMBER_OPTION, secrets.randbits(31))
         return writer.partitionBy(partitioning.name) if partitioning else writer
 
-    def _scan(self, path: str) -> DataFrame:
-        spec = self.spec
+    def _scan(self, path: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows under ``path``. With ``partitions``, no other folder is even listed."""
+        spec, folders = self.spec, [path]
+        if partitions is not None:
+            folders = [f"{path}/{spec.partitioning.name}={number}" for number in sorted(partitions)]
+            folders = [folder for folder in folders if files.exists(self.spark, folder)]
+            if not folders:
+                return self._with_partition(self._no_rows())
         schema = f"{spec.ddl}, {spec.partitioning.name} int" if spec.partitioning else spec.ddl
-        return self.spark.read.load(path, spec.file_format, schema, **spec.file_options)
+        options = {**spec.file_options, "basePath": path}
+        return self.spark.read.load(folders, spec.file_format, schema, **options)
 
     def _no_rows(self) -> DataFrame:
         return summary_frame(self.spark, [], self.spec.columns)
