@@ -96,11 +96,15 @@ class ShardSearcher:
         self._index_long_lists()
         self.postings_read = 0
 
+    def lists_of(self, terms: np.ndarray) -> np.ndarray:
+        """The number of each term's list, or -1. Best asked for many queries' terms at once."""
+        return pc.index_in(terms, pa.array(self._postings.terms)).fill_null(-1).to_numpy()
+
     def top_hits(
-        self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float
+        self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` documents that reach ``threshold``; ties by id."""
-        lists, weights = self._lists_longest_first(terms, weights)
+        lists, weights = self._longest_first(lists, weights)
         bounds = np.cumsum(weights * self._bounds[lists])
         may_trail = (bounds < _TRAILING_SHARE * (threshold - _MARGIN)) & (self._rows[lists] >= 0)
         trailing = np.count_nonzero(may_trail)
@@ -145,21 +149,22 @@ class ShardSearcher:
         self._block_starts = table(places[runs])
         self._block_members = table(np.bitwise_or.reduceat(np.uint16(1) << members, runs))
 
-    def _lists_longest_first(
-        self, terms: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        lists = self._postings.terms[:-1].searchsorted(terms)
-        present = np.flatnonzero(self._postings.terms[lists] == terms)
+    def _longest_first(self, lists: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        present = np.flatnonzero(lists >= 0)
         order = present[np.argsort(-self._postings.list_sizes[lists[present]])]
-        return lists[order], weights[order]
+        return lists[order].astype(np.intp), weights[order]
 
     def _read(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What whole lists add to the score of each document."""
-        sizes = self._postings.list_sizes[lists]
-        places = ranges(self._starts[lists], sizes)
-        self.postings_read += len(places)
-        gains = self._impacts.take(places) * np.repeat(weights, sizes)
-        return np.bincount(self._postings.documents.take(places), gains)
+        spans = list(map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist()))
+
+        def joined(values: np.ndarray) -> np.ndarray:
+            return np.frombuffer(b"".join(map(values.data.__getitem__, spans)), values.dtype)
+
+        gains = weights.repeat(self._postings.list_sizes[lists])
+        gains *= joined(self._impacts)
+        self.postings_read += len(gains)
+        return np.bincount(joined(self._postings.documents), gains)
 
     def _skip_to(self, rows: np.ndarray, documents: np.ndarray) -> np.ndarray:
         """The impact of each long list on each document, found by its rank within its block."""

@@ -54,21 +54,21 @@ def searcher_of(texts):
 @given(st.lists(st.text("aaaabbcdefg ", min_size=1), min_size=2, max_size=80), st.integers(1, 5))
 def test_a_threshold_drops_only_the_hits_below_it(texts, k):
     postings, searcher = searcher_of([" ".join("a" + text) for text in texts])
-    weights = 1 / postings.list_sizes
-    doc_ids, scores = searcher.top_hits(postings.terms, weights, k, 0.0)
+    lists, weights = searcher.lists_of(postings.terms), 1 / postings.list_sizes
+    doc_ids, scores = searcher.top_hits(lists, weights, k, 0.0)
     for threshold in scores:
-        pruned, _ = searcher.top_hits(postings.terms, weights, k, threshold)
+        pruned, _ = searcher.top_hits(lists, weights, k, threshold)
         assert pruned.tolist()[: sum(scores >= threshold)] == doc_ids[scores >= threshold].tolist()
 
 
 def test_a_threshold_leaves_most_postings_unread():
     postings, searcher = searcher_of([text_of(n, 100) for n in range(2000)])
     terms = Postings.of(np.zeros(1, int), pa.array([text_of(-1, 20)])).terms
-    terms = terms[np.isin(terms, postings.terms)]
-    weights = np.log(2001 / postings.list_sizes[postings.terms.searchsorted(terms)])
-    doc_ids, scores = searcher.top_hits(terms, weights, 10, 0.0)
+    lists = searcher.lists_of(terms)
+    weights = np.log(2001 / postings.list_sizes[lists])
+    doc_ids, scores = searcher.top_hits(lists, weights, 10, 0.0)
     everything, searcher.postings_read = searcher.postings_read, 0
-    assert searcher.top_hits(terms, weights, 10, scores[-1])[0].tolist() == doc_ids.tolist()
+    assert searcher.top_hits(lists, weights, 10, scores[-1])[0].tolist() == doc_ids.tolist()
     assert searcher.postings_read < everything / 2
 
 
