@@ -3,32 +3,38 @@
 WAND scores a document only if the upper bounds of the lists that may hold it reach the threshold,
 the score of the k-th best hit so far. Its tests are made here on arrays of documents at a time:
 
-1. The longest lists of a query trail for as long as their bounds together stay well under the
-   threshold. They cannot make a pivot by themselves, so they are never read through.
-2. The other lists lead. A document is a pivot if they and the trailing bounds reach the threshold.
-3. The trailing lists' maxima over the pivot's block of documents replace their bounds, and the
-   test is repeated without touching a posting.
-4. The trailing lists skip to the pivots that are left, which are scored in full.
+1. If the bounds of all a query's lists together miss the threshold, the shard has no pivot.
+2. The short lists lead and are read. The long ones, which hold most postings, trail: each stands in
+   with its maximum over a document's block, so none of their postings is touched.
+3. A document is a pivot if the leading lists and the trailing block maxima reach the threshold.
+4. The trailing lists skip to the pivots with the highest bounds, which are scored in full. That
+   raises the threshold, and the test is repeated on the pivots that are left.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tapehouse.llm.arrays import offsets_of, ranges, row_numbers, run_offsets
+from tapehouse.llm.arrays import binary_array, offsets_of, ranges, row_numbers, run_offsets
 from tapehouse.llm.words import Words, string_hashes
 
 MAX_SHARD_DOCUMENTS = 2**16
 SCORE_DECIMALS = 6
 
-_BLOCK_DOCUMENTS = 16
-# The share of the threshold that the trailing lists' bounds may add up to. Nearer to 1 fewer
-# postings are read, but nearly every document becomes a pivot.
-_TRAILING_SHARE = 0.4
+# A long query adds up the slack of many block maxima, so only very small blocks prune for it.
+_BLOCK_DOCUMENTS = 2
+# A list trails if it holds this share of a shard's documents, and the tables have room for it.
+_TRAILING_SHARE = 1 / 16
+_MAX_TRAILING_LISTS = 2048
+_MAX_TABLE_CELLS = 2**24
+# The block bounds of this many queries are one matrix product.
+_QUERIES_PER_PRODUCT = 256
+# Covers the rounding of a single-precision sum over all trailing lists.
+_BOUND_SLACK = 1 + 2 * _MAX_TRAILING_LISTS * float(np.finfo(np.float32).eps)
 # Keeps a document that could still tie with the threshold once scores are rounded.
 _MARGIN = 2 * 10.0**-SCORE_DECIMALS
 
@@ -83,95 +89,131 @@ class Postings(NamedTuple):
         )
 
 
+class Queries(NamedTuple):
+    """Query ``i`` has the distinct terms and weights from ``offsets[i]`` to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def renumbered(self, numbers: np.ndarray) -> Self:
+        """The same queries with a number in place of each term, and without those that have -1."""
+        kept = np.flatnonzero(numbers >= 0)
+        return Queries(kept.searchsorted(self.offsets), numbers[kept], self.weights[kept])
+
+    def one(self, at: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms and weights of one query."""
+        span = slice(self.offsets[at], self.offsets[at + 1])
+        return self.terms[span], self.weights[span]
+
+
 class ShardSearcher:
     """A shard with its BM25 impacts and their bounds, which depend on the corpus's mean length."""
 
     def __init__(self, postings: Postings, mean_length: float, k1: float, b: float):
         self._postings = postings
-        self._starts = offsets_of(postings.list_sizes)
+        self._highest_impact = k1 + 1
         damping = k1 * (1 - b + b * postings.lengths / mean_length)
-        self._impacts = postings.frequencies * (k1 + 1)
-        self._impacts /= damping[postings.documents] + postings.frequencies
-        self._bounds = np.maximum.reduceat(self._impacts, self._starts[:-1])
-        self._index_long_lists()
+        # An absent term must score 0 even without damping.
+        self._damping = damping.clip(min=np.finfo(float).tiny)
+        impacts = self._damping[postings.documents]
+        impacts += postings.frequencies
+        np.divide(postings.frequencies, impacts, out=impacts)
+        impacts *= self._highest_impact
+
+        starts = offsets_of(postings.list_sizes)
+        self._bounds = np.maximum.reduceat(impacts, starts[:-1])
+        self._document_lists = binary_array(starts, postings.documents)
+        self._impact_lists = binary_array(starts, impacts)
+        self._index_trailing_lists(starts, impacts)
         self.postings_read = 0
 
-    def lists_of(self, terms: np.ndarray) -> np.ndarray:
-        """The number of each term's list, or -1. Best asked for many queries' terms at once."""
-        return pc.index_in(terms, pa.array(self._postings.terms)).fill_null(-1).to_numpy()
-
     def top_hits(
-        self, lists: np.ndarray, weights: np.ndarray, k: int, threshold: float
+        self, queries: Queries, k: int, thresholds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, the ids and scores of the best ``k`` that reach its threshold; ties by id."""
+        lists = pc.index_in(queries.terms, pa.array(self._postings.terms)).fill_null(-1).to_numpy()
+        rows = np.where(lists >= 0, self._rows[lists], -1)
+        leading = queries.renumbered(np.where(rows >= 0, -1, lists))
+        trailing = queries.renumbered(rows)
+        list_bounds = queries.weights * self._bounds[lists] * (lists >= 0)
+        ceilings = np.bincount(row_numbers(queries.offsets), list_bounds, len(thresholds))
+
+        for at, block_bounds in enumerate(self._block_bounds(trailing)):
+            least = max(thresholds[at] - _MARGIN, 0)
+            if ceilings[at] > least:
+                scores = self._read(*leading.one(at))
+                bounds = scores + block_bounds.repeat(_BLOCK_DOCUMENTS)[: len(scores)]
+                yield self._best_pivots(scores, bounds, *trailing.one(at), k, least)
+            else:
+                yield self._postings.doc_ids[:0], np.zeros(0)
+
+    def _best_pivots(
+        self,
+        scores: np.ndarray,
+        bounds: np.ndarray,
+        rows: np.ndarray,
+        weights: np.ndarray,
+        k: int,
+        least: float,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` documents that reach ``threshold``; ties by id."""
-        lists, weights = self._longest_first(lists, weights)
-        bounds = np.cumsum(weights * self._bounds[lists])
-        may_trail = (bounds < _TRAILING_SHARE * (threshold - _MARGIN)) & (self._rows[lists] >= 0)
-        trailing = np.count_nonzero(may_trail)
-
-        scores = self._read(lists[trailing:], weights[trailing:])
-        trailing_bound = bounds[trailing - 1] if trailing else 0.0
-        pivots = np.flatnonzero(scores > max(threshold - _MARGIN - trailing_bound, 0))
-        scores = scores[pivots]
-        if len(pivots) > k:
-            threshold = max(threshold, np.partition(scores, -k)[-k])
-
-        rows, weights = self._rows[lists[:trailing]], weights[:trailing]
-        block_bounds = weights @ self._block_maxima[rows]
-        survives = scores + block_bounds[pivots // _BLOCK_DOCUMENTS] >= threshold - _MARGIN
-        pivots = pivots[survives]
-        scores = (scores[survives] + weights @ self._skip_to(rows, pivots)).round(SCORE_DECIMALS)
-
-        reaches = scores >= threshold - _MARGIN
-        doc_ids, scores = self._postings.doc_ids[pivots[reaches]], scores[reaches]
+        """Complete the leading ``scores`` of the documents whose ``bounds`` exceed ``least``."""
+        pivots = (bounds > least).nonzero()[0]
+        if len(pivots) > 4 * k:
+            likeliest = pivots[bounds[pivots].argpartition(-2 * k)[-2 * k :]]
+            reached = scores[likeliest] + self._skip_to(likeliest, rows, weights)
+            least = max(least, np.partition(reached, -k)[-k] - _MARGIN)
+            pivots = pivots[bounds[pivots] > least]
+        scores = scores[pivots] + self._skip_to(pivots, rows, weights)
+        reaches = scores > least
+        doc_ids = self._postings.doc_ids[pivots[reaches]]
+        scores = scores[reaches].round(SCORE_DECIMALS)
         best = np.lexsort((doc_ids, -scores))[:k]
         return doc_ids[best], scores[best]
 
-    def _index_long_lists(self) -> None:
-        """For lists that average a posting per block: each block's maximum, start and members."""
-        blocks = -(-len(self._postings.doc_ids) // _BLOCK_DOCUMENTS)
-        long = np.flatnonzero(self._postings.list_sizes >= blocks)
-        sizes = self._postings.list_sizes[long]
-        self._rows = np.full(len(self._bounds), -1)
+    def _index_trailing_lists(self, starts: np.ndarray, impacts: np.ndarray) -> None:
+        """Give each of the longest lists its block maxima, and its frequency in each document."""
+        postings = self._postings
+        count = len(postings.doc_ids)
+        long = np.flatnonzero(postings.list_sizes >= _TRAILING_SHARE * count)
+        room = min(_MAX_TRAILING_LISTS, _MAX_TABLE_CELLS // count)
+        long = long[np.argsort(-postings.list_sizes[long])[:room]]
+        self._rows = np.full(len(postings.terms), -1, np.int32)
         self._rows[long] = np.arange(len(long))
 
-        places = ranges(self._starts[long], sizes)
-        block_numbers, members = np.divmod(self._postings.documents[places], _BLOCK_DOCUMENTS)
-        cells = np.repeat(np.arange(len(long)) * blocks, sizes) + block_numbers
-        runs = run_offsets(cells)[:-1]
-
-        def table(values: np.ndarray) -> np.ndarray:
-            filled = np.zeros(len(long) * blocks, values.dtype)
-            filled[cells[runs]] = values
-            return filled.reshape(len(long), blocks)
-
-        self._block_maxima = table(np.maximum.reduceat(self._impacts[places], runs))
-        self._block_starts = table(places[runs])
-        self._block_members = table(np.bitwise_or.reduceat(np.uint16(1) << members, runs))
-
-    def _longest_first(self, lists: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        present = np.flatnonzero(lists >= 0)
-        order = present[np.argsort(-self._postings.list_sizes[lists[present]])]
-        return lists[order].astype(np.intp), weights[order]
+        self._block_maxima = np.zeros((len(long), -(-count // _BLOCK_DOCUMENTS)), np.float32)
+        frequencies = np.zeros((len(long), count), np.min_scalar_type(postings.frequencies.max()))
+        for row, span in enumerate(map(slice, starts[long], starts[long + 1])):
+            documents = postings.documents[span].astype(np.intp)
+            bounds = (impacts[span] * _BOUND_SLACK).astype(np.float32)
+            np.maximum.at(self._block_maxima[row], documents // _BLOCK_DOCUMENTS, bounds)
+            frequencies[row, documents] = postings.frequencies[span]
+        self._frequencies = np.ascontiguousarray(frequencies.T)
+
+    def _block_bounds(self, trailing: Queries) -> Iterator[np.ndarray]:
+        """Per query, the most that its trailing lists can add to a document of each block."""
+        for first in range(0, len(trailing.offsets) - 1, _QUERIES_PER_PRODUCT):
+            offsets = trailing.offsets[first : first + _QUERIES_PER_PRODUCT + 1]
+            span = slice(offsets[0], offsets[-1])
+            weights = np.zeros((len(offsets) - 1, len(self._block_maxima)), np.float32)
+            weights[row_numbers(offsets), trailing.terms[span]] = trailing.weights[span]
+            yield from weights @ self._block_maxima
 
     def _read(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What whole lists add to the score of each document."""
-        spans = list(map(slice, self._starts[lists].tolist(), self._starts[lists + 1].tolist()))
+        gains, chosen = weights.repeat(self._postings.list_sizes[lists]), pa.array(lists)
 
-        def joined(values: np.ndarray) -> np.ndarray:
-            return np.frombuffer(b"".join(map(values.data.__getitem__, spans)), values.dtype)
+        def joined(values: pa.BinaryArray, value_type: type) -> np.ndarray:
+            return np.frombuffer(values.take(chosen).buffers()[2], value_type, len(gains))
 
-        gains = weights.repeat(self._postings.list_sizes[lists])
-        gains *= joined(self._impacts)
+        gains *= joined(self._impact_lists, np.float64)
         self.postings_read += len(gains)
-        return np.bincount(joined(self._postings.documents), gains)
-
-    def _skip_to(self, rows: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """The impact of each long list on each document, found by its rank within its block."""
-        blocks, members = np.divmod(documents, _BLOCK_DOCUMENTS)
-        cells = np.add.outer(rows * self._block_starts.shape[1], blocks)
-        own_bit, bits = (1 << members).astype(np.uint16), self._block_members.take(cells)
-        places = self._block_starts.take(cells) + np.bitwise_count(bits & (own_bit - 1))
-        is_member = (bits & own_bit) > 0
-        self.postings_read += np.count_nonzero(is_member)
-        return self._impacts.take(places, mode="clip") * is_member
+        return np.bincount(joined(self._document_lists, np.uint16), gains, len(self._damping))
+
+    def _skip_to(self, documents: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What trailing lists add to the scores of just these documents."""
+        cells = (documents * self._frequencies.shape[1])[:, None] + rows
+        impacts = self._frequencies.take(cells).astype(float)
+        impacts /= impacts + self._damping[documents][:, None]
+        self.postings_read += impacts.size
+        return self._highest_impact * (impacts @ weights)

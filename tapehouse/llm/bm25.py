@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import list_array, list_parts, offsets_of, text_batches
-from tapehouse.llm.block_max_wand import MAX_SHARD_DOCUMENTS, Postings, ShardSearcher
+from tapehouse.llm.block_max_wand import MAX_SHARD_DOCUMENTS, Postings, Queries, ShardSearcher
 from tapehouse.llm.tasks import id_and_text
 from tapehouse.operators.skew import skew_join
 from tapehouse.sources.scratch import materialize, summary_frame
@@ -117,12 +117,8 @@ class Bm25:
         for tile in (tile for batch in batches for tile in batch.to_struct_array()):
             searcher = ShardSearcher(_loaded(tile), mean_length, self.k1, self.b)
             query_ids, terms, weights, thresholds = tile["queries"].values.flatten()
-            offsets, all_terms = list_parts(terms)
-            lists, all_weights = searcher.lists_of(all_terms), list_parts(weights)[1]
-            found = [
-                searcher.top_hits(lists[start:stop], all_weights[start:stop], self.k, least)
-                for start, stop, least in zip(offsets, offsets[1:], thresholds.to_pylist())
-            ]
+            queries = Queries(*list_parts(terms), list_parts(weights)[1])
+            found = list(searcher.top_hits(queries, self.k, thresholds.to_numpy()))
             doc_ids, scores = map(np.concatenate, zip(*found))
             owners = np.repeat(query_ids.to_numpy(), [len(ids) for ids, _ in found])
             yield pa.record_batch([owners, doc_ids, scores], names=list(_HITS))

@@ -7,10 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapehouse.llm.block_max_wand import Postings, ShardSearcher
+from tapehouse.llm.block_max_wand import Postings, Queries, ShardSearcher
 from tapehouse.llm.bm25 import Bm25, read_index, write_index
 from tapehouse.llm.queries import related_documents
 from tests.compare import assert_same_rows
@@ -50,25 +51,56 @@ def searcher_of(texts):
     return postings, ShardSearcher(postings, postings.lengths.mean(), 1.2, 0.75)
 
 
+def hits_of(searcher, terms, weights, k, threshold=0.0):
+    query = Queries(np.array([0, len(terms)]), terms, weights)
+    return next(searcher.top_hits(query, k, np.array([threshold])))
+
+
+def weighted_terms(postings, text):
+    asked = np.isin(postings.terms, Postings.of(np.zeros(1, int), pa.array([text])).terms)
+    holders = postings.list_sizes[asked]
+    idf = np.log1p((len(postings.doc_ids) - holders + 0.5) / (holders + 0.5))
+    return postings.terms[asked], idf
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aaaabbcdefg ", min_size=1), min_size=2, max_size=80), st.integers(1, 5))
 def test_a_threshold_drops_only_the_hits_below_it(texts, k):
     postings, searcher = searcher_of([" ".join("a" + text) for text in texts])
-    lists, weights = searcher.lists_of(postings.terms), 1 / postings.list_sizes
-    doc_ids, scores = searcher.top_hits(lists, weights, k, 0.0)
+    query = postings.terms, 1 / postings.list_sizes
+    doc_ids, scores = hits_of(searcher, *query, k)
     for threshold in scores:
-        pruned, _ = searcher.top_hits(lists, weights, k, threshold)
+        pruned, _ = hits_of(searcher, *query, k, threshold)
         assert pruned.tolist()[: sum(scores >= threshold)] == doc_ids[scores >= threshold].tolist()
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [text_of(n % 400, 5 + n % 400) for n in range(601)],
+        [f"only{n} once{n}" for n in range(100)],
+        ["same " * 70_000, *["same words"] * 99],
+    ],
+    ids=["short and long lists", "short lists", "long lists"],
+)
+def test_one_shard_agrees_with_scoring_every_document(texts):
+    postings, searcher = searcher_of(texts)
+    queries, found = [*list(enumerate(texts))[::25], (-1, "unheard-of")], []
+    for query_id, text in queries:
+        hits = zip(*map(np.ndarray.tolist, hits_of(searcher, *weighted_terms(postings, text), 3)))
+        found += [(query_id, rank, *hit) for rank, hit in enumerate(hits, 1)]
+    assert_same_rows(found, brute_force(list(enumerate(texts)), queries, 3), tolerance=2e-6)
+
+
 def test_a_threshold_leaves_most_postings_unread():
     postings, searcher = searcher_of([text_of(n, 100) for n in range(2000)])
-    terms = Postings.of(np.zeros(1, int), pa.array([text_of(-1, 20)])).terms
-    lists = searcher.lists_of(terms)
-    weights = np.log(2001 / postings.list_sizes[lists])
-    doc_ids, scores = searcher.top_hits(lists, weights, 10, 0.0)
-    everything, searcher.postings_read = searcher.postings_read, 0
-    assert searcher.top_hits(lists, weights, 10, scores[-1])[0].tolist() == doc_ids.tolist()
+    terms, weights = weighted_terms(postings, text_of(-1, 20))
+    everything = postings.list_sizes[np.isin(postings.terms, terms)].sum()
+    doc_ids, scores = hits_of(searcher, terms, weights, 10)
+    searcher.postings_read = 0
+    assert hits_of(searcher, terms, weights, 10, 3 * weights.sum())[0].tolist() == []
+    assert searcher.postings_read == 0
+    assert hits_of(searcher, terms, weights, 10, scores[-1])[0].tolist() == doc_ids.tolist()
     assert searcher.postings_read < everything / 2
 
 
