@@ -132,15 +132,16 @@ def read_token_store(
     """``(doc_id, start, n_tokens, ids)`` of all stored documents, or those of a closed id range.
 
     ``start`` counts the tokens of all documents before this one, and ``ids`` holds little-endian
-    unsigned 32-bit integers. For a range, only the files that overlap it are opened.
+    unsigned 32-bit integers. For a range, the files before and after it are not opened.
     """
     manifest = spark.read.parquet(f"{path}/manifest")
     lowest, highest = doc_id_range or (-(2**63), 2**63 - 1)
     files = _segment_files(spark, path)
     if doc_id_range:
         overlaps = (F.col("first_doc_id") <= highest) & (F.col("last_doc_id") >= lowest)
-        names = [row.file for row in manifest.where(overlaps).select("file").collect()]
-        files = files.where(F.col("file").isin(names))
+        # Files are numbered in the order of their documents, so few others lie between these two.
+        first, last = manifest.where(overlaps).agg(F.min("file"), F.max("file")).first()
+        files = files.where(F.col("file").between(first, last))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, segment in _segments(batches):
