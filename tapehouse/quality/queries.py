@@ -2,11 +2,13 @@
 
 from collections.abc import Iterator
 from datetime import date, datetime
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse import defaults
+from tapehouse.functions.conditions import any_of
 from tapehouse.ingest.archive import archived_bars_of
 from tapehouse.models.catalog import MODELS, Catalog, models_in
 from tapehouse.operators.keyed import union_all
@@ -105,15 +107,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the 'relationships' failures of staging, each with the parent it lacks."""
-    catalog = Catalog.scratch(spark, data_dir)
-    return union_all(
-        check.offenders(catalog).select(
-            *_located(check),
-            _row_key(catalog[check.model]),
-            F.col(check.column).alias("missing_value"),
-        )
-        for check in checks_on(models_in("staging"), checks.Relationship)
-    )
+    cells = _failing_cells(Catalog.scratch(spark, data_dir), checks.Relationship, "string")
+    return union_all(cells).withColumnRenamed("bad_value", "missing_value")
 
 
 def check_ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,17 +198,20 @@ def _row_key(rows: DataFrame) -> Column:
 
 
 def _failing_cells(
-    catalog: Catalog, kind: type[checks.RowCheck], value_type: str
+    catalog: Catalog, kind: type[checks.TallyCheck], value_type: str
 ) -> Iterator[DataFrame]:
     """Per raw table, from one scan: a row for each cell that fails a staging check of ``kind``."""
 
-    def cell(check: checks.RowCheck) -> Column:
+    def cell(flag: str, check: checks.TallyCheck) -> Column:
         value = F.col(check.column).cast(value_type).alias("bad_value")
-        return F.when(check.fails(), F.struct(*_located(check), value))
+        return F.when(F.col(flag), F.struct(*_located(check), value))
 
     for model in models_in("staging"):
-        if declared := checks_on([model], kind):
-            rows = catalog[model].where(checks.fails_any(declared))
-            cells = F.array_compact(F.array(*map(cell, declared)))
-            found = rows.select(_row_key(rows), F.inline(cells))
+        if flagged := {f"_fails_{at}": check for at, check in enumerate(checks_on([model], kind))}:
+            marked = rows = catalog[model]
+            for flag, check in flagged.items():
+                marked = check.mark(marked, catalog, flag)
+            cells = F.array_compact(F.array(*starmap(cell, flagged.items())))
+            offending = marked.where(any_of(map(F.col, flagged)))
+            found = offending.select(_row_key(rows), F.inline(cells))
             yield found.select("table_name", "column_name", "row_key", "bad_value")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tapehouse.models.catalog import LAYERS, Catalog, models_in
 from tapehouse.quality import checks
 from tapehouse.quality.freshness import check_freshness
+from tapehouse.quality.queries import check_relationships
 from tapehouse.quality.report import count_failures, run_checks
 from tapehouse.quality.suites import DECLARED_CHECKS, checks_on
 from tapehouse.sources.schemas import RAW_DAILY_PRICES, RAW_ORDERS, RAW_STOCKS
 from tests import golden
 from tests.builders import frame
+from tests.compare import physical_plan
 
 
 class WholeLot(checks.RowCheck):
@@ -82,6 +84,11 @@ def test_sixty_checks_scan_each_table_once(spark, odd_market, capsys):
     assert plan.count("FileScan") == 5 and "Join" not in plan
 
 
+def test_the_three_references_of_a_trade_share_one_scan(spark, odd_market):
+    plan = physical_plan(check_relationships(spark, odd_market))
+    assert plan.count("FileScan parquet [trade_id") == 1
+
+
 def test_checks_pass_on_empty_tables(spark):
     relations = {"stg_stocks": frame(spark, RAW_STOCKS, [])}
     report = run_checks(relations, checks_on(["stg_stocks"]))
