@@ -1,24 +1,51 @@
-"""The main text of web pages, found by comparing each page with others of its host."""
+"""The main text of web pages, found by comparing each page with others of its host.
+
+1. Pages are reduced to outlines, and copies and near copies are gathered into families.
+2. Each text is counted over all families of its host.
+3. Pages with the same tree and the same frequent texts are summed into one layout.
+4. The layouts are aligned, which tells the blocks to keep.
+
+Pages are parsed a second time for the text of those blocks, so that no text has to be stored.
+"""
+
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.dom import parse_page
+from tapehouse.llm.outlines import Cell, Counted, family_of, outline_of
 from tapehouse.llm.tasks import prepare_session, text_or_empty
-from tapehouse.llm.wrappers import main_texts
+from tapehouse.llm.wrappers import (
+    LEAST_PAGES,
+    LEAST_PAGES_IN_ARTICLE,
+    SHARE_OF_SITE,
+    SHARE_OF_SLOT,
+    Layout,
+    Tally,
+    cuts_of,
+)
+from tapehouse.operators.keyed import first_per_key
+from tapehouse.operators.sizes import spread
 from tapehouse.operators.skew import skew_join
-from tapehouse.sources.scratch import materialize
+from tapehouse.sources.scratch import materialize, materialize_alone
 
-# A host with more HTML than this is dealt into cohorts, each of which induces the template anew.
-HTML_BYTES_PER_COHORT = 2 * 1024**2
+# A host whose different layouts take more than this has them aligned in several cohorts.
+LAYOUT_BYTES_PER_COHORT = 2 * 1024**2
 
-# What a page counts for at least, so that a cohort of empty pages is bounded too.
-_LEAST_PAGE_BYTES = 8 * 1024
+# What a layout counts for at least, so that a cohort of small ones is bounded too.
+_LEAST_LAYOUT_BYTES = 8 * 1024
+# A cohort has room for this many layouts of any size, so a huge one cannot scatter the others.
+_LEAST_LAYOUTS = 32
 _HOST_PATTERN = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
+_PAGE = ["host", "page"]
+_CELL_TYPES = {int: ("bigint", pa.int64()), bool: ("boolean", pa.bool_())}
+_CELL_FIELDS = {name: _CELL_TYPES[kind] for name, kind in Cell.__annotations__.items()}
+
 
-def extract_main_text(pages: DataFrame, cohort_bytes: int = HTML_BYTES_PER_COHORT) -> DataFrame:
+def extract_main_text(pages: DataFrame, cohort_bytes: int = LAYOUT_BYTES_PER_COHORT) -> DataFrame:
     """``(page_id, url, text)`` for each row of ``(page_id, url, html)``.
 
     Blocks of the article are joined by one space, with character references decoded. Left out are
@@ -36,20 +63,137 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = HTML_BYTES_PER_COHOR
         text_or_empty("html"),
         F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST_PATTERN, 1).alias("host"),
     )
-    host_bytes = F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES)))
-    sizes = rows.groupBy("host").agg(F.ceil(host_bytes / cohort_bytes).alias("cohorts"))
+    rows = spread(rows)
+    cell = ", ".join(f"{name}: {kind}" for name, (kind, _) in _CELL_FIELDS.items())
+    schema = f"host string, page binary, tree string, cells array<struct<{cell}>>"
+    outlines = materialize_alone(rows.sparkSession, lambda: rows.mapInArrow(_outlines, schema))
+    kept = materialize_alone(rows.sparkSession, lambda: _kept_blocks(outlines, cohort_bytes))
+
+    schema = "page_id bigint, url string, host string, page binary, texts array<string>"
+    blocks = rows.mapInArrow(_block_texts, schema)
+    text = F.concat_ws(" ", F.filter("texts", lambda _, at: F.col("kept")[at]))
+    # The kept blocks grow with the corpus, and a hash join spares the texts a sort.
+    kept = kept.hint("shuffle_hash")
+    joined = skew_join(blocks, kept, _PAGE, "left", spread_by="page_id", sample=outlines)
+    return joined.select("page_id", "url", text.alias("text"))
+
+
+def _kept_blocks(outlines: DataFrame, cohort_bytes: int) -> DataFrame:
+    """Per different page that has any text: whether each of its blocks is ``kept``."""
+    distinct = materialize(outlines.dropDuplicates(_PAGE))
+    pages = materialize(distinct.join(_families(distinct), _PAGE))
+    pages = materialize(_with_layout(pages, _frequent_texts(pages)))
+    cuts = materialize(_aligned(materialize(_layouts(pages)), cohort_bytes))
+    kept = F.transform("cells", lambda cell: ~F.array_contains(F.col("cuts")[cell.node], cell.key))
+    joined = skew_join(pages, cuts, ["layout"], "inner", spread_by="page")
+    return joined.select(*_PAGE, kept.alias("kept"))
+
+
+def _shared_texts(pages: DataFrame, unit: str) -> DataFrame:
+    """Each text that several of ``unit`` have: its ``holders`` and its path's ``fillers``."""
+    cells = pages.select("host", unit, F.inline("cells"))
+    units = F.count_distinct(unit)
+    texts = cells.groupBy("host", "path", "key", "in_article").agg(units.alias("holders"))
+    texts = materialize(texts.where("holders > 1"))
+    paths = materialize(cells.groupBy("host", "path").agg(units.alias("fillers")))
+    return skew_join(texts, paths, ["host", "path"], "inner", spread_by="key")
+
+
+def _families(pages: DataFrame) -> DataFrame:
+    shared = materialize(_shared_texts(pages, "page").select("host", "key", "holders", "fillers"))
+    cells = pages.select(*_PAGE, F.inline("cells"))
+    return (
+        skew_join(cells, shared, ["host", "key"], "left", spread_by="page")
+        .fillna({"holders": 1, "fillers": 1})
+        .groupBy(*_PAGE)
+        .agg(F.collect_list(F.struct(*Cell._fields, "holders", "fillers")).alias("cells"))
+        .mapInArrow(_name_families, "host string, page binary, family bigint")
+    )
+
+
+def _frequent_texts(pages: DataFrame) -> DataFrame:
+    """The texts that enough of a host's families have, and whether their path is all theirs."""
+    sites = materialize(pages.groupBy("host").agg(F.count_distinct("family").alias("families")))
+    texts = skew_join(_shared_texts(pages, "family"), sites, ["host"], "inner", spread_by="key")
+    least = F.when(F.col("in_article"), LEAST_PAGES_IN_ARTICLE).otherwise(LEAST_PAGES)
+    is_frequent = F.col("holders") >= F.greatest(least, SHARE_OF_SITE * F.col("families"))
+    is_constant = (F.col("holders") >= SHARE_OF_SLOT * F.col("fillers")).alias("is_constant")
+    return materialize(texts.where(is_frequent).select("host", "key", is_constant))
+
+
+def _with_layout(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    cells = pages.select(*_PAGE, F.inline("cells"))
+    marked = skew_join(cells, frequent, ["host", "key"], "left", spread_by="page")
+    marked = marked.withColumn("key", F.when(F.col("is_constant").isNotNull(), F.col("key")))
+    described = F.to_json(F.struct("host", "tree", "tallies.node", "tallies.key"))
+    layout = F.unhex(F.substring(F.sha2(described, 256), 1, 32))
+    return pages.join(_tallied(marked, _PAGE), _PAGE).withColumn("layout", layout)
+
+
+def _layouts(pages: DataFrame) -> DataFrame:
+    examples = first_per_key(pages.drop("cells"), ["layout", "family"], ["page"])
+    tallies = _tallied(examples.select("layout", F.inline("tallies")), ["layout"])
+    counts = examples.groupBy("layout", "host", "tree").agg(F.count("*").alias("pages"))
+    return counts.join(tallies, "layout")
+
+
+def _tallied(cells: DataFrame, keys: list[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("chars", "link_chars"))
+    tallies = F.sort_array(F.collect_list(F.struct(*Tally._fields))).alias("tallies")
+    return cells.groupBy(*keys, "node", "key", "is_constant").agg(*sums).groupBy(*keys).agg(tallies)
+
+
+def _aligned(layouts: DataFrame, cohort_bytes: int) -> DataFrame:
+    size = F.greatest(F.octet_length("tree"), F.lit(_LEAST_LAYOUT_BYTES))
+    host_bytes = F.sum(F.least(size, F.lit(max(1, cohort_bytes // _LEAST_LAYOUTS))))
+    sizes = layouts.groupBy("host").agg(F.ceil(host_bytes / cohort_bytes).alias("cohorts"))
     large_hosts = materialize(sizes.where("cohorts > 1"))
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
     return (
-        skew_join(rows, large_hosts, ["host"], "left", spread_by="page_id")
-        .select("host", cohort.alias("cohort"), "page_id", "url", "html")
+        skew_join(layouts, large_hosts, ["host"], "left", spread_by="layout")
+        .withColumn("cohort", F.pmod(F.xxhash64("layout"), F.coalesce("cohorts", F.lit(1))))
         .groupBy("host", "cohort")
-        .applyInArrow(_extract_cohort, "page_id bigint, url string, text string")
+        .applyInArrow(_align_cohort, "layout binary, cuts array<array<bigint>>")
     )
 
 
-def _extract_cohort(pages: pa.Table) -> pa.Table:
-    # The order in which pages join a template can decide ties, so it must not be the shuffle's.
-    pages = pages.sort_by([("page_id", "ascending"), ("html", "ascending")])
-    texts = main_texts([parse_page(html.as_py()) for html in pages["html"]])
-    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = pa.list_(pa.struct({name: kind for name, (_, kind) in _CELL_FIELDS.items()}))
+    for batch in batches:
+        outlines = [outline_of(parse_page(html.as_py()))[0] for html in batch["html"]]
+        yield pa.record_batch(
+            {
+                "host": batch["host"],
+                "page": pa.array([outline.fingerprint() for outline in outlines], pa.binary()),
+                "tree": pa.array([outline.tree for outline in outlines], pa.string()),
+                "cells": pa.array([outline.cells for outline in outlines], cells),
+            }
+        )
+
+
+def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pages, texts = [], []
+        for html in batch["html"]:
+            outline, blocks = outline_of(parse_page(html.as_py()))
+            pages.append(outline.fingerprint())
+            texts.append(blocks)
+        batch = batch.drop_columns("html").append_column("page", pa.array(pages, pa.binary()))
+        yield batch.append_column("texts", pa.array(texts, pa.list_(pa.string())))
+
+
+def _name_families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(holders: int, fillers: int, **cell) -> Counted:
+        return Counted(Cell(**cell), holders, fillers)
+
+    for batch in batches:
+        families = [family_of([counted(**row) for row in page.as_py()]) for page in batch["cells"]]
+        yield batch.select(_PAGE).append_column("family", pa.array(families, pa.int64()))
+
+
+def _align_cohort(rows: pa.Table) -> pa.Table:
+    layouts = [
+        Layout(row["tree"], [Tally(**tally) for tally in row["tallies"]], row["pages"])
+        for row in rows.to_pylist()
+    ]
+    cuts = pa.array(cuts_of(layouts), pa.list_(pa.list_(pa.int64())))
+    return rows.select(["layout"]).append_column("cuts", cuts)

@@ -1,25 +1,25 @@
 """Inducing a site's page template by simple tree matching (Yang, 1991; Zhai and Liu, 2005).
 
-Each page is aligned with the template so far, and its unmatched nodes are inserted as new slots.
+Each layout is aligned with the template so far, and its unmatched nodes are inserted as new slots.
 Text that most pages have in the same slot is template. The main content is the part of the tree
 that holds most of the text that varies.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+import json
+from collections import Counter, defaultdict
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Self
 
-from tapehouse.llm.dom import PROSE_TAGS, Block, Node
+from tapehouse.llm.dom import PROSE_TAGS, Node
+from tapehouse.llm.outlines import Counted, Outline, family_of, outline_of
 
 # A text is constant if it is in this share of the pages that fill its slot, and of all pages.
-_SHARE_OF_SLOT = 0.8
-_SHARE_OF_SITE = 0.2
+SHARE_OF_SLOT = 0.8
+SHARE_OF_SITE = 0.2
 # Two articles can end in the same line by chance, so it takes more pages to cut inside one.
-_LEAST_PAGES = 2
-_LEAST_PAGES_IN_ARTICLE = 4
-# A page with less new text than this is a copy, which would make its article look constant.
-_LEAST_NEW_SHARE = 0.15
+LEAST_PAGES = 2
+LEAST_PAGES_IN_ARTICLE = 4
 # The content lies in one child if the like text beside that child is under this share of it.
 _STRAY_SHARE = 0.25
 _LEAST_ARTICLE_SHARE = 0.25
@@ -44,6 +44,38 @@ class Slot:
     mass: int = 0
 
 
+class Tally(NamedTuple):
+    """The characters of one frequent text in a node or, without a ``key``, of all its other texts.
+
+    ``is_constant`` says that the counts over the whole site settle it, whatever the alignment.
+    """
+
+    node: int
+    key: int | None
+    is_constant: bool | None
+    chars: int
+    link_chars: int
+
+
+class Layout(NamedTuple):
+    """The sum of a site's pages that have the same tree and the same frequent texts in it."""
+
+    tree: str
+    tallies: Sequence[Tally]
+    pages: int
+
+    def nodes(self) -> list[Node]:
+        """The tree's nodes by number, with tallies in place of blocks."""
+        nodes = []
+        for parent, tag, label in json.loads(self.tree):
+            nodes.append(Node(tag, label))
+            if parent is not None:
+                nodes[parent].children.append(nodes[-1])
+        for tally in self.tallies:
+            nodes[tally.node].blocks.append(tally)
+        return nodes
+
+
 class Matching(NamedTuple):
     """The weight of a best matching of two trees, and that of each matched pair of children."""
 
@@ -60,65 +92,95 @@ def simple_tree_matching(slot: Slot, node: Node) -> Matching:
         return Matching(0)
     small = len(slot.children) * len(node.children) <= _MAX_TABLE_CELLS
     pairs = (_best_pairs if small else _first_pairs)(slot.children, node.children)
-    own = 1 + any(block.text in slot.texts for block in node.blocks)
+    own = 1 + any(tally.key in slot.texts for tally in node.blocks)
     return Matching(own + sum(matching.weight for *_, matching in pairs), pairs)
 
 
 def main_texts(pages: Sequence[Node]) -> list[str]:
-    """The main text of each page of one site.
-
-    Pages that put nothing into the content slots have another layout, and get their own template.
+    """The main text of each page of one site that fits in memory."""
+    outlined = [outline_of(page) for page in pages]
+    distinct = sorted({page for page, _ in outlined if page.cells}, key=Outline.fingerprint)
+    families = [family_of(cells) for cells in _counted(distinct, range(len(distinct)))]
+    of_site = SHARE_OF_SITE * len(set(families))
+    frequent = {
+        cell.key: holders >= SHARE_OF_SLOT * fillers
+        for cells in _counted(distinct, families)
+        for cell, holders, fillers in cells
+        if holders >= max(LEAST_PAGES_IN_ARTICLE if cell.in_article else LEAST_PAGES, of_site)
+    }
+    layout_of, examples = {}, defaultdict(dict)
+    for page, family in zip(distinct, families):
+        layout_of[page] = page.tree, frozenset(tally[:2] for tally in _tallies([page], frequent))
+        examples[layout_of[page]].setdefault(family, page)
+    layouts = [
+        Layout(tree, _tallies(alike.values(), frequent), len(alike))
+        for (tree, _), alike in examples.items()
+    ]
+    cuts = dict(zip(examples, cuts_of(layouts)))
+
+    def kept(page: Outline, texts: Sequence[str]) -> Iterator[str]:
+        cut = cuts.get(layout_of.get(page))
+        for cell, text in zip(page.cells, texts):
+            if cut[cell.node] is not None and cell.key not in cut[cell.node]:
+                yield text
+
+    return [" ".join(kept(page, texts)) for page, texts in outlined]
+
+
+def cuts_of(layouts: Sequence[Layout]) -> list[list[list[int] | None]]:
+    """Per layout and node: the keys of its constant texts, or None if it is not content at all.
+
+    Layouts that put nothing into the content slots get a template of their own.
     """
-    texts, waiting = [""] * len(pages), list(range(len(pages)))
+
+    def rank(at: int) -> tuple:
+        tree, tallies, pages = layouts[at]
+        return -pages, tree, sorted((tally.node, tally.key or 0) for tally in tallies)
+
+    trees, cuts = [layout.nodes() for layout in layouts], [[] for _ in layouts]
+    # The order in which layouts join a template can decide ties, so it must not be the caller's.
+    waiting = sorted(range(len(layouts)), key=rank)
     while waiting:
         wrapper = Wrapper()
-        fillings = [wrapper.add(pages[at]) for at in waiting]
+        fillings = [wrapper.add(trees[at][0], layouts[at].pages) for at in waiting]
         root, content = wrapper.content(fillings)
         other_layouts = []
         for at, filling in zip(waiting, fillings):
             if root not in filling:
                 other_layouts.append(at)
                 continue
-            slots = content & filling.keys()
-            blocks = (block for slot in slots for block in wrapper.varying(slot, filling[slot]))
-            texts[at] = " ".join(block.text for block in sorted(blocks))
+            constants = {
+                node: [tally.key for tally in node.blocks if _is_constant(slot, tally)]
+                for slot, node in filling.items()
+                if slot in content
+            }
+            cuts[at] = [constants.get(node) for node in trees[at]]
         waiting = other_layouts
-    return texts
+    return cuts
 
 
 class Wrapper:
-    """The template of the pages added so far."""
+    """The template of the layouts added so far."""
 
     def __init__(self):
         self.root = Slot("body", "body")
-        self._pages = 0
-        self._seen: set[str] = set()
-
-    def add(self, page: Node) -> dict[Slot, Node]:
-        """Merge a page into the template, and tell which of its nodes fills which slot."""
-        filling = dict(_merge(self.root, page, simple_tree_matching(self.root, page)))
-        texts = {block.text for node in filling.values() for block in node.blocks}
-        if sum(map(len, texts - self._seen)) > _LEAST_NEW_SHARE * sum(map(len, texts)):
-            self._seen |= texts
-            self._pages += 1
-            for slot, node in filling.items():
-                slot.pages += bool(node.blocks)
-                slot.texts.update({block.text for block in node.blocks})
-        return filling
 
-    def varying(self, slot: Slot, node: Node) -> list[Block]:
-        """The blocks of a node that are not part of the template."""
-        least = _LEAST_PAGES_IN_ARTICLE if slot.in_article else _LEAST_PAGES
-        constant_from = max(least, _SHARE_OF_SLOT * slot.pages, _SHARE_OF_SITE * self._pages)
-        return [block for block in node.blocks if slot.texts[block.text] < constant_from]
+    def add(self, tree: Node, pages: int = 1) -> dict[Slot, Node]:
+        """Merge a layout's tree into the template, and tell which of its nodes fills which slot."""
+        filling = dict(_merge(self.root, tree, simple_tree_matching(self.root, tree)))
+        for slot, node in filling.items():
+            slot.pages += pages * bool(node.blocks)
+            slot.texts.update({tally.key: pages for tally in node.blocks if tally.key is not None})
+        return filling
 
     def content(self, fillings: Sequence[dict[Slot, Node]]) -> tuple[Slot, set[Slot]]:
         """The slot that encloses the main content, and the slots whose varying text is in it."""
         for filling in fillings:
             for slot, node in filling.items():
-                for block in self.varying(slot, node):
-                    slot.chars += len(block.text)
-                    slot.link_chars += block.link_chars
+                for tally in node.blocks:
+                    if not _is_constant(slot, tally):
+                        slot.chars += tally.chars
+                        slot.link_chars += tally.link_chars
         _weigh(self.root)
         root, slots = _content(self.root)
         if not any(map(_is_headline, slots)):
@@ -127,6 +189,31 @@ class Wrapper:
         return root, {*prose, *filter(_is_headline, slots)}
 
 
+def _is_constant(slot: Slot, tally: Tally) -> bool:
+    """Slots can share a path, so a frequent text may fill its own slot and yet not its path."""
+    return tally.is_constant or slot.texts[tally.key] >= SHARE_OF_SLOT * slot.pages
+
+
+def _counted(pages: Sequence[Outline], units: Iterable[Hashable]) -> Iterator[list[Counted]]:
+    """The cells of each page, where all pages of one unit count as one."""
+    texts, paths = defaultdict(set), defaultdict(set)
+    for page, unit in zip(pages, units):
+        for cell in page.cells:
+            texts[cell.key].add(unit)
+            paths[cell.path].add(unit)
+    for page in pages:
+        yield [Counted(cell, len(texts[cell.key]), len(paths[cell.path])) for cell in page.cells]
+
+
+def _tallies(pages: Iterable[Outline], frequent: dict[int, bool]) -> list[Tally]:
+    chars, link_chars = Counter(), Counter()
+    for cell in (cell for page in pages for cell in page.cells):
+        place = cell.node, cell.key if cell.key in frequent else None, frequent.get(cell.key)
+        chars[place] += cell.chars
+        link_chars[place] += cell.link_chars
+    return [Tally(*place, chars[place], link_chars[place]) for place in chars]
+
+
 def _best_pairs(slots: Sequence[Slot], nodes: Sequence[Node]) -> list[tuple[int, int, Matching]]:
     """The heaviest pairing in order. A cell holds its weight and the chain of pairs behind it."""
     row = [(0, None)] * (len(nodes) + 1)

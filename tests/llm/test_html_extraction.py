@@ -110,6 +110,28 @@ def test_a_large_host_in_cohorts_and_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_a_long_page_or_a_flood_of_copies_leaves_the_other_pages_alone(spark):
+    ordinary = [unmarked_page(n) for n in range(1, 9)]
+    page, article = unmarked_page(12)
+    long_page = [part.replace(text_of(120, 30), text_of(0, 500_000)) for part in (page, article)]
+    additions = {
+        "plain": [],
+        "long": [long_page],
+        "copies": [(page, article)] * 3_000,
+        "near": [(f"{page}<div class=hits>Hit {n}</div>", article) for n in range(3_000)],
+        "layouts": [
+            (page + "".join(f"<div class={'xy'[int(bit)]}></div>" for bit in f"{n:b}"), article)
+            for n in range(20, 620)
+            for page, article in [unmarked_page(n)]
+        ],
+    }
+    cases = [(host, *case) for host, added in additions.items() for case in [*ordinary, *added]]
+    rows = [(n, f"https://{host}.example/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    result = extract_main_text(summary_frame(spark, rows, PAGE_COLUMNS)).collect()
+    assert len(result) == len(cases)
+    assert [row.url for row in result if row.text != cases[row.page_id][2]] == []
+
+
 def test_the_query_returns_each_article(spark, sample_corpus):
     expected = []
     for page_id, url, page in read_table(spark, sample_corpus, "pages").collect():
