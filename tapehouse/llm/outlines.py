@@ -11,6 +11,8 @@ from tapehouse.llm.dom import Node
 
 # A page with less text of its own than this is a copy, which would make its article look constant.
 _LEAST_NEW_SHARE = 0.15
+# Beside a much longer text, less than this is a date line or a counter rather than an article.
+_LEAST_ARTICLE_CHARS = 80
 
 
 class Cell(NamedTuple):
@@ -22,6 +24,7 @@ class Cell(NamedTuple):
     chars: int
     link_chars: int
     in_article: bool
+    is_headline: bool
 
 
 class Outline(NamedTuple):
@@ -52,7 +55,8 @@ def outline_of(page: Node) -> tuple[Outline, list[str]]:
         in_article = in_article or node.tag == "article"
         nodes.append((parent, node.tag, node.label))
         for position, text, link_chars in node.blocks:
-            cell = Cell(at, path, _hash(text, path), len(text), link_chars, in_article)
+            key = _hash(text, path)
+            cell = Cell(at, path, key, len(text), link_chars, in_article, node.tag == "h1")
             found.append((position, cell, text))
         waiting += [(child, at, path, in_article) for child in reversed(node.children)]
     found.sort()
@@ -65,13 +69,20 @@ def family_of(page: Sequence[Counted]) -> int:
 
     Texts are taken from the rarest on until they amount to an article. A date line or one edited
     paragraph does not, so pages that differ in no more go on to the text that they share.
+
+    An article can be short beside its template. So it is also enough that it has its own headline,
+    or that it stands out in the nodes whose text is not the same on every page.
     """
     total = sum(_prose(item.cell) for item in page)
-    rare = 0
+    nodes = {cell.node for cell, holders, fillers in page if holders == 1 or holders < fillers}
+    varying = sum(_prose(item.cell) for item in page if item.cell.node in nodes)
+    rare, has_headline = 0, False
     for _, items in groupby(sorted(page, key=lambda item: item.holders), lambda item: item.holders):
         cells = [item.cell for item in items]
         rare += sum(map(_prose, cells))
-        if rare > _LEAST_NEW_SHARE * total:
+        has_headline = has_headline or any(cell.is_headline for cell in cells)
+        stands_out = has_headline or rare > _LEAST_NEW_SHARE * varying
+        if rare > _LEAST_NEW_SHARE * total or (rare >= _LEAST_ARTICLE_CHARS and stands_out):
             break
     return max(cells, key=lambda cell: (cell.chars, cell.key)).key
 

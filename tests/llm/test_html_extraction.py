@@ -54,6 +54,25 @@ def test_copies_do_not_turn_their_article_into_template():
     assert texts_of(*pages) == list(articles)
 
 
+@pytest.mark.parametrize("tag, others", [("p", []), ("h1", ["<div><p>No such page</div>"])])
+def test_articles_that_are_short_beside_their_template_are_not_copies(tag, others):
+    stories = [(f"Story {n}", text_of(n, 100)) for n in range(8)]
+    pages = [
+        f"<div><{tag}>{title}</{tag}><p>{story}</div><div><p>{text_of(-1, 800)}</div>"
+        for title, story in stories
+    ]
+    assert texts_of(*pages, *others)[:8] == list(map(" ".join, stories))
+
+
+def test_near_copies_keep_their_article_even_on_a_host_without_other_pages():
+    paragraphs = [text_of(n, 60) for n in range(10)]
+    endings = [text_of(100 + n, 30) for n in range(8)]
+    dated = [f"<div>Day {n}</div><div><p>{'<p>'.join(paragraphs)}</div>" for n in range(8)]
+    edited = [f"<div><p>{'<p>'.join([*paragraphs, ending])}</div>" for ending in endings]
+    assert texts_of(*dated) == [" ".join(paragraphs)] * 8
+    assert texts_of(*edited) == [" ".join([*paragraphs, ending]) for ending in endings]
+
+
 def test_a_host_with_two_layouts_gets_two_templates():
     stories = [text_of(n, 40) for n in range(6)]
     first = [f"<div class=a>Hello</div><div class=b><p>{story}</div>" for story in stories[:3]]
