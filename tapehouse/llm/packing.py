@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import binary_array, offsets_of, row_numbers, text_batches
-from tapehouse.llm.tasks import id_and_text
+from tapehouse.llm.tasks import id_and_text, text_or_empty
 from tapehouse.llm.tokenizing import DocumentEncoder
+from tapehouse.sources.scratch import materialize, materialize_alone
 
 SEQUENCE_LENGTH = 4096
 # Enough for nearly every gap to be filled; each shard leaves about one sequence part empty.
 DOCUMENTS_PER_SHARD = 16_384
+TEXT_BYTES_PER_SHARD = 64 * 1024**2
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SEQUENCES_PER_SHARD = 2**32
+_LEFTOVERS_PER_SHARD = 256
 
 
 def cut_into_pieces(
@@ -55,9 +58,15 @@ def cut_into_pieces(
     return id_and_text(docs).mapInArrow(cut, _PIECES)
 
 
-def shard_count(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
-    """The number of shards in which to pack the pieces of ``docs``."""
-    return max(1, math.ceil(docs.count() / documents_per_shard))
+def shard_count(
+    docs: DataFrame,
+    documents_per_shard: int = DOCUMENTS_PER_SHARD,
+    bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
+) -> int:
+    """The number of shards in which to pack the pieces of ``docs``, be they many or long."""
+    sizes = docs.select(F.octet_length(text_or_empty()).alias("bytes"))
+    count, text_bytes = sizes.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+    return max(1, math.ceil(count / documents_per_shard), math.ceil(text_bytes / bytes_per_shard))
 
 
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -66,7 +75,32 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = SEQUENCE_LENGTH)
     Pieces are dealt to shards by hash. Each shard streams through one packer, longest piece first,
     so a task holds only the gaps of its open sequences and a retry gives the same places. Equal
     lengths go in order of ``doc_id`` and ``piece``. Lengths must be from 1 to ``capacity``.
+
+    The emptiest sequences, one of each shard, are then packed together if that makes them fewer.
     """
+    if shards == 1:
+        return _pack_shards(pieces, shards, capacity)
+    packed = materialize_alone(pieces.sparkSession, lambda: _pack_shards(pieces, shards, capacity))
+    fills = packed.groupBy("sequence_id").agg(F.sum("length").alias("tokens"))
+    leftovers = materialize(
+        fills.where(F.col("tokens") < capacity)
+        .groupBy(F.expr(f"sequence_id div {_SEQUENCES_PER_SHARD}"))
+        .agg(F.min(F.struct("tokens", "sequence_id")).alias("emptiest"))
+        .select("emptiest.sequence_id")
+    )
+    loose = packed.join(leftovers, "sequence_id", "left_semi")
+    repacked = materialize(pack_pieces(loose, math.ceil(shards / _LEFTOVERS_PER_SHARD), capacity))
+    if repacked.select("sequence_id").distinct().count() >= leftovers.count():
+        return packed
+    renumbered = F.col("sequence_id") + shards * _SEQUENCES_PER_SHARD
+    return (
+        packed.join(leftovers, "sequence_id", "left_anti")
+        .unionByName(repacked.withColumn("sequence_id", renumbered))
+        .select(*packed.columns)
+    )
+
+
+def _pack_shards(pieces: DataFrame, shards: int, capacity: int) -> DataFrame:
     # Until a piece is placed, its sequence_id is the first one of its shard.
     first_sequence = F.pmod(F.xxhash64("doc_id", "piece", "length"), shards) * _SEQUENCES_PER_SHARD
     dealt = pieces.withColumns({"sequence_id": first_sequence, "offset": F.lit(0).cast("bigint")})

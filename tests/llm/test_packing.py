@@ -83,6 +83,18 @@ def test_tied_pieces_get_the_same_places_however_they_are_partitioned(spark):
     assert first == second
 
 
+def test_a_few_long_documents_get_several_shards(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "repeat('a ', 500000 + int(id)) AS text")
+    assert shard_count(docs) == 3
+
+
+def test_what_the_shards_leave_part_empty_is_packed_together(spark):
+    rows = [(n, "") for n in range(160)]
+    pieces = pack_pieces(cut_into_pieces(documents(spark, rows), ENCODER, 16), 7, 16).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(160))
+    assert list(sequence_lengths(pieces).values()) == [16] * 10
+
+
 def test_an_empty_table_has_no_sequences(spark):
     docs = documents(spark, [])
     assert pack_pieces(cut_into_pieces(docs, ENCODER), shard_count(docs)).collect() == []
