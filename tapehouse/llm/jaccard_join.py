@@ -13,21 +13,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapehouse.llm.shingles import shingle_sets
+from tapehouse.llm.shingles import shingle_sets, text_digest
 from tapehouse.llm.token_groups import SETS_PER_BLOCK, build_matrix, open_groups
 from tapehouse.operators.components import connected_components
 from tapehouse.operators.keyed import first_per_key
 from tapehouse.operators.skew import skew_join
 from tapehouse.sources.scratch import materialize, materialize_alone
 
+_TEXT_KEY = ["doc_id", "digest"]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links two documents when ``100 * intersection >= percent * union`` of their shingle sets.
 
     A null text or one without words links with nothing, and so does a row without a ``doc_id``.
-    Repeated rows are copies of one document; if the texts under one id differ, only one of them is
-    searched for near copies.
+    Repeated rows are copies of one document. Different texts under one id are each searched, and
+    the id does not link them, so two components can be named after the same id.
     """
 
     shingle_words: int = 5
@@ -36,14 +38,17 @@ class JaccardJoin:
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_shingles, component_id)`` per row; the smallest id that links can reach."""
-        return materialize_alone(docs.sparkSession, lambda: self._components(docs))
+        columns = "doc_id", "n_shingles", "component_id"
+        return materialize_alone(docs.sparkSession, lambda: self._components(docs).select(*columns))
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """One whole row for each component: that of its smallest id. Rows without an id stay."""
-        later = self.components(docs).where("doc_id > component_id").select("doc_id")
-        rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-        kept = rows.join(later.hint("shuffle_hash"), "doc_id", "left_anti")
-        firsts = first_per_key(kept, ["doc_id"], ["row.text"])
+        wanted = materialize_alone(docs.sparkSession, lambda: self._first_texts(docs))
+        rows = docs.where("doc_id IS NOT NULL").select(
+            F.col("doc_id").cast("bigint"), text_digest(), F.struct("*").alias("row")
+        )
+        kept = rows.join(wanted.hint("shuffle_hash"), _TEXT_KEY, "semi")
+        firsts = first_per_key(kept, _TEXT_KEY, ["row.text"])
         return firsts.select("row.*").union(docs.where("doc_id IS NULL"))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,20 +59,37 @@ class JaccardJoin:
         """
         membership, sets = self._linkable_sets(docs)
         matrix, queries = self._matrix_and_queries(sets)
-        return self._open(matrix, queries, spanning=False).distinct(), membership
+        links = materialize(self._open(matrix, queries, spanning=False))
+        names = materialize(_representatives(membership))
+        for end, other in ("ab", "ba"):
+            links = skew_join(links, names.toDF(end, f"id_{end}"), [end], "inner", spread_by=other)
+        ends = F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")
+        links = links.select(*ends, "similarity").where("a < b").distinct()
+        return links, membership.select("doc_id", "n_shingles", "representative")
 
     def _components(self, docs: DataFrame) -> DataFrame:
         membership, sets = self._linkable_sets(docs)
-        labels = self._labels(*self._matrix_and_queries(sets))
-        firsts = labels.groupBy("component").agg(F.min("node").alias("first"))
-        named = skew_join(labels, firsts, ["component"], "inner", spread_by="node")
-        named = named.select(F.col("node").alias("representative"), "first")
-        joined = skew_join(membership, named, ["representative"], "left", spread_by="doc_id")
-        component_id = F.coalesce("first", "representative").alias("component_id")
-        return joined.select("doc_id", "n_shingles", component_id)
+        labels = self._labels(*self._matrix_and_queries(sets)).withColumnRenamed("node", "set_id")
+        firsts = materialize(
+            labels.join(_representatives(membership), "set_id")
+            .groupBy("component")
+            .agg(F.min("representative").alias("first"))
+        )
+        named = skew_join(labels, firsts, ["component"], "inner", spread_by="set_id")
+        return skew_join(membership, named, ["set_id"], "left", spread_by="doc_id").select(
+            *_TEXT_KEY,
+            "n_shingles",
+            F.coalesce("component", "set_id").alias("component"),
+            F.coalesce("first", "representative").alias("component_id"),
+        )
+
+    def _first_texts(self, docs: DataFrame) -> DataFrame:
+        firsts = self._components(docs).where("doc_id = component_id")
+        texts = firsts.groupBy("doc_id", "component").agg(F.min("digest").alias("digest"))
+        return texts.select(*_TEXT_KEY)
 
     def _linkable_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each row's representative, and the representatives' sets that may have a link.
+        """Each row's ``set_id`` and representative, and the different sets that may have a link.
 
         Most documents have far more tokens of their own than a link allows. Counting them in twice
         the allowed part of the hash range proves that, so only the rest is counted in full.
@@ -84,32 +106,39 @@ class JaccardJoin:
         )
         takes_part = (F.col("size") > 0) & F.col("doc_id").isNotNull()
         may_link = F.col("size") - F.zeroifnull("count") >= self._overlap_needed()
+        first = F.min(F.struct(*_TEXT_KEY, F.col("row").alias("set_id")))
         distinct = materialize(
             profiles.where(takes_part)
             .join(own_tokens, "row", "left")
             .groupBy("fingerprint")
-            .agg(F.min("doc_id").alias("first"), F.bool_and(may_link).alias("may_link"))
+            .agg(first.alias("first"), F.bool_and(may_link).alias("may_link"))
         )
 
-        representative = F.when(takes_part, F.col("first")).otherwise(F.col("doc_id"))
+        representative = F.when(takes_part, F.col("first.doc_id")).otherwise(F.col("doc_id"))
         membership = skew_join(profiles, distinct, ["fingerprint"], "left", spread_by="row").select(
-            "doc_id", F.col("size").alias("n_shingles"), representative.alias("representative")
+            *_TEXT_KEY,
+            F.col("size").alias("n_shingles"),
+            F.when(takes_part, F.col("first.set_id")).alias("set_id"),
+            representative.alias("representative"),
         )
-        wanted = distinct.where("may_link").select(F.col("first").alias("doc_id"))
+        wanted = distinct.where("may_link").select("first.*")
+        texts = docs.select(F.col("doc_id").cast("bigint"), text_digest(), "text")
         # The wanted ids grow with the corpus, and a hash join spares the texts a sort.
-        texts = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "semi")
-        sets = shingle_sets(first_per_key(texts, ["doc_id"], ["text"]), self.shingle_words)
+        texts = texts.join(wanted.hint("shuffle_hash"), _TEXT_KEY)
+        texts = first_per_key(texts, _TEXT_KEY, ["set_id"]).selectExpr("set_id AS doc_id", "text")
+        sets = shingle_sets(texts, self.shingle_words)
+        sets = sets.selectExpr("doc_id AS set_id", "size", "tokens")
         return materialize(membership), materialize(self._rarest_first(materialize(sets)))
 
     def _rarest_first(self, sets: DataFrame) -> DataFrame:
         """Keep of each set the tokens that others have too, in one order for all sets."""
-        cells = sets.select("doc_id", "size", F.explode("tokens").alias("token"))
+        cells = sets.select("set_id", "size", F.explode("tokens").alias("token"))
         shared = cells.groupBy("token").count().where("count > 1")
         in_order = F.sort_array(F.collect_list(F.struct("count", "token")))
         return (
-            skew_join(cells, shared, ["token"], "inner", spread_by="doc_id")
-            .repartition("doc_id")
-            .groupBy("doc_id", "size")
+            skew_join(cells, shared, ["token"], "inner", spread_by="set_id")
+            .repartition("set_id")
+            .groupBy("set_id", "size")
             .agg(in_order["token"].alias("tokens"))
             .where(F.size("tokens") >= self._overlap_needed())
         )
@@ -129,16 +158,16 @@ class JaccardJoin:
 
         rank = F.struct("population", "group")
         prefixes = matrix.select(rank.alias("own"), F.inline("members")).select(
-            "own", "doc_id", F.explode(F.slice("tokens", 1, prefix_length)).alias("token")
+            "own", "set_id", F.explode(F.slice("tokens", 1, prefix_length)).alias("token")
         )
         holders = prefixes.select("token", F.col("own").alias("asked")).distinct()
         requests = (
-            skew_join(prefixes, holders, ["token"], "inner", spread_by="doc_id")
+            skew_join(prefixes, holders, ["token"], "inner", spread_by="set_id")
             .where("own < asked OR own = asked AND own.population > 1")
-            .select("doc_id", "asked.group")
+            .select("set_id", "asked.group")
             .distinct()
         )
-        return matrix, materialize(requests.join(sets, "doc_id"))
+        return matrix, materialize(requests.join(sets, "set_id"))
 
     def _labels(self, matrix: DataFrame, queries: DataFrame) -> DataFrame:
         """Components of the links, without comparing all pairs in a large family of near copies.
@@ -160,11 +189,11 @@ class JaccardJoin:
         leads = materialize(sizes.groupBy("group").agg(largest))
 
         def split(sets: DataFrame, side: Column) -> DataFrame:
-            sided = skew_join(sets, leads, ["group"], "inner", spread_by="doc_id")
+            sided = skew_join(sets, leads, ["group"], "inner", spread_by="set_id")
             regrouped = sided.withColumn("side", side).withColumn(
                 "group", F.xxhash64("group", "side")
             )
-            return materialize(regrouped.select("group", "doc_id", "size", "tokens"))
+            return materialize(regrouped.select("group", "set_id", "size", "tokens"))
 
         is_inside = F.col("component") == F.col("largest")
         sides_to_ask = F.explode(F.array_distinct(F.array(F.lit(False), ~is_inside)))
@@ -184,6 +213,10 @@ class JaccardJoin:
         return F.expr(f"({self.percent} * size + 99) div 100")
 
 
+def _representatives(membership: DataFrame) -> DataFrame:
+    return membership.where("set_id IS NOT NULL").select("set_id", "representative").distinct()
+
+
 def _with_component(sets: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = sets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    labelled = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return labelled.withColumn("component", F.coalesce("component", "set_id"))

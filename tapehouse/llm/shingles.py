@@ -1,5 +1,6 @@
 """Documents as sets of hashed word shingles."""
 
+import hashlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -7,21 +8,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import list_array, offsets_of, ranges, text_batches, without_repeats
-from tapehouse.llm.tasks import id_and_text
+from tapehouse.llm.tasks import id_and_text, text_or_empty
 from tapehouse.llm.words import Words, window_hashes
 
-_SETS = "doc_id bigint, size bigint, fingerprint binary, tokens array<bigint>"
+_SETS = "doc_id bigint, size bigint, fingerprint binary, tokens array<bigint>, digest binary"
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, listed_percent: int = 100) -> DataFrame:
-    """``(doc_id, size, fingerprint, tokens)``: each text's distinct shingles as 64-bit tokens.
+    """``(doc_id, size, fingerprint, tokens, digest)``: each text's shingles as 64-bit tokens.
 
     A to Z are lower-cased first. A text shorter than a shingle is one shingle, and one without
     words has none. ``size`` and the 128-bit ``fingerprint`` are of the whole set, while ``tokens``
-    lists those in a fixed part of the hash range, the same part for every document.
+    lists those in a fixed part of the hash range, the same part for every document. ``digest``
+    is the ``text_digest``.
     """
     highest_listed = np.uint64(min(listed_percent, 100) * (2**64 - 1) // 100)
 
@@ -32,11 +35,17 @@ def shingle_sets(docs: DataFrame, shingle_words: int, listed_percent: int = 100)
             digests = [xxhash.xxh3_128_digest(tokens[at:end]) for at, end in pairwise(offsets)]
             lists = list_array(listed.searchsorted(offsets), tokens[listed].view(np.int64))
             described = {"size": np.diff(offsets), "fingerprint": digests, "tokens": lists}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **described})
+            texts = [hashlib.sha256(text.as_buffer()).digest()[:16] for text in batch["text"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"], **described, "digest": texts})
 
     return id_and_text(docs).mapInArrow(sets, _SETS)
 
 
+def text_digest() -> Column:
+    """128 bits that tell apart the texts under one id."""
+    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32)).alias("digest")
+
+
 def _sorted_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts)
     widths = np.clip(words.counts, 1, shingle_words)

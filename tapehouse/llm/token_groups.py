@@ -4,7 +4,7 @@ Similar sets are put in one group, and the matrix has a row with the union of ea
 query overlaps no member more than it overlaps that union, which bounds its similarity to the whole
 group. Only groups whose bound reaches the threshold are opened and compared member by member.
 
-A set is ``(doc_id, size, tokens)``, where ``tokens`` may leave out those that no other set has.
+A set is ``(set_id, size, tokens)``, where ``tokens`` may leave out those that no other set has.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ def build_matrix(members: DataFrame, sets_per_block: int) -> DataFrame:
         F.count("*").alias("population"), _parts(sets_per_block).alias("blocks")
     )
     return (
-        skew_join(members, materialize(loads), ["group"], "inner", spread_by="doc_id")
+        skew_join(members, materialize(loads), ["group"], "inner", spread_by="set_id")
         .groupBy("group", "population", "blocks", _part("blocks").alias("block"))
         .agg(_sets().alias("members"), F.min("size").alias("smallest"))
         .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
@@ -54,7 +54,7 @@ def open_groups(
     # Sets are wide rows. Against a stored table, adaptive execution splits a group by its bytes.
     grids = materialize(lane_counts.join(matrix.select("group", "blocks").distinct(), "group"))
     lanes = (
-        skew_join(queries, grids, ["group"], "inner", spread_by="doc_id")
+        skew_join(queries, grids, ["group"], "inner", spread_by="set_id")
         .groupBy("group", "blocks", _part("lanes").alias("lane"))
         .agg(_sets().alias("queries"))
         .select("group", "lane", "queries", _every("blocks").alias("block"))
@@ -77,7 +77,7 @@ def _parts(sets_per_block: int) -> Column:
 
 
 def _part(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "group"), count)
+    return F.pmod(F.xxhash64("set_id", "group"), count)
 
 
 def _every(count: str) -> Column:
@@ -85,7 +85,7 @@ def _every(count: str) -> Column:
 
 
 def _sets() -> Column:
-    return F.collect_list(F.struct("doc_id", "size", "tokens"))
+    return F.collect_list(F.struct("set_id", "size", "tokens"))
 
 
 def _compare(
@@ -107,7 +107,7 @@ def _links(
         shared += (left @ right.T).astype(np.int64)
     total = queries.field("size").to_numpy()[:, None] + members.field("size").to_numpy() - shared
     rows, columns = np.nonzero(100 * shared >= percent * total)
-    a, b = queries.field("doc_id").to_numpy()[rows], members.field("doc_id").to_numpy()[columns]
+    a, b = queries.field("set_id").to_numpy()[rows], members.field("set_id").to_numpy()[columns]
     similarity = shared[rows, columns] / total[rows, columns]
     ends = {"a": np.minimum(a, b), "b": np.maximum(a, b), "similarity": similarity}
     return pa.record_batch({name: values[a != b] for name, values in ends.items()})

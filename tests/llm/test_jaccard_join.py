@@ -85,6 +85,16 @@ def test_families_larger_than_a_block_lose_no_link(spark):
     assert_same_rows(join.components(documents(spark, rows)).collect(), brute_force(rows, join))
 
 
+def test_every_text_under_a_repeated_id_is_searched_and_kept(spark):
+    a, b, c = sorted(text_of(seed, 100) for seed in range(3))
+    rows = [(5, a), (5, b), (9, b), (12, f"{b} more"), (12, c), (14, f"{a} and more")]
+    join, docs = JaccardJoin(), documents(spark, rows)
+    expected = [(5, 96, 5), (5, 96, 5), (9, 96, 5), (12, 97, 5), (12, 96, 12), (14, 98, 5)]
+    assert_same_rows(join.components(docs).collect(), expected)
+    kept = join.keep_first(docs).select("doc_id", "text")
+    assert_same_rows(kept.collect(), [(5, a), (5, b), (12, c)])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
 
