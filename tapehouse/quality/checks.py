@@ -54,6 +54,12 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
     return orphans.select(*child.columns)
 
 
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Each value of ``column`` that only the child has. No other column is read or shuffled."""
+    referred_to = child.select(column).dropna().distinct()
+    return referred_to.join(parent.select(column), column, "left_anti")
+
+
 def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("n_records"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keyed import union_all
-from tapehouse.quality.checks import Check, Relations, TallyCheck
+from tapehouse.quality.checks import Check, Relations, Relationship, TallyCheck, Unique
 from tapehouse.quality.suites import OPTIONAL_BAR_CHECKS, checks_on
 from tapehouse.sources.scratch import summary_frame
 
@@ -87,15 +87,35 @@ def _tallied_failures(relations: Relations, checks: Mapping[int, TallyCheck]) ->
         F.when(F.col("check_no").isin(numbers), kind.failures(F.col("occurrences")))
         for kind, numbers in numbers_by_kind.items()
     )
+    riders = _parent_key_checks(checks)
+    counted = {number: check for number, check in checks.items() if number not in riders.values()}
+    # What excuses a reference is an occurrence for the check of the parent's key.
+    rider = (F.when(F.col("check_no") == host, number) for host, number in riders.items())
+    excused = F.col("excuses") > 0
     return (
-        _tallied_values(relations, checks)
+        _tallied_values(relations, counted)
         .groupBy("check_no", "value")
-        .agg(F.count("*").alias("occurrences"), F.bool_or("excuses").alias("excused"))
-        .where("NOT excused")
+        .agg(F.count("*").alias("occurrences"), F.count_if("excuses").alias("excuses"))
+        .select(
+            F.coalesce(F.when(~excused, F.col("check_no")), *rider).alias("check_no"),
+            F.when(excused, F.col("excuses")).otherwise(F.col("occurrences")).alias("occurrences"),
+        )
+        .where("check_no IS NOT NULL")
         .select("check_no", F.coalesce(*failures).alias("failures"))
     )
 
 
+def _parent_key_checks(checks: Mapping[int, TallyCheck]) -> dict[int, int]:
+    """The ``Unique`` checks whose values a reference tallies anyway, by that reference's number."""
+    hosts = {
+        Unique(check.parent, check.column): number
+        for number, check in checks.items()
+        if type(check) is Relationship
+    }
+    uniques = {number: check for number, check in checks.items() if type(check) is Unique}
+    return {hosts[check]: number for number, check in uniques.items() if check in hosts}
+
+
 def _tallied_values(relations: Relations, checks: Mapping[int, TallyCheck]) -> DataFrame:
     """A row ``(check_no, value, excuses)`` for everything that any row adds to any tally."""
     cells_by_model = defaultdict(list)
