@@ -3,21 +3,25 @@
 They are stored whole under ``reports/`` and change nothing else.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.functions.conditions import any_of
 from tapehouse.ingest.archive import archived_bars_of, missing_fetches
 from tapehouse.models.catalog import MODELS, Catalog, models_in
 from tapehouse.operators.keyed import union_all
-from tapehouse.quality.checks import TallyCheck
+from tapehouse.operators.prefilter import flag_candidates
+from tapehouse.quality.checks import KeyCheck, TallyCheck
 from tapehouse.quality.price_history import restatements
 from tapehouse.quality.reconciliation import archive_issues
 from tapehouse.quality.report import QualityReport
 from tapehouse.session import run_together
 from tapehouse.sources.inputs import RawTables
 from tapehouse.sources.schemas import RAW_DAILY_PRICES, RAW_TABLES
+from tapehouse.sources.scratch import materialize
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
 
@@ -28,20 +32,39 @@ _ISSUE_COUNTS = {
 }
 
 
-def with_faults(catalog: Catalog, model: str, report: QualityReport) -> DataFrame:
-    """A model's rows, each with the array of its ``faults`` under the checks that failed.
+def with_faults(
+    catalog: Catalog, model: str, report: QualityReport, wanted: Iterable[DataFrame] = ()
+) -> DataFrame:
+    """A model's suspect rows, each with the array of its ``faults`` under the checks that failed.
 
-    A fault is ``(column_name, check_name, bad_value)``. Checks that passed cost nothing.
+    They include every row with a fault, and every row with a key in one of the ``wanted`` tables.
+    A fault is ``(column_name, check_name, bad_value)``. Checks that passed cost nothing, and only
+    suspect rows are shuffled.
     """
 
     def fault(check: TallyCheck) -> Column:
         names = F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name")
         return F.struct(*names, check.shown_value().alias("bad_value"))
 
-    rows, faults = catalog[model], []
-    for at, (check, _) in enumerate(report.of_model(model).failed):
-        rows = check.mark(rows, catalog, f"fails_{at}")
-        faults.append(F.when(F.col(f"fails_{at}"), fault(check)))
+    failed = {f"fails_{at}": check for at, (check, _) in enumerate(report.of_model(model).failed)}
+    searches = {
+        flag: partial(materialize, check.offending_keys(catalog))
+        for flag, check in failed.items()
+        if isinstance(check, KeyCheck)
+    }
+    keys = dict(zip(searches, run_together(catalog.warehouse.spark, searches.values())))
+
+    rows, signs = catalog[model], [flag for flag in failed if flag not in keys]
+    for flag in signs:
+        rows = failed[flag].mark(rows, catalog, flag)
+    for at, lookup in enumerate([*keys.values(), *wanted]):
+        rows = flag_candidates(rows, lookup, f"suspect_{at}")
+        signs.append(f"suspect_{at}")
+    rows = rows.where(any_of([F.lit(False), *map(F.col, signs)]))
+    for flag, lookup in keys.items():
+        rows = failed[flag].mark(rows, catalog, flag, lookup)
+
+    faults = (F.when(F.col(flag), fault(check)) for flag, check in failed.items())
     fault_list = "array<struct<column_name: string, check_name: string, bad_value: string>>"
     found = F.array_compact(F.array(*faults).cast(fault_list))
     return rows.select(*catalog[model].columns, found.alias("faults"))

@@ -68,9 +68,11 @@ def _rows_to_move(catalog: Catalog) -> dict[str, DataFrame]:
     for model in models_in("staging"):
         spec = RAW_TABLES[MODELS[model].inputs[0]]
         (key,) = spec.key
-        rows = with_faults(catalog, model, gate).withColumnRenamed(catalog[model].columns[0], key)
-        for column, parent in spec.parents.items():
-            gone = moved[parent.name].select(column, F.lit(True).alias(f"lost_{column}")).distinct()
+        lost = {name: moved[parent.name].select(name) for name, parent in spec.parents.items()}
+        rows = with_faults(catalog, model, gate, wanted=lost.values())
+        rows = rows.withColumnRenamed(catalog[model].columns[0], key)
+        for column, keys in lost.items():
+            gone = keys.distinct().withColumn(f"lost_{column}", F.lit(True))
             rows = skew_join(rows, gone, [column], "left", spread_by=key, sample=catalog[model])
 
         fails = F.size("faults") > 0

@@ -160,7 +160,26 @@ class ConsistentBar(RowCheck):
         return F.lit(None).cast("string")
 
 
-class Unique(TallyCheck):
+class KeyCheck(TallyCheck):
+    """A check that the rows of a key pass or fail together, depending on other rows."""
+
+    @abstractmethod
+    def offending_keys(self, relations: Relations) -> DataFrame:
+        """Each key whose rows offend, once."""
+
+    def mark(
+        self, rows: DataFrame, relations: Relations, flag: str, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """``keys`` are the ``offending_keys``, if those are stored already."""
+        keys = materialize(self.offending_keys(relations)) if keys is None else keys
+        model, flagged = relations[self.model], keys.withColumn(flag, F.lit(True))
+        joined = skew_join(
+            rows, flagged, keys.columns, "left", spread_by=model.columns[0], sample=model
+        )
+        return joined.withColumn(flag, F.isnotnull(flag))
+
+
+class Unique(KeyCheck):
     """Fails once per value that is repeated. Commas in ``column`` make it a composite key."""
 
     name = "unique"
@@ -173,9 +192,8 @@ class Unique(TallyCheck):
     def offenders(self, relations: Relations) -> DataFrame:
         return check_unique(relations[self.model], self.key)
 
-    def mark(self, rows: DataFrame, relations: Relations, flag: str) -> DataFrame:
-        repeated = self.offenders(relations).select(*self.key, F.lit(True).alias(flag))
-        return rows.join(materialize(repeated), self.key, "left")
+    def offending_keys(self, relations: Relations) -> DataFrame:
+        return self.offenders(relations).select(*self.key)
 
     def shown_value(self) -> Column:
         return super().shown_value() if len(self.key) == 1 else F.lit(None).cast("string")
@@ -214,7 +232,7 @@ class AcceptedValues(TallyCheck):
 
 
 @dataclass(frozen=True)
-class Relationship(TallyCheck):
+class Relationship(KeyCheck):
     """Fails once per row whose value is absent from the same-named column of ``parent``."""
 
     name = "relationships"
@@ -224,13 +242,8 @@ class Relationship(TallyCheck):
         child, parent = relations[self.model], relations[self.parent]
         return check_relationship(child, self.column, parent, self.column)
 
-    def mark(self, rows: DataFrame, relations: Relations, flag: str) -> DataFrame:
-        child = relations[self.model]
-        known = relations[self.parent].select(self.column).distinct().withColumn(flag, F.lit(False))
-        joined = skew_join(
-            rows, known, [self.column], "left", spread_by=child.columns[0], sample=child
-        )
-        return joined.withColumn(flag, F.coalesce(flag, F.isnotnull(self.column)))
+    def offending_keys(self, relations: Relations) -> DataFrame:
+        return orphan_keys(relations[self.model], self.column, relations[self.parent])
 
     def tallied(self) -> Column:
         return F.col(self.column).cast("string")

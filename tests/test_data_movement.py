@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tapehouse.ingest.archive import JSON_ARCHIVE, archive_json
 from tapehouse.ingest.prices import load_prices
+from tapehouse.models.catalog import Catalog
 from tapehouse.operators import prefilter
+from tapehouse.plans.diagnosis import with_faults
 from tapehouse.quality.checks import Relationship, Unique
 from tapehouse.quality.report import run_checks
 from tapehouse.sources import schemas
-from tests.builders import frame, store
+from tests.builders import frame, land, store
 from tests.compare import rows_of
 from tests.work import work_done
 
@@ -70,3 +72,28 @@ def test_a_parent_key_is_tallied_once_for_two_checks(spark):
         report = run_checks(relations, checks)
     assert [failures for _, failures in report.results] == [3, 4]
     assert work["shuffled_rows"] < 1100
+
+
+def test_a_copy_and_a_removal_leave_the_other_rows_unshuffled(spark, warehouse, tmp_path):
+    bars = [(n, "AAA", f"2024-0{n % 3 + 1}-01") for n in range(3000)]
+    for spec in schemas.RAW_TABLES.values():
+        land(tmp_path / "inputs", spec, bars if spec is schemas.RAW_DAILY_PRICES else [])
+    with work_done(spark) as work:
+        warehouse.copy_from(str(tmp_path / "inputs"))
+        warehouse.table(schemas.RAW_DAILY_PRICES).remove(spark.range(0, 3000, 100))
+    kept = sorted(row.id for row in warehouse.prices.collect())
+    assert kept == [n for n in range(3000) if n % 100]
+    assert work["shuffled_rows"] < len(bars) / 4
+
+
+def test_only_suspect_rows_are_shuffled_to_find_their_faults(spark, warehouse):
+    store(warehouse, schemas.RAW_STOCKS, [("AAA",)])
+    orders = [(f"ORD{n}", None, {7: "GONE", 8: None}.get(n, "AAA")) for n in range(3000)]
+    store(warehouse, schemas.RAW_ORDERS, orders)
+    catalog = Catalog(warehouse)
+    report = run_checks(catalog, [Relationship("stg_orders", "symbol", "stg_stocks")])
+    with work_done(spark) as work:
+        suspects = with_faults(catalog, "stg_orders", report).collect()
+    faults = [(row.order_id, *fault) for row in suspects for fault in row.faults]
+    assert faults == [("ORD7", "symbol", "relationships", "GONE")]
+    assert work["shuffled_rows"] < len(orders) / 4
