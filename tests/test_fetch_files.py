@@ -84,3 +84,23 @@ def test_compaction_compares_the_copies_and_survives_a_stop(warehouse, folder):
 
 def test_a_folder_without_files_adds_nothing(warehouse, tmp_path):
     assert fetch_files.compact_fetch_files(warehouse, str(tmp_path)).isEmpty()
+
+
+def test_python_workers_get_files_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    for day in range(1, 13):
+        path = tmp_path / f"raw/parquet/symbol=AAA/date=2024-03-{day:02}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(bytes(1024**2))
+    decode = fetch_files._decode_parquet
+
+    def decode_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 4 * 1024**2:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from decode([batch])
+
+    monkeypatch.setattr(fetch_files, "_decode_parquet", decode_small_batches)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    found = fetch_files.read_fetch_files(session, str(tmp_path))
+    assert [row.bars for row in found.collect()] == [None] * 12
