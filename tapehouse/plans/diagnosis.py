@@ -13,14 +13,14 @@ from tapehouse.functions.conditions import any_of
 from tapehouse.ingest.archive import archived_bars_of, missing_fetches
 from tapehouse.models.catalog import MODELS, Catalog, models_in
 from tapehouse.operators.keyed import union_all
-from tapehouse.operators.prefilter import flag_candidates
+from tapehouse.operators.prefilter import candidates, flag_candidates
 from tapehouse.quality.checks import KeyCheck, TallyCheck
 from tapehouse.quality.price_history import restatements
 from tapehouse.quality.reconciliation import archive_issues
 from tapehouse.quality.report import QualityReport
 from tapehouse.session import run_together
 from tapehouse.sources.inputs import RawTables
-from tapehouse.sources.schemas import RAW_DAILY_PRICES, RAW_TABLES
+from tapehouse.sources.schemas import BAR_KEY, RAW_DAILY_PRICES, RAW_TABLES
 from tapehouse.sources.scratch import materialize
 from tapehouse.sources.table import Table
 from tapehouse.sources.warehouse import Warehouse
@@ -82,11 +82,13 @@ def store_offending_rows(
     def offending(model: str) -> DataFrame:
         spec, key = RAW_TABLES[MODELS[model].inputs[0]], catalog[model].columns[0]
         rows, novelty = with_faults(catalog, model, gate).where(F.size("faults") > 0), []
+        is_bar = spec is RAW_DAILY_PRICES
         if before:
-            old_keys = before.read(spec).select(F.col(spec.key[0]).alias("old_key")).distinct()
+            rows = materialize(rows.select(key, *(BAR_KEY if is_bar else ()), "faults"))
+            old_keys = before.read(spec).select(F.col(spec.key[0]).alias("old_key"))
+            old_keys = candidates(old_keys, rows.select(F.col(key).alias("old_key"))).distinct()
             rows = rows.join(old_keys, F.equal_null(key, "old_key"), "left")
             novelty = [F.isnull("old_key").alias("newly_loaded")]
-        is_bar = spec is RAW_DAILY_PRICES
         return rows.withColumn("fault", F.explode("faults")).select(
             F.lit(model).alias("model"),
             "fault.column_name",
@@ -97,7 +99,9 @@ def store_offending_rows(
             *novelty,
         )
 
-    return warehouse.store_report("offending_rows", union_all(map(offending, models_in("staging"))))
+    searches = [partial(offending, model) for model in models_in("staging")]
+    found = run_together(warehouse.spark, searches)
+    return warehouse.store_report("offending_rows", union_all(found))
 
 
 def review_archive(warehouse: Warehouse) -> DataFrame:

@@ -10,8 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapehouse.functions.conditions import names_where
 from tapehouse.operators.keyed import union_all
-from tapehouse.quality.checks import Check, Relations, Relationship, TallyCheck, Unique
+from tapehouse.quality.checks import (
+    Check,
+    Relations,
+    Relationship,
+    RowCheck,
+    TallyCheck,
+    Unique,
+    fails_any,
+)
 from tapehouse.quality.suites import OPTIONAL_BAR_CHECKS, checks_on
 from tapehouse.sources.scratch import summary_frame
 
@@ -25,6 +34,9 @@ REPORT_COLUMNS = {
     "passed": "boolean",
 }
 
+# Few rows fail a row check, so these share one tally. Its values list the checks that a row fails.
+_ROW_CHECKS = -1
+
 
 class CheckResult(NamedTuple):
     """How often one check failed."""
@@ -92,6 +104,7 @@ def _tallied_failures(relations: Relations, checks: Mapping[int, TallyCheck]) ->
     # What excuses a reference is an occurrence for the check of the parent's key.
     rider = (F.when(F.col("check_no") == host, number) for host, number in riders.items())
     excused = F.col("excuses") > 0
+    listed = F.when(F.col("check_no") == _ROW_CHECKS, F.split("value", ",").cast("array<int>"))
     return (
         _tallied_values(relations, counted)
         .groupBy("check_no", "value")
@@ -99,8 +112,10 @@ def _tallied_failures(relations: Relations, checks: Mapping[int, TallyCheck]) ->
         .select(
             F.coalesce(F.when(~excused, F.col("check_no")), *rider).alias("check_no"),
             F.when(excused, F.col("excuses")).otherwise(F.col("occurrences")).alias("occurrences"),
+            listed.alias("listed"),
         )
         .where("check_no IS NOT NULL")
+        .withColumn("check_no", F.explode(F.coalesce("listed", F.array("check_no"))))
         .select("check_no", F.coalesce(*failures).alias("failures"))
     )
 
@@ -118,13 +133,20 @@ def _parent_key_checks(checks: Mapping[int, TallyCheck]) -> dict[int, int]:
 
 def _tallied_values(relations: Relations, checks: Mapping[int, TallyCheck]) -> DataFrame:
     """A row ``(check_no, value, excuses)`` for everything that any row adds to any tally."""
-    cells_by_model = defaultdict(list)
+    cells_by_model, row_checks_by_model = defaultdict(list), defaultdict(dict)
     no, yes = F.lit(False), F.lit(True)
     for number, check in checks.items():
+        if isinstance(check, RowCheck):
+            row_checks_by_model[check.model][str(number)] = check
+            continue
         cell = F.lit(number), check.tallied()
         cells_by_model[check.model].append((*cell, no))
         if check.excused_by():
             cells_by_model[check.excused_by()].append((*cell, yes))
+    for model, own in row_checks_by_model.items():
+        failed = names_where({number: check.fails() for number, check in own.items()})
+        value = F.when(fails_any(list(own.values())), failed)
+        cells_by_model[model].append((F.lit(_ROW_CHECKS), value, no))
     scans = (
         relations[model].select(F.stack(F.lit(len(cells)), *chain(*cells)))
         for model, cells in cells_by_model.items()

@@ -10,10 +10,12 @@ from tapehouse.ingest.archive import JSON_ARCHIVE, archive_json
 from tapehouse.ingest.prices import load_prices
 from tapehouse.models.catalog import Catalog
 from tapehouse.operators import prefilter
-from tapehouse.plans.diagnosis import with_faults
-from tapehouse.quality.checks import Relationship, Unique
+from tapehouse.operators.keyed import insert_if_absent
+from tapehouse.plans.diagnosis import store_offending_rows, with_faults
+from tapehouse.quality.checks import Positive, Relationship, Unique
 from tapehouse.quality.report import run_checks
 from tapehouse.sources import schemas
+from tapehouse.sources.inputs import InputFolder
 from tests.builders import frame, land, store
 from tests.compare import rows_of
 from tests.work import work_done
@@ -97,3 +99,25 @@ def test_only_suspect_rows_are_shuffled_to_find_their_faults(spark, warehouse):
     faults = [(row.order_id, *fault) for row in suspects for fault in row.faults]
     assert faults == [("ORD7", "symbol", "relationships", "GONE")]
     assert work["shuffled_rows"] < len(orders) / 4
+
+
+def test_new_offenders_are_told_from_old_without_shuffling_every_key(spark, warehouse, tmp_path):
+    orders = [{"order_id": f"ORD{n}", "quantity": n} for n in range(3000)]
+    for spec in schemas.RAW_TABLES.values():
+        land(tmp_path / "inputs", spec, orders if spec is schemas.RAW_ORDERS else [])
+    before = InputFolder(spark, str(tmp_path / "inputs"))
+    warehouse.adopt(before.path)
+    store(warehouse, schemas.RAW_ORDERS, [{"order_id": "NEW", "quantity": -1}])
+    gate = run_checks(Catalog(warehouse), [Positive("stg_orders", "quantity")])
+    with work_done(spark) as work:
+        listed = store_offending_rows(warehouse, gate, before).read()
+    assert rows_of(listed.select("row_key", "newly_loaded")) == [("NEW", True), ("ORD0", False)]
+    assert work["shuffled_rows"] < len(orders) / 4
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_few_stored_keys(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    with work_done(spark) as work:
+        added = insert_if_absent(spark.range(20_000), spark.range(19_900, 20_100), ["id"]).collect()
+    assert sorted(row.id for row in added) == list(range(20_000, 20_100))
+    assert work["shuffled_rows"] < 2000
