@@ -13,6 +13,7 @@ from tapehouse.sources.table import Table
 from tests.builders import arrow_table, quote, response, store
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopped_at
+from tests.work import work_done
 
 
 def as_json(**prices) -> bytes:
@@ -104,3 +105,17 @@ def test_python_workers_get_files_a_few_megabytes_at_a_time(spark, tmp_path, mon
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     found = fetch_files.read_fetch_files(session, str(tmp_path))
     assert [row.bars for row in found.collect()] == [None] * 12
+
+
+def test_many_small_files_share_their_tasks(spark, tmp_path):
+    symbols = 50 * spark.sparkContext.defaultParallelism
+    for number in range(symbols):
+        path = tmp_path / f"raw/json/symbol={number}/date=2024-03-28.json"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(as_json(d28=1) if number else b"")
+    settings = spark.conf.getAll
+    with work_done(spark) as work:
+        found = fetch_files.read_fetch_files(spark, str(tmp_path)).collect()
+    assert len(found) == symbols and [row.symbol for row in found if not row.bars] == ["0"]
+    assert work["tasks"] < symbols / 2
+    assert spark.conf.getAll == settings
